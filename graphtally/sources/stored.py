@@ -53,7 +53,7 @@ class StoredTable:
         """Insert or replace ``rows``, one per key. Where ``deleted`` holds, the key's row is removed instead."""
         if not self.key:
             raise ValueError("an upsert needs a table with a key")
-        changes = rows.select(*self._columns(), F.lit(deleted).alias(DELETED))
+        changes = rows.select(*self._columns(), F.lit(deleted).eqNullSafe(True).alias(DELETED))
         commits = self.commits.current()
         if 0 < len(commits) <= self.compact_after:
             self._write(UPSERT, changes, number)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from graphtally.jobs.links import link_state_table, start_link_table
+from graphtally.jobs.links import link_state_table
 from graphtally.operators.components import leader_updates
 from graphtally.operators.link_changes import PAIR, live_links, state_updates
 from graphtally.operators.links import out_degrees, usable_links
@@ -67,15 +67,14 @@ def stream_component_leaders(edges: DataFrame, output: str) -> DataStreamWriter:
 
 
 def stream_rank_refresh(
-    changes: DataFrame, output: str, links: DataFrame, error: float = 1e-3, teleport: float = TELEPORT
+    changes: DataFrame, output: str, error: float = 1e-3, teleport: float = TELEPORT
 ) -> DataStreamWriter:
     """Merge link changes into the stored ``links`` and replace ``ranks`` after every batch.
 
-    The argument ``links`` is the starting graph; it is read only on the first start. Each refresh begins from the
-    ranks published last and ends within ``error`` of the true scores, summed over all vertices.
+    The graph starts empty unless ``start_link_table`` has been run on ``output``. Each refresh begins from the ranks
+    published last and ends within ``error`` of the true scores, summed over all vertices.
     """
     spark = changes.sparkSession
-    start_link_table(links, output)
     state = link_state_table(spark, output)
     ranks = StoredTable(spark, f"{output}/ranks", "id BIGINT, score DOUBLE")
 

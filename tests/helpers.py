@@ -87,8 +87,9 @@ def assert_rows(frame: DataFrame, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
+def assert_matches_sql(frame: DataFrame, folder: str, sql: str, must_have_rows: bool = False) -> None:
     expected = pa.table(duck(folder).sql(sql).arrow())
+    assert expected.num_rows or not must_have_rows
     assert frame.columns == expected.column_names
     for got, wanted in zip(to_arrow_schema(frame.schema), expected.schema):
         assert pa.types.is_nested(got.type) or got.type == wanted.type, f"{got} is not {wanted}"
