@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 
 def majority(electorate: Column | str) -> Column:
-    """The smallest number that is more than half of ``electorate``."""
-    return F.shiftright(electorate, 1) + 1
+    """The fewest voters that are more than half of ``electorate``; never fewer than one."""
+    return F.shiftright(F.greatest(electorate, F.lit(0)), 1) + 1
 
 
 def is_timely() -> Column:

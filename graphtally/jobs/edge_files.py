@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from graphtally.operators.independent_sets import maximal_independent_set
 from graphtally.operators.undirected import both_directions
+from graphtally.runtime.folders import literal
 from graphtally.runtime.scratch import save
 from graphtally.sources.edge_files import malformed_lines, read_edges, read_undirected_edges, sound_lines, write_edges
 from graphtally.sources.random_graph import random_graph
@@ -12,12 +13,8 @@ from graphtally.sources.stored import write_table
 
 
 def _store(parsed: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    parsed.persist()
-    try:
-        edges = write_table(sound_lines(parsed), f"{output}/edges")
-        return edges, write_table(malformed_lines(parsed), f"{output}/quarantine")
-    finally:
-        parsed.unpersist()
+    quarantine = write_table(malformed_lines(parsed), f"{output}/quarantine")
+    return write_table(sound_lines(parsed), f"{output}/edges"), quarantine
 
 
 def load_edge_files(spark: SparkSession, input_path: str, output: str) -> tuple[DataFrame, DataFrame]:
@@ -39,7 +36,7 @@ def select_from_edge_files(spark: SparkSession, input_path: str, output: str, se
 def generate_edge_files(spark: SparkSession, n: int, p: float, seed: int, path: str) -> DataFrame:
     """Write a random graph to ``path`` as undirected edge files, and return its edges as read back from them."""
     write_edges(random_graph(spark, n, p, seed), path)
-    return sound_lines(read_undirected_edges(spark, path))
+    return sound_lines(read_undirected_edges(spark, literal(path)))
 
 
 def run_selection_experiment(spark: SparkSession, n: int, p: float, seed: int, path: str) -> DataFrame:

@@ -17,9 +17,8 @@ from graphtally.operators.pagerank import (
     check_teleport,
     pagerank,
     power_iterations,
-    starting_scores,
 )
-from graphtally.operators.walk import Scores, Walk
+from graphtally.operators.walk import Scores, Walk, scores_on_vertices
 from graphtally.runtime.scratch import save
 from graphtally.sources.edge_files import read_edges, sound_lines, unrankable_lines
 from graphtally.sources.rank_files import read_ranks, write_ranks
@@ -102,7 +101,7 @@ def rank_resumably(
     """
     check_teleport(teleport)
     progress = StoredTable(
-        links.sparkSession, f"{output}/progress", "id BIGINT, dangling BOOLEAN, score DOUBLE, signature BIGINT"
+        links.sparkSession, f"{output}/progress", "id BIGINT, score DOUBLE, signature BIGINT"
     )
     signature = _run_signature(links, teleport)
     done = progress.commits.last_number() or 0
@@ -111,7 +110,7 @@ def rank_resumably(
     target = iterations if stop_after is None else min(stop_after, iterations)
 
     with Walk(links) as walk:
-        scores = Scores.of(progress.read().drop("signature")) if done else starting_scores(walk.roles)
+        scores = Scores.of(scores_on_vertices(walk.roles, progress.read())) if done else Scores.starting(walk.roles)
         log.info("starting after iteration %d of %d", done, iterations)
         for scores in islice(power_iterations(walk, scores, teleport), max(0, target - done)):
             done += 1

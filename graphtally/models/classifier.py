@@ -1,5 +1,6 @@
 """Training, storing and applying a logistic regression."""
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphtally.runtime.folders import create_file
 from graphtally.runtime.scratch import save
 from graphtally.sources.commits import SNAPSHOT, CommitFolder
 
@@ -52,20 +54,24 @@ def train(examples: DataFrame, features: Sequence[str], model_path: str) -> None
 
 def load_model(spark: SparkSession, model_path: str) -> PipelineModel:
     """The model last stored at ``model_path``. It adds ``probability`` to rows that have its features."""
-    return PipelineModel.load(CommitFolder(spark, model_path).snapshot_path())
+    return PipelineModel.load(CommitFolder(spark, model_path).base().files)
 
 
 def train_and_score(examples: DataFrame, features: Sequence[str], model_path: str) -> Scored:
-    """Train on the ``examples`` that have a ``label`` and are not ``held_out``, then score all with the stored model."""
-    saved = save(
-        examples, positives=F.expr("count_if(held_out AND label)"), negatives=F.expr("count_if(held_out AND NOT label)")
-    )
+    """Train on the ``examples`` that have a ``label`` and are not ``held_out``, then score all with the stored model.
+
+    Its quality on the held-out rows is logged, and stored with it as ``quality.json``.
+    """
+    spark = examples.sparkSession
+    saved = save(examples, positives="count_if(held_out AND label)", negatives="count_if(held_out AND NOT label)")
     train(saved.rows.where("label IS NOT NULL AND NOT held_out"), features, model_path)
-    rows = load_model(examples.sparkSession, model_path).transform(saved.rows)
+    rows = load_model(spark, model_path).transform(saved.rows)
 
-    positives, negatives, auc = saved.metrics["positives"], saved.metrics["negatives"], None
+    positives, negatives, auc = saved["positives"], saved["negatives"], None
     if positives and negatives:
         held_out = rows.where("held_out AND label IS NOT NULL").selectExpr("probability", "double(label) AS label")
         auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(held_out)
     log.info("%s: ROC AUC %s on %d positive and %d negative held-out rows", model_path, auc, positives, negatives)
+    quality = {"roc_auc": auc, "held_out_positives": positives, "held_out_negatives": negatives}
+    create_file(spark, f"{CommitFolder(spark, model_path).base().path}/quality.json", json.dumps(quality))
     return Scored(rows, auc, positives, negatives)

@@ -30,7 +30,7 @@ def ballot_features(votes: DataFrame, replies: DataFrame) -> DataFrame:
     """``decree_id, ballot, needed`` and ``FEATURES``. Of ``votes``, only the terms of each ballot are read."""
     terms = votes.groupBy(BALLOT).agg(
         F.max("n_voters").alias("n_voters"),
-        F.greatest(majority(F.max("n_voters")), F.lit(1)).alias("needed"),
+        majority(F.max("n_voters")).alias("needed"),
         F.expr("greatest(max(unix_micros(deadline) - unix_micros(opened_at)), 1) AS timer"),
         F.min("opened_at").alias("voting_opens"),
     )

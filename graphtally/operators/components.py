@@ -11,7 +11,7 @@ map-side combine of this job: a hub leaves a task as one row, however many of it
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphtally.errors import NotConverged
@@ -19,6 +19,7 @@ from graphtally.functions.draws import hash_draw
 from graphtally.operators.kernels import local_roots
 from graphtally.operators.pagerank import MAX_ITERATIONS, TELEPORT, pagerank
 from graphtally.operators.undirected import both_directions, find_hubs, remove_vertices, simple_edges
+from graphtally.runtime.overlap import side_by_side
 from graphtally.runtime.scratch import Saved, save
 from graphtally.runtime.sizing import rows_per_task, task_count
 from graphtally.runtime.skew import Grouping
@@ -28,25 +29,30 @@ MAX_PASSES = 200
 
 
 def _merge(edges: DataFrame, pass_no: int) -> Saved:
-    """``id, parent, roots``: the roots that tasks found for a vertex, and the one of them it merges into."""
+    """``id, root, parent, is_first``: every root that a task found for a vertex, and the best, which it merges into."""
     src_draw, dst_draw = hash_draw(pass_no, F.col("src")), hash_draw(pass_no, F.col("dst"))
     towards_higher = edges.select("src", "dst", src_draw.alias("a"), dst_draw.alias("b")).selectExpr(
         "if(a < b, src, dst) AS src", "if(a < b, dst, src) AS dst", "greatest(a, b) AS draw"
     )
+    # A task that is run again after an executor is lost must cut its edges into the same chunks.
+    repeatable = towards_higher.sortWithinPartitions("draw", "src")
     find_roots = partial(local_roots, chunk_rows=5 * rows_per_task(edges.sparkSession))
-    merged = (
-        towards_higher.mapInArrow(find_roots, "id BIGINT, root BIGINT, draw BIGINT")
-        .groupBy("id")
-        .agg(F.max_by("root", "draw").alias("parent"), F.collect_set("root").alias("roots"))
+    best_first = Window.partitionBy("id").orderBy(F.desc("draw")).rowsBetween(Window.unboundedPreceding, 0)
+    merged = repeatable.mapInArrow(find_roots, "id BIGINT, root BIGINT, draw BIGINT").select(
+        "id", "root", F.first("root").over(best_first).alias("parent"), (F.row_number().over(best_first) == 1).alias("is_first")
     )
-    return save(merged, bridges=F.expr("sum(size(roots) - 1)"))
+    return save(merged, bridges="count_if(root <> parent)")
+
+
+def _parents(level: Saved) -> DataFrame:
+    return level.rows.where("is_first").select("id", "parent")
 
 
 def _contracted(level: Saved) -> DataFrame:
     """The edges between parents. A hub is rarely a root, so the join on roots has no hot key."""
-    bridges = level.rows.selectExpr("parent AS src", "explode(roots) AS id").distinct()
-    edges = simple_edges(bridges.join(level.rows.selectExpr("id", "parent AS dst"), "id"))
-    return edges.coalesce(task_count(edges.sparkSession, level.metrics["bridges"]))
+    roots = level.rows.where("id = root").selectExpr("root", "parent AS dst").distinct()
+    edges = simple_edges(level.rows.where("id <> root").selectExpr("root", "parent AS src").distinct().join(roots, "root"))
+    return edges.coalesce(task_count(edges.sparkSession, level["bridges"]))
 
 
 def component_labels(edges: DataFrame, vertices: DataFrame | None = None, max_passes: int = MAX_PASSES) -> Saved:
@@ -57,14 +63,14 @@ def component_labels(edges: DataFrame, vertices: DataFrame | None = None, max_pa
         graph = graph.union(vertices.select("id", "id"))
 
     levels = [_merge(graph.dropna(), 0)]
-    while levels[-1].metrics["bridges"]:
+    while levels[-1]["bridges"]:
         if len(levels) >= max_passes:
             raise NotConverged(f"components are still merging after {max_passes} passes")
         levels.append(_merge(_contracted(levels[-1]), len(levels)))
 
-    labels = levels[-1].rows.selectExpr("id", "parent AS label")
+    labels = _parents(levels[-1]).withColumnRenamed("parent", "label")
     for level in reversed(levels[:-1]):
-        labels = level.rows.join(labels.withColumnRenamed("id", "parent"), "parent", "left").selectExpr(
+        labels = _parents(level).join(labels.withColumnRenamed("id", "parent"), "parent", "left").selectExpr(
             "id", "coalesce(label, parent) AS label"
         )
     saved = save(labels)
@@ -111,10 +117,14 @@ def component_summary(edges: DataFrame, vertices: DataFrame | None = None) -> Da
 
 def leaders_after_failures(edges: DataFrame, failed: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """``id, old_leader, new_leader, leader_changed`` for every vertex that is not among ``failed``."""
-    before = components(edges, vertices).selectExpr("id", "leader AS old_leader")
-    after = components(remove_vertices(edges.select("src", "dst"), failed))
+    before, after = side_by_side(
+        edges.sparkSession,
+        lambda: components(edges, vertices),
+        lambda: components(remove_vertices(edges.select("src", "dst"), failed)),
+    )
     return (
-        before.join(failed, "id", "anti")
+        before.selectExpr("id", "leader AS old_leader")
+        .join(failed, "id", "anti")
         .join(after, "id", "left")
         .selectExpr("id", "old_leader", "coalesce(leader, id) AS new_leader")
         .withColumn("leader_changed", F.expr("old_leader <> new_leader"))

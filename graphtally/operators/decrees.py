@@ -26,7 +26,7 @@ def proposal_values(replies: DataFrame) -> DataFrame:
     the electorate, and ``from_ballot`` is null.
     """
     requests = Grouping.measure(replies, *REQUEST)
-    promised = majority_times(first_answers(replies, REQUEST, is_timely()), requests, REQUEST)
+    promised = majority_times(replies.withColumn("answered_at", F.when(is_timely(), F.col("ts"))), requests, REQUEST)
     timely = replies.where(is_timely()).select(*REQUEST, "ts", "prior_ballot", "prior_val")
     heard = requests.join(timely, promised.withColumnRenamed("answered_at", "promised_at")).where("ts <= promised_at")
 
@@ -51,7 +51,7 @@ def prepared_ballots(replies: DataFrame) -> DataFrame:
         .groupBy(REQUEST)
         .agg(F.count("answered_at").alias("promises"), F.max("n_voters").alias("n_voters"))
         .groupBy(BALLOT)
-        .agg((F.max("promises") >= F.greatest(majority(F.max("n_voters")), F.lit(1))).alias("prepared"))
+        .agg((F.max("promises") >= majority(F.max("n_voters"))).alias("prepared"))
         .where("prepared")
         .select(BALLOT)
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from graphtally.errors import NotConverged
 from graphtally.functions.draws import hash_draw, portable_draw
 from graphtally.operators.kernels import ruled_out_in_order
-from graphtally.operators.undirected import all_vertices, find_hubs, simple_edges
+from graphtally.operators.undirected import all_vertices, at_both_ends, find_hubs, simple_edges
 from graphtally.runtime.scratch import Saved, save
 from graphtally.runtime.sizing import rows_per_task
 from graphtally.runtime.skew import Grouping
@@ -33,13 +33,6 @@ def _arcs(edges: DataFrame, src_is_stronger: Column) -> DataFrame:
     )
 
 
-def _at_both_ends(edges: DataFrame, table: DataFrame, column: str, hubs: Grouping) -> DataFrame:
-    """Add ``src_<column>`` and ``dst_<column>`` from a table keyed by ``id``."""
-    for end in ("src", "dst"):
-        edges = hubs.on(end).join(edges, table.selectExpr(f"id AS {end}", f"{column} AS {end}_{column}"))
-    return edges
-
-
 def _among(arcs: DataFrame, vertices: DataFrame, hubs: Grouping) -> DataFrame:
     for end in ("src", "dst"):
         arcs = hubs.on(end).join(arcs, vertices.selectExpr(f"id AS {end}"), "semi")
@@ -68,7 +61,7 @@ def _sweep(undecided: DataFrame, count: int, arcs: DataFrame, hubs: Grouping, st
     ranged = strengths.join(undecided, "id", "semi").repartitionByRange(n_blocks, F.desc("strength"))
     blocks = save(ranged.select("id", F.struct(F.spark_partition_id().alias("block"), "strength").alias("turn"))).rows
     ruled_out = (
-        _at_both_ends(arcs, blocks, "turn", hubs)
+        at_both_ends(arcs, blocks, "turn", hubs)
         .selectExpr("if(src_turn.block = dst_turn.block, src, NULL) AS src", "dst", "dst_turn.*")
         .distinct()
         .repartition(n_blocks, "block")
@@ -97,9 +90,9 @@ def _decide(
         if round_no > max_rounds:
             raise NotConverged(f"{arcs.count} edges still join undecided vertices after {max_rounds} rounds")
         played = _sweep(undecided, waiting, arcs.rows, hubs, strengths) if sweep_next else _play_round(undecided, arcs.rows, hubs)
-        outcome = save(played, waiting=F.count_if(F.isnull("in_set")))
+        outcome = save(played, waiting="count_if(in_set IS NULL)")
         verdicts.append(outcome.rows.dropna().withColumn("round_no", F.lit(round_no)))
-        undecided, waiting = outcome.rows.where("in_set IS NULL").select("id"), outcome.metrics["waiting"]
+        undecided, waiting = outcome.rows.where("in_set IS NULL").select("id"), outcome["waiting"]
         sweep_next = strengths is not None and not sweep_next and waiting > STALLED * outcome.count
 
         round_no += 1
@@ -135,7 +128,7 @@ def maximal_independent_set(
 
 def _greedy(edges: DataFrame, strengths: DataFrame, hubs: Grouping, max_rounds: int) -> tuple[DataFrame, DataFrame]:
     """The set that taking vertices in descending, unique ``strength`` gives, and the arcs of the whole graph."""
-    compared = _at_both_ends(simple_edges(edges), strengths, "strength", hubs)
+    compared = at_both_ends(simple_edges(edges), strengths, "strength", hubs)
     arcs = save(_arcs(compared, F.expr("src_strength > dst_strength")))
     status = _decide(strengths.select("id"), arcs, hubs, max_rounds, strengths=strengths)
     return status.drop("round_no"), arcs.rows

@@ -1,10 +1,12 @@
-"""The two in-task helpers that built-in expressions cannot replace. Each sees a bounded slice of a graph.
+"""The in-task helpers that built-in expressions cannot replace. Each sees a bounded slice of a graph.
 
 The module is pickled by value, so executors need NumPy and Arrow but not this package.
 """
 
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import count, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,11 @@ def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
 def _connected_labels(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """Label ``0..n-1`` by the smallest index connected to it, by hooking trees together and flattening them."""
     labels = np.arange(n)
@@ -62,8 +69,20 @@ def ruled_out_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
     A null ``src`` stands for a predecessor outside this slice, whose fate is unknown.
     """
     ruled_out, unsure = set(), {None}
-    for batch in batches:
-        for src, dst in zip(*(column.to_pylist() for column in batch.columns)):
-            if src not in ruled_out:
-                (unsure if src in unsure else ruled_out).add(dst)
+    for src, dst in _rows(batches):
+        if src not in ruled_out:
+            (unsure if src in unsure else ruled_out).add(dst)
     yield pa.record_batch([pa.array(list(ruled_out), pa.int64())], ["id"])
+
+
+def lowest_free_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From ``src, dst, slot`` rows sorted by the turn of ``src``, give ``id, slot`` for each that need not wait.
+
+    A row names either a slot that ``src`` may not take, or an earlier neighbour whose slot it may not take.
+    """
+    slots: dict[int, int] = {}
+    for vertex, needs in groupby(_rows(batches), key=itemgetter(0)):
+        taken = {slots.get(neighbour, slot) for _, neighbour, slot in needs}
+        if None not in taken:
+            slots[vertex] = next(slot for slot in count(1) if slot not in taken)
+    yield pa.record_batch([pa.array(slots, pa.int64()), pa.array(slots.values(), pa.int32())], ["id", "slot"])

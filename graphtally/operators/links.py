@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtally.functions.numbers import is_weight
-from graphtally.runtime.ordered import with_place
+from graphtally.runtime.ordered import OrderedGroups
 from graphtally.runtime.skew import Grouping
 
 # A power of two, so that scaling is exact, and small enough that no sum of scaled weights overflows.
@@ -52,15 +52,15 @@ def vertices(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("explode(array(src, dst)) AS id").where("id IS NOT NULL").distinct()
 
 
-def vertex_roles(links: DataFrame) -> DataFrame:
+def roles_of(rankable: DataFrame) -> DataFrame:
     """``id, dangling`` for the ends of rankable links. A dangling vertex is linked to but links to nothing."""
-    ends = rankable_links(links).selectExpr("stack(2, src, false, dst, true) AS (id, dangling)")
+    ends = rankable.selectExpr("stack(2, src, false, dst, true) AS (id, dangling)")
     return ends.groupBy("id").agg(F.bool_and("dangling").alias("dangling"))
 
 
 def dangling_vertices(links: DataFrame) -> DataFrame:
     """The ``id`` of each dead end among the rankable links."""
-    return vertex_roles(links).where("dangling").select("id")
+    return roles_of(rankable_links(links)).where("dangling").select("id")
 
 
 def out_degrees(links: DataFrame) -> DataFrame:
@@ -84,11 +84,9 @@ def adjacency(links: DataFrame) -> DataFrame:
 
 def adjacency_pages(links: DataFrame, page_size: int = 1000) -> DataFrame:
     """``id, page, neighbours``: the lists of ``adjacency`` cut into pages, numbered from 1, for sources of any size."""
-    usable = usable_links(links)
     # Copies of one link are told apart by where they were read, so that they too can be split into blocks.
-    placed = with_place(
-        usable.withColumn("split", F.spark_partition_id()), Grouping.measure(links, "src"), ["dst", "weight", "split"]
-    )
+    usable = usable_links(links).withColumn("split", F.spark_partition_id())
+    placed = OrderedGroups(usable, Grouping.measure(links, "src"), ["dst", "weight", "split"]).with_place()
     return placed.groupBy(F.col("src").alias("id"), F.expr(f"(place - 1) DIV {page_size} + 1 AS page")).agg(
         F.sort_array(F.collect_list(F.struct("dst", "weight"))).alias("neighbours")
     )

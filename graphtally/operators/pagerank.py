@@ -12,8 +12,10 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphtally.operators.links import vertex_roles
+from graphtally.operators.link_changes import apply_changes
+from graphtally.operators.links import rankable_links, roles_of
 from graphtally.operators.walk import Scores, Walk, scores_on_vertices
+from graphtally.runtime.overlap import side_by_side
 from graphtally.runtime.scratch import save
 
 TELEPORT = 0.15
@@ -38,7 +40,7 @@ def check_teleport(teleport: float) -> None:
 
 def dangling_shares(links: DataFrame, vector: DataFrame, scale: float = 1.0) -> DataFrame:
     """What each vertex receives when the dangling ones spread ``scale`` times their score over all the others."""
-    scores = Scores.of(scores_on_vertices(vertex_roles(links), vector))
+    scores = Scores.of(scores_on_vertices(roles_of(rankable_links(links)), vector))
     return scores.rows.select("id", (scores.dangling_share() * scale).alias("score"))
 
 
@@ -47,24 +49,10 @@ def pagerank_step(links: DataFrame, vector: DataFrame, teleport: float = TELEPOR
     check_teleport(teleport)
     walk = Walk(links)
     scores = Scores.of(scores_on_vertices(walk.roles, vector))
-    jump = teleport * scores["total"] / max(1, scores.n)
+    jump = teleport * scores.total / max(1, scores.n)
     return walk.step(scores).select("id", (F.col("received") * (1 - teleport) + jump).alias("score"))
 
 
-def starting_scores(vertices: DataFrame, start: DataFrame | None = None, **metrics: Column) -> Scores:
-    """Scores that sum to 1: in proportion to ``start``, or equal if it gives no vertex anything."""
-    raw = save(
-        vertices.withColumn("score", F.lit(0.0)) if start is None else scores_on_vertices(vertices, start),
-        total=F.sum("score"),
-    )
-    total = raw.metrics["total"]
-    scores = Scores.of(
-        raw.rows.withColumn("score", F.col("score") / total if total else F.lit(1 / max(1, raw.count))), **metrics
-    )
-    raw.discard()
-    return scores
-
-
 def power_iterations(walk: Walk, scores: Scores, teleport: float, landing: Column | None = None) -> Iterator[Scores]:
     """Yield the scores after each iteration, with the metric ``l1``. Each replaces the one before, which is freed.
 
@@ -75,7 +63,7 @@ def power_iterations(walk: Walk, scores: Scores, teleport: float, landing: Colum
     while scores.n:
         previous = scores
         scores = Scores.of(
-            walk.step(previous).withColumns(updated), previous.rows.columns, l1=F.expr("sum(abs(score - old_score))")
+            walk.step(previous).withColumns(updated), previous.rows.columns, l1="sum(abs(score - old_score))"
         )
         previous.saved.discard()
         yield scores
@@ -97,18 +85,18 @@ def pagerank(
     check_teleport(teleport)
     with Walk(links) as walk:
         if trusted is None:
-            scores, landing, extra = starting_scores(walk.roles, start), None, []
+            scores, landing, extra = Scores.starting(walk.roles, start), None, []
         else:
             flags = trusted.select("id").distinct().withColumn("trusted", F.lit(True))
             flagged = walk.roles.join(flags, "id", "left").fillna({"trusted": False})
-            scores = starting_scores(flagged, start, n_trusted=F.count_if("trusted"))
-            is_trusted = F.col("trusted") if scores["n_trusted"] else F.lit(True)
-            landing = is_trusted.cast("double") / (scores["n_trusted"] or scores.n)
+            scores = Scores.starting(flagged, start, n_trusted="count_if(trusted)")
+            is_trusted = F.col("trusted") if scores.saved["n_trusted"] else F.lit(True)
+            landing = is_trusted.cast("double") / (scores.saved["n_trusted"] or scores.n)
             extra = [is_trusted.alias("trusted")]
 
         iterations, l1 = 0, None
         for scores in islice(power_iterations(walk, scores, teleport, landing), max_iterations):
-            iterations, l1 = iterations + 1, scores["l1"]
+            iterations, l1 = iterations + 1, scores.saved["l1"]
             if l1 < tolerance:
                 break
     return Ranking(scores.rows.select("id", *extra, "score"), iterations, l1, l1 is not None and l1 < tolerance)
@@ -143,7 +131,7 @@ def teleport_sweep(
     running = {f"rank_{lane}": float(teleport) for lane, teleport in enumerate(teleports)}
     trace = []
     with Walk(links) as walk:
-        scores = starting_scores(walk.roles)
+        scores = Scores.starting(walk.roles)
         for iteration in range(1, max_iterations + 1):
             if not (running and scores.n):
                 break
@@ -155,12 +143,12 @@ def teleport_sweep(
             previous, scores = scores, Scores.of(
                 stepped.withColumns({**ranks, "score": F.col("received")}),
                 ["id", "dangling", "score", *running],
-                l1=F.expr("sum(abs(change))"),
-                **{lane: F.max(lane) for lane in running},
+                l1="sum(abs(change))",
+                **{lane: f"max({lane})" for lane in running},
             )
             previous.saved.discard()
-            trace += [(running[lane], iteration, scores["l1"] * damping[lane], scores[lane]) for lane in running]
-            running = {lane: running[lane] for lane in running if scores["l1"] * damping[lane] >= tolerance}
+            trace += [(running[lane], iteration, scores.saved["l1"] * damping[lane], scores.saved[lane]) for lane in running]
+            running = {lane: running[lane] for lane in running if scores.saved["l1"] * damping[lane] >= tolerance}
         scores.saved.discard()
     return links.sparkSession.createDataFrame(trace, "teleport DOUBLE, round_no INT, l1_change DOUBLE, top_score DOUBLE")
 
@@ -183,8 +171,16 @@ def top_ranked(ranks: DataFrame, k: int = 20, tie_ratio: float = 1e-9) -> DataFr
     return listed.select(F.posexplode("best")).selectExpr("col.id", "col.score", "pos + 1 AS place")
 
 
-def compare_ranks(before: DataFrame, after: DataFrame) -> DataFrame:
-    """``id, score_before, score_after`` for the ids of either vector; null where one lacks the id."""
+def rank_shift(links: DataFrame, changes: DataFrame, **options) -> DataFrame:
+    """``id, score_before, score_after`` around a batch of link changes; null where a graph lacks the vertex.
+
+    ``options`` go to both runs of ``pagerank``.
+    """
+    before, after = side_by_side(
+        links.sparkSession,
+        lambda: pagerank(links, **options).ranks,
+        lambda: pagerank(save(apply_changes(links, changes)).rows, **options).ranks,
+    )
     return before.selectExpr("id", "score AS score_before").join(
         after.selectExpr("id", "score AS score_after"), "id", "full"
     )

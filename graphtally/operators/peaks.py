@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphtally.functions.numbers import is_finite
-from graphtally.operators.rings import MEMBER, numbered_members
-from graphtally.runtime.ordered import with_place
+from graphtally.operators.rings import MEMBER, ordered_rings
+from graphtally.runtime.ordered import OrderedGroups
 from graphtally.runtime.skew import Grouping
 
 SEGMENT = 4096
@@ -48,7 +48,7 @@ def window_peaks(members: DataFrame, radius: int, circular: bool = True, segment
 
     With a radius of ``2 ** k`` these are the candidates that survive phase k of a ring election.
     """
-    return _peaks(numbered_members(members), "ring_id", "uid", radius, circular, segment).select(MEMBER)
+    return _peaks(ordered_rings(members).with_place(), "ring_id", "uid", radius, circular, segment).select(MEMBER)
 
 
 def series_peaks(events: DataFrame, radius: int, segment: int = SEGMENT) -> DataFrame:
@@ -58,6 +58,7 @@ def series_peaks(events: DataFrame, radius: int, segment: int = SEGMENT) -> Data
     """
     readings = events.where(F.isnotnull("user_id") & F.isnotnull("ts") & is_finite("value"))
     order = ["ts", "event_id", "value"]
-    numbered = with_place(readings.select("user_id", *order).distinct(), Grouping.measure(readings, "user_id"), order)
-    peaks = _peaks(numbered, "user_id", "value", radius, circular=False, segment=segment)
+    users = Grouping.measure(events, "user_id")
+    series = OrderedGroups(readings.select("user_id", *order), users, order, DataFrame.distinct)
+    peaks = _peaks(series.with_place(), "user_id", "value", radius, circular=False, segment=segment)
     return peaks.selectExpr("user_id", "place AS pos", "event_id", "value")

@@ -9,52 +9,53 @@ within reach. There are at most two such members per segment and phase, and the
 ``2 ** k`` apart, so all phases are settled together with a few probe visits per segment and phase.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphtally.operators.rings import MEMBER, numbered_members
+from graphtally.operators.rings import MEMBER, ordered_rings
 from graphtally.runtime.scratch import save
 
 SEGMENT = 1024
 _VISITS_PER_ROW = 4096
 
 
-def _bit_length(number: str) -> str:
-    """SQL for the number of phases whose radius is at most ``number``."""
-    return f"if({number} > 0, length(bin({number})), 0)"
+def _phases_within(steps: str) -> str:
+    """SQL for the number of phases whose radius is at most ``steps``."""
+    return f"if({steps} > 0, length(bin({steps})), 0)"
+
+
+def _has_rival(radius: int | str) -> str:
+    """SQL for whether ``uids`` holds ``uid`` or more within ``radius`` of index ``at``, which may lie outside it."""
+
+    def holds_rival(first: str, last: str) -> str:
+        first, last = f"greatest({first}, 0)", f"least({last}, cardinality(uids) - 1)"
+        return f"if({first} <= {last}, array_max(slice(uids, int({first} + 1), int({last} - {first} + 1))) >= uid, false)"
+
+    return f"({holds_rival(f'at - {radius}', 'at - 1')} OR {holds_rival('at + 1', f'at + {radius}')})"
 
 
 def _segments(members: DataFrame, width: int) -> DataFrame:
     return (
-        numbered_members(members)
+        ordered_rings(members)
+        .with_place()
         .groupBy("ring_id", "size", F.expr(f"(place - 1) DIV {width} AS segment"))
-        .agg(F.expr("sort_array(collect_list(struct(pos, uid))) AS members"))
-        .selectExpr("ring_id", "size", "segment", "members.pos AS positions", "members.uid AS uids")
+        .agg(F.expr("sort_array(collect_list(struct(pos, uid))) AS members"), F.max("uid").alias("top"))
+        .selectExpr("ring_id", "size", "segment", "top", "members.pos AS positions", "members.uid AS uids")
     )
 
 
-def _first_local_loss(width: int) -> Column:
-    """The first phase lost to a rival in the array ``row``, where the member stands at index ``at``; else null."""
-    cases = " ".join(
-        f"""WHEN array_max(slice(row, greatest(at - {1 << k}, 0) + 1, least(at, {1 << k}))) >= uid
-              OR array_max(slice(row, at + 2, {1 << k})) >= uid THEN {k}"""
-        for k in range((width - 1).bit_length() + 1)
-    )
-    return F.expr(f"CASE {cases} END")
-
-
 def _local_results(segments: DataFrame, width: int) -> DataFrame:
     """Per member, the phases it surely wins (``won``) and those it may win (``standing``), judged by its segment."""
     # A ring that fits into one segment is laid out three times, so that slices can wrap around.
-    rows = segments.selectExpr("*", f"size <= {width} AS whole").withColumn(
-        "row", F.expr("if(whole, concat(uids, uids, uids), uids)")
+    laid_out = segments.selectExpr("*", f"size <= {width} AS whole").withColumn(
+        "uids", F.expr("if(whole, concat(uids, uids, uids), uids)")
     )
-    placed = rows.select("*", F.posexplode("positions").alias("offset", "pos")).selectExpr(
-        "*", "uids[offset] AS uid", "if(whole, offset + cardinality(uids), offset) AS at"
+    placed = laid_out.select("*", F.posexplode("positions").alias("offset", "pos")).selectExpr(
+        "*", "uids[offset] AS uid", "if(whole, offset + size, offset) AS at"
     )
-    standing = F.least(_first_local_loss(width), F.expr(_bit_length("size - 1")))
-    inside = _bit_length("least(offset, cardinality(uids) - 1 - offset)")
-    return placed.withColumn("standing", standing).selectExpr(
+    first_loss = " ".join(f"WHEN {_has_rival(2**k)} THEN {k}" for k in range((width - 1).bit_length() + 1))
+    inside = _phases_within("least(offset, cardinality(uids) - 1 - offset)")
+    return placed.selectExpr("*", f"least(CASE {first_loss} END, {_phases_within('size - 1')}) AS standing").selectExpr(
         *MEMBER,
         "size",
         f"segment * {width} + offset AS spot",
@@ -66,8 +67,7 @@ def _local_results(segments: DataFrame, width: int) -> DataFrame:
 def _probes(local: DataFrame) -> DataFrame:
     """The undecided member-phases. Of those in one stretch of ``radius`` places only the largest can still win."""
     return (
-        local.where("standing > won")
-        .selectExpr("ring_id", "size", "spot", "uid", "explode(sequence(won, standing - 1)) AS phase")
+        local.selectExpr("*", "explode(if(standing > won, sequence(won, standing - 1), NULL)) AS phase")
         .groupBy("ring_id", "size", F.expr("shiftleft(1L, phase) AS radius"), F.expr("shiftright(spot, phase)"))
         .agg(F.expr("max(struct(uid, spot)) AS best"))
         .select("ring_id", "size", "radius", "best.*")
@@ -75,20 +75,22 @@ def _probes(local: DataFrame) -> DataFrame:
 
 
 def _visits(probes: DataFrame, width: int) -> DataFrame:
-    """One row per probe and segment within its reach. Long reaches are listed in two steps, to spread them out."""
+    """One row per probe and segment within its reach; ``at`` is where the sender stands as seen from the segment."""
     stretches = (
         probes.selectExpr("*", "explode(array(spot - size, spot, spot + size)) AS centre")
         .where("centre + radius >= 0 AND centre - radius < size")
         .selectExpr(
-            *probes.columns,
+            "*",
             f"greatest(centre - radius, 0) DIV {width} AS first",
             f"least(centre + radius, size - 1) DIV {width} AS last",
         )
     )
+    # A long reach is listed in two steps with a shuffle between them, so that no one task lists all of it.
     return (
         stretches.selectExpr("*", f"explode(sequence(first, last, {_VISITS_PER_ROW})) AS start")
         .repartition("ring_id", "start")
-        .selectExpr(*probes.columns, f"explode(sequence(start, least(start + {_VISITS_PER_ROW - 1}, last))) AS segment")
+        .selectExpr("*", f"explode(sequence(start, least(start + {_VISITS_PER_ROW - 1}, last))) AS segment")
+        .selectExpr("ring_id", "segment", "spot", "uid", "radius", f"centre - segment * {width} AS at")
     )
 
 
@@ -96,15 +98,11 @@ def phase_survival(members: DataFrame, segment: int = SEGMENT) -> DataFrame:
     """``ring_id, pos, uid, phases_won`` for every member."""
     segments = save(_segments(members, segment)).rows
     of_long_rings = segments.where(F.col("size") > segment)
-
-    distance = f"abs(segment * {segment} + i - spot)"
-    beaten = f"""array_max(uids) >= uid AND cardinality(filter(uids, (rival, i) ->
-                     rival >= uid AND least({distance}, size - {distance}) BETWEEN 1 AND radius)) > 0"""
     returned = (
         _visits(_probes(_local_results(of_long_rings, segment)), segment)
-        .join(of_long_rings.select("ring_id", "segment", "uids"), ["ring_id", "segment"])
+        .join(of_long_rings, ["ring_id", "segment"])
         .groupBy("ring_id", "spot", "radius")
-        .agg(F.expr(f"bool_or({beaten}) AS beaten"))
+        .agg(F.expr(f"bool_or(top >= uid AND {_has_rival('radius')}) AS beaten"))
         .groupBy("ring_id", "spot")
         .agg(F.expr("count_if(NOT beaten) AS returned"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtally.functions.voting import is_timely_vote, majority, wait_micros
-from graphtally.runtime.ordered import with_place
+from graphtally.runtime.ordered import OrderedGroups
 from graphtally.runtime.skew import Grouping
 
 BALLOT = ["decree_id", "ballot"]
@@ -30,19 +30,34 @@ def first_answers(rows: DataFrame, keys: Sequence[str], counts: Column, time: st
     )
 
 
+def voters_in_order(answers: DataFrame, tallies: Grouping) -> DataFrame:
+    """Each tally's distinct voters at their earliest ``answered_at``, with their ``place`` in that order.
+
+    ``asked_for`` is the majority that the voter's own rows call for.
+    """
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*tallies.columns, "voter").agg(
+            F.min("answered_at").alias("answered_at"), majority(F.max("n_voters")).alias("asked_for")
+        )
+
+    counting = answers.where("answered_at IS NOT NULL")
+    return OrderedGroups(counting, tallies, ["answered_at", "voter"], earliest).with_place()
+
+
 def majority_times(answers: DataFrame, tallies: Grouping, electorate: Sequence[str]) -> DataFrame:
-    """The row of ``first_answers`` that completes each tally's majority, if any does.
+    """The key, ``n_voters`` and ``answered_at`` of the answer that completes each tally's majority, if any does.
 
-    ``electorate`` names the leading part of the tally's key over which the largest ``n_voters`` is taken.
+    ``answered_at`` is null in rows that do not count. ``electorate`` names the leading part of the tally's key
+    over which the largest ``n_voters`` is taken. The join is on the place too, so a huge tally is no hot key.
     """
     needed = (
         answers.groupBy(*electorate)
         .agg(F.max("n_voters").alias("n_voters"))
-        .withColumn("place", F.greatest(majority("n_voters"), F.lit(1)).cast("long"))
+        .withColumn("place", majority("n_voters").cast("long"))
     )
-    counted = answers.where("answered_at IS NOT NULL").drop("n_voters")
-    in_order = with_place(counted, tallies, ["answered_at", "voter"])
-    return in_order.join(needed, [*electorate, "place"]).select(*tallies.columns, "n_voters", "answered_at")
+    completing = voters_in_order(answers, tallies).where("place >= asked_for").join(needed, [*electorate, "place"])
+    return completing.select(*tallies.columns, "n_voters", "answered_at")
 
 
 def value_tallies(answers: DataFrame, ballot: Sequence[str] = BALLOT) -> DataFrame:
@@ -68,7 +83,7 @@ def quorum(votes: DataFrame) -> DataFrame:
     """``decree_id, ballot, val, n_votes`` for the values that a majority backs, whenever the votes came."""
     electorates = votes.groupBy(BALLOT).agg(majority(F.max("n_voters")).alias("needed"))
     # A value needs at least the majority that its own rows ask for, which leaves few rows per ballot to join.
-    plausible = value_tallies(timely_answers(votes)).where(F.col("n_votes") >= F.greatest(majority("n_voters"), F.lit(1)))
+    plausible = value_tallies(timely_answers(votes)).where(F.col("n_votes") >= majority("n_voters"))
     return plausible.join(electorates, BALLOT).where("n_votes >= needed").select(*BALLOT, "val", "n_votes")
 
 
@@ -77,7 +92,8 @@ def quorum_by_deadline(votes: DataFrame) -> DataFrame:
 
     ``decided_at`` is the time of the vote that completed the majority.
     """
-    decisions = majority_times(timely_answers(votes), Grouping.measure(votes, *BALLOT, "val"), BALLOT)
+    answers = votes.withColumn("answered_at", F.when(is_timely_vote(), F.col("ts")))
+    decisions = majority_times(answers, Grouping.measure(votes, *BALLOT, "val"), BALLOT)
     return decisions.selectExpr(*BALLOT, "val", "answered_at AS decided_at")
 
 
@@ -93,8 +109,8 @@ def ballot_outcomes(votes: DataFrame) -> DataFrame:
         .agg(majority(F.max("n_voters")).alias("needed"), F.max("n_votes").alias("n_votes"), F.max("n_timely").alias("n_timely"))
     )
     turnout = votes.groupBy(BALLOT).agg(F.expr("count(DISTINCT if(val IS NULL, NULL, voter)) AS turnout"))
-    outcome = """CASE WHEN n_timely >= greatest(needed, 1) THEN 'decided'
-                      WHEN n_votes >= greatest(needed, 1) THEN 'too_late'
+    outcome = """CASE WHEN n_timely >= needed THEN 'decided'
+                      WHEN n_votes >= needed THEN 'too_late'
                       WHEN turnout >= needed THEN 'split'
                       ELSE 'too_few' END AS outcome"""
     return best.join(turnout, BALLOT).selectExpr(*BALLOT, "needed", "turnout", outcome)
@@ -117,7 +133,7 @@ def timer_what_if(votes: DataFrame, timers_ms: Sequence[int]) -> DataFrame:
         *(F.count_if(F.col("answered_at") < ms * 1000).alias(name) for name, ms in timers.items()),
     )
     per_ballot = per_value.groupBy(BALLOT).agg(*(F.max(name).alias(name) for name in ["n_voters", *timers]))
-    needed = F.greatest(majority("n_voters"), F.lit(1))
+    needed = majority("n_voters")
     results = [
         F.struct(F.lit(ms).alias("timer_ms"), F.count_if(F.col(name) >= needed).alias("n_decided"))
         for name, ms in timers.items()

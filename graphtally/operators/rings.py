@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphtally.runtime.ordered import with_adjacent, with_place
+from graphtally.runtime.ordered import OrderedGroups
 from graphtally.runtime.skew import Grouping
 
 MEMBER = ["ring_id", "pos", "uid"]
@@ -23,15 +23,14 @@ class Election:
     invalid_rings: DataFrame
 
 
-def numbered_members(members: DataFrame) -> DataFrame:
-    """The distinct members with their ``place`` in the ring, from 1, and the ring's ``size``."""
-    return with_place(members.select(MEMBER).distinct(), Grouping.measure(members, "ring_id"), ["pos"])
+def ordered_rings(members: DataFrame) -> OrderedGroups:
+    """The distinct members of each ring, by position."""
+    return OrderedGroups(members.select(MEMBER), Grouping.measure(members, "ring_id"), ["pos"], DataFrame.distinct)
 
 
 def ring_links(members: DataFrame) -> DataFrame:
     """Every member with ``next_uid`` and ``prev_uid``. A ring of one links to itself."""
-    rings = Grouping.measure(members, "ring_id")
-    return with_adjacent(members.select(MEMBER).distinct(), rings, "pos", "uid", circular=True)
+    return ordered_rings(members).with_adjacent("uid", circular=True)
 
 
 def elect_ring_leaders(members: DataFrame) -> Election:

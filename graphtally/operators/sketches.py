@@ -32,21 +32,18 @@ def approx_graph_size(links: DataFrame, lg_entries: int = 14) -> DataFrame:
 def approx_two_hop_reach(edges: DataFrame, lg_buckets: int = 11) -> DataFrame:
     """``id, degree, reach``: an estimate of the vertices within two edges of each vertex, itself included.
 
-    Every vertex sends a HyperLogLog sketch of itself and its neighbours along its edges. A hub of degree d thus
+    Every vertex sends a HyperLogLog sketch of its neighbours along its edges. A hub of degree d thus
     costs d small rows instead of d * d pairs. The standard error is ``1.04 * 2 ** (-lg_buckets / 2)``.
     """
     arcs = both_directions(simple_edges(edges))
-    around = (
-        arcs.selectExpr("src", "explode(array(src, dst)) AS near")
-        .groupBy("src")
-        .agg(F.hll_sketch_agg("near", lg_buckets).alias("sketch"))
-    )
+    around = arcs.groupBy("src").agg(F.hll_sketch_agg("dst", lg_buckets).alias("sketch"))
+    within_two = F.hll_union(F.hll_sketch_agg("src", lg_buckets), F.hll_union_agg("sketch"))
     return (
         find_hubs(edges)
         .on("src")
         .join(arcs, around)
         .groupBy(F.col("dst").alias("id"))
-        .agg(F.count("*").alias("degree"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reach"))
+        .agg(F.count("*").alias("degree"), F.hll_sketch_estimate(within_two).alias("reach"))
     )
 
 

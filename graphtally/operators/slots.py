@@ -1,61 +1,102 @@
-"""Scheduling vertices into slots so that neighbours never share one."""
+"""Scheduling vertices into slots so that neighbours never share one.
 
+Every vertex takes the lowest slot that no neighbour settled before it has. So slot 1 is a maximal independent set,
+slot 2 is one of what is left, and so on; but all slots fill at once rather than one after another.
+"""
+
+import math
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphtally.errors import NotConverged
 from graphtally.functions.draws import hash_draw
-from graphtally.operators.undirected import all_vertices, find_hubs, simple_edges
+from graphtally.operators.kernels import lowest_free_slots
+from graphtally.operators.undirected import all_vertices, at_both_ends, both_directions, find_hubs, simple_edges
 from graphtally.runtime.scratch import save
+from graphtally.runtime.sizing import rows_per_task
 from graphtally.runtime.skew import Grouping
 
-MAX_ITERATIONS = 10_000
+# Iteration i can claim slot i at most, and the slots around a vertex are kept as the bits of one positive BIGINT.
+MOST_CLAIM_ITERATIONS = 62
+
 
+def _claim(pending: DataFrame, contested: DataFrame, hubs: Grouping, seed: int) -> DataFrame:
+    """Every pending vertex gets the slot it claims, unless a neighbour with a higher draw claims the same one.
 
-def _settle(pending: DataFrame, edges: DataFrame, hubs: Grouping, seed: int) -> DataFrame:
-    """Let every pending vertex claim its slot; return the same vertices with ``waits`` and their next claim."""
+    ``claim`` and ``taken`` are sets of slots as bit masks. Vertices that have to wait come back with a new claim.
+    """
     weaker = F.when(hash_draw(seed, F.col("src")) < hash_draw(seed, F.col("dst")), F.col("src")).otherwise(F.col("dst"))
-    beaten = edges.where("src_slot = dst_slot").select(weaker.alias("id")).distinct()
-    claims = edges.selectExpr("stack(2, src, src_slot, dst, dst, dst_slot, src) AS (id, slot, neighbour)")
-    newly_taken = hubs.join(claims, beaten, "anti").selectExpr("neighbour AS id", "slot AS taken")
+    beaten = contested.where("src_claim = dst_claim").select(weaker.alias("id")).distinct()
+    claims = contested.selectExpr("stack(2, src, src_claim, dst, dst, dst_claim, src) AS (id, claim, neighbour)")
     facts = (
-        pending.selectExpr("id", "slot", "explode_outer(taken) AS taken")
-        .unionByName(newly_taken, allowMissingColumns=True)
-        .unionByName(beaten.withColumn("waits", F.lit(True)), allowMissingColumns=True)
+        pending.selectExpr("id", "claim", "taken", "false AS waits")
+        .union(hubs.join(claims, beaten, "anti").selectExpr("neighbour", "0L", "claim", "false"))
+        .union(beaten.selectExpr("id", "0L", "0L", "true"))
     )
-    lowest_free = "array_min(array_except(sequence(1, size(taken) + 1), taken))"
     return (
         facts.groupBy("id")
-        .agg(F.expr("count(waits) > 0 AS waits"), F.max("slot").alias("slot"), F.collect_set("taken").alias("taken"))
-        .selectExpr("id", "waits", f"if(waits, {lowest_free}, slot) AS slot", "if(waits, taken, NULL) AS taken")
+        .agg(F.max("claim").alias("claim"), F.bit_or("taken").alias("taken"), F.bool_or("waits").alias("waits"))
+        .withColumn("claim", F.expr("if(waits, ~taken & (taken + 1), claim)"))
     )
 
 
+def _granted(vertices: DataFrame) -> DataFrame:
+    return vertices.selectExpr("id", "bit_count(claim - 1) + 1 AS slot")
+
+
+def _learn(needs: DataFrame, settled: DataFrame, hubs: Grouping) -> DataFrame:
+    """In ``src, dst, slot`` rows, replace each neighbour ``dst`` that is settled by its slot."""
+    known = hubs.on("dst").join(needs.where("slot IS NULL").drop("slot"), settled.selectExpr("id AS dst", "slot"), "left")
+    return known.selectExpr("src", "if(slot IS NULL, dst, NULL) AS dst", "slot").union(needs.where("slot IS NOT NULL"))
+
+
+def _sweeps(edges: DataFrame, pending: DataFrame, settled: DataFrame, hubs: Grouping, seed: int) -> Iterator[DataFrame]:
+    """Settle a dense remainder, such as a large clique, where claims would admit one vertex per iteration.
+
+    The pending vertices take their turns in the order of their draws, cut into blocks that fit a task. A sweep
+    settles the whole first block, and in the others whatever does not depend on an earlier one.
+    """
+    turn = hash_draw(seed, F.col("src"))
+    arcs = hubs.on("src").join(both_directions(edges), pending.selectExpr("id AS src"), "semi")
+    around = _learn(arcs.selectExpr("src", "dst", "int(NULL) AS slot"), settled, hubs)
+    earlier = around.where(F.isnotnull("slot") | (hash_draw(seed, F.col("dst")) < turn))
+    # Slot 0 blocks nothing; it gives a row to the vertices that wait for nobody.
+    needs = save(earlier.union(pending.selectExpr("id", "NULL", "0")).distinct())
+    while needs.count:
+        n_blocks = math.ceil(needs.count / rows_per_task(edges.sparkSession))
+        in_turn = needs.rows.repartitionByRange(n_blocks, turn).sortWithinPartitions(turn)
+        newly = save(in_turn.mapInArrow(lowest_free_slots, "id BIGINT, slot INT")).rows
+        yield newly
+        unmet = hubs.on("src").join(needs.rows, newly.selectExpr("id AS src"), "anti")
+        swept, needs = needs, save(_learn(unmet, newly, hubs).distinct())
+        swept.discard()
+
+
 def conflict_free_slots(
-    edges: DataFrame, vertices: DataFrame | None = None, seed: int = 42, max_iterations: int = MAX_ITERATIONS
+    edges: DataFrame, vertices: DataFrame | None = None, seed: int = 42, claim_iterations: int = 20
 ) -> DataFrame:
-    """``id, slot``, where slot 1 is a maximal independent set, slot 2 is one of what is left, and so on.
+    """``id, slot`` for every end in ``edges`` and every id in ``vertices``.
 
-    All slots fill at once rather than one after another. A vertex claims the lowest slot that no settled neighbour
-    has, and gets it unless a neighbour with a higher draw claims the same one. A vertex remembers the distinct
-    slots around it, not its neighbours, so a hub's row stays small.
+    Vertices claim slots in parallel for up to ``claim_iterations``, which settles a sparse graph completely. What
+    is left after that is settled by sweeps. The result depends only on the graph and the two parameters.
     """
+    if not 1 <= claim_iterations <= MOST_CLAIM_ITERATIONS:
+        raise ValueError(f"claim_iterations must lie between 1 and {MOST_CLAIM_ITERATIONS}")
     hubs = find_hubs(edges)
-    pending = all_vertices(edges, vertices).selectExpr("id", "1 AS slot", "CAST(array() AS ARRAY<INT>) AS taken")
-    contested = save(simple_edges(edges).selectExpr("src", "dst", "1 AS src_slot", "1 AS dst_slot"))
+    pending = all_vertices(edges, vertices).selectExpr("id", "1L AS claim", "0L AS taken")
+    contested = save(simple_edges(edges).selectExpr("src", "dst", "1L AS src_claim", "1L AS dst_claim"))
     settled = []
-    while contested.count:
-        if len(settled) >= max_iterations:
-            raise NotConverged(f"{contested.count} edges are still contested after {max_iterations} iterations")
-        outcome = save(_settle(pending, contested.rows, hubs, seed)).rows
-        settled.append(outcome.where("NOT waits").select("id", "slot"))
+    while contested.count and len(settled) < claim_iterations:
+        outcome = save(_claim(pending, contested.rows, hubs, seed)).rows
+        settled.append(_granted(outcome.where("NOT waits")))
         pending = outcome.where("waits")
-
-        remaining = contested.rows.select("src", "dst")
-        for end in ("src", "dst"):
-            remaining = hubs.on(end).join(remaining, pending.selectExpr(f"id AS {end}", f"slot AS {end}_slot"))
-        played, contested = contested, save(remaining)
+        played, contested = contested, save(at_both_ends(contested.rows.select("src", "dst"), pending, "claim", hubs))
         played.discard()
-    return reduce(DataFrame.union, settled, pending.select("id", "slot"))
+
+    if contested.count:
+        settled += _sweeps(simple_edges(edges), pending, reduce(DataFrame.union, settled), hubs, seed)
+    else:
+        settled.append(_granted(pending))
+    return reduce(DataFrame.union, settled)

@@ -38,6 +38,13 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
 
 
+def at_both_ends(edges: DataFrame, table: DataFrame, column: str, hubs: Grouping) -> DataFrame:
+    """Add ``src_<column>`` and ``dst_<column>`` from a table keyed by ``id``. Edges that leave it are dropped."""
+    for end in ("src", "dst"):
+        edges = hubs.on(end).join(edges, table.selectExpr(f"id AS {end}", f"{column} AS {end}_{column}"))
+    return edges
+
+
 def symmetrize(edges: DataFrame, value: str = "delay") -> DataFrame:
     """Every edge exactly once in each direction, with the smallest ``value`` reported for it."""
     return both_directions(simple_edges(edges, F.min(value).alias(value)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphtally.functions.numbers import is_finite, is_weight
+from graphtally.operators.links import link_share, source_totals, usable_links
 from graphtally.runtime.skew import Grouping
 
 
@@ -35,8 +36,12 @@ def l1_distance(a: DataFrame, b: DataFrame) -> DataFrame:
     return difference.selectExpr("coalesce(sum(abs(score)), 0D) AS l1", "count(*) AS n_ids")
 
 
-def propagate(transitions: DataFrame, vector: DataFrame, scale: float = 1.0) -> DataFrame:
-    """The vector times the ``src, dst, p`` matrix, times ``scale``. Only ids that a scored source links to appear."""
-    senders = vector.selectExpr("id AS src", "score")
-    carried = Grouping.measure(transitions, "src").join(transitions.select("src", "dst", "p"), senders)
-    return carried.groupBy(F.col("dst").alias("id")).agg((F.expr("sum(score * p)") * scale).alias("score"))
+def propagate(links: DataFrame, vector: DataFrame, scale: float = 1.0) -> DataFrame:
+    """``scale`` times the vector times the transition matrix. Only ids that a scored source links to appear.
+
+    ``links`` may be raw or normalised. Scores meet the source totals first, so the links are joined only once.
+    """
+    usable = usable_links(links)
+    senders = source_totals(usable).join(vector.selectExpr("id AS src", "score"), "src")
+    carried = Grouping.measure(links, "src").join(usable, senders)
+    return carried.groupBy(F.col("dst").alias("id")).agg((F.sum(F.col("score") * link_share()) * scale).alias("score"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtally.functions.numbers import descending
-from graphtally.runtime.ordered import with_adjacent, with_earlier_max
+from graphtally.runtime.ordered import OrderedGroups
 from graphtally.runtime.skew import Grouping
 
 
@@ -47,7 +47,8 @@ def drop_stale_versions(versions: DataFrame, key: Sequence[str] = ("record_id",)
         .agg(F.min("seq").alias("seq"), F.min_by("val", "seq").alias("val"))
     )
     return (
-        with_earlier_max(firsts, Grouping.measure(versions, *key), ["seq"], "version_no", "highest_before")
+        OrderedGroups(firsts, Grouping.measure(versions, *key), ["seq"])
+        .with_earlier_max("version_no", "highest_before")
         .where("version_no > coalesce(highest_before, 0)")
         .select("seq", *key, "version_no", "val")
     )
@@ -63,5 +64,5 @@ def version_history(versions: DataFrame) -> DataFrame:
         .groupBy("record_id", "version_no")
         .agg(F.min_by("val", "seq").alias("val"), F.expr("min(val) <> max(val) AS disputed"))
     )
-    linked = with_adjacent(per_version, Grouping.measure(versions, "record_id"), "version_no", "version_no")
+    linked = OrderedGroups(per_version, Grouping.measure(versions, "record_id"), ["version_no"]).with_adjacent("version_no")
     return linked.select("record_id", "version_no", "val", "next_version_no", "disputed")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from graphtally.functions.voting import is_timely, wait_micros
 from graphtally.operators.decrees import REQUEST, proposal_values
 from graphtally.operators.quorums import BALLOT, quorum_by_deadline
-from graphtally.runtime.ordered import with_earlier_max, with_place
+from graphtally.runtime.ordered import OrderedGroups
+from graphtally.runtime.scratch import save
 from graphtally.runtime.skew import Grouping
 
 
@@ -16,15 +17,17 @@ def conflicting_decisions(votes: DataFrame) -> DataFrame:
     ``decree_id, n_values``, then ``first_val, first_at`` from the first decision and ``other_val, other_at`` from
     the first one that contradicts it.
     """
-    first_per_value = (
-        quorum_by_deadline(votes)
-        .groupBy("decree_id", "val")
-        .agg(F.min(F.struct("decided_at", "ballot")).alias("first"))
-        .select("decree_id", "val", "first.*")
-    )
-    in_order = with_place(first_per_value, Grouping.measure(votes, "decree_id"), ["decided_at", "ballot", "val"])
+
+    def first_per_value(decisions: DataFrame) -> DataFrame:
+        first = F.min(F.struct("decided_at", "ballot")).alias("first")
+        return decisions.groupBy("decree_id", "val").agg(first).select("decree_id", "val", "first.*")
+
+    decisions = save(quorum_by_deadline(votes)).rows
+    decrees = Grouping.measure(decisions, "decree_id")
     return (
-        in_order.where("size > 1 AND place <= 2")
+        OrderedGroups(decisions, decrees, ["decided_at", "ballot", "val"], first_per_value)
+        .with_place()
+        .where("size > 1 AND place <= 2")
         .groupBy("decree_id", F.col("size").alias("n_values"))
         .agg(
             F.min_by("val", "place").alias("first_val"),
@@ -43,11 +46,12 @@ def unpromised_votes(replies: DataFrame, votes: DataFrame) -> DataFrame:
     that no vote is paired with every promise.
     """
     event = ["decree_id", "ballot", "voter", "ts"]
-    timeline = replies.selectExpr(*event, "false AS is_vote").union(votes.selectExpr(*event, "true")).dropna()
-    distinct = timeline.distinct().withColumn("promise", F.expr("if(is_vote, NULL, ballot)"))
+    promises = replies.selectExpr(*event, "false AS is_vote", "ballot AS promise")
+    timeline = promises.union(votes.selectExpr(*event, "true", "NULL")).dropna(subset=event)
     voters = Grouping.measure(timeline, "decree_id", "voter")
     return (
-        with_earlier_max(distinct, voters, ["ts", "is_vote", "ballot"], "promise", "promised_ballot")
+        OrderedGroups(timeline, voters, ["ts", "is_vote", "ballot"], DataFrame.distinct)
+        .with_earlier_max("promise", "promised_ballot")
         .where("is_vote AND promised_ballot IS DISTINCT FROM ballot")
         .selectExpr(*event, "promised_ballot", "if(promised_ballot > ballot, 'superseded', 'not_promised') AS fault")
     )

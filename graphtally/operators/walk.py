@@ -4,12 +4,12 @@ In one step a vertex sends its score along its out-links in proportion to their
 in equal parts to the *other* n - 1 vertices; this differs from the textbook rule, which includes the sender.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphtally.operators.links import link_share, source_totals, usable_links, vertex_roles
+from graphtally.operators.links import link_share, roles_of, source_totals, usable_links
 from graphtally.operators.vectors import mass_vector
 from graphtally.runtime.scratch import Saved, save
 from graphtally.runtime.sizing import task_count
@@ -18,33 +18,32 @@ from graphtally.runtime.skew import Grouping
 
 @dataclass(frozen=True)
 class Scores:
-    """A saved table with ``id, dangling, score`` for every vertex, and the two totals that the next step needs."""
+    """``id, dangling, score`` rows for all n vertices, the totals that the next step needs, and where they are saved."""
 
+    rows: DataFrame
+    n: int
+    total: float
+    dangling_total: float
     saved: Saved
 
     @classmethod
-    def of(cls, rows: DataFrame, keep: list[str] | None = None, **metrics: Column) -> "Scores":
-        totals = {
-            "total": F.expr("coalesce(sum(score), 0D)"),
-            "dangling_total": F.expr("coalesce(sum(if(dangling, score, 0D)), 0D)"),
-        }
-        return cls(save(rows, keep, **totals, **metrics))
+    def of(cls, rows: DataFrame, keep: list[str] | None = None, **metrics: str) -> "Scores":
+        saved = save(rows, keep, total="sum(score)", dangling_total="sum(if(dangling, score, 0D))", **metrics)
+        return cls(saved.rows, saved.count, saved["total"] or 0.0, saved["dangling_total"] or 0.0, saved)
 
-    @property
-    def rows(self) -> DataFrame:
-        return self.saved.rows
-
-    @property
-    def n(self) -> int:
-        return self.saved.count
-
-    def __getitem__(self, metric: str):
-        return self.saved.metrics[metric]
+    @classmethod
+    def starting(cls, vertices: DataFrame, start: DataFrame | None = None, **metrics: str) -> "Scores":
+        """Scores that sum to 1: in proportion to the vector ``start``, or equal if it gives no vertex anything."""
+        raw = None if start is None else cls.of(scores_on_vertices(vertices, start), **metrics)
+        if not (raw and raw.total):
+            raw = cls.of((raw.rows if raw else vertices).withColumn("score", F.lit(1.0)), **metrics)
+        total = raw.total or 1.0
+        shares = raw.rows.withColumn("score", F.col("score") / total)
+        return replace(raw, rows=shares, total=1.0, dangling_total=raw.dangling_total / total)
 
     def dangling_share(self) -> Column:
         """What a vertex receives from all dangling vertices but itself, in closed form."""
-        from_others = self["dangling_total"] - F.expr("if(dangling, score, 0D)")
-        return from_others / max(1, self.n - 1)
+        return (self.dangling_total - F.expr("if(dangling, score, 0D)")) / max(1, self.n - 1)
 
 
 def scores_on_vertices(roles: DataFrame, vector: DataFrame) -> DataFrame:
@@ -53,38 +52,41 @@ def scores_on_vertices(roles: DataFrame, vector: DataFrame) -> DataFrame:
 
 
 class Walk:
-    """A graph prepared for repeated steps; use it in a ``with`` block.
+    """A graph prepared for steps. Inside a ``with`` block its transition matrix is cached.
 
-    The transition matrix is partitioned by source and cached once, with hub sources spread over shards. A step
-    then shuffles only the scores and the partial sums per target, never the links.
+    The matrix is partitioned by source once, with hub sources spread over shards. A step then shuffles only the
+    scores and the partial sums per target, never the links. Partitions are sorted by target, so that summing
+    touches memory in order.
     """
 
     def __init__(self, links: DataFrame):
-        self.roles = vertex_roles(links)
         self._sources = Grouping.measure(links, "src")
-        weighted = usable_links(links).where("weight > 0")
         key = self._sources.salted_columns
+        tasks = task_count(links.sparkSession, self._sources.estimated_rows)
+        usable = usable_links(links)
         self._transitions = (
-            self._sources.scatter(weighted)
-            .repartition(task_count(links.sparkSession, links.count()), *key)
-            .join(self._sources.replicate(source_totals(weighted)).hint("shuffle_hash"), key)
+            self._join_by_source(self._sources.scatter(usable).repartition(tasks, *key), source_totals(usable))
             .select(*key, "dst", link_share().alias("p"))
+            .sortWithinPartitions("dst")
         )
+        self.roles = roles_of(self._transitions)
 
     def __enter__(self) -> "Walk":
-        # The planner relies on a cache's partitioning only once the cache is filled.
-        self._transitions.persist().count()
+        self._transitions.persist()
         return self
 
     def __exit__(self, *_) -> None:
         self._transitions.unpersist()
 
+    def _join_by_source(self, links: DataFrame, sources: DataFrame) -> DataFrame:
+        # A partition has no more sources than links, and links are partitioned by size, so the hash table is bounded.
+        return links.join(self._sources.replicate(sources).hint("shuffle_hash"), self._sources.salted_columns)
+
     def step(self, scores: Scores) -> DataFrame:
         """The rows of ``scores`` with ``received``: what the vertex gets if every vertex sends its whole score."""
-        senders = self._sources.replicate(scores.rows.where("NOT dangling").selectExpr("id AS src", "score"))
-        # A partition has no more senders than links, and links are partitioned by size, so the hash table is bounded.
+        senders = scores.rows.where("NOT dangling").selectExpr("id AS src", "score")
         inflow = (
-            self._transitions.join(senders.hint("shuffle_hash"), self._sources.salted_columns)
+            self._join_by_source(self._transitions, senders)
             .groupBy(F.expr("dst AS id"))
             .agg(F.expr("sum(score * p) AS inflow"))
         )

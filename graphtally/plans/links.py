@@ -69,7 +69,7 @@ def merge_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def propagate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the ``visits`` vector that follows links, one hop on."""
     visits = vectors.mass_vector(load_vector(spark, data_dir, "visits"))
-    return vectors.propagate(normalize_weights(spark, data_dir), visits, 1 - TELEPORT)
+    return vectors.propagate(load(spark, data_dir, "links"), visits, 1 - TELEPORT)
 
 
 def l1_distance(spark: SparkSession, data_dir: str) -> DataFrame:

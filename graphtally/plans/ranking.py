@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphtally.jobs.ranking import rank_link_table, rank_resumably
 from graphtally.operators import pagerank as operators
-from graphtally.operators.link_changes import apply_changes
 from graphtally.operators.undirected import remove_vertices
 from graphtally.operators.vectors import mass_vector
 from graphtally.runtime.scratch import save, scratch_folder
@@ -78,8 +77,7 @@ def pagerank_teleport_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_shift_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's score before and after the change feed is applied."""
-    changed = save(apply_changes(load(spark, data_dir, "links"), load(spark, data_dir, "link_changes"))).rows
-    return operators.compare_ranks(pagerank(spark, data_dir), operators.pagerank(changed).ranks)
+    return operators.rank_shift(load(spark, data_dir, "links"), load(spark, data_dir, "link_changes"))
 
 
 def write_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

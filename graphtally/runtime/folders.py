@@ -3,6 +3,7 @@
 They go through Hadoop, so a path means the same here as it does to Spark.
 """
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,11 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def literal(path: str) -> str:
+    """Escape ``path`` for Spark's readers, which unlike its writers take a path as a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     filesystem, path = _resolve(spark, folder)

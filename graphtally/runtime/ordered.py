@@ -1,15 +1,8 @@
-"""Window functions over ordered groups of any size.
+"""Window functions over ordered groups of any size."""
 
-A plain window sorts a whole group in one task. Here hot groups are cut into consecutive blocks by range
-partitioning, which copes with any distribution of the sort key. The window runs per block, and a second window
-over one summary row per block supplies what a block needs to know about the others.
+from collections.abc import Callable, Sequence
 
-Group keys must not be null, and ``order`` must be unique within a group.
-"""
-
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from graphtally.runtime.scratch import save
@@ -19,93 +12,102 @@ from graphtally.runtime.skew import Grouping
 BLOCK = "_block"
 
 
-class _Blocks:
-    """The rows of hot groups, each with the number of its block."""
-
-    def __init__(self, rows: DataFrame, groups: Grouping, order: Sequence[str]):
-        self.key = [*groups.columns, BLOCK]
-        ranged = rows.where(groups.may_be_hot()).repartitionByRange(
-            4 * shuffle_partitions(rows.sparkSession), *groups.columns, *order
-        )
-        # Range bounds come from a sample, so block numbers are fixed by writing them before they are read twice.
-        self.rows = save(ranged.withColumn(BLOCK, F.spark_partition_id())).rows
-        self.inside = Window.partitionBy(self.key).orderBy(*order)
-        self.across = Window.partitionBy(*groups.columns).orderBy(BLOCK)
-
-    def summary(self, *aggregates: Column) -> DataFrame:
-        return self.rows.groupBy(self.key).agg(*aggregates)
-
-
-def _before(window):
+def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _whole(window):
+def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _cold(rows: DataFrame, groups: Grouping) -> DataFrame:
-    return rows.where(~groups.may_be_hot()) if groups.hot else rows
-
-
-def with_place(rows: DataFrame, groups: Grouping, order: Sequence[str]) -> DataFrame:
-    """Add ``place``, the row's number in its group from 1, and ``size``, the group's row count."""
-    window = Window.partitionBy(*groups.columns).orderBy(*order)
-    cold = _cold(rows, groups).withColumns(
-        {"place": F.row_number().over(window).cast("long"), "size": F.count("*").over(_whole(window))}
-    )
-    if not groups.hot:
-        return cold
-    blocks = _Blocks(rows, groups, order)
-    offsets = blocks.summary(F.count("*").alias("_rows")).select(
-        *blocks.key,
-        F.coalesce(F.sum("_rows").over(_before(blocks.across)), F.lit(0)).alias("_offset"),
-        F.sum("_rows").over(_whole(blocks.across)).alias("size"),
-    )
-    hot = blocks.rows.withColumn("place", F.row_number().over(blocks.inside)).join(offsets, blocks.key)
-    return cold.union(hot.withColumn("place", F.col("place") + F.col("_offset")).select(cold.columns))
-
-
-def with_earlier_max(rows: DataFrame, groups: Grouping, order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add ``name``, the largest ``value`` among the group's earlier rows, or null if there is none."""
-    window = Window.partitionBy(*groups.columns).orderBy(*order)
-    cold = _cold(rows, groups).withColumn(name, F.max(value).over(_before(window)))
-    if not groups.hot:
-        return cold
-    blocks = _Blocks(rows, groups, order)
-    carried = blocks.summary(F.max(value).alias("_top")).select(
-        *blocks.key, F.max("_top").over(_before(blocks.across)).alias("_carried")
-    )
-    hot = blocks.rows.withColumn(name, F.max(value).over(_before(blocks.inside))).join(carried, blocks.key)
-    return cold.union(hot.withColumn(name, F.greatest(name, "_carried")).select(cold.columns))
-
-
-def with_adjacent(rows: DataFrame, groups: Grouping, order: str, value: str, circular: bool = False) -> DataFrame:
-    """Add ``next_<value>`` and ``prev_<value>`` from the adjacent rows. ``value`` must not be null.
-
-    At the ends of a group they are null or, if ``circular``, taken from the other end.
+class OrderedGroups:
+    """The ``rows`` of each of ``groups`` in ``order``. Rows that tie in ``order`` come in any sequence.
+
+    A plain window sorts a whole group in one task, which is what ordinary groups get. Hot groups are cut into
+    consecutive blocks by range partitioning, which copes with any distribution of the sort key. Their window runs
+    per block, and a second one, over one summary row per block, supplies what a block must know of the others.
+
+    ``combine`` reduces the rows first, by grouping on the group key and more, as ``distinct`` does. For ordinary
+    groups it shares the window's shuffle. Group keys must not be null.
     """
 
-    def adjacent(first: str, last: str, window) -> tuple[Column, Column]:
-        after, before = F.lead(first).over(window), F.lag(last).over(window)
-        if circular:
-            after = F.coalesce(after, F.first(first).over(_whole(window)))
-            before = F.coalesce(before, F.last(last).over(_whole(window)))
-        return after, before
-
-    names = (f"next_{value}", f"prev_{value}")
-    window = Window.partitionBy(*groups.columns).orderBy(order)
-    cold = _cold(rows, groups).withColumns(dict(zip(names, adjacent(value, value, window))))
-    if not groups.hot:
-        return cold
-    blocks = _Blocks(rows, groups, [order])
-    after, before = adjacent("_first", "_last", blocks.across)
-    borders = blocks.summary(F.min_by(value, order).alias("_first"), F.max_by(value, order).alias("_last")).select(
-        *blocks.key, after.alias("_after"), before.alias("_before")
-    )
-    hot = (
-        blocks.rows.withColumns({names[0]: F.lead(value).over(blocks.inside), names[1]: F.lag(value).over(blocks.inside)})
-        .join(borders, blocks.key)
-        .withColumns({names[0]: F.coalesce(names[0], "_after"), names[1]: F.coalesce(names[1], "_before")})
-    )
-    return cold.union(hot.select(cold.columns))
+    def __init__(
+        self,
+        rows: DataFrame,
+        groups: Grouping,
+        order: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._block_key = [*groups.columns, BLOCK]
+        self._order_key = F.struct(*order) if len(order) > 1 else F.col(order[0])
+        self._in_group = Window.partitionBy(*groups.columns).orderBy(*order)
+        self._in_block = Window.partitionBy(self._block_key).orderBy(*order)
+        self._across_blocks = Window.partitionBy(*groups.columns).orderBy(BLOCK)
+
+        self._ordinary = combine(rows.where(~groups.may_be_hot()).repartition(*groups.columns))
+        self._blocks = None
+        if groups.hot:
+            ranged = combine(rows.where(groups.may_be_hot())).repartitionByRange(
+                4 * shuffle_partitions(rows.sparkSession), *groups.columns, *order
+            )
+            # Range bounds come from a sample, so block numbers are fixed by writing them before they are read twice.
+            self._blocks = save(ranged.withColumn(BLOCK, F.spark_partition_id())).rows
+
+    def with_place(self) -> DataFrame:
+        """Add ``place``, the row's number in its group from 1, and ``size``, the group's row count."""
+        ordinary = self._ordinary.withColumns(
+            {"place": F.row_number().over(self._in_group).cast("long"), "size": F.count("*").over(_whole(self._in_group))}
+        )
+        if self._blocks is None:
+            return ordinary
+        hot = self._stitch(
+            local={"place": F.row_number().over(self._in_block)},
+            summary={"_rows": F.count("*")},
+            carried={
+                "_earlier": F.sum("_rows").over(_before(self._across_blocks)),
+                "size": F.sum("_rows").over(_whole(self._across_blocks)),
+            },
+        )
+        return ordinary.union(hot.withColumn("place", F.expr("place + coalesce(_earlier, 0)")).select(ordinary.columns))
+
+    def with_earlier_max(self, value: str, name: str) -> DataFrame:
+        """Add ``name``, the largest ``value`` among the group's earlier rows, or null if there is none."""
+        ordinary = self._ordinary.withColumn(name, F.max(value).over(_before(self._in_group)))
+        if self._blocks is None:
+            return ordinary
+        hot = self._stitch(
+            local={name: F.max(value).over(_before(self._in_block))},
+            summary={"_top": F.max(value)},
+            carried={"_earlier": F.max("_top").over(_before(self._across_blocks))},
+        )
+        return ordinary.union(hot.withColumn(name, F.greatest(name, "_earlier")).select(ordinary.columns))
+
+    def with_adjacent(self, value: str, circular: bool = False) -> DataFrame:
+        """Add ``next_<value>`` and ``prev_<value>`` from the adjacent rows. ``value`` must not be null.
+
+        At the ends of a group they are null or, if ``circular``, taken from the other end.
+        """
+
+        def adjacent(first: str, last: str, window: WindowSpec) -> tuple[Column, Column]:
+            after, before = F.lead(first).over(window), F.lag(last).over(window)
+            if circular:
+                after = F.coalesce(after, F.first(first).over(_whole(window)))
+                before = F.coalesce(before, F.last(last).over(_whole(window)))
+            return after, before
+
+        following, preceding = names = f"next_{value}", f"prev_{value}"
+        ordinary = self._ordinary.withColumns(dict(zip(names, adjacent(value, value, self._in_group))))
+        if self._blocks is None:
+            return ordinary
+        hot = self._stitch(
+            local={following: F.lead(value).over(self._in_block), preceding: F.lag(value).over(self._in_block)},
+            summary={"_first": F.min_by(value, self._order_key), "_last": F.max_by(value, self._order_key)},
+            carried=dict(zip(("_after", "_before"), adjacent("_first", "_last", self._across_blocks))),
+        )
+        mended = {following: F.coalesce(following, "_after"), preceding: F.coalesce(preceding, "_before")}
+        return ordinary.union(hot.withColumns(mended).select(ordinary.columns))
+
+    def _stitch(self, local: dict[str, Column], summary: dict[str, Column], carried: dict[str, Column]) -> DataFrame:
+        """The hot rows with their ``local`` columns, and the ``carried`` ones worked out from all block summaries."""
+        summaries = self._blocks.groupBy(self._block_key).agg(*(column.alias(name) for name, column in summary.items()))
+        return self._blocks.withColumns(local).join(summaries.withColumns(carried), self._block_key)

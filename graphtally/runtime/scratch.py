@@ -11,11 +11,14 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from graphtally.runtime.folders import OwnFolder
 
+# Scratch tables hold mostly unique ids and scores, for which building a dictionary is wasted work.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _application_folders: dict[str, OwnFolder] = {}
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -63,23 +66,27 @@ class Saved:
     metrics: dict[str, Any]
     folder: OwnFolder
 
+    def __getitem__(self, metric: str) -> Any:
+        return self.metrics[metric]
+
     def discard(self) -> None:
         """Free the files. ``rows`` cannot be read afterwards."""
         self.folder.remove()
 
 
-def save(rows: DataFrame, keep: list[str] | None = None, **metrics: Column) -> Saved:
+def save(rows: DataFrame, keep: list[str] | None = None, **metrics: str) -> Saved:
     """Write the ``keep`` columns of ``rows`` (default: all) to a scratch table.
 
-    ``metrics`` are aggregates over ``rows``. They ride on the write, so a loop gets its stop test without
+    ``metrics`` are SQL aggregates over ``rows``. They ride on the write, so a loop gets its stop test without
     another job.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     observation = Observation()
-    observed = rows.observe(observation, F.expr("count(*) AS count"), *(m.alias(name) for name, m in metrics.items()))
+    aggregates = (F.expr(f"{sql} AS {name}") for name, sql in {"count": "count(*)", **metrics}.items())
+    observed = rows.observe(observation, *aggregates)
     if keep:
         observed = observed.select(keep)
-    observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path)
+    observed.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     values = dict(observation.get)
     return Saved(spark.read.schema(observed.schema).parquet(folder.path), values.pop("count"), values, folder)

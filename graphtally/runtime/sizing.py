@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.graphtally.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
@@ -17,7 +17,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which also decides on broadcasts. It costs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
-    """Tasks for ``rows`` narrow rows: one per core, unless that makes them ten times too small or too large."""
-    tasks = rows / rows_per_task(spark)
-    return max(1, math.ceil(tasks / 10), min(spark.sparkContext.defaultParallelism, math.ceil(tasks * 10)))
+    """Tasks for ``rows`` narrow rows: whole waves over the cores, each task within a factor of ten of the limit."""
+    tasks, cores = rows / rows_per_task(spark), spark.sparkContext.defaultParallelism
+    waves = math.ceil(tasks / 10 / cores)
+    return max(1, min(waves * cores, math.ceil(tasks * 10)))

@@ -1,58 +1,63 @@
 """Find the keys that are too large for one task, and join on them without piling their rows up."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphtally.runtime.sizing import rows_per_task, shuffle_partitions
+from graphtally.runtime.sizing import estimated_bytes, rows_per_task, shuffle_partitions
 
 SALT = "_salt"
 MOST_HOT_KEYS = 1000
 MOST_SHARDS = 16_384
-SAMPLED_ROWS_AT_LIMIT = 100
-
-
-def _fingerprint(columns: tuple[str, ...]) -> Column:
-    # Hashed as text, so that an INT key and a BIGINT key of equal value agree.
-    return F.xxhash64(*(F.col(name).cast("string") for name in columns))
+_SAMPLED_ROWS_AT_LIMIT = 100
+_BYTES_PER_ROW = 16
+
+
+def _sample_key_sizes(keys: DataFrame, limit: int) -> tuple[int, dict[int, int]]:
+    """From a thin sample, estimate the number of rows, and by key hash those of the largest keys above ``limit``."""
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    largest = (
+        keys.sample(fraction, seed=0)
+        .select(F.xxhash64(*keys.columns).alias("key"))
+        .rollup("key")
+        .count()
+        .where(f"key IS NULL OR count > {limit * fraction}")
+        .orderBy(F.desc("count"))
+        .take(MOST_HOT_KEYS + 1)
+    )
+    sizes = {key: round(count / fraction) for key, count in largest}
+    return sizes.pop(None, 0), sizes
 
 
 @dataclass(frozen=True)
 class Grouping:
-    """Key columns, and the fingerprints of their hot values.
+    """Key columns, and the hashes of their hot values.
 
     Which keys count as hot changes only where rows are processed, never the result. So a grouping measured on a
     raw table also serves every table filtered or deduplicated from it.
     """
 
     columns: tuple[str, ...]
-    hot: tuple[int, ...] = ()
-    shards: int = 1
+    types: tuple[str, ...]
+    hot: tuple[int, ...]
+    shards: int
+    estimated_rows: int
 
     @classmethod
     def measure(cls, rows: DataFrame, *columns: str) -> "Grouping":
-        """Estimate key sizes from a thin sample of the key columns.
+        """Find the keys with more rows than one task should get, and more than half an average shuffle partition.
 
-        A key is hot if it has more rows than one task should get, and more than half an average shuffle partition.
+        An input so small that Spark reads it in one task has no such key, and is not looked at.
         """
         spark = rows.sparkSession
         limit, partitions = rows_per_task(spark), shuffle_partitions(spark)
-        fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-        largest = (
-            rows.select(*columns)
-            .sample(fraction, seed=0)
-            .select(_fingerprint(columns).alias("key"))
-            .rollup("key")
-            .count()
-            .where(F.col("count") > limit * fraction)
-            .orderBy(F.desc("count"))
-            .take(MOST_HOT_KEYS + 1)
-        )
-        sizes = dict(largest)
-        total = sizes.pop(None, 0)
-        hot = tuple(key for key, size in sizes.items() if size > total / partitions / 2)
-        return cls(columns, hot, min(8 * partitions, MOST_SHARDS))
+        types = tuple(dict(rows.dtypes)[name] for name in columns)
+        if (size := estimated_bytes(rows)) <= limit * _BYTES_PER_ROW:
+            return cls(columns, types, hot=(), shards=1, estimated_rows=size // _BYTES_PER_ROW)
+        total, largest = _sample_key_sizes(rows.select(*columns), limit)
+        hot = tuple(key for key, key_rows in largest.items() if key_rows > total / partitions / 2)
+        return cls(columns, types, hot, shards=min(8 * partitions, MOST_SHARDS), estimated_rows=total)
 
     @property
     def salted_columns(self) -> list[str]:
@@ -60,7 +65,11 @@ class Grouping:
         return [*self.columns, SALT] if self.hot else list(self.columns)
 
     def is_hot(self) -> Column:
-        return _fingerprint(self.columns).isin(list(self.hot))
+        if not self.hot:
+            return F.lit(False)
+        # Equal numbers of different widths hash differently, so keys are brought to the types that were measured.
+        keys = (F.col(name).try_cast(data_type) for name, data_type in zip(self.columns, self.types))
+        return F.xxhash64(*keys).isin(list(self.hot))
 
     def may_be_hot(self) -> Column:
         """Like ``is_hot``, but true for every key once there are too many hot ones to list."""
@@ -92,4 +101,4 @@ class Grouping:
 
     def on(self, *columns: str) -> "Grouping":
         """The same keys under other column names."""
-        return Grouping(columns, self.hot, self.shards)
+        return replace(self, columns=columns)

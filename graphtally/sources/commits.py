@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from graphtally.runtime.folders import OwnFolder, create_file, list_names
+from graphtally.runtime.folders import OwnFolder, create_file, list_names, literal
 
 SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
 
@@ -28,6 +28,11 @@ class Commit:
     kind: str
     path: str
 
+    @property
+    def files(self) -> str:
+        """The path in the form that Spark's readers need."""
+        return literal(self.path)
+
 
 class CommitFolder:
     def __init__(self, spark: SparkSession, path: str):
@@ -45,12 +50,12 @@ class CommitFolder:
             commits.append(Commit(int(number), kind, f"{self.path}/{name}"))
         return commits
 
-    def snapshot_path(self) -> str:
-        """The subfolder on which the current result is based."""
+    def base(self) -> Commit:
+        """The commit on which the current result is based."""
         commits = self.current()
         if not commits:
             raise FileNotFoundError(f"nothing has been committed at {self.path}")
-        return commits[0].path
+        return commits[0]
 
     def last_number(self) -> int | None:
         commits = self.current()
@@ -61,8 +66,11 @@ class CommitFolder:
         last = self.last_number()
         return last is not None and last >= number
 
-    def commit(self, kind: str, write: Callable[[str], None], number: int | None = None) -> None:
-        """Let ``write`` fill a new subfolder, then publish it. ``number`` defaults to the next free one."""
+    def commit(self, kind: str, write: Callable[[str], bool | None], number: int | None = None) -> None:
+        """Let ``write`` fill a new subfolder, then publish it. ``number`` defaults to the next free one.
+
+        ``write`` may return false to say that there turned out to be nothing to publish.
+        """
         earlier = self.current()
         last = earlier[-1].number if earlier else -1
         if number is None:
@@ -70,7 +78,9 @@ class CommitFolder:
         elif number <= last:
             return
         folder = OwnFolder(self.spark, self.path, f"{number:08d}-{kind}")
-        write(folder.path)
+        if write(folder.path) is False:
+            folder.remove()
+            return
         create_file(self.spark, f"{self.path}/_commits/{folder.name}")
         self._written[number] = folder
         if kind == SNAPSHOT and earlier:

@@ -7,7 +7,7 @@ Directed files hold ``src dst weight`` lines. Undirected files hold blocks of a
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from graphtally.functions.tokens import is_blank, split_tokens, to_decimal, to_integer
+from graphtally.functions.tokens import split_tokens, to_decimal, to_integer
 from graphtally.runtime.folders import create_file, list_names
 
 # A selection round exchanges three messages per channel, so its timer is three times the slowest delay.
@@ -17,7 +17,7 @@ TIMER_PER_DELAY = 3
 def _parse(lines: DataFrame, third: str, to_number) -> DataFrame:
     """The line, its token count (4 for more than three) and its first three tokens as numbers or nulls."""
     # Each one-row generator keeps later filters from being pushed down as further copies of the parsing.
-    split = lines.where(~is_blank("value")).select("value", F.explode(F.array(split_tokens("value", 3))).alias("tokens"))
+    split = lines.select("value", F.explode(F.array(split_tokens("value"))).alias("tokens"))
     numbers = F.struct(
         F.size("tokens").alias("n_tokens"),
         to_integer(F.get("tokens", 0)).alias("src"),
@@ -47,7 +47,7 @@ def parse_link_lines(lines: DataFrame) -> DataFrame:
                 WHEN src IS NULL OR dst IS NULL THEN 'bad_id'
                 WHEN weight IS NULL THEN 'bad_weight' END"""
     )
-    return _judge(_parse(lines, "weight", to_decimal), "weight", problem)
+    return _judge(_parse(lines, "weight", to_decimal).where("n_tokens > 0"), "weight", problem)
 
 
 def parse_undirected_lines(lines: DataFrame) -> DataFrame:

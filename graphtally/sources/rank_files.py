@@ -14,12 +14,12 @@ def write_ranks(vector: DataFrame, path: str) -> str:
     lines = vector.select(F.concat(F.lit("("), "id", F.lit(", "), "score", F.lit(")")))
     folder = CommitFolder(vector.sparkSession, path)
     folder.commit(SNAPSHOT, lines.write.text)
-    return folder.snapshot_path()
+    return folder.base().path
 
 
 def read_ranks(spark: SparkSession, path: str) -> DataFrame:
     """The ``id, score`` rows last written to ``path``."""
     fields = F.split(F.btrim("value", F.lit("()")), ", ")
-    return spark.read.text(CommitFolder(spark, path).snapshot_path()).select(
+    return spark.read.text(CommitFolder(spark, path).base().files).select(
         fields[0].cast("long").alias("id"), fields[1].cast("double").alias("score")
     )

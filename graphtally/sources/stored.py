@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,10 +56,17 @@ class StoredTable:
             raise ValueError("an upsert needs a table with a key")
         changes = rows.select(*self._columns(), F.lit(deleted).eqNullSafe(True).alias(DELETED))
         commits = self.commits.current()
-        if 0 < len(commits) <= self.compact_after:
-            self._write(UPSERT, changes, number)
-        else:
+        if not 0 < len(commits) <= self.compact_after:
             self.replace(self._overlay(self._base(commits), [*self._upserts(commits), changes]), number)
+            return
+
+        def write(path: str) -> bool:
+            observation = Observation()
+            changes.observe(observation, F.count("*").alias("rows")).write.parquet(path)
+            # A numbered commit is published even if it is empty, as the record that its batch is done.
+            return number is not None or observation.get["rows"] > 0
+
+        self.commits.commit(UPSERT, write, number)
 
     def _columns(self) -> list[Column]:
         # Key columns are marked in the Parquet schema, so that ``read_table`` needs to be told nothing.
@@ -71,14 +79,14 @@ class StoredTable:
         self.commits.commit(kind, rows.write.parquet, number)
 
     def _base(self, commits: list[Commit]) -> DataFrame:
-        paths = [commit.path for commit in commits if commit.kind != UPSERT]
+        paths = [commit.files for commit in commits if commit.kind != UPSERT]
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _upserts(self, commits: list[Commit]) -> list[DataFrame]:
         schema = StructType(list(self.schema)).add(DELETED, "boolean")
-        return [self.spark.read.schema(schema).parquet(commit.path) for commit in commits if commit.kind == UPSERT]
+        return [self.spark.read.schema(schema).parquet(commit.files) for commit in commits if commit.kind == UPSERT]
 
     def _overlay(self, base: DataFrame, upserts: list[DataFrame]) -> DataFrame:
         if not upserts:
@@ -101,5 +109,9 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job of this library wrote."""
-    schema = spark.read.parquet(CommitFolder(spark, path).snapshot_path()).schema
+    base = CommitFolder(spark, path).base()
+    try:
+        schema = spark.read.parquet(base.files, pathGlobFilter="*.parquet").schema
+    except AnalysisException as error:
+        raise ValueError(f"{base.path} holds no Parquet table") from error
     return StoredTable(spark, path, schema, [field.name for field in schema if field.metadata.get(KEY_MARK)]).read()

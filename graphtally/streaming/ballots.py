@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from graphtally.functions.voting import is_timely_vote, majority
-from graphtally.operators.quorums import BALLOT, majority_times, timely_answers, value_tallies
-from graphtally.runtime.ordered import with_place
+from graphtally.operators.quorums import BALLOT, majority_times, timely_answers, value_tallies, voters_in_order
 from graphtally.runtime.scratch import save
 from graphtally.runtime.skew import Grouping
 from graphtally.sources.stored import StoredTable
@@ -59,8 +58,10 @@ def stream_quorum(
     decisions = StoredTable(votes.sparkSession, f"{output}/decisions", schema)
 
     def append_decisions(closed: DataFrame, number: int) -> None:
-        answers = save(closed).rows
-        decided = majority_times(answers, Grouping.measure(answers, *TIMED_BALLOT, "val"), TIMED_BALLOT)
+        answers = save(closed)
+        if not answers.count and decisions.commits.current():
+            return
+        decided = majority_times(answers.rows, Grouping.measure(answers.rows, *TIMED_BALLOT, "val"), TIMED_BALLOT)
         decisions.append(decided.withColumnRenamed("answered_at", "decided_at"), number)
 
     return commit_batches(closed_answers(votes, lateness, disorder), output, decisions, append_decisions)
@@ -96,25 +97,24 @@ def stream_first_decision(votes: DataFrame, output: str, lateness: timedelta = L
     open_tallies = StoredTable(
         spark,
         f"{output}/open_tallies",
-        f"{_TIMED_BALLOT_SCHEMA}, n_voters INT, val BIGINT, voter STRING, received_at TIMESTAMP",
+        f"{_TIMED_BALLOT_SCHEMA}, n_voters INT, val BIGINT, voter STRING, answered_at TIMESTAMP",
     )
     closes_at = F.col("deadline") + F.lit(lateness)
 
     def announce(batch: DataFrame, number: int) -> None:
-        arrived = batch.where(is_timely_vote() & (F.col("received_at") < closes_at)).select(open_tallies.schema.names)
-        counting = arrived.union(open_tallies.read())
-        voters = counting.groupBy(*TALLY, "voter").agg(F.min("received_at").alias("received_at"))
-
+        arrived = batch.where(is_timely_vote() & (F.col("received_at") < closes_at))
+        counting = open_tallies.read().union(arrived.select(*TALLY, "voter", "received_at"))
         first_majorities = (
-            with_place(voters, Grouping.measure(counting, *TALLY), ["received_at", "voter"])
-            .where(F.col("place") == F.greatest(majority("n_voters"), F.lit(1)))
+            voters_in_order(counting, Grouping.measure(counting, *TALLY))
+            .where("place = asked_for")
             .groupBy("decree_id")
-            .agg(F.expr("min(struct(received_at AS announced_at, ballot, val)) AS first"))
+            .agg(F.expr("min(struct(answered_at AS announced_at, ballot, val)) AS first"))
             .select("decree_id", "first.*")
         )
         announcements.append(first_majorities.join(announcements.read(), "decree_id", "anti"), number)
 
         clock = batch.agg(F.max("received_at")).scalar()
-        open_tallies.replace(voters.where(clock.isNull() | (closes_at > clock)), number)
+        still_open = counting.where(F.coalesce(closes_at > clock, F.lit(True)))
+        open_tallies.replace(still_open.groupBy(*TALLY, "voter").agg(F.min("answered_at").alias("answered_at")), number)
 
     return commit_batches(votes, output, open_tallies, announce)

@@ -5,11 +5,11 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphtally.runtime import skew
-from graphtally.runtime.ordered import with_adjacent, with_earlier_max, with_place
+from graphtally.runtime.ordered import OrderedGroups
 from graphtally.runtime.scratch import save, scratch_scope, shared_folder
 from graphtally.runtime.sizing import ROWS_PER_TASK
 from graphtally.runtime.skew import Grouping
@@ -31,7 +31,7 @@ def skewed(spark):
 
 
 def test_scratch_tables_live_in_the_configured_folder(spark):
-    saved = save(spark.range(5).withColumn("extra", F.lit(2)), keep=["id"], total=F.sum("extra"))
+    saved = save(spark.range(5).withColumn("extra", F.lit(2)), keep=["id"], total="sum(extra)")
     assert (saved.count, saved.metrics, saved.rows.columns) == (5, {"total": 10}, ["id"])
     assert saved.folder.path.startswith(shared_folder(spark)) and exists(saved)
     saved.discard()
@@ -75,6 +75,7 @@ def test_split_windows_equal_plain_windows(skewed, monkeypatch, most_hot_keys):
     monkeypatch.setattr(skew, "MOST_HOT_KEYS", most_hot_keys)
     keys = Grouping.measure(skewed, "key")
     assert keys.hot
+    groups = OrderedGroups(skewed.union(skewed), keys, ["turn"], DataFrame.distinct)
     window = Window.partitionBy("key").orderBy("turn")
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     after, before = F.lead("value").over(window), F.lag("value").over(window)
@@ -82,11 +83,11 @@ def test_split_windows_equal_plain_windows(skewed, monkeypatch, most_hot_keys):
     def plain(*columns):
         return rows_of(skewed.select("*", *columns))
 
-    assert rows_of(with_place(skewed, keys, ["turn"])) == plain(F.row_number().over(window), F.count("*").over(whole))
-    assert rows_of(with_earlier_max(skewed, keys, ["turn"], "value", "top")) == plain(
+    assert rows_of(groups.with_place()) == plain(F.row_number().over(window), F.count("*").over(whole))
+    assert rows_of(groups.with_earlier_max("value", "top")) == plain(
         F.max("value").over(window.rowsBetween(Window.unboundedPreceding, -1))
     )
-    assert rows_of(with_adjacent(skewed, keys, "turn", "value")) == plain(after, before)
-    assert rows_of(with_adjacent(skewed, keys, "turn", "value", circular=True)) == plain(
+    assert rows_of(groups.with_adjacent("value")) == plain(after, before)
+    assert rows_of(groups.with_adjacent("value", circular=True)) == plain(
         F.coalesce(after, F.first("value").over(whole)), F.coalesce(before, F.last("value").over(whole))
     )

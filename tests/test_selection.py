@@ -1,5 +1,6 @@
 """Independent sets, slots and matchings."""
 
+import random
 from itertools import combinations
 
 import pytest
@@ -57,9 +58,8 @@ def test_unfinished_work_is_an_error(spark):
     edges = table(spark, "peer_links", [*ELEVEN_VERTICES, *combinations(range(20, 32), 2)])
     with pytest.raises(NotConverged):
         maximal_independent_set(edges, max_rounds=1)
-    for operator in (conflict_free_slots, maximal_matching):
-        with pytest.raises(NotConverged):
-            operator(edges, max_iterations=1)
+    with pytest.raises(NotConverged):
+        maximal_matching(edges, max_iterations=1)
 
 
 def test_selection_from_files_ignores_how_lines_are_ordered_and_split(spark, tmp_path):
@@ -118,6 +118,15 @@ def test_each_slot_is_a_maximal_set_of_what_is_left(spark, network):
     assert_slots_are_nested_maximal_sets(around, rows_of(queries.conflict_free_slots(spark, folder)))
 
 
+def test_dense_graphs_are_finished_by_sweeps_whatever_the_block_size(spark):
+    rng = random.Random(5)
+    edges = [*combinations(range(90), 2), *(pair for pair in combinations(range(80, 160), 2) if rng.random() < 0.5)]
+    slots = rows_of(conflict_free_slots(table(spark, "peer_links", edges), claim_iterations=2))
+    assert_slots_are_nested_maximal_sets(neighbour_sets(edges), slots)
+    with settings(spark, {ROWS_PER_TASK: 2000}):
+        assert rows_of(conflict_free_slots(table(spark, "peer_links", edges), claim_iterations=2)) == slots
+
+
 def test_matching_is_disjoint_and_maximal(spark, network):
     folder, _, around = network
     pairs = rows_of(queries.maximal_matching(spark, folder))

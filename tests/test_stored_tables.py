@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from graphtally.sources.rank_files import write_ranks
 from graphtally.sources.stored import StoredTable, read_table, write_table
 from tests.helpers import rows_of, table
 
@@ -54,3 +55,14 @@ def test_differing_treats_nulls_as_equal(spark, tmp_path):
 def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path))
+
+
+def test_paths_may_hold_glob_characters(spark, tmp_path):
+    path = f"{tmp_path}/my table [1] {{a,b}}"
+    assert rows_of(write_table(spark.range(1), path)) == rows_of(read_table(spark, path)) == [(0,)]
+
+
+def test_text_output_is_not_taken_for_a_table(spark, tmp_path):
+    write_ranks(spark.range(1).withColumn("score", F.lit(1.0)), str(tmp_path))
+    with pytest.raises(ValueError, match="no Parquet table"):
+        read_table(spark, str(tmp_path))

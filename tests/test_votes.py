@@ -107,4 +107,6 @@ def test_settling_upserts_by_decree_and_can_be_repeated(spark, tmp_path):
     promise, unprepared = request(1, 1, 1, 1, [("a", 0, 0, -1)]), ballot(2, 1, 9, 1, 0, 5, [("a", 1)])
     assert settle("early", promise, unprepared) == [(1, 1, None, None, None), (2, 1, None, None, None)]
     vote = ballot(1, 1, 7, 1, 0, 5, [("a", 2)])
-    assert settle("later", promise, vote) == settle("again", promise, vote) == [(1, 1, 1, 7, at(2)), (2, 1, None, None, None)]
+    for run in ("later", "again"):
+        assert settle(run, promise, vote) == [(1, 1, 1, 7, at(2)), (2, 1, None, None, None)]
+        assert len(list(tmp_path.glob("out/decisions/0*"))) == 2
