@@ -150,8 +150,11 @@ def timeout_model(spark: SparkSession, prepare_replies: str, votes: str, output:
 
 def stream(spark: SparkSession, job: str, inbox: str, output: str, every: str = "", files_per_batch: int = 0) -> None:
     """Run a streaming job on a folder: until it has caught up or, with --every '1 minute', until stopped."""
-    build, table = STREAMS[job]
-    source = watch_parquet(spark, inbox, table, files_per_batch) if table else watch_lines(spark, inbox, files_per_batch)
+    build, schema = STREAMS[job]
+    if schema:
+        source = watch_parquet(spark, inbox, schema, files_per_batch)
+    else:
+        source = watch_lines(spark, inbox, files_per_batch)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     build(source, output).trigger(**trigger).start().awaitTermination()
 
@@ -203,7 +206,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="graphtally", description="Graph and vote analytics on Apache Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        sub = subcommands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        summary = command.__doc__
+        sub = subcommands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
         sub.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             option = f"--{name.replace('_', '-')}"

@@ -23,5 +23,6 @@ def settle_decrees(spark: SparkSession, replies_path: str, votes_path: str, outp
     replies, votes = read_parquet(spark, replies_path, "prepare_replies"), read_parquet(spark, votes_path, "votes")
     settled = decree_decisions(replies, votes)
     table = StoredTable(spark, f"{output}/decisions", settled.schema, key=["decree_id"])
-    table.upsert(table.differing(settled))
+    held = table.rows_for(replies.select("decree_id").union(votes.select("decree_id")))
+    table.upsert(settled.subtract(held))
     return table.read()

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphtally.operators.link_changes import PAIR, STATE_SCHEMA, initial_state, live_links, state_updates, unusable_changes
+from graphtally.operators.link_changes import (
+    PAIR,
+    STATE_SCHEMA,
+    initial_state,
+    live_links,
+    state_updates,
+    unusable_changes,
+)
 from graphtally.sources.stored import StoredTable
 from graphtally.sources.tables import SCHEMAS
 
@@ -25,5 +32,5 @@ def merge_link_changes(changes: DataFrame, output: str) -> DataFrame:
     spark = changes.sparkSession
     StoredTable(spark, f"{output}/quarantine", SCHEMAS["link_changes"], key=["seq"]).upsert(unusable_changes(changes))
     state = link_state_table(spark, output)
-    state.upsert(state_updates(state.read(), changes))
+    state.upsert(state_updates(state.rows_for(changes), changes))
     return live_links(state.read())

@@ -53,7 +53,7 @@ def rank_edge_files(
     parsed.discard()
     folder = write_ranks(ranking.ranks, f"{output}/ranks")
     seconds = time.monotonic() - started
-    log.info("ranked %s in %d iterations and %.1f s; the ranks are in %s", input_path, ranking.iterations, seconds, folder)
+    log.info("ranking took %d iterations and %.1f s; the ranks are in %s", ranking.iterations, seconds, folder)
     return RankedFiles(replace(ranking, ranks=read_ranks(spark, f"{output}/ranks")), folder, seconds)
 
 
@@ -104,7 +104,7 @@ def rank_resumably(
         links.sparkSession, f"{output}/progress", "id BIGINT, score DOUBLE, signature BIGINT"
     )
     signature = _run_signature(links, teleport)
-    done = progress.commits.last_number() or 0
+    done = max(0, progress.commits.last_number())
     if done and (done > iterations or progress.read().first().signature != signature):
         raise ValueError(f"{output} holds the progress of a different run")
     target = iterations if stop_after is None else min(stop_after, iterations)

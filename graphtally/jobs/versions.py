@@ -17,9 +17,8 @@ def compact_versions(versions: DataFrame, output: str) -> DataFrame:
     Rows may come in any order and any number of times. Only records whose newest value changes are written.
     """
     table = latest_value_table(versions.sparkSession, output)
-    arrived = versions.select(table.schema.names)
-    held = table.read().join(arrived.select("record_id").distinct(), "record_id", "semi")
-    table.upsert(table.differing(latest_value(arrived.union(held))))
+    held = table.rows_for(versions)
+    table.upsert(latest_value(versions.select(held.columns).union(held)).subtract(held))
     return table.read()
 
 

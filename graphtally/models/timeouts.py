@@ -34,10 +34,10 @@ def ballot_features(votes: DataFrame, replies: DataFrame) -> DataFrame:
         F.expr("greatest(max(unix_micros(deadline) - unix_micros(opened_at)), 1) AS timer"),
         F.min("opened_at").alias("voting_opens"),
     )
-    answered = replies.where("voter IS NOT NULL AND ts >= opened_at").select(*BALLOT, "voter", "ts", wait_micros().alias("wait"))
-    ballots = Grouping.measure(replies, *BALLOT)
+    answered = replies.where("voter IS NOT NULL AND ts >= opened_at").withColumn("wait", wait_micros())
     waits = (
-        ballots.join(answered, terms)
+        Grouping.measure(replies, *BALLOT)
+        .join(answered.select(*BALLOT, "voter", "ts", "wait"), terms)
         .where("ts < voting_opens")
         .groupBy(*terms.columns, "voter")
         .agg(F.min("wait").alias("wait"))

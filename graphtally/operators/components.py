@@ -18,7 +18,7 @@ from graphtally.errors import NotConverged
 from graphtally.functions.draws import hash_draw
 from graphtally.operators.kernels import local_roots
 from graphtally.operators.pagerank import MAX_ITERATIONS, TELEPORT, pagerank
-from graphtally.operators.undirected import both_directions, find_hubs, remove_vertices, simple_edges
+from graphtally.operators.undirected import all_vertices, both_directions, find_hubs, remove_vertices, simple_edges
 from graphtally.runtime.overlap import side_by_side
 from graphtally.runtime.scratch import Saved, save
 from graphtally.runtime.sizing import rows_per_task, task_count
@@ -28,6 +28,13 @@ from graphtally.sources.edge_files import TIMER_PER_DELAY
 MAX_PASSES = 200
 
 
+def _without_null_ends(edges: DataFrame) -> DataFrame:
+    """An end without a partner is still a vertex, so it becomes a self-loop."""
+    return edges.where("src IS NOT NULL OR dst IS NOT NULL").selectExpr(
+        "bigint(coalesce(src, dst)) AS src", "bigint(coalesce(dst, src)) AS dst"
+    )
+
+
 def _merge(edges: DataFrame, pass_no: int) -> Saved:
     """``id, root, parent, is_first``: every root that a task found for a vertex, and the best, which it merges into."""
     src_draw, dst_draw = hash_draw(pass_no, F.col("src")), hash_draw(pass_no, F.col("dst"))
@@ -39,7 +46,10 @@ def _merge(edges: DataFrame, pass_no: int) -> Saved:
     find_roots = partial(local_roots, chunk_rows=5 * rows_per_task(edges.sparkSession))
     best_first = Window.partitionBy("id").orderBy(F.desc("draw")).rowsBetween(Window.unboundedPreceding, 0)
     merged = repeatable.mapInArrow(find_roots, "id BIGINT, root BIGINT, draw BIGINT").select(
-        "id", "root", F.first("root").over(best_first).alias("parent"), (F.row_number().over(best_first) == 1).alias("is_first")
+        "id",
+        "root",
+        F.first("root").over(best_first).alias("parent"),
+        (F.row_number().over(best_first) == 1).alias("is_first"),
     )
     return save(merged, bridges="count_if(root <> parent)")
 
@@ -51,18 +61,17 @@ def _parents(level: Saved) -> DataFrame:
 def _contracted(level: Saved) -> DataFrame:
     """The edges between parents. A hub is rarely a root, so the join on roots has no hot key."""
     roots = level.rows.where("id = root").selectExpr("root", "parent AS dst").distinct()
-    edges = simple_edges(level.rows.where("id <> root").selectExpr("root", "parent AS src").distinct().join(roots, "root"))
+    attached = level.rows.where("id <> root").selectExpr("root", "parent AS src").distinct()
+    edges = simple_edges(attached.join(roots, "root"))
     return edges.coalesce(task_count(edges.sparkSession, level["bridges"]))
 
 
 def component_labels(edges: DataFrame, vertices: DataFrame | None = None, max_passes: int = MAX_PASSES) -> Saved:
     """``id, label``, where the label is an arbitrary member of the vertex's component."""
-    # A vertex without a partner enters as a self-loop.
-    graph = edges.selectExpr("bigint(coalesce(src, dst)) AS src", "bigint(coalesce(dst, src)) AS dst")
     if vertices is not None:
-        graph = graph.union(vertices.select("id", "id"))
+        edges = edges.select("src", "dst").union(vertices.select("id", "id"))
 
-    levels = [_merge(graph.dropna(), 0)]
+    levels = [_merge(_without_null_ends(edges), 0)]
     while levels[-1]["bridges"]:
         if len(levels) >= max_passes:
             raise NotConverged(f"components are still merging after {max_passes} passes")
@@ -137,15 +146,17 @@ def leader_updates(leaders: DataFrame, edges: DataFrame) -> DataFrame:
     Known vertices are replaced by their leaders first, so the contraction is no larger than the new edges.
     """
     hubs = find_hubs(edges)
-    between_leaders = edges.selectExpr("coalesce(src, dst) AS src", "coalesce(dst, src) AS dst").dropna()
+    known = save(leaders.join(all_vertices(edges), "id", "semi")).rows
+    between_leaders = _without_null_ends(edges)
     for end in ("src", "dst"):
-        with_leader = hubs.on(end).join(between_leaders, leaders.withColumnRenamed("id", end), "left")
+        with_leader = hubs.on(end).join(between_leaders, known.withColumnRenamed("id", end), "left")
         between_leaders = with_leader.withColumn(end, F.coalesce("leader", end)).drop("leader")
     merged = components(between_leaders).select("id", "leader")
 
     deposed = merged.where("id <> leader").selectExpr("id AS leader", "leader AS successor")
     followers = Grouping.measure(leaders, "leader").join(leaders, deposed).selectExpr("id", "successor AS leader")
-    return merged.join(leaders, "id", "anti").union(followers)
+    newcomers = merged.join(known.selectExpr("leader AS id").distinct(), "id", "anti")
+    return newcomers.union(followers)
 
 
 def pagerank_per_component(

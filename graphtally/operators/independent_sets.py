@@ -89,9 +89,12 @@ def _decide(
     while arcs.count:
         if round_no > max_rounds:
             raise NotConverged(f"{arcs.count} edges still join undecided vertices after {max_rounds} rounds")
-        played = _sweep(undecided, waiting, arcs.rows, hubs, strengths) if sweep_next else _play_round(undecided, arcs.rows, hubs)
+        if sweep_next:
+            played = _sweep(undecided, waiting, arcs.rows, hubs, strengths)
+        else:
+            played = _play_round(undecided, arcs.rows, hubs)
         outcome = save(played, waiting="count_if(in_set IS NULL)")
-        verdicts.append(outcome.rows.dropna().withColumn("round_no", F.lit(round_no)))
+        verdicts.append(outcome.rows.where("in_set IS NOT NULL").withColumn("round_no", F.lit(round_no)))
         undecided, waiting = outcome.rows.where("in_set IS NULL").select("id"), outcome["waiting"]
         sweep_next = strengths is not None and not sweep_next and waiting > STALLED * outcome.count
 

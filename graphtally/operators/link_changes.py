@@ -8,6 +8,7 @@ with a null weight, so that an older version arriving later cannot revive it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphtally.functions.nulls import present
 from graphtally.functions.numbers import descending, is_weight
 
 PAIR = ["src", "dst"]
@@ -22,7 +23,7 @@ def _precedence() -> Column:
 def initial_state(links: DataFrame) -> DataFrame:
     """The link state before any change: usable weights summed per pair. Self-loops stay."""
     return (
-        links.where(F.isnotnull("src") & F.isnotnull("dst") & is_weight("weight"))
+        links.where(present("src", "dst") & is_weight("weight"))
         .groupBy(PAIR)
         .agg(F.sum("weight").alias("weight"))
         .selectExpr("*", "CAST(NULL AS BIGINT) AS version_no", "CAST(NULL AS BIGINT) AS seq")
@@ -39,7 +40,8 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 def state_updates(state: DataFrame, changes: DataFrame) -> DataFrame:
     """The state rows to upsert: the winners of ``changes`` that outrank what ``state`` holds for their pair."""
     held = state.select(*PAIR, _precedence().alias("held"))
-    return winning_changes(changes).join(held, PAIR, "left").where(F.isnull("held") | (_precedence() > F.col("held"))).drop("held")
+    outranks = F.isnull("held") | (_precedence() > F.col("held"))
+    return winning_changes(changes).join(held, PAIR, "left").where(outranks).drop("held")
 
 
 def live_links(state: DataFrame) -> DataFrame:

@@ -6,14 +6,16 @@ All functions take raw ``src, dst, weight`` rows and rank the rankable links amo
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtally.operators.link_changes import apply_changes
 from graphtally.operators.links import rankable_links, roles_of
+from graphtally.operators.vectors import propagate
 from graphtally.operators.walk import Scores, Walk, scores_on_vertices
 from graphtally.runtime.overlap import side_by_side
 from graphtally.runtime.scratch import save
@@ -22,6 +24,8 @@ TELEPORT = 0.15
 MAX_ITERATIONS = 10
 TOLERANCE = 0.01
 
+_TRACE_SCHEMA = pa.schema({"teleport": "double", "round_no": "int32", "l1_change": "double", "top_score": "double"})
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -47,10 +51,10 @@ def dangling_shares(links: DataFrame, vector: DataFrame, scale: float = 1.0) ->
 def pagerank_step(links: DataFrame, vector: DataFrame, teleport: float = TELEPORT) -> DataFrame:
     """Advance ``vector`` by one iteration. It need not be normalised; its total over the vertices is kept."""
     check_teleport(teleport)
-    walk = Walk(links)
-    scores = Scores.of(scores_on_vertices(walk.roles, vector))
+    scores = Scores.of(scores_on_vertices(roles_of(rankable_links(links)), vector))
+    inflow = propagate(links, scores.rows.where("score > 0")).withColumnRenamed("score", "inflow")
     jump = teleport * scores.total / max(1, scores.n)
-    return walk.step(scores).select("id", (F.col("received") * (1 - teleport) + jump).alias("score"))
+    return scores.with_received(inflow).select("id", (F.col("received") * (1 - teleport) + jump).alias("score"))
 
 
 def power_iterations(walk: Walk, scores: Scores, teleport: float, landing: Column | None = None) -> Iterator[Scores]:
@@ -115,7 +119,7 @@ def pagerank_to_error_bound(
         raise ValueError("an error bound needs 0 < teleport < 1 and 0 < error < 2")
     enough = math.ceil(math.log(error / 2) / math.log1p(-teleport))
     ranking = pagerank(links, teleport, enough, error * teleport / (1 - teleport), start)
-    return Ranking(ranking.ranks, ranking.iterations, ranking.l1, converged=True)
+    return replace(ranking, converged=True)
 
 
 def teleport_sweep(
@@ -128,29 +132,37 @@ def teleport_sweep(
     """
     for teleport in teleports:
         check_teleport(teleport)
-    running = {f"rank_{lane}": float(teleport) for lane, teleport in enumerate(teleports)}
+    # Each run still going has a column of ranks, and ``score`` holds the walk without teleporting.
+    runs = {f"rank_{i}": teleport for i, teleport in enumerate(teleports)}
     trace = []
     with Walk(links) as walk:
         scores = Scores.starting(walk.roles)
+        scores = replace(scores, rows=scores.rows.withColumns(dict.fromkeys(runs, F.col("score"))))
         for iteration in range(1, max_iterations + 1):
-            if not (running and scores.n):
+            if not (runs and scores.n):
                 break
-            damping = {lane: (1 - teleport) ** iteration for lane, teleport in running.items()}
-            ranks = {
-                lane: F.col(lane if iteration > 1 else "score") + F.col("change") * damping[lane] for lane in running
-            }
-            stepped = walk.step(scores).withColumn("change", F.expr("received - score"))
-            previous, scores = scores, Scores.of(
-                stepped.withColumns({**ranks, "score": F.col("received")}),
-                ["id", "dangling", "score", *running],
-                l1="sum(abs(change))",
-                **{lane: f"max({lane})" for lane in running},
-            )
-            previous.saved.discard()
-            trace += [(running[lane], iteration, scores.saved["l1"] * damping[lane], scores.saved[lane]) for lane in running]
-            running = {lane: running[lane] for lane in running if scores.saved["l1"] * damping[lane] >= tolerance}
-        scores.saved.discard()
-    return links.sparkSession.createDataFrame(trace, "teleport DOUBLE, round_no INT, l1_change DOUBLE, top_score DOUBLE")
+            damping = {run: (1 - teleport) ** iteration for run, teleport in runs.items()}
+            scores = _step_all_runs(walk, scores, damping)
+            for run, teleport in list(runs.items()):
+                change = scores.saved["l1"] * damping[run]
+                trace.append(dict(teleport=teleport, round_no=iteration, l1_change=change, top_score=scores.saved[run]))
+                if change < tolerance:
+                    del runs[run]
+    return links.sparkSession.createDataFrame(pa.Table.from_pylist(trace, _TRACE_SCHEMA))
+
+
+def _step_all_runs(walk: Walk, scores: Scores, damping: dict[str, float]) -> Scores:
+    """Move every run by its share of the walk's change. The metrics are ``l1`` and each run's top score."""
+    moved = {run: F.col(run) + F.col("change") * share for run, share in damping.items()}
+    walked = walk.step(scores).withColumns({"change": F.expr("received - score"), "score": F.col("received")})
+    stepped = Scores.of(
+        walked.withColumns(moved),
+        ["id", "dangling", "score", *damping],
+        l1="sum(abs(change))",
+        **{run: f"max({run})" for run in damping},
+    )
+    scores.saved.discard()
+    return stepped
 
 
 def top_ranked(ranks: DataFrame, k: int = 20, tie_ratio: float = 1e-9) -> DataFrame:

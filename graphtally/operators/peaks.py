@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphtally.functions.nulls import present
 from graphtally.functions.numbers import is_finite
 from graphtally.operators.rings import MEMBER, ordered_rings
 from graphtally.runtime.ordered import OrderedGroups
@@ -26,18 +27,15 @@ def _peaks(numbered: DataFrame, group: str, value: str, radius: int, circular: b
         laps = F.expr(f"if(size > {radius} AND least(place - 1, size - place) < {radius}, array(-1, 0, 1), array(0))")
         numbered = numbered.withColumn("lap", F.explode(laps))
         spot = spot + F.col("lap") * F.col("size")
+    first, last = f"greatest(spot - {radius}, 0) DIV {width}", f"least(spot + {radius}, size - 1) DIV {width}"
     copies = (
         numbered.withColumn("spot", spot)
         .where(f"spot >= -{radius} AND spot < size + {radius}")
-        .withColumn(
-            "segment",
-            F.expr(
-                f"explode(sequence(greatest(spot - {radius}, 0) DIV {width}, least(spot + {radius}, size - 1) DIV {width}))"
-            ),
-        )
+        .withColumn("segment", F.expr(f"explode(sequence({first}, {last}))"))
     )
     window = Window.partitionBy(group, "segment").orderBy("spot")
-    rival = F.greatest(F.max(value).over(window.rowsBetween(-radius, -1)), F.max(value).over(window.rowsBetween(1, radius)))
+    behind, ahead = window.rowsBetween(-radius, -1), window.rowsBetween(1, radius)
+    rival = F.greatest(F.max(value).over(behind), F.max(value).over(ahead))
     return copies.withColumn("rival", rival).where(
         f"spot = place - 1 AND segment = spot DIV {width} AND (rival IS NULL OR {value} > rival)"
     )
@@ -56,7 +54,7 @@ def series_peaks(events: DataFrame, radius: int, segment: int = SEGMENT) -> Data
 
     Rows without a user, a time or a finite value are left out, and repeated rows count once.
     """
-    readings = events.where(F.isnotnull("user_id") & F.isnotnull("ts") & is_finite("value"))
+    readings = events.where(present("user_id", "ts") & is_finite("value"))
     order = ["ts", "event_id", "value"]
     users = Grouping.measure(events, "user_id")
     series = OrderedGroups(readings.select("user_id", *order), users, order, DataFrame.distinct)

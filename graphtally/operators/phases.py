@@ -29,7 +29,8 @@ def _has_rival(radius: int | str) -> str:
 
     def holds_rival(first: str, last: str) -> str:
         first, last = f"greatest({first}, 0)", f"least({last}, cardinality(uids) - 1)"
-        return f"if({first} <= {last}, array_max(slice(uids, int({first} + 1), int({last} - {first} + 1))) >= uid, false)"
+        stretch = f"slice(uids, int({first} + 1), int({last} - {first} + 1))"
+        return f"if({first} <= {last}, array_max({stretch}) >= uid, false)"
 
     return f"({holds_rival(f'at - {radius}', 'at - 1')} OR {holds_rival('at + 1', f'at + {radius}')})"
 

@@ -106,7 +106,8 @@ def ballot_outcomes(votes: DataFrame) -> DataFrame:
     best = (
         value_tallies(timely_answers(votes))
         .groupBy(BALLOT)
-        .agg(majority(F.max("n_voters")).alias("needed"), F.max("n_votes").alias("n_votes"), F.max("n_timely").alias("n_timely"))
+        .agg(*(F.max(name).alias(name) for name in ("n_voters", "n_votes", "n_timely")))
+        .withColumn("needed", majority("n_voters"))
     )
     turnout = votes.groupBy(BALLOT).agg(F.expr("count(DISTINCT if(val IS NULL, NULL, voter)) AS turnout"))
     outcome = """CASE WHEN n_timely >= needed THEN 'decided'

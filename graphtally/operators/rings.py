@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphtally.runtime.ordered import OrderedGroups
+from graphtally.runtime.scratch import save
 from graphtally.runtime.skew import Grouping
 
 MEMBER = ["ring_id", "pos", "uid"]
@@ -38,15 +39,14 @@ def elect_ring_leaders(members: DataFrame) -> Election:
 
     A ring is invalid if a uid is 0 (``zero_uid``) or is held by two members (``duplicate_uid``).
     """
+    problem = F.expr("CASE WHEN bool_or(uid = 0) THEN 'zero_uid' WHEN bool_or(shared) THEN 'duplicate_uid' END")
     verdicts = (
         members.groupBy("ring_id", "uid")
         .agg(F.expr("min(pos) <> max(pos) AS shared"))
         .groupBy("ring_id")
-        .agg(
-            F.max("uid").alias("leader"),
-            F.expr("CASE WHEN bool_or(uid = 0) THEN 'zero_uid' WHEN bool_or(shared) THEN 'duplicate_uid' END AS problem"),
-        )
+        .agg(F.max("uid").alias("leader"), problem.alias("problem"))
     )
+    verdicts = save(verdicts).rows
     leaders = verdicts.where("problem IS NULL").select("ring_id", "leader")
     informed = Grouping.measure(members, "ring_id").join(members.select(MEMBER).distinct(), leaders)
     return Election(

@@ -41,7 +41,7 @@ def approx_two_hop_reach(edges: DataFrame, lg_buckets: int = 11) -> DataFrame:
     return (
         find_hubs(edges)
         .on("src")
-        .join(arcs, around)
+        .join(arcs, around.hint("merge"))
         .groupBy(F.col("dst").alias("id"))
         .agg(F.count("*").alias("degree"), F.hll_sketch_estimate(within_two).alias("reach"))
     )
@@ -52,9 +52,8 @@ def approx_wait_quantiles(votes: DataFrame, accuracy: int = 1000) -> DataFrame:
 
     Each quantile is one of the voter's waits, off by at most ``n_waits / accuracy`` places.
     """
-    waits = (
-        votes.where("voter IS NOT NULL AND ts >= opened_at").groupBy("voter", *BALLOT).agg(F.min(wait_micros()).alias("wait"))
-    )
+    answered = votes.where("voter IS NOT NULL AND ts >= opened_at")
+    waits = answered.groupBy("voter", *BALLOT).agg(F.min(wait_micros()).alias("wait"))
     return (
         waits.groupBy("voter")
         .agg(F.count("*").alias("n_waits"), F.percentile_approx("wait", [0.5, 0.9, 0.99], accuracy).alias("at"))

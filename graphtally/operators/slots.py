@@ -48,7 +48,8 @@ def _granted(vertices: DataFrame) -> DataFrame:
 
 def _learn(needs: DataFrame, settled: DataFrame, hubs: Grouping) -> DataFrame:
     """In ``src, dst, slot`` rows, replace each neighbour ``dst`` that is settled by its slot."""
-    known = hubs.on("dst").join(needs.where("slot IS NULL").drop("slot"), settled.selectExpr("id AS dst", "slot"), "left")
+    unknown = needs.where("slot IS NULL").drop("slot")
+    known = hubs.on("dst").join(unknown, settled.selectExpr("id AS dst", "slot"), "left")
     return known.selectExpr("src", "if(slot IS NULL, dst, NULL) AS dst", "slot").union(needs.where("slot IS NOT NULL"))
 
 

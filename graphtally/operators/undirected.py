@@ -7,6 +7,7 @@ however often it is repeated.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphtally.functions.nulls import present
 from graphtally.operators.links import drop_self_loops
 from graphtally.runtime.skew import Grouping
 
@@ -17,7 +18,7 @@ def _ends(edges: DataFrame) -> DataFrame:
 
 def all_vertices(edges: DataFrame, extra: DataFrame | None = None) -> DataFrame:
     """The distinct ``id`` of every end, those of self-loops and half edges included, and of ``extra``."""
-    ids = _ends(edges) if extra is None else _ends(edges).union(extra.select("id").dropna())
+    ids = _ends(edges) if extra is None else _ends(edges).union(extra.select("id").where(present("id")))
     return ids.distinct()
 
 
@@ -67,7 +68,7 @@ def remove_vertices(edges: DataFrame, vertices: DataFrame, hubs: Grouping | None
     A loop passes the ``hubs`` of its first graph, so that they are not looked for again.
     """
     hubs = hubs or find_hubs(edges)
-    kept = edges.dropna(subset=["src", "dst"])
+    kept = edges.where(present("src", "dst"))
     for end in ("src", "dst"):
         kept = hubs.on(end).join(kept, vertices.select(F.col("id").alias(end)), "anti")
     return kept.select(edges.columns)
@@ -75,7 +76,7 @@ def remove_vertices(edges: DataFrame, vertices: DataFrame, hubs: Grouping | None
 
 def local_maxima(edges: DataFrame, priorities: DataFrame) -> DataFrame:
     """The ``id, priority`` rows whose priority is strictly above that of every neighbour that has one."""
-    ranked = priorities.select("id", "priority").dropna()
+    ranked = priorities.select("id", "priority").where(present("id", "priority"))
     arcs = both_directions(drop_self_loops(edges).select("src", "dst"))
     rivals = _leaving(arcs, ranked, "inner").groupBy(F.col("dst").alias("id")).agg(F.max("priority").alias("rival"))
     return ranked.join(rivals, "id", "left").where("rival IS NULL OR priority > rival").drop("rival")

@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphtally.functions.nulls import present
 from graphtally.functions.numbers import descending
 from graphtally.runtime.ordered import OrderedGroups
 from graphtally.runtime.skew import Grouping
 
 
 def carries_value() -> Column:
-    return F.isnotnull("version_no") & F.isnotnull("val")
+    return present("version_no", "val")
 
 
 def newest() -> Column:
@@ -64,5 +65,5 @@ def version_history(versions: DataFrame) -> DataFrame:
         .groupBy("record_id", "version_no")
         .agg(F.min_by("val", "seq").alias("val"), F.expr("min(val) <> max(val) AS disputed"))
     )
-    linked = OrderedGroups(per_version, Grouping.measure(versions, "record_id"), ["version_no"]).with_adjacent("version_no")
-    return linked.select("record_id", "version_no", "val", "next_version_no", "disputed")
+    records = OrderedGroups(per_version, Grouping.measure(versions, "record_id"), ["version_no"])
+    return records.with_adjacent("version_no").select("record_id", "version_no", "val", "next_version_no", "disputed")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphtally.functions.nulls import present
 from graphtally.functions.voting import is_timely, wait_micros
 from graphtally.operators.decrees import REQUEST, proposal_values
 from graphtally.operators.quorums import BALLOT, quorum_by_deadline
@@ -47,7 +48,7 @@ def unpromised_votes(replies: DataFrame, votes: DataFrame) -> DataFrame:
     """
     event = ["decree_id", "ballot", "voter", "ts"]
     promises = replies.selectExpr(*event, "false AS is_vote", "ballot AS promise")
-    timeline = promises.union(votes.selectExpr(*event, "true", "NULL")).dropna(subset=event)
+    timeline = promises.union(votes.selectExpr(*event, "true", "NULL")).where(present("voter", "ts"))
     voters = Grouping.measure(timeline, "decree_id", "voter")
     return (
         OrderedGroups(timeline, voters, ["ts", "is_vote", "ballot"], DataFrame.distinct)
@@ -63,7 +64,8 @@ def proposal_audit(replies: DataFrame, votes: DataFrame) -> DataFrame:
     ``decree_id, ballot, proposer, val, required_val, n_votes``.
     """
     bound = proposal_values(replies).where("from_ballot IS NOT NULL").selectExpr(*REQUEST, "val AS required_val")
-    backed = votes.dropna(subset=["val", "voter"]).groupBy(*BALLOT, "val").agg(F.count_distinct("voter").alias("n_votes"))
+    cast = votes.where(present("val", "voter"))
+    backed = cast.groupBy(*BALLOT, "val").agg(F.count_distinct("voter").alias("n_votes"))
     return (
         Grouping.measure(votes, *BALLOT)
         .join(backed, bound)
@@ -79,7 +81,7 @@ def voter_scorecard(votes: DataFrame) -> DataFrame:
     ballots it answered in time.
     """
     per_ballot = (
-        votes.dropna(subset=["val", "voter"])
+        votes.where(present("val", "voter"))
         .groupBy("voter", *BALLOT)
         .agg(F.min(F.when(is_timely(), wait_micros())).alias("wait"), F.expr("min(val) <> max(val) AS is_double"))
     )

@@ -18,7 +18,7 @@ from graphtally.runtime.skew import Grouping
 
 @dataclass(frozen=True)
 class Scores:
-    """``id, dangling, score`` rows for all n vertices, the totals that the next step needs, and where they are saved."""
+    """``id, dangling, score`` rows for all n vertices, the totals that the next step needs, and their table."""
 
     rows: DataFrame
     n: int
@@ -45,6 +45,11 @@ class Scores:
         """What a vertex receives from all dangling vertices but itself, in closed form."""
         return (self.dangling_total - F.expr("if(dangling, score, 0D)")) / max(1, self.n - 1)
 
+    def with_received(self, inflow: DataFrame) -> DataFrame:
+        """Add ``received``: the ``id, inflow`` that arrives along links, plus the share from dangling vertices."""
+        received = F.expr("coalesce(inflow, 0D)") + self.dangling_share()
+        return self.rows.join(inflow.hint("merge"), "id", "left").withColumn("received", received)
+
 
 def scores_on_vertices(roles: DataFrame, vector: DataFrame) -> DataFrame:
     """Add the ``score`` of ``vector`` to every vertex of ``roles``; 0 where it has none."""
@@ -52,7 +57,7 @@ def scores_on_vertices(roles: DataFrame, vector: DataFrame) -> DataFrame:
 
 
 class Walk:
-    """A graph prepared for steps. Inside a ``with`` block its transition matrix is cached.
+    """A graph prepared for repeated steps. Its transition matrix is cached for the length of a ``with`` block.
 
     The matrix is partitioned by source once, with hub sources spread over shards. A step then shuffles only the
     scores and the partial sums per target, never the links. Partitions are sorted by target, so that summing
@@ -90,5 +95,4 @@ class Walk:
             .groupBy(F.expr("dst AS id"))
             .agg(F.expr("sum(score * p) AS inflow"))
         )
-        received = F.expr("coalesce(inflow, 0D)") + scores.dangling_share()
-        return scores.rows.join(inflow.hint("merge"), "id", "left").withColumn("received", received)
+        return scores.with_received(inflow)

@@ -55,9 +55,8 @@ class OrderedGroups:
 
     def with_place(self) -> DataFrame:
         """Add ``place``, the row's number in its group from 1, and ``size``, the group's row count."""
-        ordinary = self._ordinary.withColumns(
-            {"place": F.row_number().over(self._in_group).cast("long"), "size": F.count("*").over(_whole(self._in_group))}
-        )
+        place, size = F.row_number().over(self._in_group), F.count("*").over(_whole(self._in_group))
+        ordinary = self._ordinary.withColumns({"place": place.cast("long"), "size": size})
         if self._blocks is None:
             return ordinary
         hot = self._stitch(

@@ -19,7 +19,7 @@ from graphtally.runtime.folders import OwnFolder
 # Scratch tables hold mostly unique ids and scores, for which building a dictionary is wasted work.
 _WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-_application_folders: dict[str, OwnFolder] = {}
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -37,9 +37,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new shared folder. It lasts until the enclosing ``scratch_scope`` or else the application ends."""
-    application = spark.sparkContext.applicationId
+    shared = shared_folder(spark)
+    application = (spark.sparkContext.applicationId, shared)
     if application not in _application_folders:
-        folder = OwnFolder(spark, shared_folder(spark), "graphtally")
+        folder = OwnFolder(spark, shared, "graphtally")
         folder.remove_at_exit()
         _application_folders[application] = folder
     return OwnFolder(spark, (_scope.get() or _application_folders[application]).path, label)

@@ -3,10 +3,10 @@
 Every write goes to a new numbered subfolder and counts only once an empty marker of the same name stands in
 ``_commits``::
 
-    ranks/00000001-snapshot-5f0c.../part-*.parquet
-    ranks/00000002-upsert-91aa.../part-*.parquet
-    ranks/_commits/00000001-snapshot-5f0c...
-    ranks/_commits/00000002-upsert-91aa...
+    latest/00000001-snapshot-5f0c.../part-*.parquet
+    latest/00000002-upsert-91aa.../part-*.parquet
+    latest/_commits/00000001-snapshot-5f0c...
+    latest/_commits/00000002-upsert-91aa...
 
 So readers never see a half-written result, a failed run leaves the previous result in place, and a write repeated
 under the same number is skipped. An output folder has one writer at a time.
@@ -19,7 +19,8 @@ from pyspark.sql import SparkSession
 
 from graphtally.runtime.folders import OwnFolder, create_file, list_names, literal
 
-SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
+# A snapshot supersedes everything before it, and a digest the upserts since the last snapshot.
+SNAPSHOT, APPEND, UPSERT, DIGEST = "snapshot", "append", "upsert", "digest"
 
 
 @dataclass(frozen=True)
@@ -35,44 +36,43 @@ class Commit:
 
 
 class CommitFolder:
+    """The commits in the folder ``path``."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self._written: dict[int, OwnFolder] = {}
 
     def current(self) -> list[Commit]:
-        """The latest snapshot and the commits after it."""
+        """The commits that make up the present result, oldest first."""
         commits: list[Commit] = []
         for name in list_names(self.spark, f"{self.path}/_commits"):
             number, kind, _ = name.split("-")
             if kind == SNAPSHOT:
                 commits.clear()
+            elif kind == DIGEST:
+                del commits[1:]
             commits.append(Commit(int(number), kind, f"{self.path}/{name}"))
         return commits
 
     def base(self) -> Commit:
-        """The commit on which the current result is based."""
+        """The commit on which the present result is based."""
         commits = self.current()
         if not commits:
             raise FileNotFoundError(f"nothing has been committed at {self.path}")
         return commits[0]
 
-    def last_number(self) -> int | None:
-        commits = self.current()
-        return commits[-1].number if commits else None
-
-    def has(self, number: int) -> bool:
-        """Whether commit ``number``, or a later one, is complete."""
-        last = self.last_number()
-        return last is not None and last >= number
+    def last_number(self) -> int:
+        """The number of the latest commit, or -1."""
+        return max((commit.number for commit in self.current()), default=-1)
 
     def commit(self, kind: str, write: Callable[[str], bool | None], number: int | None = None) -> None:
         """Let ``write`` fill a new subfolder, then publish it. ``number`` defaults to the next free one.
 
         ``write`` may return false to say that there turned out to be nothing to publish.
         """
-        earlier = self.current()
-        last = earlier[-1].number if earlier else -1
+        in_use = {commit.number for commit in self.current()}
+        last = max(in_use, default=-1)
         if number is None:
             number = last + 1
         elif number <= last:
@@ -82,11 +82,9 @@ class CommitFolder:
             folder.remove()
             return
         create_file(self.spark, f"{self.path}/_commits/{folder.name}")
-        self._written[number] = folder
-        if kind == SNAPSHOT and earlier:
-            self._remove_own_before(earlier[0].number)
 
-    def _remove_own_before(self, number: int) -> None:
-        """Free superseded subfolders that this object wrote. The result just replaced stays for its readers."""
-        for old in [written for written in self._written if written < number]:
-            self._written.pop(old).remove()
+        if kind in (SNAPSHOT, DIGEST):
+            # Free what this object wrote, except for the result just superseded, which may still have readers.
+            for old in self._written.keys() - in_use:
+                self._written.pop(old).remove()
+        self._written[number] = folder

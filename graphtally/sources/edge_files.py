@@ -7,6 +7,7 @@ Directed files hold ``src dst weight`` lines. Undirected files hold blocks of a
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from graphtally.functions.nulls import present
 from graphtally.functions.tokens import split_tokens, to_decimal, to_integer
 from graphtally.runtime.folders import create_file, list_names
 
@@ -111,7 +112,7 @@ def write_edges(edges: DataFrame, path: str, value: str = "delay", header: bool
     if header and dict(edges.dtypes)[value] not in ("tinyint", "smallint", "int", "bigint"):
         raise TypeError(f"undirected edge files need whole numbers in {value!r}")
     observation = Observation()
-    complete = edges.select("src", "dst", value).dropna().observe(observation, F.max(value).alias("largest"))
+    complete = edges.where(present("src", "dst", value)).observe(observation, F.max(value).alias("largest"))
     complete.select(F.concat_ws(" ", "src", "dst", value)).write.mode("append").text(path)
     if header:
         largest = observation.get["largest"]

@@ -8,18 +8,21 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from graphtally.sources.commits import APPEND, SNAPSHOT, UPSERT, Commit, CommitFolder
+from graphtally.runtime.sizing import estimated_bytes
+from graphtally.sources.commits import APPEND, DIGEST, SNAPSHOT, UPSERT, Commit, CommitFolder
 
 DELETED = "_deleted"
 KEY_MARK = "graphtally.key"
+# The table is rewritten once its upserts have grown to this share of it.
+REWRITE_SHARE = 0.25
 
 
 class StoredTable:
-    """A table in the folder ``path``.
+    """A table in the folder ``path``. The ``key`` columns, if any, must not be null.
 
-    An upsert writes only the rows it is given, and reading lays them over the latest snapshot. After
-    ``compact_after`` upserts the next one writes a new snapshot. Every write takes an optional commit ``number``;
-    a number that is already committed is skipped, which makes streaming sinks exactly-once.
+    An upsert writes only the rows it is given, and reading lays them over the latest snapshot. Every write takes
+    an optional commit ``number``; a number that is already committed is skipped, which makes streaming sinks
+    exactly-once.
     """
 
     def __init__(
@@ -34,32 +37,38 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The rows as of this call. A table never written is empty."""
         commits = self.commits.current()
-        return self._overlay(self._base(commits), self._upserts(commits))
+        base, upserts = self._base(commits), self._upserts(commits)
+        return self._overlay(base, self._newest(upserts)) if upserts else base
 
-    def differing(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` that the table does not already hold exactly."""
-        offered, held = rows.alias("offered"), self.read().alias("held")
-        same = [F.expr(f"offered.{name} {'=' if name in self.key else '<=>'} held.{name}") for name in self.schema.names]
-        return offered.join(held, same, "anti")
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``batch``. For a small batch, Spark scans the table but does not shuffle it."""
+        return self.read().join(batch.select(self.key).distinct(), self.key, "semi").select(self.schema.names)
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
-        self._write(SNAPSHOT, rows.select(self._columns()), number)
+        self.commits.commit(SNAPSHOT, rows.select(self._columns()).write.parquet, number)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         if self.key:
             raise ValueError("a table with a key takes upserts, not appends")
-        self._write(APPEND, rows.select(self._columns()), number)
+        self.commits.commit(APPEND, rows.select(self._columns()).write.parquet, number)
 
     def upsert(self, rows: DataFrame, number: int | None = None, deleted: Column | bool = False) -> None:
-        """Insert or replace ``rows``, one per key. Where ``deleted`` holds, the key's row is removed instead."""
+        """Insert or replace ``rows``, one per key. Where ``deleted`` holds, the key's row is removed instead.
+
+        Beyond ``compact_after`` upserts they are folded into one or, once they are large, into a new snapshot.
+        """
         if not self.key:
             raise ValueError("an upsert needs a table with a key")
         changes = rows.select(*self._columns(), F.lit(deleted).eqNullSafe(True).alias(DELETED))
         commits = self.commits.current()
-        if not 0 < len(commits) <= self.compact_after:
-            self.replace(self._overlay(self._base(commits), [*self._upserts(commits), changes]), number)
-            return
-
+        if not commits:
+            self.replace(changes.where(~F.col(DELETED)), number)
+        elif len(commits) <= self.compact_after:
+            self._write_upsert(changes, number)
+        else:
+            self._compact(commits, changes, number)
+
+    def _write_upsert(self, changes: DataFrame, number: int | None) -> None:
         def write(path: str) -> bool:
             observation = Observation()
             changes.observe(observation, F.count("*").alias("rows")).write.parquet(path)
@@ -68,6 +77,14 @@ class StoredTable:
 
         self.commits.commit(UPSERT, write, number)
 
+    def _compact(self, commits: list[Commit], changes: DataFrame, number: int | None) -> None:
+        base, upserts = self._base(commits), self._upserts(commits)
+        newest = self._newest([*upserts, changes])
+        if sum(map(estimated_bytes, upserts)) < REWRITE_SHARE * estimated_bytes(base):
+            self.commits.commit(DIGEST, newest.write.parquet, number)
+        else:
+            self.replace(self._overlay(base, newest), number)
+
     def _columns(self) -> list[Column]:
         # Key columns are marked in the Parquet schema, so that ``read_table`` needs to be told nothing.
         return [
@@ -75,27 +92,25 @@ class StoredTable:
             for field in self.schema
         ]
 
-    def _write(self, kind: str, rows: DataFrame, number: int | None) -> None:
-        self.commits.commit(kind, rows.write.parquet, number)
-
     def _base(self, commits: list[Commit]) -> DataFrame:
-        paths = [commit.files for commit in commits if commit.kind != UPSERT]
+        paths = [commit.files for commit in commits if commit.kind in (SNAPSHOT, APPEND)]
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _upserts(self, commits: list[Commit]) -> list[DataFrame]:
-        schema = StructType(list(self.schema)).add(DELETED, "boolean")
-        return [self.spark.read.schema(schema).parquet(commit.files) for commit in commits if commit.kind == UPSERT]
-
-    def _overlay(self, base: DataFrame, upserts: list[DataFrame]) -> DataFrame:
-        if not upserts:
-            return base
-        newest = upserts[0]
-        if len(upserts) > 1:
-            layers = reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(upserts)))
-            values = [name for name in newest.columns if name not in self.key]
-            newest = layers.groupBy(self.key).agg(*(F.max_by(name, "_layer").alias(name) for name in values))
+        reader = self.spark.read.schema(StructType(list(self.schema)).add(DELETED, "boolean"))
+        return [reader.parquet(commit.files) for commit in commits if commit.kind in (UPSERT, DIGEST)]
+
+    def _newest(self, upserts: list[DataFrame]) -> DataFrame:
+        """For every key, its row from the last upsert that has one."""
+        if len(upserts) == 1:
+            return upserts[0]
+        layers = reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(upserts)))
+        values = [name for name in upserts[0].columns if name not in self.key]
+        return layers.groupBy(self.key).agg(*(F.max_by(name, "_layer").alias(name) for name in values))
+
+    def _overlay(self, base: DataFrame, newest: DataFrame) -> DataFrame:
         untouched = base.join(newest, self.key, "anti").select(self.schema.names)
         return untouched.union(newest.where(~F.col(DELETED)).select(self.schema.names))
 

@@ -41,12 +41,10 @@ def closed_answers(votes: DataFrame, lateness: timedelta = LATENESS, disorder: t
 
     # Spark evicts by the watermarked column, which must thus be the closing time. That alone would let one distant
     # deadline close every ballot. The second, row-less input holds the common watermark back to the log's clock.
-    in_time = (
-        votes.withColumn("closes_at", F.when(received_at < closes_at, rounded_up).otherwise(received_at))
-        .withWatermark("closes_at", delay)
-        .where("received_at < closes_at")
+    in_time, clock = (
+        votes.withColumn("closes_at", event_time).withWatermark("closes_at", delay).where("received_at < closes_at")
+        for event_time in (F.when(received_at < closes_at, rounded_up).otherwise(received_at), received_at)
     )
-    clock = votes.withColumn("closes_at", received_at).withWatermark("closes_at", delay).where("received_at < closes_at")
     return timely_answers(in_time.union(clock), [*TIMED_BALLOT, "closes_at"]).drop("closes_at")
 
 
@@ -71,7 +69,8 @@ def stream_expired_ballots(
     votes: DataFrame, output: str, lateness: timedelta = LATENESS, disorder: timedelta = timedelta()
 ) -> DataStreamWriter:
     """Append to ``alerts`` each ballot that closes without a timely majority, with its best count of votes."""
-    alerts = StoredTable(votes.sparkSession, f"{output}/alerts", f"{_TIMED_BALLOT_SCHEMA}, needed INT, best_votes BIGINT")
+    schema = f"{_TIMED_BALLOT_SCHEMA}, needed INT, best_votes BIGINT"
+    alerts = StoredTable(votes.sparkSession, f"{output}/alerts", schema)
 
     def append_alerts(closed: DataFrame, number: int) -> None:
         ballots = (

@@ -10,7 +10,11 @@ from graphtally.sources.stored import StoredTable
 
 
 def commit_batches(
-    stream: DataFrame, output: str, last_table: StoredTable, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    output: str,
+    last_table: StoredTable,
+    handle: Callable[[DataFrame, int], None],
+    mode: str = "append",
 ) -> DataStreamWriter:
     """Call ``handle(batch, number)`` for each micro-batch, where ``number`` is the commit number for its writes.
 
@@ -20,11 +24,13 @@ def commit_batches(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if last_table.commits.has(batch_id + 1):
+        number = batch_id + 1
+        if number <= last_table.commits.last_number():
             # Stateful operators commit their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
             with scratch_scope(batch.sparkSession):
-                handle(batch, batch_id + 1)
+                handle(batch, number)
 
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint").foreachBatch(on_batch)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
+    return writer.foreachBatch(on_batch)

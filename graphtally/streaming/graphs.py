@@ -28,9 +28,9 @@ def stream_edge_file_ingest(lines: DataFrame, output: str) -> DataStreamWriter:
     def ingest(batch: DataFrame, number: int) -> None:
         batch = save(batch).rows
         quarantine.append(unrankable_lines(batch), number)
-        added = usable_links(batch).groupBy(PAIR).agg(F.count("*").alias("new_lines"), F.sum("weight").alias("new_weight"))
-        totals = added.join(links.read(), PAIR, "left").selectExpr(
-            *PAIR, "coalesce(n_lines, 0) + new_lines AS n_lines", "coalesce(weight, 0) + new_weight AS weight"
+        added = usable_links(batch).groupBy(PAIR).agg(F.expr("count(*) AS n_new"), F.expr("sum(weight) AS new_weight"))
+        totals = added.join(links.rows_for(added), PAIR, "left").selectExpr(
+            *PAIR, "coalesce(n_lines, 0) + n_new AS n_lines", "coalesce(weight, 0) + new_weight AS weight"
         )
         links.upsert(totals, number)
 
@@ -48,7 +48,7 @@ def stream_out_degrees(changes: DataFrame, output: str) -> DataStreamWriter:
     degrees = StoredTable(spark, f"{output}/degrees", "id BIGINT, out_degree BIGINT, out_weight DOUBLE", key=["id"])
 
     def refresh(batch: DataFrame, number: int) -> None:
-        state.upsert(state_updates(state.read(), batch), number)
+        state.upsert(state_updates(state.rows_for(batch), batch), number)
         links, touched = live_links(state.read()), batch.select("src").distinct()
         recounted = out_degrees(Grouping.measure(links, "src").join(links, touched, "semi"))
         degrees.upsert(touched.selectExpr("src AS id").join(recounted, "id", "left"), number, F.isnull("out_degree"))
@@ -79,7 +79,7 @@ def stream_rank_refresh(
     ranks = StoredTable(spark, f"{output}/ranks", "id BIGINT, score DOUBLE")
 
     def refresh(batch: DataFrame, number: int) -> None:
-        state.upsert(state_updates(state.read(), batch), number)
+        state.upsert(state_updates(state.rows_for(batch), batch), number)
         graph = save(live_links(state.read()), keep=[*PAIR, "weight"]).rows
         ranks.replace(pagerank_to_error_bound(graph, error, teleport, start=ranks.read()).ranks, number)
 

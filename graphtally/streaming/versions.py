@@ -33,7 +33,8 @@ def stream_fresh_versions(versions: DataFrame, output: str) -> DataStreamWriter:
     highest = StoredTable(spark, f"{output}/highest", f"{replica_schema}, highest BIGINT", key=REPLICA)
 
     def pass_fresh(batch: DataFrame, number: int) -> None:
-        known = Grouping.measure(batch, *REPLICA).join(batch.select(fresh.schema.names), highest.read(), "left")
+        arrived = batch.select(fresh.schema.names)
+        known = Grouping.measure(batch, *REPLICA).join(arrived, highest.rows_for(arrived), "left")
         newer = known.where("version_no > coalesce(highest, 0)")
         fresh.append(drop_stale_versions(newer, REPLICA), number)
         highest.upsert(newer.groupBy(REPLICA).agg(F.max("version_no").alias("highest")), number)

@@ -60,11 +60,26 @@ def make_tables(seed: int, size: int = 240) -> dict[str, list[tuple]]:
         received = at(rng.choice([1, 2, 3, 3, 4, 300, 603.999999, 604, 605, 606.000001, 5000]))
         return *key, maybe(rng.choice([7, 7, 2**60])), rng.choice(VOTERS), electorate(key[0]), *phase(), received
 
+    def score(_):
+        return maybe(skewed(vertex_ids)), rng.choice(["visits", "visits_prev", "Visits"]), number()
+
+    def channel(_):
+        return maybe(skewed(vertex_ids)), maybe(rng.choice(vertex_ids)), maybe(rng.choice([1, 5, 2**31 - 1]), 0.3)
+
+    def member(i):
+        return skewed(range(size // 5)), (i - 99) ** 7, rng.choice([big(), *rng.sample(range(999), 9)])
+
+    def version(i):
+        record, version_no = skewed(range(size // 8)), maybe(rng.choice([i // 9, i // 9, big() // 2**58]), 0.1)
+        return i**5, record, version_no, maybe(big(), 0.2), rng.randint(1, 3), rng.randint(1, 4)
+
+    def token(place):
+        if rng.random() < 0.1:
+            return rng.choice(ODD_TOKENS)
+        return str(skewed(vertex_ids) if place < 2 else rng.randint(-1, 9))
+
     def line(i):
-        tokens = [
-            rng.choice(ODD_TOKENS) if rng.random() < 0.1 else str(skewed(vertex_ids) if place < 2 else rng.randint(-1, 9))
-            for place in range(rng.choice([0, 1, 2, 4] + [3] * 12))
-        ]
+        tokens = [token(place) for place in range(rng.choice([0, 1, 2, 4] + [3] * 12))]
         return f"file-{i % 3}", i * 50, rng.choice(["", " ", "\t"]) + rng.choice([" ", "\t", " \t "]).join(tokens)
 
     links = rows(lambda _: (maybe(skewed(vertex_ids)), maybe(skewed(vertex_ids)), number()))
@@ -73,15 +88,13 @@ def make_tables(seed: int, size: int = 240) -> dict[str, list[tuple]]:
         "links": links,
         "link_changes": rows(lambda i: (i * 7, *rng.choice(known_pairs), big(), rng.random() < 0.2, number())),
         "link_labels": [(vertex, maybe(vertex % 4 == 0, 0.3)) for vertex in vertex_ids],
-        "score_vectors": rows(lambda _: (maybe(skewed(vertex_ids)), rng.choice(["visits", "visits_prev", "Visits"]), number())),
-        "peer_links": rows(lambda _: (maybe(skewed(vertex_ids)), maybe(rng.choice(vertex_ids)), maybe(rng.choice([1, 5, 2**31 - 1]), 0.3)), size // 3),
+        "score_vectors": rows(score),
+        "peer_links": rows(channel, size // 3),
         "peers": [(v, maybe(big(), 0.2), maybe(rng.random() < 0.2), maybe(rng.random() < 0.4)) for v in vertex_ids[1:]],
-        "ring_members": rows(lambda i: (skewed(range(size // 5)), (i - 99) ** 7, rng.choice([big(), *rng.sample(range(999), 9)]), None)),
+        "ring_members": rows(member),
         "prepare_replies": rows(reply),
         "votes": rows(vote),
-        "version_log": rows(
-            lambda i: (i**5, skewed(range(size // 8)), maybe(rng.choice([i // 9, i // 9, big() // 2**58]), 0.1), maybe(big(), 0.2), rng.randint(1, 3), rng.randint(1, 4))
-        ),
+        "version_log": rows(version),
         "events": rows(lambda i: (i // 2, maybe(at(rng.randint(0, 30))), maybe(skewed(range(size // 12))), number())),
         "link_lines": [line(i) for i in range(size)],
         "peer_lines": [line(i) for i in range(size)],

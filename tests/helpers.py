@@ -54,6 +54,10 @@ def settings(spark: SparkSession, values: dict[str, object]):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")

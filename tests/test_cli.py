@@ -3,7 +3,7 @@ import pytest
 from graphtally.cli import main
 from graphtally.sources.rank_files import read_ranks
 from graphtally.sources.stored import read_table
-from tests.helpers import rows_of
+from tests.helpers import assert_rows, rows_of
 
 
 def test_generated_files_feed_the_file_commands(spark, tmp_path):
@@ -14,7 +14,7 @@ def test_generated_files_feed_the_file_commands(spark, tmp_path):
     assert main(["load-edges", files, f"{tmp_path}/loaded", "--undirected"]) == 0
     assert read_table(spark, f"{tmp_path}/loaded/edges").count() == 66
     assert main(["rank-files", files, f"{tmp_path}/ranked", "--teleport", "1"]) == 0
-    assert dict(rows_of(read_ranks(spark, f"{tmp_path}/ranked/ranks"))) == pytest.approx(dict.fromkeys(range(12), 1 / 12))
+    assert_rows(read_ranks(spark, f"{tmp_path}/ranked/ranks"), [(vertex, 1 / 12) for vertex in range(12)])
 
 
 @pytest.mark.parametrize(

@@ -49,12 +49,15 @@ def test_timeout_features_use_nothing_from_after_voting_opens(spark):
 
 
 def test_dirty_ballots_all_get_a_risk(spark, as_if_large, dirty_dir, tmp_path):
-    rows = score_timeouts(load(spark, dirty_dir, "votes"), load(spark, dirty_dir, "prepare_replies"), str(tmp_path)).rows
-    expected = f"SELECT decree_id, ballot, outcome <> 'decided' AS missed, decree_id % 5 = 0 AS held_out FROM ({BALLOT_OUTCOMES})"
+    votes, replies = (load(spark, dirty_dir, name) for name in ("votes", "prepare_replies"))
+    rows = score_timeouts(votes, replies, str(tmp_path)).rows
+    expected = f"""SELECT decree_id, ballot, outcome <> 'decided' AS missed, decree_id % 5 = 0 AS held_out
+                   FROM ({BALLOT_OUTCOMES})"""
     assert_matches_sql(rows.where("risk BETWEEN 0 AND 1").drop("risk"), dirty_dir, expected)
 
 
 def test_one_class_of_labels_still_gives_scores(spark, dirty_dir, tmp_path):
-    scored = score_spam(load(spark, dirty_dir, "links"), table(spark, "link_labels", [(1, False), (2, False)]), str(tmp_path))
+    labels = table(spark, "link_labels", [(1, False), (2, False)])
+    scored = score_spam(load(spark, dirty_dir, "links"), labels, str(tmp_path))
     assert scored.auc is None
     assert scored.rows.where("spam_score BETWEEN 0 AND 1").count() == scored.rows.count() > 0

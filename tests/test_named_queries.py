@@ -1,12 +1,14 @@
-"""Every named query against its SQL twin."""
+"""Every named query against its SQL twin, and the shape of the plans that it runs."""
 
 import importlib
 import importlib.util
+import re
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from graphtally.plans.catalog import named_queries
-from tests.helpers import assert_matches_sql, data_dir, rows_of
+from tests.helpers import assert_matches_sql, data_dir, physical_plan, rows_of, settings
 
 QUERIES = named_queries()
 
@@ -19,6 +21,25 @@ def sql_twin(name: str) -> str | None:
 WITH_SQL = [name for name in QUERIES if sql_twin(name)]
 
 
+def assert_scales(frame: DataFrame) -> None:
+    """No cross join, no row-at-a-time Python, and nothing sent to a single task but partial aggregates."""
+    plan = physical_plan(frame)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+    for feeding in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
+        assert "partial_" in feeding
+
+
+@pytest.fixture(autouse=True)
+def check_every_written_plan(monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, path):
+        assert_scales(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql_on_sample_tables(spark, name):
     assert_matches_sql(QUERIES[name](spark, data_dir("sf0.001")), data_dir("sf0.001"), sql_twin(name))
@@ -26,7 +47,20 @@ def test_matches_sql_on_sample_tables(spark, name):
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql_on_dirty_tables_with_hot_keys(spark, as_if_large, dirty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, dirty_dir), dirty_dir, sql_twin(name), must_have_rows=True)
+    result = QUERIES[name](spark, dirty_dir)
+    assert_scales(result)
+    assert_matches_sql(result, dirty_dir, sql_twin(name), must_have_rows=True)
+
+
+@pytest.mark.parametrize("name", ["out_degrees", "symmetrize", "ring_links", "window_peaks", "unpromised_votes"])
+def test_ordinary_groups_share_one_shuffle(spark, name):
+    assert physical_plan(QUERIES[name](spark, data_dir("sf0.001"))).count("Exchange") == 1
+
+
+def test_filters_and_projections_reach_the_scan(spark):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert "GreaterThanOrEqual(weight,0.0)" in physical_plan(QUERIES["out_degrees"](spark, data_dir("sf0.001")))
+        assert "received_at" not in physical_plan(QUERIES["ballot_outcomes"](spark, data_dir("sf0.001")))
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -67,7 +67,8 @@ def test_exact_copies_of_a_row_are_spread(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_plain_join(spark, skewed, how):
     lookup = spark.range(0, 997, 2).selectExpr("int(id) AS key", "-id AS looked_up")
-    assert rows_of(Grouping.measure(skewed, "key").join(skewed, lookup, how)) == rows_of(skewed.join(lookup, "key", how))
+    salted = Grouping.measure(skewed, "key").join(skewed, lookup, how)
+    assert rows_of(salted) == rows_of(skewed.join(lookup, "key", how))
 
 
 @pytest.mark.parametrize("most_hot_keys", [1000, 1], ids=["hot_keys_listed", "too_many_to_list"])

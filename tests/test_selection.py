@@ -19,7 +19,16 @@ from graphtally.plans import selection as queries
 from graphtally.runtime.sizing import ROWS_PER_TASK
 from graphtally.sources.tables import load_network
 from tests.brute_force import greedy_keepers
-from tests.helpers import assert_maximal_independent, assert_rows, data_dir, ids, neighbour_sets, rows_of, settings, table
+from tests.helpers import (
+    assert_maximal_independent,
+    assert_rows,
+    data_dir,
+    ids,
+    neighbour_sets,
+    rows_of,
+    settings,
+    table,
+)
 
 FIVE_VERTICES = [(0, 2), (1, 2), (1, 3), (0, 1), (1, 4), (3, 2), (4, 3)]
 ELEVEN_VERTICES = [
@@ -47,7 +56,9 @@ def assert_slots_are_nested_maximal_sets(around, slots):
         assert slot == min(set(range(1, len(taken) + 2)) - taken)
 
 
-@pytest.mark.parametrize("edges, members, last", [(FIVE_VERTICES, {0, 4}, 1), (ELEVEN_VERTICES, {0, 3, 4, 6, 8, 10}, 3)])
+@pytest.mark.parametrize(
+    "edges, members, last", [(FIVE_VERTICES, {0, 4}, 1), (ELEVEN_VERTICES, {0, 3, 4, 6, 8, 10}, 3)]
+)
 def test_seeded_sets_are_reproducible(spark, edges, members, last):
     status = maximal_independent_set(table(spark, "peer_links", edges)).collect()
     assert {row.id for row in status if row.in_set} == members
@@ -90,8 +101,9 @@ def test_long_chains_of_preference_take_few_rounds(spark, block_rows):
     path = [(i, i + 1) for i in range(3000)]
     band = [(i, i + step) for i in range(5000, 7000) for step in (1, 2)]
     edges = [*path, *band, *[(-1, i) for i in range(0, 3000, 7)]]
+    no_priorities = table(spark, "peers", [])
     with settings(spark, {ROWS_PER_TASK: block_rows}):
-        result = independent_set_by_priority(table(spark, "peer_links", edges), table(spark, "peers", []), max_rounds=12)
+        result = independent_set_by_priority(table(spark, "peer_links", edges), no_priorities, max_rounds=12)
     around = neighbour_sets(edges)
     keepers = greedy_keepers(around, sorted(around, reverse=True))
     assert_rows(result, [(vertex, vertex == keeper, keeper) for vertex, keeper in keepers.items()])

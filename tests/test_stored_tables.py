@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from graphtally.sources.rank_files import write_ranks
 from graphtally.sources.stored import StoredTable, read_table, write_table
-from tests.helpers import rows_of, table
+from tests.helpers import assert_rows, rows_of, table
 
 SCHEMA = "name STRING, id BIGINT"
 
@@ -19,7 +19,7 @@ def test_upserts_insert_update_and_delete_across_compactions(spark, tmp_path):
         rows = table(spark, SCHEMA, [(name, key) for key, name in changes.items()])
         stored.upsert(rows, deleted=F.col("name") == "gone")
         expected = {key: name for key, name in {**expected, **changes}.items() if name != "gone"}
-        assert sorted((key, name) for name, key in rows_of(read_table(spark, str(tmp_path)))) == sorted(expected.items())
+        assert_rows(read_table(spark, str(tmp_path)).select("id", "name"), expected.items())
     assert subfolders(tmp_path)[0] == "00000003-snapshot"
 
 
@@ -46,10 +46,13 @@ def test_replacing_removes_nothing_that_was_there_before(spark, tmp_path):
     assert len(subfolders(tmp_path)) == 5
 
 
-def test_differing_treats_nulls_as_equal(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path), SCHEMA, key=["id"])
-    stored.upsert(table(spark, SCHEMA, [(None, 1), ("b", 2)]))
-    assert rows_of(stored.differing(table(spark, SCHEMA, [(None, 1), (None, 2), ("c", 3)]))) == [(None, 2), ("c", 3)]
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, key=["id"], compact_after=2)
+    stored.upsert(spark.range(100_000).withColumn("name", F.lit("old")))
+    for step in range(6):
+        stored.upsert(table(spark, SCHEMA, [(None, step), ("new", step + 1)]), deleted=F.isnull("name"))
+    assert subfolders(tmp_path)[:2] == ["00000000-snapshot", "00000003-digest"]
+    assert rows_of(stored.rows_for(spark.range(8))) == [("new", 6), ("old", 7)]
 
 
 def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):

@@ -50,13 +50,13 @@ class Feed:
 
 
 @pytest.fixture(autouse=True)
-def crash_after_each_write_of_the_second_batch(monkeypatch):
+def crash_once_after_every_write_of_a_batch(monkeypatch):
     crashed, commit = set(), CommitFolder.commit
 
     def commit_and_crash(folder, kind, write, number=None):
         commit(folder, kind, write, number)
-        if number == 2 and folder.path not in crashed:
-            crashed.add(folder.path)
+        if number and (folder.path, number) not in crashed:
+            crashed.add((folder.path, number))
             raise RuntimeError("injected crash")
 
     monkeypatch.setattr(CommitFolder, "commit", commit_and_crash)
@@ -137,7 +137,8 @@ def test_fresh_versions_equal_the_batch_result(spark, as_if_large, tmp_path):
     feed = Feed(spark, tmp_path, versions.stream_fresh_versions, "version_log")
     for part in thirds(log + log[:20]):
         feed.deliver(part)
-    assert rows_of(feed.read("fresh")) == rows_of(drop_stale_versions(table(spark, "version_log", log), versions.REPLICA))
+    expected = drop_stale_versions(table(spark, "version_log", log), versions.REPLICA)
+    assert rows_of(feed.read("fresh")) == rows_of(expected)
 
 
 def test_every_edge_file_counts_exactly_once(spark, tmp_path):
@@ -153,7 +154,8 @@ def test_degrees_equal_the_batch_result_after_every_batch(spark, as_if_large, tm
     for part in thirds(sorted(make_tables(seed=2)["link_changes"], key=lambda row: row[0])):
         feed.deliver(part)
         seen += part
-        assert_rows(feed.read("degrees"), rows_of(out_degrees(live_links(winning_changes(table(spark, "link_changes", seen))))))
+        expected = out_degrees(live_links(winning_changes(table(spark, "link_changes", seen))))
+        assert_rows(feed.read("degrees"), rows_of(expected))
 
 
 def test_a_huge_weight_that_comes_and_goes_leaves_no_trace(spark, tmp_path):
@@ -175,7 +177,8 @@ def test_merged_components_take_the_larger_leader(spark, either_size, tmp_path):
 
 def test_published_ranks_stay_within_their_bound(spark, tmp_path):
     tables, seen = make_tables(seed=2), []
-    links, feed = table(spark, "links", tables["links"]), Feed(spark, tmp_path, graphs.stream_rank_refresh, "link_changes")
+    links = table(spark, "links", tables["links"])
+    feed = Feed(spark, tmp_path, graphs.stream_rank_refresh, "link_changes")
     start_link_table(links, feed.output)
     for _, part in groupby(sorted(tables["link_changes"], key=lambda row: row[0]), key=lambda row: row[0] < 800):
         part = list(part)

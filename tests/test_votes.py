@@ -100,9 +100,10 @@ def test_a_promise_binds_from_its_own_instant(spark):
 
 def test_settling_upserts_by_decree_and_can_be_repeated(spark, tmp_path):
     def settle(name, replies, votes):
-        pq.write_table(arrow_table("prepare_replies", replies), tmp_path / f"{name}-replies")
-        pq.write_table(arrow_table("votes", votes), tmp_path / f"{name}-votes")
-        return rows_of(settle_decrees(spark, f"{tmp_path}/{name}-replies", f"{tmp_path}/{name}-votes", f"{tmp_path}/out"))
+        replies_path, votes_path = f"{tmp_path}/{name}-replies", f"{tmp_path}/{name}-votes"
+        pq.write_table(arrow_table("prepare_replies", replies), replies_path)
+        pq.write_table(arrow_table("votes", votes), votes_path)
+        return rows_of(settle_decrees(spark, replies_path, votes_path, f"{tmp_path}/out"))
 
     promise, unprepared = request(1, 1, 1, 1, [("a", 0, 0, -1)]), ballot(2, 1, 9, 1, 0, 5, [("a", 1)])
     assert settle("early", promise, unprepared) == [(1, 1, None, None, None), (2, 1, None, None, None)]
