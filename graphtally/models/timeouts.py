@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from graphtally.functions.voting import majority, wait_micros
 from graphtally.models.classifier import Scored, is_held_out, train_and_score
-from graphtally.operators.quorums import BALLOT, timely_answers, value_tallies
+from graphtally.operators.quorums import BALLOT, best_tallies, timely_answers
 from graphtally.runtime.skew import Grouping
+from graphtally.runtime.unions import plain_union
 
 FEATURES = {
     "log_timer": "log1p(timer / 1e6)",
@@ -27,7 +28,7 @@ FEATURES = {
 
 
 def ballot_features(votes: DataFrame, replies: DataFrame) -> DataFrame:
-    """``decree_id, ballot, needed`` and ``FEATURES``. Of ``votes``, only the terms of each ballot are read."""
+    """``decree_id, ballot`` and ``FEATURES``. Of ``votes``, only the terms of each ballot are read."""
     terms = votes.groupBy(BALLOT).agg(
         F.max("n_voters").alias("n_voters"),
         majority(F.max("n_voters")).alias("needed"),
@@ -43,20 +44,20 @@ def ballot_features(votes: DataFrame, replies: DataFrame) -> DataFrame:
         .agg(F.min("wait").alias("wait"))
     )
     return (
-        waits.unionByName(terms, allowMissingColumns=True)
+        plain_union(waits, terms.selectExpr("*", "NULL AS voter", "NULL AS wait"))
         .groupBy(terms.columns)
         .agg(*(F.expr(feature).alias(name) for name, feature in FEATURES.items()))
-        .select(*BALLOT, "needed", *FEATURES)
+        .select(*BALLOT, *FEATURES)
     )
 
 
 def score_timeouts(votes: DataFrame, replies: DataFrame, model_path: str) -> Scored:
     """Give every ballot ``decree_id, ballot, missed, held_out, risk``. Whole decrees are held out together."""
-    best = value_tallies(timely_answers(votes)).groupBy(BALLOT).agg(F.max("n_timely").alias("n_timely"))
+    best = Grouping.measure(votes, *BALLOT).aggregate(votes, lambda rows: best_tallies(timely_answers(rows)))
     examples = (
         ballot_features(votes, replies)
-        .join(best, BALLOT)
-        .withColumns({"label": F.expr("n_timely < needed"), "held_out": is_held_out("decree_id")})
+        .join(best.selectExpr(*BALLOT, "n_timely < needed AS label"), BALLOT)
+        .withColumn("held_out", is_held_out("decree_id"))
     )
     scored = train_and_score(examples, list(FEATURES), model_path)
     return replace(scored, rows=scored.rows.selectExpr(*BALLOT, "label AS missed", "held_out", "probability AS risk"))

@@ -46,15 +46,17 @@ def proposal_values(replies: DataFrame) -> DataFrame:
 
 def prepared_ballots(replies: DataFrame) -> DataFrame:
     """``decree_id, ballot`` for the ballots in which one single proposer won a timely majority of promises."""
-    return (
-        first_answers(replies, REQUEST, is_timely())
-        .groupBy(REQUEST)
-        .agg(F.count("answered_at").alias("promises"), F.max("n_voters").alias("n_voters"))
-        .groupBy(BALLOT)
-        .agg((F.max("promises") >= majority(F.max("n_voters"))).alias("prepared"))
-        .where("prepared")
-        .select(BALLOT)
-    )
+
+    def count(rows: DataFrame) -> DataFrame:
+        return (
+            first_answers(rows, REQUEST, is_timely())
+            .groupBy(REQUEST)
+            .agg(F.count("answered_at").alias("promises"), F.max("n_voters").alias("n_voters"))
+            .groupBy(BALLOT)
+            .agg((F.max("promises") >= majority(F.max("n_voters"))).alias("prepared"))
+        )
+
+    return Grouping.measure(replies, *BALLOT).aggregate(replies, count).where("prepared").select(BALLOT)
 
 
 def decree_decisions(replies: DataFrame, votes: DataFrame) -> DataFrame:
@@ -63,7 +65,8 @@ def decree_decisions(replies: DataFrame, votes: DataFrame) -> DataFrame:
     The last three describe the earliest decision of a prepared ballot (ties: lowest ballot, then smallest value),
     and are null for an undecided decree.
     """
-    decisions = quorum_by_deadline(votes).join(prepared_ballots(replies), BALLOT, "semi")
+    # Not a semi join, which the optimizer would push down to the votes, where a ballot can be a hot key.
+    decisions = quorum_by_deadline(votes).join(prepared_ballots(replies), BALLOT)
     first = decisions.groupBy("decree_id").agg(F.min(F.struct("decided_at", "ballot", "val")).alias("first"))
     ballots = replies.select(BALLOT).union(votes.select(BALLOT))
     return (

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from graphtally.functions.nulls import present
 from graphtally.functions.numbers import descending, is_weight
+from graphtally.runtime.skew import Grouping
+from graphtally.runtime.unions import plain_union
 
 PAIR = ["src", "dst"]
 STATE_SCHEMA = "src BIGINT, dst BIGINT, weight DOUBLE, version_no BIGINT, seq BIGINT"
@@ -52,7 +54,8 @@ def live_links(state: DataFrame) -> DataFrame:
 def apply_changes(links: DataFrame, changes: DataFrame) -> DataFrame:
     """``src, dst, weight`` after each changed pair's rows are replaced by its winning change."""
     changed = live_links(winning_changes(changes)).drop("version_no")
-    return links.join(changes.select(PAIR).distinct(), PAIR, "anti").select(changed.columns).union(changed)
+    untouched = Grouping.measure(links, *PAIR).join(links, changes.select(PAIR).distinct(), "anti")
+    return plain_union(untouched.select(changed.columns), changed)
 
 
 def unusable_changes(changes: DataFrame) -> DataFrame:

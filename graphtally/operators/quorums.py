@@ -4,8 +4,8 @@ A vote row has ``decree_id, ballot, val, voter, n_voters, ts, opened_at, deadlin
 majority of its whole electorate, which is the largest ``n_voters`` among its rows. A voter counts once per ballot
 and value, however often the vote was sent.
 
-Every tally first reduces the rows per voter and then counts those. Both steps aggregate before they shuffle, so
-one huge electorate is spread like many small ones.
+Every tally first reduces the rows per voter and then counts those. Ordinary ballots go through both steps on one
+shuffle. A huge electorate is spread by voter, and only its partial counts meet.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphtally.functions.nulls import present
 from graphtally.functions.voting import is_timely_vote, majority, wait_micros
 from graphtally.runtime.ordered import OrderedGroups
 from graphtally.runtime.skew import Grouping
@@ -30,6 +31,11 @@ def first_answers(rows: DataFrame, keys: Sequence[str], counts: Column, time: st
     )
 
 
+def timely_answers(votes: DataFrame, ballot: Sequence[str] = BALLOT) -> DataFrame:
+    """The ``first_answers`` per ballot and value, where a timely vote counts."""
+    return first_answers(votes, [*ballot, "val"], is_timely_vote())
+
+
 def voters_in_order(answers: DataFrame, tallies: Grouping) -> DataFrame:
     """Each tally's distinct voters at their earliest ``answered_at``, with their ``place`` in that order.
 
@@ -61,7 +67,7 @@ def majority_times(answers: DataFrame, tallies: Grouping, electorate: Sequence[s
 
 
 def value_tallies(answers: DataFrame, ballot: Sequence[str] = BALLOT) -> DataFrame:
-    """Per ballot and ``val`` of ``first_answers``: ``n_votes`` at any time, ``n_timely`` and ``n_voters``."""
+    """Per ballot and ``val`` of ``timely_answers``: ``n_votes`` at any time, ``n_timely`` and ``n_voters``."""
     return answers.groupBy(*ballot, "val").agg(
         F.expr("if(val IS NULL, 0, count(voter)) AS n_votes"),
         F.count("answered_at").alias("n_timely"),
@@ -69,8 +75,10 @@ def value_tallies(answers: DataFrame, ballot: Sequence[str] = BALLOT) -> DataFra
     )
 
 
-def timely_answers(votes: DataFrame, ballot: Sequence[str] = BALLOT) -> DataFrame:
-    return first_answers(votes, [*ballot, "val"], is_timely_vote())
+def best_tallies(answers: DataFrame, ballot: Sequence[str] = BALLOT) -> DataFrame:
+    """Per ballot of ``timely_answers``: the majority ``needed``, and any value's most ``n_votes`` and ``n_timely``."""
+    most = (F.max(name).alias(name) for name in ("n_votes", "n_timely"))
+    return value_tallies(answers, ballot).groupBy(*ballot).agg(majority(F.max("n_voters")).alias("needed"), *most)
 
 
 def incomplete_votes(votes: DataFrame) -> DataFrame:
@@ -82,8 +90,9 @@ def incomplete_votes(votes: DataFrame) -> DataFrame:
 def quorum(votes: DataFrame) -> DataFrame:
     """``decree_id, ballot, val, n_votes`` for the values that a majority backs, whenever the votes came."""
     electorates = votes.groupBy(BALLOT).agg(majority(F.max("n_voters")).alias("needed"))
+    tallies = Grouping.measure(votes, *BALLOT).aggregate(votes, lambda rows: value_tallies(timely_answers(rows)))
     # A value needs at least the majority that its own rows ask for, which leaves few rows per ballot to join.
-    plausible = value_tallies(timely_answers(votes)).where(F.col("n_votes") >= majority("n_voters"))
+    plausible = tallies.where(F.col("n_votes") >= majority("n_voters"))
     return plausible.join(electorates, BALLOT).where("n_votes >= needed").select(*BALLOT, "val", "n_votes")
 
 
@@ -103,18 +112,16 @@ def ballot_outcomes(votes: DataFrame) -> DataFrame:
     It is ``decided`` by a timely majority, ``too_late`` if only late votes make one, ``split`` if enough voters
     took part but backed different values, and otherwise ``too_few``.
     """
-    best = (
-        value_tallies(timely_answers(votes))
-        .groupBy(BALLOT)
-        .agg(*(F.max(name).alias(name) for name in ("n_voters", "n_votes", "n_timely")))
-        .withColumn("needed", majority("n_voters"))
-    )
-    turnout = votes.groupBy(BALLOT).agg(F.expr("count(DISTINCT if(val IS NULL, NULL, voter)) AS turnout"))
+
+    def count(rows: DataFrame) -> DataFrame:
+        turnout = rows.groupBy(BALLOT).agg(F.expr("count(DISTINCT if(val IS NULL, NULL, voter)) AS turnout"))
+        return best_tallies(timely_answers(rows)).join(turnout, BALLOT)
+
     outcome = """CASE WHEN n_timely >= needed THEN 'decided'
                       WHEN n_votes >= needed THEN 'too_late'
                       WHEN turnout >= needed THEN 'split'
                       ELSE 'too_few' END AS outcome"""
-    return best.join(turnout, BALLOT).selectExpr(*BALLOT, "needed", "turnout", outcome)
+    return Grouping.measure(votes, *BALLOT).aggregate(votes, count).selectExpr(*BALLOT, "needed", "turnout", outcome)
 
 
 def timer_what_if(votes: DataFrame, timers_ms: Sequence[int]) -> DataFrame:
@@ -123,24 +130,23 @@ def timer_what_if(votes: DataFrame, timers_ms: Sequence[int]) -> DataFrame:
     The timers are columns until the very end, so trying more of them adds no rows to the shuffles.
     """
     timers = {f"within_{int(ms)}": int(ms) for ms in timers_ms}
-    answers = first_answers(
-        votes.withColumn("wait", wait_micros()),
-        [*BALLOT, "val"],
-        F.expr("val IS NOT NULL AND voter IS NOT NULL AND wait >= 0"),
-        time="wait",
-    )
-    per_value = answers.groupBy(*BALLOT, "val").agg(
-        F.max("n_voters").alias("n_voters"),
-        *(F.count_if(F.col("answered_at") < ms * 1000).alias(name) for name, ms in timers.items()),
-    )
-    per_ballot = per_value.groupBy(BALLOT).agg(*(F.max(name).alias(name) for name in ["n_voters", *timers]))
-    needed = majority("n_voters")
+
+    def best_counts(rows: DataFrame) -> DataFrame:
+        answers = first_answers(rows, [*BALLOT, "val"], present("val", "voter") & (F.col("wait") >= 0), time="wait")
+        per_value = answers.groupBy(*BALLOT, "val").agg(
+            F.max("n_voters").alias("n_voters"),
+            *(F.count_if(F.col("answered_at") < ms * 1000).alias(name) for name, ms in timers.items()),
+        )
+        return per_value.groupBy(BALLOT).agg(*(F.max(name).alias(name) for name in ["n_voters", *timers]))
+
     results = [
-        F.struct(F.lit(ms).alias("timer_ms"), F.count_if(F.col(name) >= needed).alias("n_decided"))
+        F.struct(F.lit(ms).alias("timer_ms"), F.count_if(F.col(name) >= majority("n_voters")).alias("n_decided"))
         for name, ms in timers.items()
     ]
     return (
-        per_ballot.groupBy("n_voters")
+        Grouping.measure(votes, *BALLOT)
+        .aggregate(votes.withColumn("wait", wait_micros()), best_counts)
+        .groupBy("n_voters")
         .agg(F.count("*").alias("n_ballots"), F.array(results).alias("results"))
         .select("n_voters", "n_ballots", F.inline("results"))
         .select("n_voters", "timer_ms", "n_ballots", "n_decided")

@@ -43,7 +43,9 @@ class Scores:
 
     def dangling_share(self) -> Column:
         """What a vertex receives from all dangling vertices but itself, in closed form."""
-        return (self.dangling_total - F.expr("if(dangling, score, 0D)")) / max(1, self.n - 1)
+        # A plain literal would be compiled into the generated code, and every iteration would start with cold code.
+        total = F.lit([self.dangling_total] * 2)[F.expr("int(dangling)")]
+        return (total - F.expr("if(dangling, score, 0D)")) / max(1, self.n - 1)
 
     def with_received(self, inflow: DataFrame) -> DataFrame:
         """Add ``received``: the ``id, inflow`` that arrives along links, plus the share from dangling vertices."""

@@ -44,12 +44,11 @@ class OrderedGroups:
         self._in_block = Window.partitionBy(self._block_key).orderBy(*order)
         self._across_blocks = Window.partitionBy(*groups.columns).orderBy(BLOCK)
 
-        self._ordinary = combine(rows.where(~groups.may_be_hot()).repartition(*groups.columns))
+        ordinary, hot = groups.split(rows)
+        self._ordinary = combine(ordinary)
         self._blocks = None
         if groups.hot:
-            ranged = combine(rows.where(groups.may_be_hot())).repartitionByRange(
-                4 * shuffle_partitions(rows.sparkSession), *groups.columns, *order
-            )
+            ranged = combine(hot).repartitionByRange(4 * shuffle_partitions(rows.sparkSession), *groups.columns, *order)
             # Range bounds come from a sample, so block numbers are fixed by writing them before they are read twice.
             self._blocks = save(ranged.withColumn(BLOCK, F.spark_partition_id())).rows
 

@@ -1,11 +1,13 @@
 """Find the keys that are too large for one task, and join on them without piling their rows up."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtally.runtime.sizing import estimated_bytes, rows_per_task, shuffle_partitions
+from graphtally.runtime.unions import plain_union
 
 SALT = "_salt"
 MOST_HOT_KEYS = 1000
@@ -71,9 +73,21 @@ class Grouping:
         keys = (F.col(name).try_cast(data_type) for name, data_type in zip(self.columns, self.types))
         return F.xxhash64(*keys).isin(list(self.hot))
 
-    def may_be_hot(self) -> Column:
-        """Like ``is_hot``, but true for every key once there are too many hot ones to list."""
-        return F.lit(True) if len(self.hot) >= MOST_HOT_KEYS else self.is_hot()
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, partitioned by key, and those of hot keys, where they are.
+
+        Once there are too many hot keys to list, all keys count as hot.
+        """
+        hot = F.lit(True) if len(self.hot) >= MOST_HOT_KEYS else self.is_hot()
+        return rows.where(~hot).repartition(*self.columns), rows.where(hot)
+
+    def aggregate(self, rows: DataFrame, in_stages: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply a chain of aggregations that all group by at least this key.
+
+        Ordinary keys are shuffled once for the whole chain. Hot keys are shuffled by each stage's own, finer key.
+        """
+        ordinary, hot = self.split(rows)
+        return plain_union(in_stages(ordinary), in_stages(hot)) if self.hot else in_stages(ordinary)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Deal the rows of hot keys out over shards.

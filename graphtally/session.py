@@ -13,14 +13,22 @@ DEFAULTS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     # Recording the Python call site of every column costs more than planning a short iteration.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch or iteration can generate more classes than the default cache of 100 keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the running session, or start one. Without ``master``, spark-submit decides where it runs."""
+    """Return the running session, or start one. Without ``master``, spark-submit decides where it runs.
+
+    ``settings`` override ``DEFAULTS``. A local session gets one shuffle partition per core unless told otherwise.
+    """
     conf = SparkConf().setAppName("graphtally").setAll(list({**DEFAULTS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from graphtally.runtime.sizing import estimated_bytes
+from graphtally.runtime.unions import plain_union
 from graphtally.sources.commits import APPEND, DIGEST, SNAPSHOT, UPSERT, Commit, CommitFolder
 
 DELETED = "_deleted"
@@ -112,7 +113,7 @@ class StoredTable:
 
     def _overlay(self, base: DataFrame, newest: DataFrame) -> DataFrame:
         untouched = base.join(newest, self.key, "anti").select(self.schema.names)
-        return untouched.union(newest.where(~F.col(DELETED)).select(self.schema.names))
+        return plain_union(untouched, newest.where(~F.col(DELETED)).select(self.schema.names))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from graphtally.functions.voting import is_timely_vote, majority
-from graphtally.operators.quorums import BALLOT, majority_times, timely_answers, value_tallies, voters_in_order
+from graphtally.functions.voting import is_timely_vote
+from graphtally.operators.quorums import BALLOT, best_tallies, majority_times, timely_answers, voters_in_order
 from graphtally.runtime.scratch import save
 from graphtally.runtime.skew import Grouping
 from graphtally.sources.stored import StoredTable
@@ -73,11 +73,7 @@ def stream_expired_ballots(
     alerts = StoredTable(votes.sparkSession, f"{output}/alerts", schema)
 
     def append_alerts(closed: DataFrame, number: int) -> None:
-        ballots = (
-            value_tallies(closed, TIMED_BALLOT)
-            .groupBy(TIMED_BALLOT)
-            .agg(majority(F.max("n_voters")).alias("needed"), F.max("n_timely").alias("best_votes"))
-        )
+        ballots = best_tallies(closed, TIMED_BALLOT).withColumnRenamed("n_timely", "best_votes")
         alerts.append(ballots.where("best_votes < needed"), number)
 
     return commit_batches(closed_answers(votes, lateness, disorder), output, alerts, append_alerts)

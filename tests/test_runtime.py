@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphtally.operators.decrees import prepared_ballots
 from graphtally.runtime import skew
 from graphtally.runtime.ordered import OrderedGroups
 from graphtally.runtime.scratch import save, scratch_scope, shared_folder
 from graphtally.runtime.sizing import ROWS_PER_TASK
 from graphtally.runtime.skew import Grouping
+from graphtally.sources.tables import load
 from tests.helpers import rows_of, settings
 
 
@@ -92,3 +94,12 @@ def test_split_windows_equal_plain_windows(skewed, monkeypatch, most_hot_keys):
     assert rows_of(groups.with_adjacent("value", circular=True)) == plain(
         F.coalesce(after, F.first("value").over(whole)), F.coalesce(before, F.last("value").over(whole))
     )
+
+
+def test_staged_aggregates_of_hot_and_ordinary_keys_can_be_joined_twice(spark, as_if_large, dirty_dir):
+    replies, votes = load(spark, dirty_dir, "prepare_replies"), load(spark, dirty_dir, "votes")
+    prepared = prepared_ballots(replies)
+    both_logs = votes.select(prepared.columns).union(replies.select(prepared.columns))
+    kept = set(rows_of(prepared))
+    expected = [row for row in rows_of(both_logs) if row in kept]
+    assert rows_of(both_logs.join(prepared, prepared.columns, "semi")) == expected
