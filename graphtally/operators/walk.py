@@ -68,15 +68,17 @@ class Walk:
 
     def __init__(self, links: DataFrame):
         self._sources = Grouping.measure(links, "src")
-        key = self._sources.salted_columns
-        tasks = task_count(links.sparkSession, self._sources.estimated_rows)
+        self._key = self._sources.salted_columns
+        # A join keeps a partition count below the session's only if it is above one and not directly under the join.
+        self._tasks = max(2, task_count(links.sparkSession, self._sources.estimated_rows))
         usable = usable_links(links)
+        partitioned = self._sources.scatter(usable).repartition(self._tasks, *self._key).withColumnRenamed("dst", "id")
         self._transitions = (
-            self._join_by_source(self._sources.scatter(usable).repartition(tasks, *key), source_totals(usable))
-            .select(*key, "dst", link_share().alias("p"))
-            .sortWithinPartitions("dst")
+            self._join_by_source(partitioned, source_totals(usable))
+            .select(*self._key, "id", link_share().alias("p"))
+            .sortWithinPartitions("id")
         )
-        self.roles = roles_of(self._transitions)
+        self.roles = roles_of(self._transitions.withColumnRenamed("id", "dst"))
 
     def __enter__(self) -> "Walk":
         self._transitions.persist()
@@ -87,14 +89,11 @@ class Walk:
 
     def _join_by_source(self, links: DataFrame, sources: DataFrame) -> DataFrame:
         # A partition has no more sources than links, and links are partitioned by size, so the hash table is bounded.
-        return links.join(self._sources.replicate(sources).hint("shuffle_hash"), self._sources.salted_columns)
+        beside = self._sources.replicate(sources).repartition(self._tasks, *self._key)
+        return links.join(beside.hint("shuffle_hash"), self._key)
 
     def step(self, scores: Scores) -> DataFrame:
         """The rows of ``scores`` with ``received``: what the vertex gets if every vertex sends its whole score."""
         senders = scores.rows.where("NOT dangling").selectExpr("id AS src", "score")
-        inflow = (
-            self._join_by_source(self._transitions, senders)
-            .groupBy(F.expr("dst AS id"))
-            .agg(F.expr("sum(score * p) AS inflow"))
-        )
-        return scores.with_received(inflow)
+        sent = self._join_by_source(self._transitions, senders)
+        return scores.with_received(sent.groupBy("id").agg(F.expr("sum(score * p) AS inflow")))

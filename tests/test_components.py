@@ -2,15 +2,16 @@ import random
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings as hypothesis_settings
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from graphtally.errors import NotConverged
-from graphtally.operators.components import component_leaders, leaders_after_failures
+from graphtally.operators.components import _merge, component_leaders, leaders_after_failures
 from graphtally.operators.kernels import local_roots
 from graphtally.runtime.sizing import ROWS_PER_TASK
 from tests.brute_force import leaders
-from tests.helpers import MAX_LONG, MIN_LONG, assert_rows, ids, neighbour_sets, settings, table
+from tests.helpers import MAX_LONG, MIN_LONG, assert_rows, ids, neighbour_sets, rows_of, settings, table
 
 ARROW_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
@@ -35,6 +36,16 @@ def test_long_paths_cycles_and_hubs_need_few_passes_when_tasks_see_little(spark)
     assert_rows(result, [(vertex, leader, vertex == leader) for vertex, leader in expected.items()])
 
 
+def test_a_rerun_task_finds_the_same_roots_whatever_order_its_rows_come_in(spark):
+    edges = [(i, i + 1) for i in range(500)]
+    with settings(spark, {ROWS_PER_TASK: 10, ARROW_BATCH: 50}):
+        first, rerun = (
+            rows_of(_merge(table(spark, "peer_links", rows).coalesce(1), 0).rows)
+            for rows in (edges, random.Random(0).sample(edges, len(edges)))
+        )
+    assert first == rerun and len(first) > 501
+
+
 def test_unfinished_labels_are_an_error(spark):
     path = table(spark, "peer_links", [(i, i + 1) for i in range(200)]).repartition(8)
     with pytest.raises(NotConverged):

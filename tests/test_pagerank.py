@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from graphtally.jobs.ranking import rank_edge_files, rank_link_table, rank_resumably
@@ -8,7 +10,7 @@ from graphtally.plans import ranking as queries
 from graphtally.sources.stored import read_table
 from graphtally.sources.tables import load
 from tests.brute_force import distance, true_ranks
-from tests.helpers import assert_rows, data_dir, ids, physical_plan, rows_of, table
+from tests.helpers import assert_rows, data_dir, ids, physical_plan, rows_of, settings, table
 
 # Four vertices, with a self-loop at 1 and a dead end at 4.
 SAMPLE = [(1, 2, 5.2), (1, 4, 3.0), (1, 3, 2.5), (1, 1, 2.0), (2, 3, 1.0), (2, 4, 4.3), (3, 1, 2.0), (3, 2, 2.3)]
@@ -50,10 +52,12 @@ def test_a_teleport_probability_outside_the_unit_range_is_refused(sample):
 
 
 def test_an_iteration_does_not_shuffle_the_links(spark, either_size, dirty_dir):
-    with Walk(load(spark, dirty_dir, "links")) as walk:
+    with settings(spark, {"spark.sql.shuffle.partitions": 50}), Walk(load(spark, dirty_dir, "links")) as walk:
         plan = physical_plan(walk.step(Scores.starting(walk.roles)))
     from_join_to_cache = plan[plan.index("ShuffledHashJoin") : plan.index("InMemoryTableScan")]
     assert from_join_to_cache and "Exchange" not in from_join_to_cache
+    last_shuffle_of_links = re.search("Exchange.*", plan[plan.index("InMemoryRelation") :]).group()
+    assert "REPARTITION_BY_NUM" in last_shuffle_of_links and ", 50)" not in last_shuffle_of_links
 
 
 def test_sample_graph_degrees_and_dead_ends(sample):
