@@ -20,7 +20,9 @@ def link_state_table(spark: SparkSession, output: str) -> StoredTable:
 
 def start_link_table(links: DataFrame, output: str) -> None:
     """Write the table ``links`` with one row per pair, unless it has been started already."""
-    link_state_table(links.sparkSession, output).replace(initial_state(links), number=0)
+    state = link_state_table(links.sparkSession, output)
+    if not state.commits.current():
+        state.replace(initial_state(links))
 
 
 def merge_link_changes(changes: DataFrame, output: str) -> DataFrame:

@@ -104,7 +104,7 @@ def rank_resumably(
         links.sparkSession, f"{output}/progress", "id BIGINT, score DOUBLE, signature BIGINT"
     )
     signature = _run_signature(links, teleport)
-    done = max(0, progress.commits.last_number())
+    done = progress.commits.last_step()
     if done and (done > iterations or progress.read().first().signature != signature):
         raise ValueError(f"{output} holds the progress of a different run")
     target = iterations if stop_after is None else min(stop_after, iterations)
@@ -115,7 +115,7 @@ def rank_resumably(
         for scores in islice(power_iterations(walk, scores, teleport), max(0, target - done)):
             done += 1
             if done % save_every == 0:
-                progress.replace(scores.rows.withColumn("signature", F.lit(signature)), number=done)
+                progress.replace(scores.rows.withColumn("signature", F.lit(signature)), step=done)
     if target < iterations:
         return None
     return write_table(scores.rows.select("id", "score"), f"{output}/ranks")

@@ -11,14 +11,19 @@ def latest_value_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/latest", schema, key=["record_id"])
 
 
+def merge_versions(table: StoredTable, versions: DataFrame, step: int | None = None) -> None:
+    """Upsert the records of ``table`` whose newest value ``versions`` change."""
+    held = table.rows_for(versions)
+    table.upsert(latest_value(versions.select(held.columns).union(held)).subtract(held), step)
+
+
 def compact_versions(versions: DataFrame, output: str) -> DataFrame:
     """Merge log rows into the table ``latest`` of each record's newest value, creating it if need be; return it.
 
     Rows may come in any order and any number of times. Only records whose newest value changes are written.
     """
     table = latest_value_table(versions.sparkSession, output)
-    held = table.rows_for(versions)
-    table.upsert(latest_value(versions.select(held.columns).union(held)).subtract(held))
+    merge_versions(table, versions)
     return table.read()
 
 

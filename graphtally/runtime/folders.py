@@ -9,8 +9,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -22,9 +26,12 @@ def literal(path: str) -> str:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     filesystem, path = _resolve(spark, folder)
-    if not filesystem.exists(path):
+    if not (filesystem.exists(path) and (entries := filesystem.listStatus(path))):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+    # Fetched as one "{a,b,c}" string, because asking the JVM for entries one by one takes seconds for thousands.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:])
 
 
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
@@ -40,15 +47,23 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
 class OwnFolder:
     """A folder under ``parent`` whose name is made up here, so that it holds only what this run writes.
 
-    It is the only thing the library ever removes.
+    Such folders and their markers are the only things the library ever removes.
     """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.name = f"{prefix}-{uuid.uuid4().hex}"
         self.path = f"{parent.rstrip('/')}/{self.name}"
         self._filesystem, self._hadoop_path = _resolve(spark, self.path)
+        self._spark, self._marker = spark, None
+
+    def mark_complete(self, markers: str) -> None:
+        """Put an empty file with this folder's name into the folder ``markers``."""
+        create_file(self._spark, f"{markers}/{self.name}")
+        _, self._marker = _resolve(self._spark, f"{markers}/{self.name}")
 
     def remove(self) -> None:
+        if self._marker:
+            self._filesystem.delete(self._marker, False)
         self._filesystem.delete(self._hadoop_path, True)
 
     def remove_at_exit(self) -> None:

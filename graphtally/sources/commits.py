@@ -3,13 +3,14 @@
 Every write goes to a new numbered subfolder and counts only once an empty marker of the same name stands in
 ``_commits``::
 
-    latest/00000001-snapshot-5f0c.../part-*.parquet
-    latest/00000002-upsert-91aa.../part-*.parquet
-    latest/_commits/00000001-snapshot-5f0c...
-    latest/_commits/00000002-upsert-91aa...
-
-So readers never see a half-written result, a failed run leaves the previous result in place, and a write repeated
-under the same number is skipped. An output folder has one writer at a time.
+    latest/00000001-snapshot-0-5f0c.../part-*.parquet
+    latest/00000002-upsert-1-91aa.../part-*.parquet
+    latest/_commits/00000001-snapshot-0-5f0c...
+    latest/_commits/00000002-upsert-1-91aa...
+
+So readers never see a half-written result, and a failed run leaves the previous result in place. A job that may
+repeat a write after a failure gives it a *step*, such as the number of its micro-batch, counted from 1. The third
+part of a name is the latest step so far, and a repeat of it is skipped. A folder has one writer at a time.
 """
 
 from collections.abc import Callable
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from graphtally.runtime.folders import OwnFolder, create_file, list_names, literal
+from graphtally.runtime.folders import OwnFolder, list_names, literal
 
 # A snapshot supersedes everything before it, and a digest the upserts since the last snapshot.
 SNAPSHOT, APPEND, UPSERT, DIGEST = "snapshot", "append", "upsert", "digest"
@@ -27,6 +28,7 @@ SNAPSHOT, APPEND, UPSERT, DIGEST = "snapshot", "append", "upsert", "digest"
 class Commit:
     number: int
     kind: str
+    step: int
     path: str
 
     @property
@@ -47,12 +49,12 @@ class CommitFolder:
         """The commits that make up the present result, oldest first."""
         commits: list[Commit] = []
         for name in list_names(self.spark, f"{self.path}/_commits"):
-            number, kind, _ = name.split("-")
+            number, kind, step, _ = name.split("-")
             if kind == SNAPSHOT:
                 commits.clear()
             elif kind == DIGEST:
                 del commits[1:]
-            commits.append(Commit(int(number), kind, f"{self.path}/{name}"))
+            commits.append(Commit(int(number), kind, int(step), f"{self.path}/{name}"))
         return commits
 
     def base(self) -> Commit:
@@ -62,29 +64,29 @@ class CommitFolder:
             raise FileNotFoundError(f"nothing has been committed at {self.path}")
         return commits[0]
 
-    def last_number(self) -> int:
-        """The number of the latest commit, or -1."""
-        return max((commit.number for commit in self.current()), default=-1)
+    def last_step(self) -> int:
+        """The latest step whose write is complete, or 0."""
+        return max((commit.step for commit in self.current()), default=0)
 
-    def commit(self, kind: str, write: Callable[[str], bool | None], number: int | None = None) -> None:
-        """Let ``write`` fill a new subfolder, then publish it. ``number`` defaults to the next free one.
+    def commit(self, kind: str, write: Callable[[str], bool | None], step: int | None = None) -> None:
+        """Let ``write`` fill a new subfolder, then publish it; unless ``step`` is the one written last.
 
         ``write`` may return false to say that there turned out to be nothing to publish.
         """
-        in_use = {commit.number for commit in self.current()}
-        last = max(in_use, default=-1)
-        if number is None:
-            number = last + 1
-        elif number <= last:
+        earlier = self.current()
+        number, last_step = (earlier[-1].number + 1, earlier[-1].step) if earlier else (0, 0)
+        if step is not None and step < max(1, last_step):
+            raise ValueError(f"{self.path} is already past step {step}; has the checkpoint of its stream been lost?")
+        if step == last_step:
             return
-        folder = OwnFolder(self.spark, self.path, f"{number:08d}-{kind}")
+        folder = OwnFolder(self.spark, self.path, f"{number:08d}-{kind}-{step or last_step}")
         if write(folder.path) is False:
             folder.remove()
             return
-        create_file(self.spark, f"{self.path}/_commits/{folder.name}")
+        folder.mark_complete(f"{self.path}/_commits")
 
         if kind in (SNAPSHOT, DIGEST):
             # Free what this object wrote, except for the result just superseded, which may still have readers.
-            for old in self._written.keys() - in_use:
+            for old in self._written.keys() - {commit.number for commit in earlier}:
                 self._written.pop(old).remove()
         self._written[number] = folder

@@ -22,8 +22,7 @@ class StoredTable:
     """A table in the folder ``path``. The ``key`` columns, if any, must not be null.
 
     An upsert writes only the rows it is given, and reading lays them over the latest snapshot. Every write takes
-    an optional commit ``number``; a number that is already committed is skipped, which makes streaming sinks
-    exactly-once.
+    an optional ``step`` and is skipped if that step is already written, which makes streaming sinks exactly-once.
     """
 
     def __init__(
@@ -45,15 +44,15 @@ class StoredTable:
         """The rows whose key occurs in ``batch``. For a small batch, Spark scans the table but does not shuffle it."""
         return self.read().join(batch.select(self.key).distinct(), self.key, "semi").select(self.schema.names)
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> None:
-        self.commits.commit(SNAPSHOT, rows.select(self._columns()).write.parquet, number)
+    def replace(self, rows: DataFrame, step: int | None = None) -> None:
+        self.commits.commit(SNAPSHOT, rows.select(self._columns()).write.parquet, step)
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
+    def append(self, rows: DataFrame, step: int | None = None) -> None:
         if self.key:
             raise ValueError("a table with a key takes upserts, not appends")
-        self.commits.commit(APPEND, rows.select(self._columns()).write.parquet, number)
+        self.commits.commit(APPEND, rows.select(self._columns()).write.parquet, step)
 
-    def upsert(self, rows: DataFrame, number: int | None = None, deleted: Column | bool = False) -> None:
+    def upsert(self, rows: DataFrame, step: int | None = None, deleted: Column | bool = False) -> None:
         """Insert or replace ``rows``, one per key. Where ``deleted`` holds, the key's row is removed instead.
 
         Beyond ``compact_after`` upserts they are folded into one or, once they are large, into a new snapshot.
@@ -63,28 +62,28 @@ class StoredTable:
         changes = rows.select(*self._columns(), F.lit(deleted).eqNullSafe(True).alias(DELETED))
         commits = self.commits.current()
         if not commits:
-            self.replace(changes.where(~F.col(DELETED)), number)
+            self.replace(changes.where(~F.col(DELETED)), step)
         elif len(commits) <= self.compact_after:
-            self._write_upsert(changes, number)
+            self._write_upsert(changes, step)
         else:
-            self._compact(commits, changes, number)
+            self._compact(commits, changes, step)
 
-    def _write_upsert(self, changes: DataFrame, number: int | None) -> None:
+    def _write_upsert(self, changes: DataFrame, step: int | None) -> None:
         def write(path: str) -> bool:
             observation = Observation()
             changes.observe(observation, F.count("*").alias("rows")).write.parquet(path)
-            # A numbered commit is published even if it is empty, as the record that its batch is done.
-            return number is not None or observation.get["rows"] > 0
+            # A step is published even if it is empty, as the record that it is done.
+            return step is not None or observation.get["rows"] > 0
 
-        self.commits.commit(UPSERT, write, number)
+        self.commits.commit(UPSERT, write, step)
 
-    def _compact(self, commits: list[Commit], changes: DataFrame, number: int | None) -> None:
+    def _compact(self, commits: list[Commit], changes: DataFrame, step: int | None) -> None:
         base, upserts = self._base(commits), self._upserts(commits)
         newest = self._newest([*upserts, changes])
         if sum(map(estimated_bytes, upserts)) < REWRITE_SHARE * estimated_bytes(base):
-            self.commits.commit(DIGEST, newest.write.parquet, number)
+            self.commits.commit(DIGEST, newest.write.parquet, step)
         else:
-            self.replace(self._overlay(base, newest), number)
+            self.replace(self._overlay(base, newest), step)
 
     def _columns(self) -> list[Column]:
         # Key columns are marked in the Parquet schema, so that ``read_table`` needs to be told nothing.

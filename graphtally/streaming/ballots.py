@@ -55,12 +55,12 @@ def stream_quorum(
     schema = f"{_TIMED_BALLOT_SCHEMA}, val BIGINT, decided_at TIMESTAMP"
     decisions = StoredTable(votes.sparkSession, f"{output}/decisions", schema)
 
-    def append_decisions(closed: DataFrame, number: int) -> None:
+    def append_decisions(closed: DataFrame, step: int) -> None:
         answers = save(closed)
         if not answers.count and decisions.commits.current():
             return
         decided = majority_times(answers.rows, Grouping.measure(answers.rows, *TIMED_BALLOT, "val"), TIMED_BALLOT)
-        decisions.append(decided.withColumnRenamed("answered_at", "decided_at"), number)
+        decisions.append(decided.withColumnRenamed("answered_at", "decided_at"), step)
 
     return commit_batches(closed_answers(votes, lateness, disorder), output, decisions, append_decisions)
 
@@ -72,9 +72,9 @@ def stream_expired_ballots(
     schema = f"{_TIMED_BALLOT_SCHEMA}, needed INT, best_votes BIGINT"
     alerts = StoredTable(votes.sparkSession, f"{output}/alerts", schema)
 
-    def append_alerts(closed: DataFrame, number: int) -> None:
+    def append_alerts(closed: DataFrame, step: int) -> None:
         ballots = best_tallies(closed, TIMED_BALLOT).withColumnRenamed("n_timely", "best_votes")
-        alerts.append(ballots.where("best_votes < needed"), number)
+        alerts.append(ballots.where("best_votes < needed"), step)
 
     return commit_batches(closed_answers(votes, lateness, disorder), output, alerts, append_alerts)
 
@@ -87,7 +87,10 @@ def stream_first_decision(votes: DataFrame, output: str, lateness: timedelta = L
     """
     spark = votes.sparkSession
     announcements = StoredTable(
-        spark, f"{output}/announcements", "decree_id BIGINT, ballot BIGINT, val BIGINT, announced_at TIMESTAMP"
+        spark,
+        f"{output}/announcements",
+        "decree_id BIGINT, ballot BIGINT, val BIGINT, announced_at TIMESTAMP",
+        key=["decree_id"],
     )
     open_tallies = StoredTable(
         spark,
@@ -96,7 +99,7 @@ def stream_first_decision(votes: DataFrame, output: str, lateness: timedelta = L
     )
     closes_at = F.col("deadline") + F.lit(lateness)
 
-    def announce(batch: DataFrame, number: int) -> None:
+    def announce(batch: DataFrame, step: int) -> None:
         arrived = batch.where(is_timely_vote() & (F.col("received_at") < closes_at))
         counting = open_tallies.read().union(arrived.select(*TALLY, "voter", "received_at"))
         first_majorities = (
@@ -106,10 +109,11 @@ def stream_first_decision(votes: DataFrame, output: str, lateness: timedelta = L
             .agg(F.expr("min(struct(answered_at AS announced_at, ballot, val)) AS first"))
             .select("decree_id", "first.*")
         )
-        announcements.append(first_majorities.join(announcements.read(), "decree_id", "anti"), number)
+        unannounced = first_majorities.join(announcements.rows_for(counting), "decree_id", "anti")
+        announcements.upsert(unannounced, step)
 
         clock = batch.agg(F.max("received_at")).scalar()
         still_open = counting.where(F.coalesce(closes_at > clock, F.lit(True)))
-        open_tallies.replace(still_open.groupBy(*TALLY, "voter").agg(F.min("answered_at").alias("answered_at")), number)
+        open_tallies.replace(still_open.groupBy(*TALLY, "voter").agg(F.min("answered_at").alias("answered_at")), step)
 
     return commit_batches(votes, output, open_tallies, announce)

@@ -10,27 +10,22 @@ from graphtally.sources.stored import StoredTable
 
 
 def commit_batches(
-    stream: DataFrame,
-    output: str,
-    last_table: StoredTable,
-    handle: Callable[[DataFrame, int], None],
-    mode: str = "append",
+    stream: DataFrame, output: str, last_table: StoredTable, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """Call ``handle(batch, number)`` for each micro-batch, where ``number`` is the commit number for its writes.
+    """Call ``handle(batch, step)`` for each micro-batch. The handler passes ``step`` to all its writes.
 
-    After a failure Spark replays the batch under the same number, and writes that were complete are skipped. So a
+    After a failure Spark replays the batch under the same step, and writes that were complete are skipped. So a
     handler must write a table only after every write that depends on that table's earlier content. ``last_table``
-    is the one it writes last. Number 0 is left for a table's starting content.
+    is the one it writes last.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        number = batch_id + 1
-        if number <= last_table.commits.last_number():
+        step = batch_id + 1
+        if step == last_table.commits.last_step():
             # Stateful operators commit their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
             with scratch_scope(batch.sparkSession):
-                handle(batch, number)
+                handle(batch, step)
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
-    return writer.foreachBatch(on_batch)
+    return stream.writeStream.option("checkpointLocation", f"{output}/checkpoint").foreachBatch(on_batch)

@@ -25,14 +25,14 @@ def stream_edge_file_ingest(lines: DataFrame, output: str) -> DataStreamWriter:
     quarantine = StoredTable(spark, f"{output}/quarantine", parsed.schema)
     links = StoredTable(spark, f"{output}/links", "src BIGINT, dst BIGINT, n_lines BIGINT, weight DOUBLE", key=PAIR)
 
-    def ingest(batch: DataFrame, number: int) -> None:
+    def ingest(batch: DataFrame, step: int) -> None:
         batch = save(batch).rows
-        quarantine.append(unrankable_lines(batch), number)
+        quarantine.append(unrankable_lines(batch), step)
         added = usable_links(batch).groupBy(PAIR).agg(F.expr("count(*) AS n_new"), F.expr("sum(weight) AS new_weight"))
         totals = added.join(links.rows_for(added), PAIR, "left").selectExpr(
             *PAIR, "coalesce(n_lines, 0) + n_new AS n_lines", "coalesce(weight, 0) + new_weight AS weight"
         )
-        links.upsert(totals, number)
+        links.upsert(totals, step)
 
     return commit_batches(parsed, output, links, ingest)
 
@@ -47,11 +47,11 @@ def stream_out_degrees(changes: DataFrame, output: str) -> DataStreamWriter:
     state = link_state_table(spark, output)
     degrees = StoredTable(spark, f"{output}/degrees", "id BIGINT, out_degree BIGINT, out_weight DOUBLE", key=["id"])
 
-    def refresh(batch: DataFrame, number: int) -> None:
-        state.upsert(state_updates(state.rows_for(batch), batch), number)
+    def refresh(batch: DataFrame, step: int) -> None:
+        state.upsert(state_updates(state.rows_for(batch), batch), step)
         links, touched = live_links(state.read()), batch.select("src").distinct()
         recounted = out_degrees(Grouping.measure(links, "src").join(links, touched, "semi"))
-        degrees.upsert(touched.selectExpr("src AS id").join(recounted, "id", "left"), number, F.isnull("out_degree"))
+        degrees.upsert(touched.selectExpr("src AS id").join(recounted, "id", "left"), step, F.isnull("out_degree"))
 
     return commit_batches(changes, output, degrees, refresh)
 
@@ -60,8 +60,8 @@ def stream_component_leaders(edges: DataFrame, output: str) -> DataStreamWriter:
     """Keep ``leaders`` at the ``id, leader`` of every vertex while undirected edges are added, in any order."""
     leaders = StoredTable(edges.sparkSession, f"{output}/leaders", "id BIGINT, leader BIGINT", key=["id"])
 
-    def merge_components(batch: DataFrame, number: int) -> None:
-        leaders.upsert(leader_updates(leaders.read(), batch), number)
+    def merge_components(batch: DataFrame, step: int) -> None:
+        leaders.upsert(leader_updates(leaders.read(), batch), step)
 
     return commit_batches(edges, output, leaders, merge_components)
 
@@ -78,9 +78,9 @@ def stream_rank_refresh(
     state = link_state_table(spark, output)
     ranks = StoredTable(spark, f"{output}/ranks", "id BIGINT, score DOUBLE")
 
-    def refresh(batch: DataFrame, number: int) -> None:
-        state.upsert(state_updates(state.rows_for(batch), batch), number)
+    def refresh(batch: DataFrame, step: int) -> None:
+        state.upsert(state_updates(state.rows_for(batch), batch), step)
         graph = save(live_links(state.read()), keep=[*PAIR, "weight"]).rows
-        ranks.replace(pagerank_to_error_bound(graph, error, teleport, start=ranks.read()).ranks, number)
+        ranks.replace(pagerank_to_error_bound(graph, error, teleport, start=ranks.read()).ranks, step)
 
     return commit_batches(changes, output, ranks, refresh)

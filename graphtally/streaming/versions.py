@@ -1,11 +1,13 @@
 """Following a live version log."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from graphtally.jobs.versions import latest_value_table
-from graphtally.operators.versions import drop_stale_versions, latest_value
+from graphtally.jobs.versions import latest_value_table, merge_versions
+from graphtally.operators.versions import drop_stale_versions
 from graphtally.runtime.skew import Grouping
 from graphtally.sources.stored import StoredTable
 from graphtally.streaming.batches import commit_batches
@@ -16,10 +18,10 @@ REPLICA = ["record_id", "replica_no"]
 def stream_latest_value(versions: DataFrame, output: str) -> DataStreamWriter:
     """Keep the table ``latest`` at each record's newest value, in whatever order the versions arrive.
 
-    The state is one row per record. It never expires, because a version may be arbitrarily late.
+    The table itself is the state, so the stream can carry on from a backlog that ``compact_versions`` merged.
     """
     latest = latest_value_table(versions.sparkSession, output)
-    return commit_batches(latest_value(versions), output, latest, latest.upsert, mode="update")
+    return commit_batches(versions, output, latest, partial(merge_versions, latest))
 
 
 def stream_fresh_versions(versions: DataFrame, output: str) -> DataStreamWriter:
@@ -32,11 +34,11 @@ def stream_fresh_versions(versions: DataFrame, output: str) -> DataStreamWriter:
     fresh = StoredTable(spark, f"{output}/fresh", f"seq BIGINT, {replica_schema}, version_no BIGINT, val BIGINT")
     highest = StoredTable(spark, f"{output}/highest", f"{replica_schema}, highest BIGINT", key=REPLICA)
 
-    def pass_fresh(batch: DataFrame, number: int) -> None:
+    def pass_fresh(batch: DataFrame, step: int) -> None:
         arrived = batch.select(fresh.schema.names)
         known = Grouping.measure(batch, *REPLICA).join(arrived, highest.rows_for(arrived), "left")
         newer = known.where("version_no > coalesce(highest, 0)")
-        fresh.append(drop_stale_versions(newer, REPLICA), number)
-        highest.upsert(newer.groupBy(REPLICA).agg(F.max("version_no").alias("highest")), number)
+        fresh.append(drop_stale_versions(newer, REPLICA), step)
+        highest.upsert(newer.groupBy(REPLICA).agg(F.max("version_no").alias("highest")), step)
 
     return commit_batches(versions, output, highest, pass_fresh)

@@ -133,7 +133,7 @@ def test_ranking_a_table_replaces_the_previous_ranks(spark, sample, tmp_path):
 def test_a_stopped_run_ends_like_an_unbroken_one(sample, tmp_path, caplog, stop_after, restarts_after):
     assert rank_resumably(sample, str(tmp_path), 10, save_every=3, stop_after=stop_after) is None
     # A save that a crash cut short, made up for the test.
-    torn = tmp_path / "progress" / "00000009-snapshot-torn"
+    torn = tmp_path / "progress" / "00000002-snapshot-9-torn"
     torn.mkdir(parents=True)
     (torn / "part-0.parquet").write_bytes(b"PAR1")
     with caplog.at_level("INFO", "graphtally"):

@@ -9,7 +9,7 @@ SCHEMA = "name STRING, id BIGINT"
 
 
 def subfolders(path) -> list[str]:
-    return sorted(child.name.rsplit("-", 1)[0] for child in path.iterdir() if child.name != "_commits")
+    return sorted(child.name.rsplit("-", 2)[0] for child in path.iterdir() if child.name != "_commits")
 
 
 def test_upserts_insert_update_and_delete_across_compactions(spark, tmp_path):
@@ -21,13 +21,16 @@ def test_upserts_insert_update_and_delete_across_compactions(spark, tmp_path):
         expected = {key: name for key, name in {**expected, **changes}.items() if name != "gone"}
         assert_rows(read_table(spark, str(tmp_path)).select("id", "name"), expected.items())
     assert subfolders(tmp_path)[0] == "00000003-snapshot"
+    assert len(list(tmp_path.glob("_commits/0*"))) == len(subfolders(tmp_path))
 
 
-def test_a_repeated_commit_number_is_skipped(spark, tmp_path):
+def test_only_a_repeat_of_the_last_step_is_skipped(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), SCHEMA)
-    for name, number in [("first", 1), ("replayed", 1), ("second", 2)]:
-        stored.append(table(spark, SCHEMA, [(name, number)]), number)
-    assert rows_of(stored.read()) == [("first", 1), ("second", 2)]
+    for name, step in [("first", 1), ("by hand", None), ("replayed", 1), ("second", 2)]:
+        stored.append(table(spark, SCHEMA, [(name, step)]), step)
+    assert rows_of(stored.read()) == [("by hand", None), ("first", 1), ("second", 2)]
+    with pytest.raises(ValueError, match="already past step 1"):
+        stored.append(table(spark, SCHEMA, []), 1)
 
 
 def test_a_failed_write_leaves_the_previous_content(spark, tmp_path):

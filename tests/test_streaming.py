@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from graphtally.jobs.links import start_link_table
+from graphtally.jobs.versions import compact_versions
 from graphtally.operators.link_changes import apply_changes, live_links, winning_changes
 from graphtally.operators.links import out_degrees
 from graphtally.operators.versions import drop_stale_versions, latest_value
@@ -53,10 +54,10 @@ class Feed:
 def crash_once_after_every_write_of_a_batch(monkeypatch):
     crashed, commit = set(), CommitFolder.commit
 
-    def commit_and_crash(folder, kind, write, number=None):
-        commit(folder, kind, write, number)
-        if number and (folder.path, number) not in crashed:
-            crashed.add((folder.path, number))
+    def commit_and_crash(folder, kind, write, step=None):
+        commit(folder, kind, write, step)
+        if step and (folder.path, step) not in crashed:
+            crashed.add((folder.path, step))
             raise RuntimeError("injected crash")
 
     monkeypatch.setattr(CommitFolder, "commit", commit_and_crash)
@@ -132,6 +133,14 @@ def test_latest_values_equal_the_batch_result_after_every_batch(spark, tmp_path)
         assert rows_of(feed.read("latest")) == rows_of(latest_value(table(spark, "version_log", seen)))
 
 
+def test_batch_merges_and_a_stream_can_take_turns_on_one_table(spark, tmp_path):
+    feed = Feed(spark, tmp_path, versions.stream_latest_value, "version_log")
+    for record in (1, 3):
+        compact_versions(table(spark, "version_log", [(record, record, 1, 10)]), feed.output)
+        feed.deliver([(record + 1, record + 1, 1, 10), (record + 10, record, 0, 5)])
+    assert rows_of(feed.read("latest")) == [(record, 1, 10, record) for record in range(1, 5)]
+
+
 def test_fresh_versions_equal_the_batch_result(spark, as_if_large, tmp_path):
     log = sorted(make_tables(seed=2)["version_log"], key=lambda row: row[0])
     feed = Feed(spark, tmp_path, versions.stream_fresh_versions, "version_log")
