@@ -127,7 +127,7 @@ def version_history(spark: SparkSession, version_log: str, output: str) -> None:
 
 
 def start_links(spark: SparkSession, link_table: str, output: str) -> None:
-    """Start the stored link table that merge-links and the streams of link changes keep current."""
+    """Start the stored link table that merge-links and the rank-refresh stream keep current."""
     links.start_link_table(read_parquet(spark, link_table, "links"), output)
 
 

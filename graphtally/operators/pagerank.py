@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from graphtally.operators.link_changes import apply_changes
 from graphtally.operators.links import rankable_links, roles_of
-from graphtally.operators.vectors import propagate
+from graphtally.operators.vectors import link_flows, propagate
 from graphtally.operators.walk import Scores, Walk, scores_on_vertices
 from graphtally.runtime.overlap import side_by_side
 from graphtally.runtime.scratch import save
@@ -183,6 +183,33 @@ def top_ranked(ranks: DataFrame, k: int = 20, tie_ratio: float = 1e-9) -> DataFr
     return listed.select(F.posexplode("best")).selectExpr("col.id", "col.score", "pos + 1 AS place")
 
 
+def explain_ranks(links: DataFrame, ranks: DataFrame, teleport: float = TELEPORT) -> DataFrame:
+    """Where each vertex's score comes from, if ``ranks`` are advanced once more.
+
+    ``from_links, from_dead_ends, from_teleport`` add up to that next score. ``n_backers`` is the number of vertices
+    that send it anything along a link, and ``top_backing`` the most that one of them sends.
+    """
+    check_teleport(teleport)
+    scores = Scores.of(scores_on_vertices(roles_of(rankable_links(links)), ranks))
+    backing = (
+        link_flows(links, scores.rows)
+        .where("flow > 0")
+        .groupBy("src", "dst")
+        .agg((F.sum("flow") * (1 - teleport)).alias("flow"))
+        .groupBy(F.col("dst").alias("id"))
+        .agg(F.sum("flow").alias("from_links"), F.count("*").alias("n_backers"), F.max("flow").alias("top_backing"))
+    )
+    explained = scores.rows.join(backing, "id", "left").fillna(0)
+    return explained.select(
+        "id",
+        "from_links",
+        (scores.dangling_share() * (1 - teleport)).alias("from_dead_ends"),
+        F.lit(teleport * scores.total / max(1, scores.n)).alias("from_teleport"),
+        "n_backers",
+        "top_backing",
+    )
+
+
 def rank_shift(links: DataFrame, changes: DataFrame, **options) -> DataFrame:
     """``id, score_before, score_after`` around a batch of link changes; null where a graph lacks the vertex.
 

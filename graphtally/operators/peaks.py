@@ -44,7 +44,8 @@ def _peaks(numbered: DataFrame, group: str, value: str, radius: int, circular: b
 def window_peaks(members: DataFrame, radius: int, circular: bool = True, segment: int = SEGMENT) -> DataFrame:
     """The ``ring_id, pos, uid`` of the members whose uid is a peak.
 
-    With a radius of ``2 ** k`` these are the candidates that survive phase k of a ring election.
+    With a radius of ``2 ** k`` these are the candidates that survive phase k of a ring election. The work per row
+    grows with the radius; ``phase_survival`` answers for all powers of two at once, however large.
     """
     return _peaks(ordered_rings(members).with_place(), "ring_id", "uid", radius, circular, segment).select(MEMBER)
 

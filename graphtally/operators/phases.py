@@ -9,11 +9,12 @@ within reach. There are at most two such members per segment and phase, and the
 ``2 ** k`` apart, so all phases are settled together with a few probe visits per segment and phase.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphtally.operators.rings import MEMBER, ordered_rings
 from graphtally.runtime.scratch import save
+from graphtally.runtime.sizing import task_count
 
 SEGMENT = 1024
 _VISITS_PER_ROW = 4096
@@ -46,7 +47,7 @@ def _segments(members: DataFrame, width: int) -> DataFrame:
 
 
 def _local_results(segments: DataFrame, width: int) -> DataFrame:
-    """Per member, the phases it surely wins (``won``) and those it may win (``standing``), judged by its segment."""
+    """Per member, the phases it surely wins (``won``) and those it may win (``standing``), going by its segment."""
     # A ring that fits into one segment is laid out three times, so that slices can wrap around.
     laid_out = segments.selectExpr("*", f"size <= {width} AS whole").withColumn(
         "uids", F.expr("if(whole, concat(uids, uids, uids), uids)")
@@ -75,7 +76,7 @@ def _probes(local: DataFrame) -> DataFrame:
     )
 
 
-def _visits(probes: DataFrame, width: int) -> DataFrame:
+def _visits(probes: DataFrame, width: int, tasks: int) -> DataFrame:
     """One row per probe and segment within its reach; ``at`` is where the sender stands as seen from the segment."""
     stretches = (
         probes.selectExpr("*", "explode(array(spot - size, spot, spot + size)) AS centre")
@@ -89,7 +90,7 @@ def _visits(probes: DataFrame, width: int) -> DataFrame:
     # A long reach is listed in two steps with a shuffle between them, so that no one task lists all of it.
     return (
         stretches.selectExpr("*", f"explode(sequence(first, last, {_VISITS_PER_ROW})) AS start")
-        .repartition("ring_id", "start")
+        .repartition(tasks, "ring_id", "start")
         .selectExpr("*", f"explode(sequence(start, least(start + {_VISITS_PER_ROW - 1}, last))) AS segment")
         .selectExpr("ring_id", "segment", "spot", "uid", "radius", f"centre - segment * {width} AS at")
     )
@@ -97,10 +98,11 @@ def _visits(probes: DataFrame, width: int) -> DataFrame:
 
 def phase_survival(members: DataFrame, segment: int = SEGMENT) -> DataFrame:
     """``ring_id, pos, uid, phases_won`` for every member."""
-    segments = save(_segments(members, segment)).rows
-    of_long_rings = segments.where(F.col("size") > segment)
+    segments = save(_segments(members, segment))
+    tasks = task_count(members.sparkSession, segments.count * segments.count.bit_length())
+    of_long_rings = segments.rows.where(F.col("size") > segment)
     returned = (
-        _visits(_probes(_local_results(of_long_rings, segment)), segment)
+        _visits(_probes(_local_results(of_long_rings, segment)), segment, tasks)
         .join(of_long_rings, ["ring_id", "segment"])
         .groupBy("ring_id", "spot", "radius")
         .agg(F.expr(f"bool_or(top >= uid AND {_has_rival('radius')}) AS beaten"))
@@ -108,7 +110,25 @@ def phase_survival(members: DataFrame, segment: int = SEGMENT) -> DataFrame:
         .agg(F.expr("count_if(NOT beaten) AS returned"))
     )
     return (
-        _local_results(segments, segment)
+        _local_results(segments.rows, segment)
         .join(returned, ["ring_id", "spot"], "left")
         .selectExpr(*MEMBER, "int(won + coalesce(returned, 0)) AS phases_won")
     )
+
+
+def election_traffic(members: DataFrame) -> DataFrame:
+    """``ring_id, phase, n_candidates, n_winners, max_messages``: what each phase of an election costs.
+
+    A candidate has won all earlier phases. Its two probes and their replies travel ``2 ** phase`` hops at most.
+    """
+    # A ring has one row per possible number of wins here, so the window is small however long the ring is.
+    by_wins = phase_survival(members).groupBy("ring_id", "phases_won").agg(F.count("*").alias("n"))
+    last_phase = f"least(phases_won, {_phases_within('size - 1')} - 1)"
+    return (
+        by_wins.withColumn("size", F.sum("n").over(Window.partitionBy("ring_id")))
+        .where("size > 1")
+        .selectExpr("*", f"explode(sequence(0, {last_phase})) AS phase")
+        .groupBy("ring_id", "phase")
+        .agg(F.sum("n").alias("n_candidates"), F.expr("sum(if(phases_won > phase, n, 0)) AS n_winners"))
+        .withColumn("max_messages", F.expr("n_candidates * shiftleft(4L, phase)"))
+    )

@@ -39,6 +39,11 @@ def top_ranked_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return operators.top_ranked(pagerank(spark, data_dir), 20)
 
 
+def pagerank_explained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each vertex's rank it owes to links, dead ends and jumps, and how much to its top backer."""
+    return operators.explain_ranks(load(spark, data_dir, "links"), pagerank(spark, data_dir))
+
+
 def pagerank_without_spam(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores once the vertices labelled as spam are removed."""
     spam = load(spark, data_dir, "link_labels").where("is_spam")

@@ -82,6 +82,20 @@ FROM ({PAGERANK})
 QUALIFY place <= 20
 """
 
+PAGERANK_EXPLAINED = f"""
+WITH ranks AS MATERIALIZED (SELECT *, if(id IN ({DANGLING_VERTICES}), score, 0) AS stranded FROM ({PAGERANK})),
+backing AS (
+    SELECT dst AS id, 0.85 * sum(score * p) AS flow FROM ({NORMALIZE_WEIGHTS}) JOIN ranks ON id = src
+    WHERE p > 0
+    GROUP BY src, dst
+)
+SELECT id, coalesce(sum(flow), 0) AS from_links,
+       0.85 * (sum(stranded) OVER () - stranded) / (count(*) OVER () - 1) AS from_dead_ends,
+       0.15::DOUBLE / count(*) OVER () AS from_teleport, count(flow) AS n_backers, coalesce(max(flow), 0) AS top_backing
+FROM ranks LEFT JOIN backing USING (id)
+GROUP BY id, stranded
+"""
+
 PAGERANK_WITHOUT_SPAM = last_iteration_sql(
     links="""
     WITH spam AS (SELECT id FROM link_labels WHERE is_spam)

@@ -28,6 +28,11 @@ def ring_phase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return phases.phase_survival(load(spark, data_dir, "ring_members"))
 
 
+def ring_election_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidates, winners and most messages of every phase of every ring's election."""
+    return phases.election_traffic(load(spark, data_dir, "ring_members"))
+
+
 def series_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose value is above those of the user's three events before and three after."""
     return peaks.series_peaks(load(spark, data_dir, "events"), radius=3)

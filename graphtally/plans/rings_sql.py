@@ -47,6 +47,17 @@ SELECT ring_id, pos, uid, len([k FOR k IN range(62) IF (1::BIGINT << k) < steps]
 FROM ({_NEAREST_RIVALS})
 """
 
+RING_ELECTION_TRAFFIC = f"""
+SELECT ring_id, phase, count(*) AS n_candidates, count(*) FILTER (phases_won > phase) AS n_winners,
+       4 * (2 ** phase)::BIGINT * count(*) AS max_messages
+FROM (
+    SELECT *, unnest(range(phases_won + 1))::INT AS phase
+    FROM (SELECT *, count(*) OVER (PARTITION BY ring_id) AS n FROM ({RING_PHASE_SURVIVAL}))
+)
+WHERE 2 ** phase < n
+GROUP BY ring_id, phase
+"""
+
 SERIES_PEAKS = """
 SELECT user_id, row_number() OVER series AS pos, event_id, value
 FROM (

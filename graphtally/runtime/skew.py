@@ -50,7 +50,7 @@ class Grouping:
     def measure(cls, rows: DataFrame, *columns: str) -> "Grouping":
         """Find the keys with more rows than one task should get, and more than half an average shuffle partition.
 
-        An input so small that Spark reads it in one task has no such key, and is not looked at.
+        An input so small that one task reads all of it is not looked at, since no key can be larger than that.
         """
         spark = rows.sparkSession
         limit, partitions = rows_per_task(spark), shuffle_partitions(spark)

@@ -4,7 +4,9 @@ Directed files hold ``src dst weight`` lines. Undirected files hold blocks of a
 ``src dst delay`` lines and a blank line. Every line is parsed on its own, so large files split across tasks.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from graphtally.functions.nulls import present
@@ -15,8 +17,8 @@ from graphtally.runtime.folders import create_file, list_names
 TIMER_PER_DELAY = 3
 
 
-def _parse(lines: DataFrame, third: str, to_number) -> DataFrame:
-    """The line, its token count (4 for more than three) and its first three tokens as numbers or nulls."""
+def _parse(lines: DataFrame, third: str, to_number: Callable[[Column], Column]) -> DataFrame:
+    """The line, its token count and its first three tokens as numbers or nulls."""
     # Each one-row generator keeps later filters from being pushed down as further copies of the parsing.
     split = lines.select("value", F.explode(F.array(split_tokens("value"))).alias("tokens"))
     numbers = F.struct(
@@ -28,7 +30,8 @@ def _parse(lines: DataFrame, third: str, to_number) -> DataFrame:
     return split.select("value", F.inline(F.array(numbers)))
 
 
-def _judge(parsed: DataFrame, third: str, problem) -> DataFrame:
+def _classify(parsed: DataFrame, third: str, problem: Column) -> DataFrame:
+    """Keep the numbers of the lines without a ``problem``, and the text of the others."""
     sound = F.isnull("problem")
     return parsed.withColumn("problem", problem).select(
         *(F.when(sound, F.col(name)).alias(name) for name in ("src", "dst", third)),
@@ -48,7 +51,7 @@ def parse_link_lines(lines: DataFrame) -> DataFrame:
                 WHEN src IS NULL OR dst IS NULL THEN 'bad_id'
                 WHEN weight IS NULL THEN 'bad_weight' END"""
     )
-    return _judge(_parse(lines, "weight", to_decimal).where("n_tokens > 0"), "weight", problem)
+    return _classify(_parse(lines, "weight", to_decimal).where("n_tokens > 0"), "weight", problem)
 
 
 def parse_undirected_lines(lines: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def parse_undirected_lines(lines: DataFrame) -> DataFrame:
                 WHEN src IS NULL OR dst IS NULL THEN 'bad_id'
                 WHEN delay IS NULL THEN 'bad_delay' END"""
     )
-    return _judge(_parse(lines, "delay", to_integer).where("n_tokens > 1"), "delay", problem)
+    return _classify(_parse(lines, "delay", to_integer).where("n_tokens > 1"), "delay", problem)
 
 
 def read_edges(spark: SparkSession, path: str) -> DataFrame:

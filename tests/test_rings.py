@@ -5,7 +5,7 @@ import pytest
 from graphtally.jobs.elections import store_ring_leaders
 from graphtally.operators.components import component_leaders
 from graphtally.operators.peaks import window_peaks
-from graphtally.operators.phases import phase_survival
+from graphtally.operators.phases import election_traffic, phase_survival
 from graphtally.operators.rings import ring_links
 from graphtally.sources.stored import read_table
 from tests.helpers import MAX_LONG, MIN_LONG, assert_rows, rows_of, table
@@ -38,6 +38,7 @@ def test_ring_of_five(spark):
     assert_rows(links.select("uid", "next_uid", "prev_uid"), zip(RING_OF_FIVE, [3, 2, 5, 4, 1], [4, 1, 3, 2, 5]))
     assert rows_of(window_peaks(ring, 1).select("uid")) == [(3,), (5,)]
     assert rows_of(window_peaks(ring, 8).select("uid")) == [(5,)]
+    assert_rows(election_traffic(ring), [(0, 0, 5, 2, 20), (0, 1, 2, 1, 16), (0, 2, 1, 1, 16)])
     elected = component_leaders(links.selectExpr("uid AS src", "next_uid AS dst"))
     assert_rows(elected, [(uid, 5, uid == 5) for uid in RING_OF_FIVE])
 
