@@ -15,6 +15,7 @@ from graphtally.sources.tables import SCHEMAS
 
 
 def link_state_table(spark: SparkSession, output: str) -> StoredTable:
+    """The table ``links``. It keeps removed pairs, with a null weight; ``live_links`` leaves them out."""
     return StoredTable(spark, f"{output}/links", STATE_SCHEMA, key=PAIR)
 
 

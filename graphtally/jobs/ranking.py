@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RankedFiles:
+    """The ranks as read back, the folder that holds their text files, and how long the job took."""
+
     ranking: Ranking
     folder: str
     seconds: float

@@ -7,6 +7,7 @@ from graphtally.sources.stored import StoredTable, write_table
 
 
 def latest_value_table(spark: SparkSession, output: str) -> StoredTable:
+    """The table ``latest``, with each record's newest value."""
     schema = "record_id BIGINT, version_no BIGINT, val BIGINT, seq BIGINT"
     return StoredTable(spark, f"{output}/latest", schema, key=["record_id"])
 

@@ -167,8 +167,11 @@ def pagerank_per_component(
     An undirected graph has no dangling vertex, so no score moves between components, and each keeps its starting
     share. One run over the whole graph therefore ranks them all; it only remains to rescale.
     """
-    members = components(edges, vertices)
     links = both_directions(save(simple_edges(edges)).rows).withColumn("weight", F.lit(1.0))
-    ranks = pagerank(links, teleport, iterations, tolerance=0.0).ranks
+    members, ranks = side_by_side(
+        edges.sparkSession,
+        lambda: components(edges, vertices),
+        lambda: pagerank(links, teleport, iterations, tolerance=0.0).ranks,
+    )
     rescaled = F.col("score") * ranks.count() / F.col("size")
     return members.join(ranks, "id", "left").select("id", "leader", F.coalesce(rescaled, F.lit(1.0)).alias("score"))

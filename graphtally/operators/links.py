@@ -30,6 +30,7 @@ def drop_self_loops(links: DataFrame) -> DataFrame:
 
 
 def usable_links(links: DataFrame) -> DataFrame:
+    """``src, dst, weight`` for the rows with two different ends and a finite weight that is not negative."""
     return drop_self_loops(links).where(is_weight("weight")).select("src", "dst", "weight")
 
 
@@ -109,6 +110,7 @@ def source_totals(usable: DataFrame) -> DataFrame:
 
 
 def link_share() -> Column:
+    """A link's share of its source's weight, once it is joined to ``source_totals``."""
     return F.expr("weight * scale / total")
 
 

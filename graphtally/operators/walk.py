@@ -28,6 +28,7 @@ class Scores:
 
     @classmethod
     def of(cls, rows: DataFrame, keep: list[str] | None = None, **metrics: str) -> "Scores":
+        """Save ``rows`` and take their totals; ``keep`` and ``metrics`` are as for ``save``."""
         saved = save(rows, keep, total="sum(score)", dangling_total="sum(if(dangling, score, 0D))", **metrics)
         return cls(saved.rows, saved.count, saved["total"] or 0.0, saved["dangling_total"] or 0.0, saved)
 

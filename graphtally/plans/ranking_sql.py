@@ -46,6 +46,7 @@ SELECT round_no, id, trusted, score, change FROM run
 
 
 def last_iteration_sql(columns: str = "id, score", **run) -> str:
+    """``columns`` of the rows with which an ``iterations_sql`` run ends."""
     return f"SELECT {columns} FROM ({iterations_sql(**run)}) QUALIFY round_no = max(round_no) OVER ()"
 
 

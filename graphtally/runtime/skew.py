@@ -67,6 +67,7 @@ class Grouping:
         return [*self.columns, SALT] if self.hot else list(self.columns)
 
     def is_hot(self) -> Column:
+        """Whether a row's key is one of the hot ones; never null."""
         if not self.hot:
             return F.lit(False)
         # Equal numbers of different widths hash differently, so keys are brought to the types that were measured.

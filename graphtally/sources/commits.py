@@ -26,6 +26,8 @@ SNAPSHOT, APPEND, UPSERT, DIGEST = "snapshot", "append", "upsert", "digest"
 
 @dataclass(frozen=True)
 class Commit:
+    """One complete write."""
+
     number: int
     kind: str
     step: int

@@ -45,9 +45,11 @@ class StoredTable:
         return self.read().join(batch.select(self.key).distinct(), self.key, "semi").select(self.schema.names)
 
     def replace(self, rows: DataFrame, step: int | None = None) -> None:
+        """Make ``rows`` the whole content."""
         self.commits.commit(SNAPSHOT, rows.select(self._columns()).write.parquet, step)
 
     def append(self, rows: DataFrame, step: int | None = None) -> None:
+        """Add ``rows`` to a table that has no key."""
         if self.key:
             raise ValueError("a table with a key takes upserts, not appends")
         self.commits.commit(APPEND, rows.select(self._columns()).write.parquet, step)
