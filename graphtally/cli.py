@@ -34,6 +34,7 @@ STREAMS = {
     "edge-files": (graph_streams.stream_edge_file_ingest, None),
     "out-degrees": (graph_streams.stream_out_degrees, "link_changes"),
     "component-leaders": (graph_streams.stream_component_leaders, "peer_links"),
+    "independent-set": (graph_streams.stream_independent_set, "peer_links"),
     "rank-refresh": (graph_streams.stream_rank_refresh, "link_changes"),
 }
 

@@ -5,7 +5,7 @@ prior_val, ts, opened_at, deadline``. It then gathers votes. These functions tel
 to. They do not run the protocol.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtally.functions.numbers import descending
@@ -18,6 +18,11 @@ REQUEST = [*BALLOT, "proposer"]
 NO_VALUE = -1
 
 
+def has_prior() -> Column:
+    """Whether a reply reports a proposal that its voter accepted earlier."""
+    return F.isnotnull("prior_ballot") & (F.col("prior_val") != NO_VALUE)
+
+
 def proposal_values(replies: DataFrame) -> DataFrame:
     """``decree_id, ballot, proposer, promised_at, val, from_ballot`` for the requests with a timely majority.
 
@@ -26,12 +31,14 @@ def proposal_values(replies: DataFrame) -> DataFrame:
     the electorate, and ``from_ballot`` is null.
     """
     requests = Grouping.measure(replies, *REQUEST)
-    promised = majority_times(replies.withColumn("answered_at", F.when(is_timely(), F.col("ts"))), requests, REQUEST)
-    timely = replies.where(is_timely()).select(*REQUEST, "ts", "prior_ballot", "prior_val")
-    heard = requests.join(timely, promised.withColumnRenamed("answered_at", "promised_at")).where("ts <= promised_at")
+    answers = replies.withColumn("answered_at", F.when(is_timely(), F.col("ts")))
+    promised = majority_times(answers, requests).withColumnRenamed("answered_at", "promised_at")
 
-    has_prior = F.isnotnull("prior_ballot") & (F.col("prior_val") != NO_VALUE)
-    prior = F.min(F.when(has_prior, F.struct(descending("prior_ballot"), "ts", "prior_val", "prior_ballot")))
+    # A hot request comes out of this join once per shard. Taking the minimum makes it one row again.
+    priors = replies.where(is_timely() & has_prior()).select(*REQUEST, "ts", "prior_ballot", "prior_val")
+    heard = requests.replicate(promised).join(requests.scatter(priors), requests.salted_columns, "left")
+    preference = F.struct(descending("prior_ballot"), "ts", "prior_val", "prior_ballot")
+    prior = F.min(F.when(F.expr("ts <= promised_at"), preference))
     return (
         heard.groupBy(*REQUEST, "promised_at", "n_voters")
         .agg(prior.alias("prior"))

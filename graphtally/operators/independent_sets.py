@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from graphtally.errors import NotConverged
 from graphtally.functions.draws import hash_draw, portable_draw
 from graphtally.operators.kernels import ruled_out_in_order
-from graphtally.operators.undirected import all_vertices, at_both_ends, find_hubs, simple_edges
+from graphtally.operators.undirected import (
+    all_vertices,
+    at_both_ends,
+    both_directions,
+    find_hubs,
+    neighbours_of,
+    simple_edges,
+)
 from graphtally.runtime.scratch import Saved, save
 from graphtally.runtime.sizing import rows_per_task
 from graphtally.runtime.skew import Grouping
@@ -129,6 +136,55 @@ def maximal_independent_set(
     return _decide(all_vertices(edges, vertices), arcs, find_hubs(edges), max_rounds, redraw=redraw)
 
 
+def selection_progress(edges: DataFrame, vertices: DataFrame | None = None, seed: int = 42) -> DataFrame:
+    """How fast ``maximal_independent_set`` shrinks the graph: ``round_no, n_vertices, n_edges, n_joined, n_ruled_out``.
+
+    The first two counts are of the graph that is undecided when the round starts. Each of its edges carries one
+    draw in either direction, so they also tell what the round costs.
+    """
+    status = maximal_independent_set(edges, vertices, seed)
+    ends = at_both_ends(simple_edges(edges), status, "round_no", find_hubs(edges))
+    leaving = status.selectExpr("round_no AS last", "in_set").union(
+        ends.selectExpr("least(src_round_no, dst_round_no)", "NULL")
+    )
+    counted = {
+        "n_vertices": "in_set IS NOT NULL",
+        "n_edges": "in_set IS NULL",
+        "n_joined": "round_no = last AND in_set",
+        "n_ruled_out": "round_no = last AND NOT in_set",
+    }
+    return (
+        leaving.groupBy("last", "in_set")
+        .count()
+        .selectExpr("*", "explode(sequence(1, last)) AS round_no")
+        .groupBy("round_no")
+        .agg(*(F.expr(f"sum(if({condition}, count, 0)) AS {name}") for name, condition in counted.items()))
+    )
+
+
+def membership_updates(status: DataFrame, edges: DataFrame, added: DataFrame, seed: int = 42) -> DataFrame:
+    """The ``id, in_set`` rows that are new or must change for ``status`` to stay a maximal independent set.
+
+    ``edges`` is the graph with the ``added`` rows already in it. Of members that have become adjacent, a maximal
+    set stays. Only new vertices and the neighbours of those that leave can then be free to join, so both
+    selections run on the disturbed part of the graph alone.
+    """
+    hubs, members = find_hubs(edges), status.where("in_set").select("id")
+    clashes = save(_among(simple_edges(added), members, hubs)).rows
+    leaving = maximal_independent_set(clashes, seed=seed).where("NOT in_set").select("id")
+    newcomers = all_vertices(added).join(status, "id", "anti")
+    unsettled = save(neighbours_of(edges, leaving).join(members, "id", "anti").union(newcomers).distinct()).rows
+
+    around = hubs.on("src").join(both_directions(edges), unsettled.selectExpr("id AS src"), "semi")
+    staying = members.join(leaving, "id", "anti").selectExpr("id AS dst")
+    covered = hubs.on("dst").join(around, staying, "semi").selectExpr("src AS id").distinct()
+    free = save(unsettled.join(covered, "id", "anti")).rows
+    joining = maximal_independent_set(save(_among(edges, free, hubs)).rows, free, seed).where("in_set")
+
+    verdicts = leaving.union(newcomers).selectExpr("id", "false AS in_set").union(joining.select("id", "in_set"))
+    return verdicts.groupBy("id").agg(F.bool_or("in_set").alias("in_set"))
+
+
 def _greedy(edges: DataFrame, strengths: DataFrame, hubs: Grouping, max_rounds: int) -> tuple[DataFrame, DataFrame]:
     """The set that taking vertices in descending, unique ``strength`` gives, and the arcs of the whole graph."""
     compared = at_both_ends(simple_edges(edges), strengths, "strength", hubs)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from graphtally.functions.numbers import is_weight
 from graphtally.runtime.ordered import OrderedGroups
+from graphtally.runtime.scratch import save
 from graphtally.runtime.skew import Grouping
 
 # A power of two, so that scaling is exact, and small enough that no sum of scaled weights overflows.
@@ -122,19 +123,28 @@ def normalize_weights(links: DataFrame) -> DataFrame:
 
 
 def profile_links(links: DataFrame) -> DataFrame:
-    """One row that counts what cleaning removes, by reason, and gives the size and skew of the rankable rest."""
-    defects = links.select(link_defect().alias("defect")).agg(
-        F.count("*").alias("n_rows"),
-        *(F.count_if(F.col("defect") == name).alias(name) for name in ("null_end", "self_loop", "bad_weight")),
-    )
-    degrees = (
-        rankable_links(links)
-        .groupBy("src", "dst")
-        .count()
-        .selectExpr("stack(2, src, 1, count, 0L, dst, 0, 0L, count) AS (id, pairs, out_degree, in_degree)")
-        .groupBy("id")
-        .agg(*(F.sum(name).alias(name) for name in ("pairs", "out_degree", "in_degree")))
+    """One row that counts what cleaning removes, by reason, and gives the size and skew of the rankable rest.
+
+    The links are read once and summed per vertex. Pairs without weight are summed apart, under their source as
+    ``via``, because they count only if that source turns out to have weight elsewhere.
+    """
+    sums = [F.sum(name).alias(name) for name in ("pairs", "out_degree", "in_degree")]
+    ends = save(
+        links.groupBy(link_defect().alias("defect"), "src", "dst")
+        .agg(F.count("*").alias("n"), F.expr("if(max(weight) = 0, src, NULL) AS via"))
+        .selectExpr("defect", "via", "stack(2, src, 1, n, 0L, dst, 0, 0L, n) AS (id, pairs, out_degree, in_degree)")
+        .groupBy("defect", "via", "id")
+        .agg(*sums)
+    ).rows
+    defects = ends.selectExpr(
+        "sum(out_degree) AS n_rows",
+        *(f"sum(if(defect = '{name}', out_degree, 0)) AS {name}" for name in ("null_end", "self_loop", "bad_weight")),
     )
+
+    weighty, weightless = ends.where("defect IS NULL AND via IS NULL"), ends.where("defect IS NULL AND via IS NOT NULL")
+    senders = weighty.where("out_degree > 0").selectExpr("id AS via")
+    rankable = weighty.unionByName(Grouping.measure(weightless, "via").join(weightless, senders, "semi"))
+    degrees = rankable.groupBy("id").agg(*sums)
     shape = degrees.selectExpr(
         "sum(out_degree) AS kept",
         "sum(pairs) AS n_pairs",

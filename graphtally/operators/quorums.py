@@ -36,34 +36,24 @@ def timely_answers(votes: DataFrame, ballot: Sequence[str] = BALLOT) -> DataFram
     return first_answers(votes, [*ballot, "val"], is_timely_vote())
 
 
-def voters_in_order(answers: DataFrame, tallies: Grouping) -> DataFrame:
-    """Each tally's distinct voters at their earliest ``answered_at``, with their ``place`` in that order.
+def majority_times(answers: DataFrame, electorates: Grouping, choice: Sequence[str] = ()) -> DataFrame:
+    """The key, ``choice``, ``n_voters`` and ``answered_at`` of each answer that completes a majority.
 
-    ``asked_for`` is the majority that the voter's own rows call for.
+    The distinct voters of an electorate are counted per ``choice``, each at their earliest ``answered_at``. That is
+    null in rows that do not count, but those still tell the electorate's size, its largest ``n_voters``.
     """
+    tally = [*electorates.columns, *choice]
 
-    def earliest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*tallies.columns, "voter").agg(
-            F.min("answered_at").alias("answered_at"), majority(F.max("n_voters")).alias("asked_for")
-        )
-
-    counting = answers.where("answered_at IS NOT NULL")
-    return OrderedGroups(counting, tallies, ["answered_at", "voter"], earliest).with_place()
-
+    def per_voter(rows: DataFrame) -> DataFrame:
+        earliest = first_answers(rows, tally, F.lit(True), time="answered_at")
+        return earliest.withColumn("queue", F.struct(*choice, F.isnull("answered_at").alias("void")))
 
-def majority_times(answers: DataFrame, tallies: Grouping, electorate: Sequence[str]) -> DataFrame:
-    """The key, ``n_voters`` and ``answered_at`` of the answer that completes each tally's majority, if any does.
-
-    ``answered_at`` is null in rows that do not count. ``electorate`` names the leading part of the tally's key
-    over which the largest ``n_voters`` is taken. The join is on the place too, so a huge tally is no hot key.
-    """
-    needed = (
-        answers.groupBy(*electorate)
-        .agg(F.max("n_voters").alias("n_voters"))
-        .withColumn("place", majority("n_voters").cast("long"))
+    return (
+        OrderedGroups(answers, electorates, ["answered_at", "voter"], per_voter, within=["queue"])
+        .with_place(electorate="n_voters")
+        .where(present("answered_at") & (F.col("place") == majority("electorate")))
+        .selectExpr(*tally, "electorate AS n_voters", "answered_at")
     )
-    completing = voters_in_order(answers, tallies).where("place >= asked_for").join(needed, [*electorate, "place"])
-    return completing.select(*tallies.columns, "n_voters", "answered_at")
 
 
 def value_tallies(answers: DataFrame, ballot: Sequence[str] = BALLOT) -> DataFrame:
@@ -84,7 +74,7 @@ def best_tallies(answers: DataFrame, ballot: Sequence[str] = BALLOT) -> DataFram
 def incomplete_votes(votes: DataFrame) -> DataFrame:
     """The rows that lack a value, a voter or a time, each with its ``problem``."""
     problem = F.when(F.isnull("val"), "null_val").when(F.isnull("voter"), "null_voter").when(F.isnull("ts"), "null_ts")
-    return votes.withColumn("problem", problem).where("problem IS NOT NULL")
+    return votes.where(~present("val", "voter", "ts")).withColumn("problem", problem)
 
 
 def quorum(votes: DataFrame) -> DataFrame:
@@ -102,7 +92,7 @@ def quorum_by_deadline(votes: DataFrame) -> DataFrame:
     ``decided_at`` is the time of the vote that completed the majority.
     """
     answers = votes.withColumn("answered_at", F.when(is_timely_vote(), F.col("ts")))
-    decisions = majority_times(answers, Grouping.measure(votes, *BALLOT, "val"), BALLOT)
+    decisions = majority_times(answers, Grouping.measure(votes, *BALLOT), ["val"])
     return decisions.selectExpr(*BALLOT, "val", "answered_at AS decided_at")
 
 

@@ -6,7 +6,7 @@ not count, and a repeated row is one member.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphtally.runtime.ordered import OrderedGroups
@@ -34,22 +34,80 @@ def ring_links(members: DataFrame) -> DataFrame:
     return ordered_rings(members).with_adjacent("uid", circular=True)
 
 
-def elect_ring_leaders(members: DataFrame) -> Election:
-    """Make the largest uid of each valid ring known to all its members.
-
-    A ring is invalid if a uid is 0 (``zero_uid``) or is held by two members (``duplicate_uid``).
-    """
+def _verdicts(members: DataFrame) -> DataFrame:
+    """``ring_id, leader, problem``; the problem is null for a valid ring."""
     problem = F.expr("CASE WHEN bool_or(uid = 0) THEN 'zero_uid' WHEN bool_or(shared) THEN 'duplicate_uid' END")
-    verdicts = (
+    return (
         members.groupBy("ring_id", "uid")
         .agg(F.expr("min(pos) <> max(pos) AS shared"))
         .groupBy("ring_id")
         .agg(F.max("uid").alias("leader"), problem.alias("problem"))
     )
-    verdicts = save(verdicts).rows
+
+
+def elect_ring_leaders(members: DataFrame) -> Election:
+    """Make the largest uid of each valid ring known to all its members.
+
+    A ring is invalid if a uid is 0 (``zero_uid``) or is held by two members (``duplicate_uid``).
+    """
+    verdicts = save(_verdicts(members)).rows
     leaders = verdicts.where("problem IS NULL").select("ring_id", "leader")
     informed = Grouping.measure(members, "ring_id").join(members.select(MEMBER).distinct(), leaders)
     return Election(
         informed.withColumn("is_leader", F.expr("uid = leader")),
         verdicts.where("problem IS NOT NULL").select("ring_id", "problem"),
     )
+
+
+def _probing_times(followers: DataFrame) -> DataFrame:
+    """``ring_id, n_phases, probing``, from the ``delay`` of the members that stand ``ahead`` of their leader.
+
+    A member is counted once, under the first phase that reaches it. So the window has one row per phase.
+    """
+    earlier_phases = Window.partitionBy("ring_id", "forward").orderBy("phase")
+    # Probe and reply both pass every member within reach, except the last one, where the probe turns round.
+    round_trip = F.col("leader_delay") + 2 * F.sum("reached").over(earlier_phases) - F.col("turning")
+    return (
+        followers.selectExpr("*", "stack(2, true, ahead, false, size - ahead) AS (forward, steps)")
+        .selectExpr("*", "if(steps > 1, length(bin(steps - 1)), 0) AS phase")
+        .where("shiftleft(1L, phase) < size")
+        .groupBy("ring_id", "leader_delay", "forward", "phase")
+        .agg(F.sum("delay").alias("reached"), F.expr("sum(if(bit_count(steps) = 1, delay, 0)) AS turning"))
+        .withColumn("round_trip", round_trip)
+        .groupBy("ring_id", "phase")
+        .agg(F.max("round_trip").alias("slower_side"))
+        .groupBy("ring_id")
+        .agg(F.count("*").cast("int").alias("n_phases"), F.sum("slower_side").alias("probing"))
+    )
+
+
+def election_times(members: DataFrame) -> DataFrame:
+    """``ring_id, leader, n_members, n_phases, elected_after, completed_after``: how long each valid ring takes.
+
+    A message takes its sender's ``delay`` (0 if missing or negative), and messages do not hold each other up. In
+    phase k the leader waits for replies from ``2 ** k`` steps away on both sides, as long as that is less than the
+    ring's size. It is elected when its next probe has gone all the way round, and the election is complete when
+    its announcement has too.
+    """
+    rings = Grouping.measure(members, "ring_id")
+    timed = members.selectExpr(*MEMBER, "bigint(greatest(delay, 0)) AS delay")
+    placed = save(OrderedGroups(timed, rings, ["pos"], DataFrame.distinct).with_place()).rows
+    summaries = placed.groupBy("ring_id").agg(
+        F.count("*").alias("n_members"),
+        F.sum("delay").alias("lap"),
+        *(F.max_by(name, "uid").alias(f"leader_{name}") for name in ("place", "delay")),
+    )
+    valid = save(summaries.join(_verdicts(placed).where("problem IS NULL"), "ring_id")).rows
+    followers = (
+        rings.join(placed, valid.select("ring_id", "leader_place", "leader_delay"))
+        .withColumn("ahead", F.expr("pmod(place - leader_place, size)"))
+        .where("ahead > 0")
+    )
+    return valid.join(_probing_times(followers), "ring_id", "left").selectExpr(
+        "ring_id",
+        "leader",
+        "n_members",
+        "coalesce(n_phases, 0) AS n_phases",
+        "coalesce(probing, 0) + lap AS elected_after",
+        "coalesce(probing, 0) + 2 * lap AS completed_after",
+    )

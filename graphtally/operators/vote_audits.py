@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphtally.functions.nulls import present
+from graphtally.functions.numbers import descending
 from graphtally.functions.voting import is_timely, wait_micros
-from graphtally.operators.decrees import REQUEST, proposal_values
+from graphtally.operators.decrees import REQUEST, has_prior, proposal_values
 from graphtally.operators.quorums import BALLOT, quorum_by_deadline
 from graphtally.runtime.ordered import OrderedGroups
 from graphtally.runtime.scratch import save
@@ -58,6 +59,76 @@ def unpromised_votes(replies: DataFrame, votes: DataFrame) -> DataFrame:
     )
 
 
+def _as_first_sent(messages: DataFrame) -> DataFrame:
+    """Each message once, at its earliest ``ts``. Sending it again later is no new act."""
+    return messages.groupBy(messages.drop("ts").columns).agg(F.min("ts").alias("ts"))
+
+
+def stale_promises(replies: DataFrame) -> DataFrame:
+    """The promises that a voter should have refused, because it had already promised a ballot at least as high.
+
+    ``decree_id, ballot, proposer, voter, ts, promised_ballot, fault``; the fault is ``lower_ballot``, or
+    ``same_ballot`` if another proposer had been promised this one. Promises of one instant count in ascending
+    order of ballot, then proposer.
+    """
+    promises = replies.where(present("voter", "ts")).select(*REQUEST, "voter", "ts")
+    voters = Grouping.measure(promises, "decree_id", "voter")
+    return (
+        OrderedGroups(promises, voters, ["ts", "ballot", "proposer"], _as_first_sent)
+        .with_earlier_max("ballot", "promised_ballot")
+        .where("promised_ballot >= ballot")
+        .withColumn("fault", F.expr("if(promised_ballot > ballot, 'lower_ballot', 'same_ballot')"))
+    )
+
+
+def forgotten_votes(replies: DataFrame, votes: DataFrame) -> DataFrame:
+    """The replies that keep back the voter's highest earlier vote, which is how a decided value gets overwritten.
+
+    ``decree_id, ballot, proposer, voter, ts, reported_ballot, voted_ballot``; ``reported_ballot`` is null if the
+    reply names no prior value. A vote cast at the very instant of the reply need not be reported.
+    """
+    reports = replies.select(*REQUEST, "voter", "ts", F.when(has_prior(), F.col("prior_ballot")).alias("reported"))
+    cast = votes.where(present("val")).selectExpr("decree_id", "voter", "ts", "ballot AS voted")
+    timeline = reports.unionByName(cast, allowMissingColumns=True).where(present("voter", "ts"))
+    voters = Grouping.measure(timeline, "decree_id", "voter")
+    # Nulls sort first, which puts the replies of an instant before its votes.
+    return (
+        OrderedGroups(timeline, voters, ["ts", "voted", "ballot", "proposer"], _as_first_sent)
+        .with_earlier_max("voted", "voted_ballot")
+        .where("voted IS NULL AND voted_ballot IS NOT NULL AND (reported IS NULL OR reported < voted_ballot)")
+        .selectExpr(*REQUEST, "voter", "ts", "reported AS reported_ballot", "voted_ballot")
+    )
+
+
+def overtaken_ballots(replies: DataFrame, votes: DataFrame) -> DataFrame:
+    """The ballots that had not ended when a higher one opened. Many in a decree mean that its proposers duel.
+
+    A ballot opens at its earliest ``opened_at`` in either log, and ends with its first timely majority of votes or
+    else at its last ``deadline``. ``decree_id, ballot, decided, by_ballot, overtaken_at``; the last two are of the
+    higher ballot that opened first (ties: the lowest).
+    """
+    terms = [*BALLOT, "opened_at", "deadline"]
+    facts = replies.select(terms).union(votes.select(terms))
+    ballots = (
+        facts.unionByName(quorum_by_deadline(votes), allowMissingColumns=True)
+        .groupBy(BALLOT)
+        .agg(
+            F.min("opened_at").alias("opened_at"),
+            F.coalesce(F.min("decided_at"), F.max("deadline")).alias("ended_at"),
+            (F.count("decided_at") > 0).alias("decided"),
+        )
+        .withColumn("lowness", descending("ballot"))
+        .withColumn("start", F.struct(descending(F.unix_micros("opened_at")), "lowness", "ballot", "opened_at"))
+    )
+    ballots = save(ballots).rows
+    return (
+        OrderedGroups(ballots, Grouping.measure(ballots, "decree_id"), ["lowness"])
+        .with_earlier_max("start", "rival")
+        .where("rival.opened_at < ended_at")
+        .selectExpr(*BALLOT, "decided", "rival.ballot AS by_ballot", "rival.opened_at AS overtaken_at")
+    )
+
+
 def proposal_audit(replies: DataFrame, votes: DataFrame) -> DataFrame:
     """The values that got votes although a proposer of the ballot was bound to an inherited, different one.
 

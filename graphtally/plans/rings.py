@@ -33,6 +33,11 @@ def ring_election_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return phases.election_traffic(load(spark, data_dir, "ring_members"))
 
 
+def ring_election_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long every valid ring takes to elect and announce its leader, given its members' channel delays."""
+    return rings.election_times(load(spark, data_dir, "ring_members"))
+
+
 def series_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose value is above those of the user's three events before and three after."""
     return peaks.series_peaks(load(spark, data_dir, "events"), radius=3)

@@ -58,6 +58,32 @@ WHERE 2 ** phase < n
 GROUP BY ring_id, phase
 """
 
+RING_ELECTION_TIME = f"""
+WITH {_MEMBERS},
+timed AS MATERIALIZED (
+    SELECT ring_id, leader, n, delay, (i + n - max(i) FILTER (is_leader) OVER (PARTITION BY ring_id)) % n AS ahead
+    FROM members
+    JOIN ({RING_LEADER_ELECTION}) USING (ring_id, pos)
+    JOIN (SELECT DISTINCT ring_id, pos, greatest(delay, 0) AS delay FROM ring_members) USING (ring_id, pos)
+),
+trips AS (
+    SELECT ring_id, k, sum(delay) FILTER (steps < 2 ** k) + sum(delay) FILTER (steps BETWEEN 1 AND 2 ** k) AS trip
+    FROM (SELECT *, unnest([true, false]) AS forward, unnest([ahead, (n - ahead) % n]) AS steps FROM timed),
+         range(40) phases(k)
+    WHERE 2 ** k < n
+    GROUP BY ring_id, k, forward
+),
+probed AS (
+    SELECT ring_id, count(*) AS n_phases, sum(trip) AS probing
+    FROM (SELECT ring_id, k, max(trip) AS trip FROM trips GROUP BY ALL)
+    GROUP BY ring_id
+)
+SELECT ring_id, leader, n AS n_members, coalesce(n_phases, 0)::INT AS n_phases,
+       (coalesce(probing, 0) + lap)::BIGINT AS elected_after,
+       (coalesce(probing, 0) + 2 * lap)::BIGINT AS completed_after
+FROM (SELECT ring_id, leader, n, sum(delay) AS lap FROM timed GROUP BY ALL) LEFT JOIN probed USING (ring_id)
+"""
+
 SERIES_PEAKS = """
 SELECT user_id, row_number() OVER series AS pos, event_id, value
 FROM (

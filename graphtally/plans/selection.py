@@ -17,6 +17,11 @@ def independent_set_seeded(spark: SparkSession, data_dir: str) -> DataFrame:
     return independent_sets.maximal_independent_set(*load_network(spark, data_dir), seed=SEED)
 
 
+def independent_set_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vertices and channels each round of that selection starts with, and how many vertices it decides."""
+    return independent_sets.selection_progress(*load_network(spark, data_dir), seed=SEED)
+
+
 def maximal_independent_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices of the link table of which none links to another, and to which none can be added."""
     return independent_sets.maximal_independent_set(load(spark, data_dir, "links"), seed=SEED)

@@ -40,6 +40,21 @@ _PREFERENCE = "(priority IS NOT NULL, coalesce(priority, 0), id)"
 
 INDEPENDENT_SET_SEEDED = f"WITH RECURSIVE {NETWORK}, {_SEEDED} FROM played WHERE in_set IS NOT NULL"
 
+INDEPENDENT_SET_PROGRESS = f"""
+WITH RECURSIVE {NETWORK}, {_SEEDED},
+contested AS (
+    SELECT own.round_no, count(*) AS n_edges
+    FROM arcs JOIN played own ON own.id = src JOIN played rival ON rival.id = dst AND rival.round_no = own.round_no
+    WHERE src < dst
+    GROUP BY ALL
+)
+SELECT round_no, count(*) AS n_vertices, coalesce(max(n_edges), 0) AS n_edges,
+       count(*) FILTER (in_set) AS n_joined, count(*) FILTER (NOT in_set) AS n_ruled_out
+FROM played LEFT JOIN contested USING (round_no)
+WHERE round_no > 0
+GROUP BY round_no
+"""
+
 MAXIMAL_INDEPENDENT_SET = f"WITH RECURSIVE {_LINK_NETWORK}, {_SEEDED} FROM played WHERE in_set IS NOT NULL"
 
 INDEPENDENT_SET_BY_PRIORITY = f"""

@@ -51,6 +51,21 @@ def unpromised_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return vote_audits.unpromised_votes(load(spark, data_dir, "prepare_replies"), load(spark, data_dir, "votes"))
 
 
+def stale_promises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The promises made for a ballot no higher than one the voter had already promised."""
+    return vote_audits.stale_promises(load(spark, data_dir, "prepare_replies"))
+
+
+def forgotten_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replies that fail to report the voter's highest earlier vote."""
+    return vote_audits.forgotten_votes(load(spark, data_dir, "prepare_replies"), load(spark, data_dir, "votes"))
+
+
+def overtaken_ballots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ballots that a higher ballot of their decree cut in on."""
+    return vote_audits.overtaken_ballots(load(spark, data_dir, "prepare_replies"), load(spark, data_dir, "votes"))
+
+
 def proposal_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ballots that gathered votes for another value than the one they inherited."""
     return vote_audits.proposal_audit(load(spark, data_dir, "prepare_replies"), load(spark, data_dir, "votes"))

@@ -115,6 +115,44 @@ FROM (
 WHERE promised_ballot IS DISTINCT FROM ballot
 """
 
+STALE_PROMISES = """
+WITH promises AS (
+    SELECT decree_id, ballot, proposer, voter, min(ts) AS ts FROM prepare_replies WHERE ts IS NOT NULL GROUP BY ALL
+)
+SELECT *, if(promised_ballot > ballot, 'lower_ballot', 'same_ballot') AS fault
+FROM (
+    SELECT own.*, max(other.ballot) AS promised_ballot
+    FROM promises own JOIN promises other ON other.decree_id = own.decree_id AND other.voter = own.voter
+    WHERE other.ballot >= own.ballot AND (other.ts, other.ballot, other.proposer) < (own.ts, own.ballot, own.proposer)
+    GROUP BY ALL
+)
+"""
+
+FORGOTTEN_VOTES = """
+SELECT reply.decree_id, reply.ballot, proposer, reply.voter, reply.ts, reported_ballot, max(vote.ballot) AS voted_ballot
+FROM (
+    SELECT decree_id, ballot, proposer, voter, if(prior_val <> -1, prior_ballot, NULL) AS reported_ballot, min(ts) AS ts
+    FROM prepare_replies GROUP BY ALL
+) reply
+JOIN votes vote ON vote.decree_id = reply.decree_id AND vote.voter = reply.voter AND vote.ts < reply.ts
+WHERE val IS NOT NULL AND (reported_ballot IS NULL OR reported_ballot < vote.ballot)
+GROUP BY ALL
+"""
+
+OVERTAKEN_BALLOTS = f"""
+WITH spans AS (
+    SELECT decree_id, ballot, min(opened_at) AS opened_at, max(deadline) AS deadline, min(decided_at) AS decided_at
+    FROM (FROM prepare_replies UNION ALL BY NAME FROM votes)
+    LEFT JOIN ({QUORUM_BY_DEADLINE}) USING (decree_id, ballot)
+    GROUP BY ALL
+)
+SELECT own.decree_id, own.ballot, own.decided_at IS NOT NULL AS decided,
+       first(rival.ballot ORDER BY rival.opened_at, rival.ballot) AS by_ballot, min(rival.opened_at) AS overtaken_at
+FROM spans own JOIN spans rival ON rival.decree_id = own.decree_id AND rival.ballot > own.ballot
+WHERE rival.opened_at < coalesce(own.decided_at, own.deadline)
+GROUP BY ALL
+"""
+
 PROPOSAL_AUDIT = f"""
 SELECT decree_id, ballot, proposer, backed.val, proposed.val AS required_val, n_votes
 FROM ({PROPOSAL_VALUES}) proposed JOIN ({_BACKED}) backed USING (decree_id, ballot)

@@ -28,7 +28,8 @@ class OrderedGroups:
     per block, and a second one, over one summary row per block, supplies what a block must know of the others.
 
     ``combine`` reduces the rows first, by grouping on the group key and more, as ``distinct`` does. For ordinary
-    groups it shares the window's shuffle. Group keys must not be null.
+    groups it shares the window's shuffle. With ``within``, each group is divided by these columns into parts that
+    are ordered on their own. Neither they nor the group key may be null.
     """
 
     def __init__(
@@ -37,33 +38,42 @@ class OrderedGroups:
         groups: Grouping,
         order: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        within: Sequence[str] = (),
     ):
-        self._block_key = [*groups.columns, BLOCK]
+        key = [*groups.columns, *within]
+        self._block_key = [*key, BLOCK]
         self._order_key = F.struct(*order) if len(order) > 1 else F.col(order[0])
-        self._in_group = Window.partitionBy(*groups.columns).orderBy(*order)
+        self._all_parts = Window.partitionBy(*groups.columns)
+        self._in_group = Window.partitionBy(key).orderBy(*order)
         self._in_block = Window.partitionBy(self._block_key).orderBy(*order)
-        self._across_blocks = Window.partitionBy(*groups.columns).orderBy(BLOCK)
+        self._across_blocks = Window.partitionBy(key).orderBy(BLOCK)
 
         ordinary, hot = groups.split(rows)
         self._ordinary = combine(ordinary)
         self._blocks = None
         if groups.hot:
-            ranged = combine(hot).repartitionByRange(4 * shuffle_partitions(rows.sparkSession), *groups.columns, *order)
+            ranged = combine(hot).repartitionByRange(4 * shuffle_partitions(rows.sparkSession), *key, *order)
             # Range bounds come from a sample, so block numbers are fixed by writing them before they are read twice.
             self._blocks = save(ranged.withColumn(BLOCK, F.spark_partition_id())).rows
 
-    def with_place(self) -> DataFrame:
-        """Add ``place``, the row's number in its group from 1, and ``size``, the group's row count."""
+    def with_place(self, **largest: str) -> DataFrame:
+        """Add ``place``, the row's number in its group or part from 1, and ``size``, the number of those rows.
+
+        ``largest`` maps further names to columns, whose maximum over all parts of the group is added too.
+        """
         place, size = F.row_number().over(self._in_group), F.count("*").over(_whole(self._in_group))
-        ordinary = self._ordinary.withColumns({"place": place.cast("long"), "size": size})
+        maxima = {name: F.max(name).over(self._all_parts) for name in largest}
+        copies = {name: F.col(column) for name, column in largest.items()}
+        ordinary = self._ordinary.withColumns({"place": place.cast("long"), "size": size, **copies}).withColumns(maxima)
         if self._blocks is None:
             return ordinary
         hot = self._stitch(
             local={"place": F.row_number().over(self._in_block)},
-            summary={"_rows": F.count("*")},
+            summary={"_rows": F.count("*"), **{name: F.max(column) for name, column in largest.items()}},
             carried={
                 "_earlier": F.sum("_rows").over(_before(self._across_blocks)),
                 "size": F.sum("_rows").over(_whole(self._across_blocks)),
+                **maxima,
             },
         )
         return ordinary.union(hot.withColumn("place", F.expr("place + coalesce(_earlier, 0)")).select(ordinary.columns))

@@ -15,6 +15,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch or iteration can generate more classes than the default cache of 100 keeps for the next.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Every streaming query runs in a session of its own. If those are isolated, each compiles all its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

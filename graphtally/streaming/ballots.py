@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from graphtally.functions.voting import is_timely_vote
-from graphtally.operators.quorums import BALLOT, best_tallies, majority_times, timely_answers, voters_in_order
+from graphtally.operators.quorums import BALLOT, best_tallies, majority_times, timely_answers
 from graphtally.runtime.scratch import save
 from graphtally.runtime.skew import Grouping
 from graphtally.sources.stored import StoredTable
@@ -59,7 +59,7 @@ def stream_quorum(
         answers = save(closed)
         if not answers.count and decisions.commits.current():
             return
-        decided = majority_times(answers.rows, Grouping.measure(answers.rows, *TIMED_BALLOT, "val"), TIMED_BALLOT)
+        decided = majority_times(answers.rows, Grouping.measure(answers.rows, *TIMED_BALLOT), ["val"])
         decisions.append(decided.withColumnRenamed("answered_at", "decided_at"), step)
 
     return commit_batches(closed_answers(votes, lateness, disorder), output, decisions, append_decisions)
@@ -102,9 +102,10 @@ def stream_first_decision(votes: DataFrame, output: str, lateness: timedelta = L
     def announce(batch: DataFrame, step: int) -> None:
         arrived = batch.where(is_timely_vote() & (F.col("received_at") < closes_at))
         counting = open_tallies.read().union(arrived.select(*TALLY, "voter", "received_at"))
+        # Rows that disagree about the size of the electorate are tallied apart.
+        answers = counting.withColumn("stated_size", F.col("n_voters"))
         first_majorities = (
-            voters_in_order(counting, Grouping.measure(counting, *TALLY))
-            .where("place = asked_for")
+            majority_times(answers, Grouping.measure(answers, *TIMED_BALLOT, "stated_size"), ["val"])
             .groupBy("decree_id")
             .agg(F.expr("min(struct(answered_at AS announced_at, ballot, val)) AS first"))
             .select("decree_id", "first.*")

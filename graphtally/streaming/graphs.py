@@ -6,9 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from graphtally.jobs.links import link_state_table
 from graphtally.operators.components import leader_updates
+from graphtally.operators.independent_sets import membership_updates
 from graphtally.operators.link_changes import PAIR, live_links, state_updates
 from graphtally.operators.links import out_degrees, usable_links
 from graphtally.operators.pagerank import TELEPORT, pagerank_to_error_bound
+from graphtally.operators.undirected import simple_edges
 from graphtally.runtime.scratch import save
 from graphtally.runtime.skew import Grouping
 from graphtally.sources.edge_files import parse_link_lines, unrankable_lines
@@ -66,6 +68,23 @@ def stream_component_leaders(edges: DataFrame, output: str) -> DataStreamWriter:
     return commit_batches(edges, output, leaders, merge_components)
 
 
+def stream_independent_set(edges: DataFrame, output: str, seed: int = 42) -> DataStreamWriter:
+    """Keep ``status`` at the ``id, in_set`` of a maximal independent set while undirected edges are added.
+
+    A member leaves only for a new neighbour that was a member too and stays. Which set results therefore depends
+    on the order of the batches. The table ``edges`` holds the graph so far.
+    """
+    spark = edges.sparkSession
+    graph = StoredTable(spark, f"{output}/edges", "src BIGINT, dst BIGINT", key=PAIR)
+    status = StoredTable(spark, f"{output}/status", "id BIGINT, in_set BOOLEAN", key=["id"])
+
+    def mend(batch: DataFrame, step: int) -> None:
+        graph.upsert(simple_edges(batch), step)
+        status.upsert(membership_updates(status.read(), graph.read(), batch, seed), step)
+
+    return commit_batches(edges, output, status, mend)
+
+
 def stream_rank_refresh(
     changes: DataFrame, output: str, error: float = 1e-3, teleport: float = TELEPORT
 ) -> DataStreamWriter:

@@ -6,7 +6,7 @@ from graphtally.jobs.elections import store_ring_leaders
 from graphtally.operators.components import component_leaders
 from graphtally.operators.peaks import window_peaks
 from graphtally.operators.phases import election_traffic, phase_survival
-from graphtally.operators.rings import ring_links
+from graphtally.operators.rings import election_times, ring_links
 from graphtally.sources.stored import read_table
 from tests.helpers import MAX_LONG, MIN_LONG, assert_rows, rows_of, table
 
@@ -49,6 +49,16 @@ def test_invalid_rings_are_quarantined_with_the_reason(spark, tmp_path):
     assert_rows(read_table(spark, f"{tmp_path}/quarantine"), [(1, "zero_uid"), (2, "duplicate_uid")])
 
 
+def test_an_election_waits_for_the_slower_side_of_every_phase(spark, either_size):
+    rings = [zip(RING_OF_FIVE, [1, 2, 3, 4, 5]), [(7, 3)], [(1, None), (2, -4), (3, 2)], [(0, 1), (4, 1)]]
+    rows = [(ring_id, i * 9, *member) for ring_id, ring in enumerate(rings) for i, member in enumerate(ring)]
+    probing = max(4 + 5, 4 + 3) + max(4 + 10 + 1, 4 + 6 + 2) + max(4 + 16 + 3, 4 + 12 + 5)
+    assert_rows(
+        election_times(table(spark, "ring_members", rows + rows[:3])),
+        [(0, 5, 5, 3, probing + 15, probing + 30), (1, 7, 1, 0, 3, 6), (2, 3, 3, 2, 6, 8)],
+    )
+
+
 @pytest.mark.parametrize("radius, circular", [(1, True), (4, True), (11, True), (3, False)])
 def test_peaks_across_segment_borders(spark, radius, circular):
     rings = varied_rings()

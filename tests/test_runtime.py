@@ -96,6 +96,19 @@ def test_split_windows_equal_plain_windows(skewed, monkeypatch, most_hot_keys):
     )
 
 
+def test_parts_of_a_split_group_are_numbered_apart_and_share_its_maximum(skewed):
+    rows = skewed.withColumn("part", F.expr("pmod(value, 3)"))
+    parts = OrderedGroups(rows, Grouping.measure(rows, "key"), ["turn"], within=["part"])
+    in_part = Window.partitionBy("key", "part")
+    plain = rows.select(
+        "*",
+        F.row_number().over(in_part.orderBy("turn")),
+        F.count("*").over(in_part),
+        F.max("value").over(Window.partitionBy("key")),
+    )
+    assert rows_of(parts.with_place(top="value")) == rows_of(plain)
+
+
 def test_staged_aggregates_of_hot_and_ordinary_keys_can_be_joined_twice(spark, as_if_large, dirty_dir):
     replies, votes = load(spark, dirty_dir, "prepare_replies"), load(spark, dirty_dir, "votes")
     prepared = prepared_ballots(replies)

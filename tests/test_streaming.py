@@ -19,7 +19,7 @@ from graphtally.sources.tables import watch_parquet
 from graphtally.streaming import ballots, graphs, versions
 from tests.brute_force import distance, leaders, true_ranks
 from tests.dirty_tables import make_tables
-from tests.helpers import arrow_table, assert_rows, at, neighbour_sets, rows_of, table
+from tests.helpers import arrow_table, assert_maximal_independent, assert_rows, at, neighbour_sets, rows_of, table
 
 
 class Feed:
@@ -184,6 +184,20 @@ def test_merged_components_take_the_larger_leader(spark, either_size, tmp_path):
         assert_rows(feed.read("leaders"), leaders(neighbour_sets(seen)).items())
 
 
+def test_a_member_leaves_the_live_set_only_for_one_that_stays(spark, as_if_large, tmp_path):
+    feed = Feed(spark, tmp_path, graphs.stream_independent_set, "peer_links")
+    lone, leaves = [(500, None), (600, 600)], [(500, 501), (500, 502), (501, 502), (600, 601), (500, 700), (600, 700)]
+    seen, members = [], set()
+    for part, extra in zip(thirds(make_tables(seed=2)["peer_links"]), [lone, leaves, [(600, 500)]]):
+        feed.deliver(part + extra)
+        seen += part + extra
+        around, status = neighbour_sets(seen), rows_of(feed.read("status"))
+        assert len(status) == len(around)
+        assert_maximal_independent(around, dict(status))
+        earlier, members = members, {vertex for vertex, in_set in status if in_set}
+        assert all(around[vertex] & earlier & members for vertex in earlier - members)
+
+
 def test_published_ranks_stay_within_their_bound(spark, tmp_path):
     tables, seen = make_tables(seed=2), []
     links = table(spark, "links", tables["links"])

@@ -5,9 +5,15 @@ import pyarrow.parquet as pq
 from graphtally.jobs.decrees import settle_decrees, tally_votes
 from graphtally.operators.decrees import proposal_values
 from graphtally.operators.quorums import ballot_outcomes, quorum, quorum_by_deadline
-from graphtally.operators.vote_audits import conflicting_decisions, unpromised_votes
+from graphtally.operators.vote_audits import (
+    conflicting_decisions,
+    forgotten_votes,
+    overtaken_ballots,
+    stale_promises,
+    unpromised_votes,
+)
 from graphtally.sources.stored import read_table
-from tests.helpers import arrow_table, assert_rows, at, rows_of, table
+from tests.helpers import arrow_table, assert_rows, at, physical_plan, rows_of, table
 
 
 def ballot(decree, number, val, n_voters, opened, deadline, times):
@@ -44,6 +50,10 @@ def test_only_ballots_with_a_long_enough_timer_decide(spark):
     assert_rows(quorum_by_deadline(votes), [(1, 1, 3, at(14.4)), (2, 4, 4, at(29)), (3, 4, 8, at(29))])
 
 
+def test_ordinary_ballots_are_decided_on_one_shuffle(spark):
+    assert physical_plan(quorum_by_deadline(table(spark, "votes", SCENARIOS))).count("Exchange") == 1
+
+
 def test_outcomes_at_the_edges(spark):
     votes = [
         *ballot(1, 1, 7, 3, 0, 5, [("a", 0), ("b", 4.999999)]),
@@ -98,6 +108,41 @@ def test_a_promise_binds_from_its_own_instant(spark):
     )
 
 
+def test_a_resent_promise_is_not_stale(spark):
+    replies = [
+        *request(1, 1, 1, 3, [("a", 0, 0, -1), ("a", 4, 0, -1), ("b", 3, 0, -1), ("c", 2, 0, -1)]),
+        *request(1, 2, 2, 3, [("a", 2, 0, -1), ("b", 2, 0, -1), ("c", 2, 0, -1)]),
+        *request(1, 2, 3, 3, [("a", 3, 0, -1), ("b", None, 0, -1), (None, 3, 0, -1)]),
+    ]
+    assert_rows(
+        stale_promises(table(spark, "prepare_replies", replies)),
+        [(1, 1, 1, "b", at(3), 2, "lower_ballot"), (1, 2, 3, "a", at(3), 2, "same_ballot")],
+    )
+
+
+def test_a_reply_must_report_the_highest_vote_cast_before_it(spark):
+    votes = ballot(1, 2, 7, 5, 0, 5, [("a", 1), ("b", 1), ("c", 1), ("d", 3)]) + ballot(1, 2, None, 5, 0, 5, [("e", 1)])
+    replies = request(1, 3, 1, 5, [("a", 3, 2, 7), ("b", 3, 1, 6), ("c", 3, 0, -1), ("d", 3, 0, -1), ("e", 3, 0, -1)])
+    assert_rows(
+        forgotten_votes(table(spark, "prepare_replies", replies), table(spark, "votes", votes)),
+        [(1, 3, 1, "b", at(3), 1, 2), (1, 3, 1, "c", at(3), None, 2)],
+    )
+
+
+def test_a_ballot_is_overtaken_only_while_it_is_undecided(spark, either_size):
+    votes = [
+        *ballot(1, 1, 7, 1, 0, 5, [("a", 1)]),
+        *ballot(1, 2, 7, 3, 2, 7, [("a", 3)]),
+        *ballot(1, 3, 7, 1, 6, 11, [("a", 8)]),
+        *ballot(1, 4, 7, 3, 4, 9, [("a", 5)]),
+        *ballot(1, 5, 7, 3, 9, 14, [("a", 9)]),
+    ]
+    assert_rows(
+        overtaken_ballots(table(spark, "prepare_replies", []), table(spark, "votes", votes)),
+        [(1, 2, False, 4, at(4)), (1, 3, True, 4, at(4))],
+    )
+
+
 def test_settling_upserts_by_decree_and_can_be_repeated(spark, tmp_path):
     def settle(name, replies, votes):
         replies_path, votes_path = f"{tmp_path}/{name}-replies", f"{tmp_path}/{name}-votes"
