@@ -60,4 +60,6 @@ def apply_changes(links: DataFrame, changes: DataFrame) -> DataFrame:
 
 def unusable_changes(changes: DataFrame) -> DataFrame:
     """The changes that neither delete their pair nor give it a usable weight, once each."""
-    return changes.where(~F.col("is_deleted") & ~is_weight("weight")).distinct()
+    # Parquet statistics leave NaN out, so a test of the range alone would let the reader skip such rows.
+    unusable = F.isnan("weight") | ~is_weight("weight")
+    return changes.where(~F.col("is_deleted") & unusable).distinct()

@@ -44,7 +44,8 @@ def rejected_links(links: DataFrame) -> DataFrame:
 def rankable_links(links: DataFrame) -> DataFrame:
     """The usable links, less those of sources whose weights total 0."""
     usable = usable_links(links)
-    positive, weightless = usable.where("weight > 0"), usable.where("weight = 0")
+    # Not "= 0", for which the Parquet reader would skip a weight of -0.0.
+    positive, weightless = usable.where("weight > 0"), usable.where("weight <= 0")
     sources = positive.select("src").distinct()
     return positive.union(Grouping.measure(weightless, "src").join(weightless, sources, "semi"))
 

@@ -22,8 +22,15 @@ SCHEMAS = {
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read the Parquet file or folder at ``path`` with the schema of ``table``."""
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    """Read the Parquet file or folder at ``path``, which must have all columns of ``table``, with that schema.
+
+    Spark reads a missing column as null, and a job would then replace its previous result with an empty one.
+    """
+    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+    found = {name.lower() for name in spark.read.parquet(path).columns}
+    if missing := [name for name in rows.columns if name not in found]:
+        raise ValueError(f"{path} is no {table} table: it lacks {', '.join(missing)}")
+    return rows
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -32,7 +39,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``table`` from a folder of input tables."""
-    return read_parquet(spark, table_path(data_dir, table), table)
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def load_vector(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

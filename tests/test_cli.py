@@ -54,3 +54,9 @@ def test_a_named_query_is_shown(spark, dirty_dir, capsys):
 def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert main(["rank-files", f"{tmp_path}/nowhere", str(tmp_path)]) == 1
     assert "nowhere" in capsys.readouterr().err
+
+
+def test_a_table_of_the_wrong_kind_is_refused_before_anything_is_written(spark, dirty_dir, tmp_path, capsys):
+    assert main(["rank-links", f"{dirty_dir}/peer_links.parquet", str(tmp_path)]) == 1
+    assert "lacks weight" in capsys.readouterr().err
+    assert not list(tmp_path.iterdir())

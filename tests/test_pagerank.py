@@ -1,5 +1,6 @@
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from graphtally.jobs.ranking import rank_edge_files, rank_link_table, rank_resumably
@@ -10,7 +11,7 @@ from graphtally.plans import ranking as queries
 from graphtally.sources.stored import read_table
 from graphtally.sources.tables import load
 from tests.brute_force import distance, true_ranks
-from tests.helpers import assert_rows, data_dir, ids, physical_plan, rows_of, settings, table
+from tests.helpers import arrow_table, assert_rows, data_dir, ids, physical_plan, rows_of, settings, table
 
 # Four vertices, with a self-loop at 1 and a dead end at 4.
 SAMPLE = [(1, 2, 5.2), (1, 4, 3.0), (1, 3, 2.5), (1, 1, 2.0), (2, 3, 1.0), (2, 4, 4.3), (3, 1, 2.0), (3, 2, 2.3)]
@@ -71,6 +72,11 @@ def test_a_weightless_link_makes_a_vertex_only_if_its_source_has_weight(spark):
     assert scores(pagerank(links, max_iterations=1).ranks).keys() == {1, 2, 3}
 
 
+def test_a_stored_weight_of_negative_zero_is_weightless(spark, tmp_path):
+    pq.write_table(arrow_table("links", [(1, 2, 1.0), (1, 3, -0.0)]), tmp_path / "links.parquet")
+    assert_rows(dangling_vertices(load(spark, str(tmp_path), "links")), [(2,), (3,)])
+
+
 def test_weights_whose_total_overflows_still_share_out(spark):
     links = table(spark, "links", [(1, 2, 1.5e308), (1, 3, 0.5e308), (2, 1, 5e-324), (2, 3, 5e-324)])
     assert_rows(normalize_weights(links).drop("weight"), [(1, 2, 0.75), (1, 3, 0.25), (2, 1, 0.5), (2, 3, 0.5)])
