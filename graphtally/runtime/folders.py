@@ -23,6 +23,12 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def absolute_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, escaped, as readers other than Spark's need it."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     filesystem, path = _resolve(spark, folder)
