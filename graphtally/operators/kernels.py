@@ -32,7 +32,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
-def _connected_labels(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+def connected_labels(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """Label ``0..n-1`` by the smallest index connected to it, by hooking trees together and flattening them."""
     labels = np.arange(n)
     while len(a):
@@ -53,7 +53,7 @@ def local_roots(batches: Iterable[pa.RecordBatch], chunk_rows: int) -> Iterator[
         src, dst, draw = (column.to_numpy() for column in chunk.columns)
         encoded = pa.array(np.concatenate([src, dst])).dictionary_encode()
         a, b = np.split(encoded.indices.to_numpy().astype(np.intp), 2)
-        piece = _connected_labels(a, b, len(encoded.dictionary))
+        piece = connected_labels(a, b, len(encoded.dictionary))
 
         best_draw = np.full(len(piece), np.iinfo(np.int64).min)
         np.maximum.at(best_draw, piece[a], draw)
