@@ -10,6 +10,8 @@ import pyarrow as pa
 
 Ragged = tuple[np.ndarray, np.ndarray]
 
+GROUP_ROWS = 4095
+
 # Odd multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
@@ -67,12 +69,12 @@ def lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: fl
     return np.where(keys[places] == wanted, values[places], default)
 
 
-def row_groups(offsets: np.ndarray, most_values: int, most_rows: int = 4096) -> Iterator[slice]:
-    """Consecutive slices of rows within both limits. A row with more values than allowed stands alone."""
+def row_groups(offsets: np.ndarray, most_values: int) -> Iterator[slice]:
+    """Consecutive slices of at most ``GROUP_ROWS`` rows and ``most_values`` values. A longer row stands alone."""
     first, rows = 0, len(offsets) - 1
     while first < rows:
         fitting = int(np.searchsorted(offsets, offsets[first] + most_values, "right")) - 1
-        end = min(max(fitting, first + 1), first + most_rows)
+        end = min(max(fitting, first + 1), first + GROUP_ROWS)
         yield slice(first, end)
         first = end
 

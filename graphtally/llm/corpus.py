@@ -1,14 +1,13 @@
-"""What all corpus operators share: the rules for ids and texts, bounded samples, and scratch tables."""
+"""What all corpus operators share: the rules for ids and texts, and scratch tables."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphtally.runtime.scratch import Saved, save
 
-# A word is a run of characters other than ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-SPACES = r"[\x20\x09-\x0D]+"
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -17,36 +16,35 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
-def one_row_per_id(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
-    """``key`` and ``columns``, without rows that lack the key. Of rows that share one, the greatest stays.
+def one_row_per_id(rows: DataFrame, key: str, content: Column, *others: str) -> DataFrame:
+    """``key``, ``content`` and ``others`` for rows with a key. Of rows that share one, the greatest content stays.
 
     The keys are checked first, so that a table without repeats is not shuffled.
     """
-    rows = rows.select(F.col(key).cast("long").alias(key), *columns).where(F.col(key).isNotNull())
+    rows = rows.select(F.col(key).cast("long").alias(key), content, *others).where(F.col(key).isNotNull())
     if not rows.groupBy(key).count().where("count > 1").count():
         return rows
-    greatest_first = Window.partitionBy(key).orderBy(*map(F.desc, rows.columns))
-    # Exact repeats are combined on the map side, so that they do not pile up in the window.
-    return rows.distinct().withColumn("_place", F.row_number().over(greatest_first)).where("_place = 1").drop("_place")
+    order = F.struct(rows.columns[1], F.struct(key, *others).cast("string"))
+    return rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), order).alias("row")).select("row.*")
 
 
-def identified_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id, text``, with one row per id and no nulls."""
-    return one_row_per_id(docs, "doc_id", whole_text())
+def identified_texts(docs: DataFrame, *others: str) -> DataFrame:
+    """``doc_id``, ``text`` and ``others``, with one row per id and neither of the first two null."""
+    return one_row_per_id(docs, "doc_id", whole_text(), *others)
 
 
-def sample_ids(rows: DataFrame, most: int, seed: int = 0) -> DataFrame:
-    """The at most ``most`` distinct ``doc_id`` values with the lowest hashes, whatever the partitioning."""
-    ids = rows.select("doc_id").dropna().distinct()
-    return ids.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(most)
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write in the block when it is done. They can be as large as the corpus."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def settle(rows: DataFrame, **metrics: str) -> Saved:
-    """Write a scratch table and free the shuffle files that led to it, which are often as large as the corpus."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    """Write a scratch table to the shared folder, and free the shuffles that led to it."""
+    with freeing_shuffles(rows.sparkSession):
         return save(rows, **metrics)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)

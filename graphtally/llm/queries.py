@@ -4,13 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphtally.llm.byte_bpe import encode_and_decode
+from graphtally.llm.jaccard import jaccard_join
+from graphtally.llm.language import LanguageIdentifier, fit_language_identifier
+from graphtally.llm.line_rules import apply_quality_rules
 from graphtally.llm.packing import cut_pieces, place_pieces
+from graphtally.llm.quality import fit_quality_classifier
+from graphtally.llm.repeats import remove_repeats
 from graphtally.llm.token_files import read_token_files, write_token_files
 from graphtally.llm.tokenizing import tokenizer_file
+from graphtally.llm.top_k import quantize, top_inner_products
+from graphtally.llm.toxicity import ToxicityClassifier, fit_toxicity_classifier
 from graphtally.runtime.scratch import scratch_folder
 from graphtally.runtime.sizing import estimated_bytes
 from graphtally.sources.tables import table_path
 
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
+
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -43,7 +53,91 @@ def byte_bpe_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """``docs`` as pieces of at most 1,024 byte-level BPE ids, each document ending in id 0, with their checksums."""
+    pieces = cut_pieces(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    return pieces.select("doc_id", "start", "length", _ids_crc32(), "doc_tokens", "packed_ids")
+
+
 def packed_piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
-    pieces = cut_pieces(load_documents(spark, sf_dir), tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    return place_pieces(pieces.select("doc_id", "start", "length", _ids_crc32(), "doc_tokens"))
+    return place_pieces(training_pieces(load_documents(spark, sf_dir)).drop("packed_ids"))
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, by a Jaccard similarity of 0.9 on three-word shingles."""
+    return jaccard_join(load_documents(spark, sf_dir), words=3, threshold=0.9).components()
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth embedding, among all embeddings."""
+    vectors = quantize(spark.read.parquet(table_path(sf_dir, "embeddings")), scale=256)
+    return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text measures, and whether it survives them and the loss of its host's boilerplate."""
+    return apply_quality_rules(load_documents(spark, sf_dir)).drop("clean_text")
+
+
+def repeat_removal_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes seen earlier in the corpus, with a digest of the rest."""
+    return remove_repeats(load_documents(spark, sf_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether the row's id falls into this fold. A null id falls into none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
+def _language_held_out() -> Column:
+    return _in_fold(4, 2)
+
+
+def _label_held_out() -> Column:
+    return _in_fold(5, 0)
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "labels")).where(~_label_held_out())
+
+
+def _predictions(scored: DataFrame, positive_from: float) -> DataFrame:
+    predicted = (F.col("score") >= positive_from).cast("int").alias("predicted")
+    return scored.select("doc_id", _label_held_out(), "score", predicted)
+
+
+def language_identifier(spark: SparkSession, data_dir: str) -> LanguageIdentifier:
+    """The identifier learned from the three quarters of the folder's documents that are not held out."""
+    return fit_language_identifier(load_documents(spark, data_dir).where(~_language_held_out()))
+
+
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> ToxicityClassifier:
+    """The classifier learned from the toxic labels that are not held out. Clean labels only set its prior."""
+    labels = _training_labels(spark, data_dir)
+    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    return fit_toxicity_classifier(docs, labels.where("toxic = 1"), prior)
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's closest language, and whether even that one is rejected."""
+    identified = language_identifier(spark, sf_dir).identify(load_documents(spark, sf_dir))
+    return identified.select("doc_id", _language_held_out(), "lang_pred", "score", "rejected", "bits_per_char")
+
+
+def toxicity_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict."""
+    return _predictions(toxicity_classifier(spark, sf_dir).score(load_documents(spark, sf_dir)), TOXIC_FROM)
+
+
+def quality_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, by the vote of labelled documents that are not held out."""
+    docs = load_documents(spark, sf_dir)
+    return _predictions(fit_quality_classifier(docs, _training_labels(spark, sf_dir)).score(docs), GOOD_FROM)

@@ -2,6 +2,8 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import Generic, TypeVar
 
 import numpy as np
@@ -36,7 +38,12 @@ class PerWorker(Generic[Value]):
 
 
 def slices(column: pa.Array, most_values: int = SLICE_BYTES) -> Iterator[slice]:
-    """Row slices that hold at most so many bytes or list elements of ``column``, or else one row."""
+    """Row slices that hold at most so many bytes or list elements of ``column``, or else one row.
+
+    A struct is measured by its first field.
+    """
+    if pa.types.is_struct(column.type):
+        column = column.field(0)
     _, offsets = from_lists(column) if pa.types.is_list(column.type) else from_binary(column)
     return row_groups(offsets, most_values)
 
@@ -57,6 +64,12 @@ def keyed_slices(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[tuple
             yield tuple(column[start] for column in columns), batch[start:end]
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Each key with all its rows, from batches that are sorted by it. The caller keeps groups bounded."""
+    for value, parts in groupby(keyed_slices(batches, *key), itemgetter(0)):
+        yield value, pa.concat_batches([part for _, part in parts])
+
+
 def _arrow_columns(columns: Columns, schema: pa.Schema) -> list[pa.Array]:
     return [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
