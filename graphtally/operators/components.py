@@ -90,9 +90,9 @@ def component_labels(edges: DataFrame, vertices: DataFrame | None = None, max_pa
 
 def components(edges: DataFrame, vertices: DataFrame | None = None, max_passes: int = MAX_PASSES) -> DataFrame:
     """``id, leader, size`` for every end in ``edges`` and every id in ``vertices``."""
-    labels = component_labels(edges, vertices, max_passes).rows
-    summary = labels.groupBy("label").agg(F.max("id").alias("leader"), F.count("*").alias("size"))
-    return Grouping.measure(labels, "label").join(labels, summary).select("id", "leader", "size")
+    labels = component_labels(edges, vertices, max_passes)
+    summary = labels.rows.groupBy("label").agg(F.max("id").alias("leader"), F.count("*").alias("size"))
+    return Grouping.measure(labels, "label").join(labels.rows, summary).select("id", "leader", "size")
 
 
 def component_leaders(edges: DataFrame, vertices: DataFrame | None = None, max_passes: int = MAX_PASSES) -> DataFrame:

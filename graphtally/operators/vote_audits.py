@@ -24,10 +24,10 @@ def conflicting_decisions(votes: DataFrame) -> DataFrame:
         first = F.min(F.struct("decided_at", "ballot")).alias("first")
         return decisions.groupBy("decree_id", "val").agg(first).select("decree_id", "val", "first.*")
 
-    decisions = save(quorum_by_deadline(votes)).rows
+    decisions = save(quorum_by_deadline(votes))
     decrees = Grouping.measure(decisions, "decree_id")
     return (
-        OrderedGroups(decisions, decrees, ["decided_at", "ballot", "val"], first_per_value)
+        OrderedGroups(decisions.rows, decrees, ["decided_at", "ballot", "val"], first_per_value)
         .with_place()
         .where("size > 1 AND place <= 2")
         .groupBy("decree_id", F.col("size").alias("n_values"))

@@ -5,10 +5,12 @@ iteration at most, and the optimizer sees true sizes instead of estimates that m
 """
 
 import tempfile
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,16 +25,22 @@ _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
+@cache
+def _own_local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='graphtally-')}"
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    if context.master.startswith("local"):
+        return configured or _own_local_folder()
+    if not configured:
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="graphtally-"))
-    return context.getCheckpointDir()
+    if configured.startswith("file:"):
+        warnings.warn(f"{configured} must be the same mounted folder on every machine", stacklevel=1)
+    return configured
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:

@@ -1,85 +1,96 @@
 """Find the keys that are too large for one task, and join on them without piling their rows up."""
 
-from collections.abc import Callable
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphtally.runtime.sizing import estimated_bytes, rows_per_task, shuffle_partitions
+from graphtally.runtime.scratch import Saved
+from graphtally.runtime.sizing import rows_per_task, shuffle_partitions
 from graphtally.runtime.unions import plain_union
 
 SALT = "_salt"
-MOST_HOT_KEYS = 1000
-MOST_SHARDS = 16_384
 _SAMPLED_ROWS_AT_LIMIT = 100
-_BYTES_PER_ROW = 16
+_SHARDS_PER_PARTITION = 8
 
 
-def _sample_key_sizes(keys: DataFrame, limit: int) -> tuple[int, dict[int, int]]:
-    """From a thin sample, estimate the number of rows, and by key hash those of the largest keys above ``limit``."""
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    largest = (
-        keys.sample(fraction, seed=0)
-        .select(F.xxhash64(*keys.columns).alias("key"))
-        .rollup("key")
-        .count()
-        .where(f"key IS NULL OR count > {limit * fraction}")
-        .orderBy(F.desc("count"))
-        .take(MOST_HOT_KEYS + 1)
-    )
-    sizes = {key: round(count / fraction) for key, count in largest}
-    return sizes.pop(None, 0), sizes
+def _largest(counts: DataFrame, above: float) -> dict[int | None, int]:
+    """The ``key, count`` rows that can be hot, and a total under the null key if there is one.
+
+    A hot key fills more than half an average partition, so there are fewer of them than twice the partitions.
+    """
+    most = 2 * shuffle_partitions(counts.sparkSession)
+    return dict(counts.where(f"key IS NULL OR count > {above}").orderBy(F.desc("count")).take(most + 1))
 
 
 @dataclass(frozen=True)
 class Grouping:
-    """Key columns, and the hashes of their hot values.
+    """Key columns, and for the hash of each hot value the number of shards that its rows are dealt over.
 
+    A key is hot if it has more rows than one task should get, and more than half an average shuffle partition.
     Which keys count as hot changes only where rows are processed, never the result. So a grouping measured on a
     raw table also serves every table filtered or deduplicated from it.
     """
 
     columns: tuple[str, ...]
     types: tuple[str, ...]
-    hot: tuple[int, ...]
-    shards: int
-    estimated_rows: int
+    hot: Mapping[int, int]
 
     @classmethod
-    def measure(cls, rows: DataFrame, *columns: str) -> "Grouping":
-        """Find the keys with more rows than one task should get, and more than half an average shuffle partition.
+    def measure(cls, rows: DataFrame | Saved, *columns: str) -> "Grouping":
+        """Find the hot keys in a thin sample. A scratch table is not read if all its rows together fit one task."""
+        keys = (rows.rows if isinstance(rows, Saved) else rows).select(*columns)
+        limit = rows_per_task(keys.sparkSession)
+        if isinstance(rows, Saved) and rows.count <= limit:
+            return cls._of_sizes(keys, {}, rows.count)
+        fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+        sampled = keys.sample(fraction, seed=0).select(F.xxhash64(*columns).alias("key"))
+        sizes = _largest(sampled.rollup("key").count(), limit * fraction)
+        total = sizes.pop(None, 0)
+        return cls._of_sizes(keys, sizes, total)
 
-        An input so small that one task reads all of it is not looked at, since no key can be larger than that.
-        """
-        spark = rows.sparkSession
-        limit, partitions = rows_per_task(spark), shuffle_partitions(spark)
-        types = tuple(dict(rows.dtypes)[name] for name in columns)
-        if (size := estimated_bytes(rows)) <= limit * _BYTES_PER_ROW:
-            return cls(columns, types, hot=(), shards=1, estimated_rows=size // _BYTES_PER_ROW)
-        total, largest = _sample_key_sizes(rows.select(*columns), limit)
-        hot = tuple(key for key, key_rows in largest.items() if key_rows > total / partitions / 2)
-        return cls(columns, types, hot, shards=min(8 * partitions, MOST_SHARDS), estimated_rows=total)
+    @classmethod
+    def from_counts(cls, counts: DataFrame, total: int, largest: int, *columns: str) -> "Grouping":
+        """The hot keys of a table with ``total`` rows, from each key's ``count``, of which the ``largest`` is known."""
+        limit = rows_per_task(counts.sparkSession)
+        sizes = _largest(counts.select(F.xxhash64(*columns).alias("key"), "count"), limit) if largest > limit else {}
+        return cls._of_sizes(counts.select(*columns), sizes, total)
+
+    @classmethod
+    def _of_sizes(cls, keys: DataFrame, sizes: Mapping[int, int], total: int) -> "Grouping":
+        partitions = shuffle_partitions(keys.sparkSession)
+        filled = {key: partitions * size / total for key, size in sizes.items()}
+        # Powers of two, so that however many keys there are, they fall into a few sets to test against.
+        shards = {key: 1 << math.ceil(math.log2(_SHARDS_PER_PARTITION * n)) for key, n in filled.items() if n > 0.5}
+        return cls(*zip(*keys.dtypes), shards)
 
     @property
     def salted_columns(self) -> list[str]:
         """The join key between ``scatter`` and ``replicate`` results."""
         return [*self.columns, SALT] if self.hot else list(self.columns)
 
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        # Equal numbers of different widths hash differently, so keys are brought to the types that were measured.
+        keys = ", ".join(f"try_cast(`{name}` AS {data_type})" for name, data_type in zip(self.columns, self.types))
+        return F.expr(f"xxhash64({keys}) IN ({', '.join(f'{key}L' for key in sorted(hashes))})")
+
     def is_hot(self) -> Column:
         """Whether a row's key is one of the hot ones; never null."""
-        if not self.hot:
-            return F.lit(False)
-        # Equal numbers of different widths hash differently, so keys are brought to the types that were measured.
-        keys = (F.col(name).try_cast(data_type) for name, data_type in zip(self.columns, self.types))
-        return F.xxhash64(*keys).isin(list(self.hot))
+        return self._is_among(self.hot) if self.hot else F.lit(False)
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of ordinary keys, partitioned by key, and those of hot keys, where they are.
+    def shards(self) -> Column:
+        """The number of shards of a row's key, which is 1 unless the key is hot."""
+        keys_with = defaultdict(list)
+        for key, shards in self.hot.items():
+            keys_with[shards].append(key)
+        return F.coalesce(*(F.when(self._is_among(keys), shards) for shards, keys in keys_with.items()), F.lit(1))
 
-        Once there are too many hot keys to list, all keys count as hot.
-        """
-        hot = F.lit(True) if len(self.hot) >= MOST_HOT_KEYS else self.is_hot()
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, partitioned by key, and those of hot keys, where they are."""
+        hot = self.is_hot()
         return rows.where(~hot).repartition(*self.columns), rows.where(hot)
 
     def aggregate(self, rows: DataFrame, in_stages: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -98,15 +109,14 @@ class Grouping:
         """
         if not self.hot:
             return rows
-        shard = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.shards))
+        shard = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), self.shards()).cast("int")
         return rows.withColumn(SALT, F.when(self.is_hot(), shard).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Copy the row of each hot key to all its shards."""
         if not self.hot:
             return table
-        last_shard = F.when(self.is_hot(), self.shards - 1).otherwise(0)
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_shard)))
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.shards() - 1)))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join many ``rows`` to a ``table`` of few rows per key. ``how`` is inner, left, semi or anti."""
@@ -117,3 +127,10 @@ class Grouping:
     def on(self, *columns: str) -> "Grouping":
         """The same keys under other column names."""
         return replace(self, columns=columns)
+
+
+def join_saved(rows: DataFrame, table: Saved, column: str, how: str = "inner") -> DataFrame:
+    """Join many ``rows`` to a scratch table: by broadcast if its counted rows fit one task, and salted otherwise."""
+    if table.count <= rows_per_task(rows.sparkSession):
+        return rows.join(F.broadcast(table.rows), column, how)
+    return Grouping.measure(rows, column).join(rows, table.rows, how)

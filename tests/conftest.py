@@ -10,10 +10,9 @@ AS_IF_LARGE = {ROWS_PER_TASK: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = get_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.buffer.pageSize": "2m"}
-    )
+def spark(tmp_path_factory):
+    small = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.buffer.pageSize": "2m"}
+    session = get_session("local[*]", {**small, "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphtally.operators.decrees import prepared_ballots
-from graphtally.runtime import skew
 from graphtally.runtime.ordered import OrderedGroups
 from graphtally.runtime.scratch import save, scratch_scope, shared_folder
 from graphtally.runtime.sizing import ROWS_PER_TASK
-from graphtally.runtime.skew import Grouping
+from graphtally.runtime.skew import SALT, Grouping
 from graphtally.sources.tables import load
 from tests.helpers import rows_of, settings
 
@@ -53,6 +52,12 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(cluster)
 
 
+def test_a_file_path_on_a_cluster_draws_a_warning():
+    cluster = SimpleNamespace(conf={"spark.checkpoint.dir": "file:/mnt/x"}, sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.warns(UserWarning, match="every machine"):
+        assert shared_folder(cluster) == "file:/mnt/x"
+
+
 def test_only_the_hot_key_is_found(skewed):
     keys = Grouping.measure(skewed, "key")
     assert rows_of(skewed.where(keys.is_hot()).select("key").distinct()) == [(0,)]
@@ -73,11 +78,27 @@ def test_salted_join_equals_plain_join(spark, skewed, how):
     assert rows_of(salted) == rows_of(skewed.join(lookup, "key", how))
 
 
-@pytest.mark.parametrize("most_hot_keys", [1000, 1], ids=["hot_keys_listed", "too_many_to_list"])
-def test_split_windows_equal_plain_windows(skewed, monkeypatch, most_hot_keys):
-    monkeypatch.setattr(skew, "MOST_HOT_KEYS", most_hot_keys)
-    keys = Grouping.measure(skewed, "key")
-    assert keys.hot
+def test_any_number_of_hot_keys_is_split_each_by_its_size(spark):
+    rows = spark.range(0, 90_000, 1, 4).selectExpr("if(id < 30000, -1, id % 1500) AS key", "id")
+    with settings(spark, {ROWS_PER_TASK: 20, "spark.sql.shuffle.partitions": 4000}):
+        keys = Grouping.measure(rows, "key")
+    used = dict(keys.scatter(rows).groupBy("key").agg(F.count_distinct(SALT)).collect())
+    assert used.pop(-1) > 5000
+    assert len(used) == 1500 and 8 <= min(used.values()) <= max(used.values()) <= 16
+    assert keys.join(rows, rows.select("key").distinct()).count() == 90_000
+
+
+def test_a_hot_key_is_found_in_a_highly_compressed_file(spark, tmp_path):
+    spark.range(0, 2_000_000, 1, 1).selectExpr("7L AS key").write.parquet(f"{tmp_path}/keys")
+    assert sum(file.stat().st_size for file in tmp_path.glob("keys/*.parquet")) < 100_000
+    assert Grouping.measure(spark.read.parquet(f"{tmp_path}/keys"), "key").hot
+
+
+@pytest.mark.parametrize("limit, partitions, hot_keys", [(200, 8, 1), (1, 1000, 997)], ids=["one_hot", "all_hot"])
+def test_split_windows_equal_plain_windows(spark, skewed, limit, partitions, hot_keys):
+    with settings(spark, {ROWS_PER_TASK: limit, "spark.sql.shuffle.partitions": partitions}):
+        keys = Grouping.measure(skewed, "key")
+    assert len(keys.hot) == hot_keys
     groups = OrderedGroups(skewed.union(skewed), keys, ["turn"], DataFrame.distinct)
     window = Window.partitionBy("key").orderBy("turn")
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
