@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every later occurrence of 100 bytes, in whole characters, and recount ``n_chars``.
 
-    A document that loses all its text goes. A null text becomes empty and stays. Ids are treated as in the stage before.
+    A document that loses all its text goes. A null text becomes empty and stays. Ids are treated as above.
     """
     return (
         remove_repeats(docs, whole_characters=True, carry=("lang", "source"))
@@ -55,7 +55,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every document, with its token ids and its place in a sequence of at most 1,024 tokens.
 
-    A null or empty text is one piece with the end id. Ids are treated as in the stages before.
+    A null or empty text is one piece with the end id. Ids are treated as above.
     """
     return place_pieces(training_pieces(docs))
 

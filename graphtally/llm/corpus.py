@@ -35,7 +35,7 @@ def identified_texts(docs: DataFrame, *others: str) -> DataFrame:
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write in the block when it is done. They can be as large as the corpus."""
+    """Have Spark free the shuffle files of each write in the block, which can be as large as the corpus."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -156,7 +156,7 @@ def jaccard_join(
     fragments: int = FRAGMENTS,
     block_documents: int = BLOCK_DOCUMENTS,
 ) -> JaccardJoin:
-    """Link the documents whose sets of shingles of so many ``words`` have a Jaccard similarity of ``threshold`` or more.
+    """Link the documents whose shingles of so many ``words`` have a Jaccard similarity of ``threshold`` or more.
 
     The comparison is made in integers, so a pair right at the threshold links. ``fragments`` and ``block_documents``
     shape the tasks and never change the result.

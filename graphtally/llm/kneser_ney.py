@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from graphtally.llm.arrays import Ragged, from_binary, lookup, mix, offsets_of, ranges
 
 ORDER = 4
+SYMBOL_BITS = 16
 
-_SYMBOL_BITS = 16
 _SPACE = ord(" ")
 _FIRST_SURROGATE, _SURROGATES = 0xD800, 0x800
 
@@ -26,7 +26,7 @@ def _symbol(character: str) -> int:
     if unicodedata.category(character)[0] not in "LM":
         return _SPACE
     code = ord(character.lower()[0])
-    return code if code >> _SYMBOL_BITS == 0 else _FIRST_SURROGATE + code % _SURROGATES
+    return code if code >> SYMBOL_BITS == 0 else _FIRST_SURROGATE + code % _SURROGATES
 
 
 def character_grams(texts: pa.Array) -> Ragged:
@@ -49,7 +49,7 @@ def character_grams(texts: pa.Array) -> Ragged:
 
 
 def _context(grams: np.ndarray, order: int) -> np.ndarray:
-    return grams & np.uint64((1 << _SYMBOL_BITS * (order - 1)) - 1)
+    return grams & np.uint64((1 << SYMBOL_BITS * (order - 1)) - 1)
 
 
 @dataclass(frozen=True)
@@ -72,20 +72,27 @@ class CharacterModel:
     leftovers: dict[int, _HashArray]
 
     @classmethod
-    def estimate(cls, grams: np.ndarray, counts: np.ndarray, pruned: int = 0) -> "CharacterModel":
+    def estimate(
+        cls, grams: np.ndarray, counts: np.ndarray, pruned: int = 0, alphabet: Sequence[int] = ()
+    ) -> "CharacterModel":
         """From distinct four-grams and their counts. Lower orders count the different histories they follow.
 
-        The share of the ``pruned`` occurrences, whose four-grams are not listed, is left to the lower orders.
+        The share of the ``pruned`` occurrences, whose four-grams are not listed, is left to the lower orders. The
+        lowest covers the ``alphabet`` even where pruning has left no four-gram that ends in a character.
         """
-        shares, leftovers, listed = {}, {}, counts.sum() / (counts.sum() + pruned)
+        shares, leftovers = {}, {}
         for order in range(ORDER, 0, -1):
             once, twice = np.count_nonzero(counts == 1) + 1, np.count_nonzero(counts == 2) + 1
             discount = once / (once + 2 * twice)
+            listed = counts.sum() / (counts.sum() + pruned) if order == ORDER else 1.0
             contexts, context_of = np.unique(_context(grams, order), return_inverse=True)
-            totals = np.bincount(context_of, counts)
-            shares[order] = _HashArray.of(grams, listed * (counts - discount) / totals[context_of])
-            leftovers[order] = _HashArray.of(contexts, 1 - listed + listed * discount * np.bincount(context_of) / totals)
-            grams, counts = np.unique(grams >> _SYMBOL_BITS, return_counts=True)
+            own_shares = listed * (counts - discount) / np.bincount(context_of, counts)[context_of]
+            shares[order] = _HashArray.of(grams, own_shares)
+            leftovers[order] = _HashArray.of(contexts, 1 - np.bincount(context_of, own_shares))
+
+            shorter = grams >> SYMBOL_BITS
+            unlisted = np.setdiff1d(np.array(alphabet if order == 2 else (), np.uint64), shorter)
+            grams, counts = np.unique(np.concatenate([shorter, unlisted]), return_counts=True)
         return cls(shares, leftovers)
 
 
@@ -93,14 +100,14 @@ def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> Iterat
     """For each model, the probability of each four-gram's last character after the other three."""
     wanted = {}
     for order in range(1, ORDER + 1):
-        shortened = grams >> _SYMBOL_BITS * (ORDER - order)
+        shortened = grams >> SYMBOL_BITS * (ORDER - order)
         wanted[order] = [np.unique(mix(keys), return_inverse=True) for keys in (shortened, _context(shortened, order))]
 
     def find(table: _HashArray, hashes: np.ndarray, places: np.ndarray, default: float) -> np.ndarray:
         return lookup(table.hashes, table.values, hashes, default)[places]
 
     for model in models:
-        probability = np.full(len(grams), 2.0**-_SYMBOL_BITS)
+        probability = np.full(len(grams), 2.0**-SYMBOL_BITS)
         for order, (gram_keys, context_keys) in wanted.items():
             probability *= find(model.leftovers[order], *context_keys, default=1.0)
             probability += find(model.shares[order], *gram_keys, default=0.0)

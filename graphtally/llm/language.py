@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphtally.llm.corpus import settle, whole_text
-from graphtally.llm.kneser_ney import CharacterModel, character_grams, cross_entropies
+from graphtally.llm.kneser_ney import ORDER, SYMBOL_BITS, CharacterModel, character_grams, cross_entropies
 from graphtally.llm.tasks import Columns, PerWorker, annotate, map_batches, slices
+from graphtally.runtime.skew import Grouping
 
 UNDETERMINED = "und"
 MAX_GRAMS = 1_000_000
@@ -26,7 +27,7 @@ _LEAST_LIMIT_BITS = 1.0
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model per language, the cross-entropy typical of its unseen texts, and the excess at which a text is foreign."""
+    """A model per language, the cross-entropy typical of its unseen texts, and the excess that marks a foreign one."""
 
     models: dict[str, CharacterModel]
     typical_bits: dict[str, float] = field(default_factory=dict)
@@ -69,32 +70,37 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield pa.repeat(language, len(grams)), grams.view(np.int64), counts, counts * (not calibrates)
 
 
-def _gram_counts(texts: DataFrame, max_grams: int) -> pa.Table:
-    """``lang, gram, total, fitting`` for the ``max_grams`` four-grams that rank highest in their languages.
-
-    One more row per language, without ``gram``, has the counts of all its four-grams.
-    """
+def _gram_counts(texts: DataFrame, max_grams: int) -> tuple[pa.Table, pa.Table]:
+    """``lang, gram, total, fitting`` for the four-grams that rank highest in their language, and for each character."""
     sums = [F.sum(name).alias(name) for name in ("total", "fitting")]
     partial_counts = map_batches(texts, _count_grams, "lang STRING, gram BIGINT, total BIGINT, fitting BIGINT")
     counts = settle(partial_counts.groupBy("lang", "gram").agg(*sums))
-    # Ranks come from the counts of counts, which are few even where the four-grams are many.
-    as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("total")))
-    ranks = counts.rows.groupBy("lang", "total").count().withColumn("rank", as_frequent - F.col("count"))
-    by_rank = counts.rows.join(ranks, ["lang", "total"]).orderBy("rank", F.xxhash64("gram"), "lang")
-    kept = (by_rank.limit(max_grams) if counts.count > max_grams else counts.rows).select(counts.rows.columns)
-    sizes = counts.rows.groupBy("lang").agg(*sums).join(kept.select("lang").distinct(), "lang")
-    collected = kept.unionByName(sizes, allowMissingColumns=True).toArrow()
+    kept = counts.rows
+    if counts.count > max_grams:
+        # Ranks come from the counts of counts, which are few even where the four-grams are many.
+        as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("total")))
+        ranks = kept.groupBy("lang", "total").count().withColumn("rank", as_frequent - F.col("count"))
+        ranked = Grouping.measure(kept, "lang", "total").join(kept, ranks)
+        kept = ranked.orderBy("rank", F.xxhash64("gram"), "lang").limit(max_grams)
+
+    last_character = F.shiftrightunsigned("gram", SYMBOL_BITS * (ORDER - 1)).alias("gram")
+    languages = F.broadcast(kept.select("lang").distinct())
+    characters = counts.rows.join(languages, "lang").groupBy("lang", last_character).agg(*sums)
+    collected = kept.toArrow(), characters.toArrow()
     counts.discard()
     return collected
 
 
-def _models(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
-    counts, models = counts.filter(pc.greater(counts[column], 0)), {}
-    for language in sorted(counts["lang"].unique().to_pylist()):
-        own = counts.filter(pc.equal(counts["lang"], language))
-        grams, listed = (own.drop_null()[name].to_numpy() for name in ("gram", column))
-        pruned = pc.max(own[column]).as_py() - listed.sum()
-        models[language] = CharacterModel.estimate(grams.view(np.uint64), listed, pruned)
+def _models(four_grams: pa.Table, characters: pa.Table, column: str) -> dict[str, CharacterModel]:
+    def seen(counts: pa.Table, language: str) -> tuple[np.ndarray, np.ndarray]:
+        own = counts.filter((pc.field("lang") == language) & (pc.field(column) > 0)).sort_by("gram")
+        return own["gram"].to_numpy().view(np.uint64), own[column].to_numpy()
+
+    models = {}
+    for language in sorted(four_grams["lang"].unique().to_pylist()):
+        (grams, counts), (alphabet, uses) = seen(four_grams, language), seen(characters, language)
+        if len(grams):
+            models[language] = CharacterModel.estimate(grams, counts, uses.sum() - counts.sum(), alphabet)
     return models
 
 
@@ -112,7 +118,7 @@ def fit_language_identifier(
     texts = labelled.select(F.col("lang").cast("string"), whole_text()).dropna().withColumn("calibrates", calibrates)
     counts = _gram_counts(texts, max_grams)
 
-    trial = LanguageIdentifier(_models(counts, "fitting")).identify(texts.where("calibrates"))
+    trial = LanguageIdentifier(_models(*counts, "fitting")).identify(texts.where("calibrates"))
     scored = settle(trial.where("lang_pred = lang AND n_scored > 0").select("lang", "bits_per_char", "n_scored"))
     medians = scored.rows.groupBy("lang").agg(F.percentile_approx("bits_per_char", 0.5).alias("typical"))
     excess = F.expr(f"(bits_per_char - typical) / sqrt(1 + {_CHANCE_CHARACTERS} / n_scored)")
@@ -120,4 +126,4 @@ def fit_language_identifier(
     limits = scored.rows.join(F.broadcast(medians), "lang").agg(F.percentile_approx(excess, 1 - false_rejection_rate))
     typical_bits, limit_bits = dict(medians.collect()), max(limits.first()[0] or 0.0, _LEAST_LIMIT_BITS)
     scored.discard()
-    return LanguageIdentifier(_models(counts, "total"), typical_bits, limit_bits)
+    return LanguageIdentifier(_models(*counts, "total"), typical_bits, limit_bits)

@@ -78,21 +78,21 @@ def _boilerplate(texts: DataFrame, limits: Limits) -> DataFrame:
         hosted.select("doc_id", "host", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(_has_word(F.col("line")))
         .withColumns({"chars": F.length("line"), "line": F.xxhash64("host", normalised_line(F.col("line")))})
-    ).rows
+    )
     repeated = settle(
-        lines.groupBy("host", "line")
+        lines.rows.groupBy("host", "line")
         .agg(F.count_distinct("doc_id").alias("holders"))
         .where(F.col("holders") > limits.max_line_documents)
-    ).rows
+    )
     frequent = (
         Grouping.measure(repeated, "host")
-        .join(repeated, hosted.groupBy("host").count())
+        .join(repeated.rows, hosted.groupBy("host").count())
         .where(F.col("holders") > limits.max_line_share * F.col("count"))
         .select("line", "holders")
     )
     return (
         Grouping.measure(lines, "line")
-        .join(lines.drop("host"), frequent, "left")
+        .join(lines.rows.drop("host"), frequent, "left")
         .groupBy("doc_id")
         .agg(
             F.expr("collect_list(line_no) FILTER (WHERE holders IS NOT NULL) AS removed"),

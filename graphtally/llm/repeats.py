@@ -77,7 +77,7 @@ def _regions(spans: Saved, shards: int) -> DataFrame:
     routes = spans.rows.where("copies IS NOT NULL").selectExpr(
         "anchor", f"pmod(xxhash64(doc_id, base), {shards}) AS home", f"{spread} AS spread"
     )
-    routed = Grouping.measure(spans.rows, "anchor").join(spans.rows, routes)
+    routed = Grouping.measure(spans, "anchor").join(spans.rows, routes)
     alike = ["doc_id", "base", "home", "spread", "is_query"]
     covered = F.sum("windows").over(Window.partitionBy(alike).orderBy("offset"))
     return (
