@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A power of two, so that scaling is exact, and small enough that no sum of scaled weights overflows.
+OVERFLOW_SCALE = 2.0**-64
+
 
 def is_finite(number: Column | str) -> Column:
     """True for real numbers; false for null, NaN and the infinities."""

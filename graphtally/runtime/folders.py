@@ -40,6 +40,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.exists(hadoop_path)
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path that is not in use."""
+    filesystem, target_path = _resolve(spark, target)
+    filesystem.mkdirs(target_path.getParent())
+    if filesystem.exists(target_path) or not filesystem.rename(_resolve(spark, source)[1], target_path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. Fails if it exists."""
     filesystem, hadoop_path = _resolve(spark, path)

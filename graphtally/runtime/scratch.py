@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -83,19 +83,42 @@ class Saved:
         self.folder.remove()
 
 
-def save(rows: DataFrame, keep: list[str] | None = None, **metrics: str) -> Saved:
-    """Write the ``keep`` columns of ``rows`` (default: all) to a scratch table.
+def save(rows: DataFrame, keep: list[str] | None = None, only: str | None = None, **metrics: str) -> Saved:
+    """Write the ``keep`` columns of the ``rows`` that pass the condition ``only`` (default: all) to a scratch table.
 
-    ``metrics`` are SQL aggregates over ``rows``. They ride on the write, so a loop gets its stop test without
+    ``metrics`` are SQL aggregates over all ``rows``. They ride on the write, so a loop gets its stop test without
     another job.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     observation = Observation()
-    aggregates = (F.expr(f"{sql} AS {name}") for name, sql in {"count": "count(*)", **metrics}.items())
-    observed = rows.observe(observation, *aggregates)
+    metrics["count"] = f"count_if({only})" if only else "count(*)"
+    observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items()))
+    if only:
+        observed = observed.where(only)
     if keep:
         observed = observed.select(keep)
     observed.write.options(**_WRITE_OPTIONS).parquet(folder.path)
     values = dict(observation.get)
     return Saved(spark.read.schema(observed.schema).parquet(folder.path), values.pop("count"), values, folder)
+
+
+class Pile:
+    """The results of a loop's iterations. They are folded into one table now and then, so that no plan grows long."""
+
+    def __init__(self, most_parts: int = 16):
+        self._parts: list[tuple[DataFrame, Saved]] = []
+        self._most_parts = most_parts
+
+    def add(self, rows: DataFrame, source: Saved) -> None:
+        """Add ``rows``, which are read from ``source``. The sources of earlier calls may be freed."""
+        if len(self._parts) >= self._most_parts:
+            folded = save(self.rows())
+            for _, table in self._parts:
+                table.discard()
+            self._parts = [(folded.rows, folded)]
+        self._parts.append((rows, source))
+
+    def rows(self, *more: DataFrame) -> DataFrame:
+        """Everything added so far, and ``more``."""
+        return reduce(DataFrame.union, [*(rows for rows, _ in self._parts), *more])

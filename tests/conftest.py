@@ -1,9 +1,11 @@
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from graphtally.runtime.sizing import ROWS_PER_TASK
 from graphtally.session import get_session
 from tests.dirty_tables import write_tables
-from tests.helpers import settings
+from tests.helpers import physical_plan, settings
 
 # Makes keys of a few rows hot and turns broadcasts off, so that small inputs take the routes of large ones.
 AS_IF_LARGE = {ROWS_PER_TASK: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -37,3 +39,21 @@ def dirty_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), seed=1, size=0)
+
+
+@pytest.fixture
+def plans_run(monkeypatch):
+    """The physical plans of everything that the test writes as Parquet or collects, in order."""
+    plans, write, collect = [], DataFrameWriter.parquet, DataFrame.collect
+
+    def record_and_write(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    def record_and_collect(frame):
+        plans.append(physical_plan(frame))
+        return collect(frame)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    monkeypatch.setattr(DataFrame, "collect", record_and_collect)
+    return plans
