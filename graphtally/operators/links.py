@@ -7,14 +7,11 @@ A link is *usable* if its ends are present and different and its weight is finit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphtally.functions.numbers import is_weight
+from graphtally.functions.numbers import OVERFLOW_SCALE, is_weight
 from graphtally.runtime.ordered import OrderedGroups
 from graphtally.runtime.scratch import save
 from graphtally.runtime.skew import Grouping
 
-# A power of two, so that scaling is exact, and small enough that no sum of scaled weights overflows.
-_OVERFLOW_SCALE = 2.0**-64
-
 
 def link_defect() -> Column:
     """Why a link is not usable: ``null_end``, ``self_loop`` or ``bad_weight``. Null for a usable link."""
@@ -41,13 +38,48 @@ def rejected_links(links: DataFrame) -> DataFrame:
     return links.withColumn("problem", problem).where("problem IS NOT NULL")
 
 
-def rankable_links(links: DataFrame) -> DataFrame:
-    """The usable links, less those of sources whose weights total 0."""
-    usable = usable_links(links)
-    # Not "= 0", for which the Parquet reader would skip a weight of -0.0.
-    positive, weightless = usable.where("weight > 0"), usable.where("weight <= 0")
-    sources = positive.select("src").distinct()
-    return positive.union(Grouping.measure(weightless, "src").join(weightless, sources, "semi"))
+class Sources:
+    """The sources that have weight to share out, summed in one pass over ``links`` and saved.
+
+    ``totals`` has ``src, scale, total``, such that a link's share is ``link_share()``. ``scale`` is 1 unless the plain
+    sum of the source's weights overflows. The same pass counts the links, which names the hubs exactly.
+    """
+
+    def __init__(self, links: DataFrame):
+        self.links = usable_links(links)
+        sums = self.links.groupBy("src").agg(
+            F.sum("weight").alias("plain"),
+            F.sum(F.col("weight") * OVERFLOW_SCALE).alias("scaled"),
+            F.count("*").alias("count"),
+        )
+        fits = F.col("plain") < float("inf")
+        scaling = {
+            "scale": F.when(fits, 1.0).otherwise(OVERFLOW_SCALE),
+            "total": F.when(fits, F.col("plain")).otherwise(F.col("scaled")),
+        }
+        weighty = sums.where("plain > 0").withColumns(scaling)
+        saved = save(weighty, ["src", *scaling, "count"], n_links="sum(count)", largest="max(count)")
+        self.totals, self.n_links = saved.rows.drop("count"), saved["n_links"] or 0
+        self.hubs = Grouping.from_counts(saved.rows, self.n_links, saved["largest"] or 0, "src")
+
+    def transitions(self, vector: DataFrame | None = None) -> DataFrame:
+        """Every rankable link with its share ``p`` and, given a ``vector``, its source's ``score``, if it has one."""
+        senders = self.totals
+        if vector is not None:
+            senders = senders.join(vector.selectExpr("id AS src", "score"), "src", "left")
+        return self.hubs.join(self.links, senders).withColumn("p", link_share()).drop("scale", "total")
+
+    def roles(self) -> DataFrame:
+        """``id, dangling`` for the ends of the rankable links. Only links without weight look up their source."""
+        targets = self.links.selectExpr("dst", "weight > 0 AS is_rankable", "if(weight > 0, dst, src) AS src")
+        looked_up = self.hubs.join(targets.distinct(), self.totals, "left").where("is_rankable OR total IS NOT NULL")
+        ends = self.totals.selectExpr("src AS id", "false AS dangling").union(looked_up.selectExpr("dst", "true"))
+        return ends.groupBy("id").agg(F.bool_and("dangling").alias("dangling"))
+
+    def with_roles(self, targets: DataFrame) -> DataFrame:
+        """Complete one row per target ``id`` with rows for the other sources, and add ``dangling``."""
+        senders = self.totals.selectExpr("src AS id", "false AS dangling")
+        return senders.join(targets, "id", "full").fillna({"dangling": True})
 
 
 def vertices(edges: DataFrame) -> DataFrame:
@@ -63,7 +95,7 @@ def roles_of(rankable: DataFrame) -> DataFrame:
 
 def dangling_vertices(links: DataFrame) -> DataFrame:
     """The ``id`` of each dead end among the rankable links."""
-    return roles_of(rankable_links(links)).where("dangling").select("id")
+    return Sources(links).roles().where("dangling").select("id")
 
 
 def out_degrees(links: DataFrame) -> DataFrame:
@@ -95,32 +127,14 @@ def adjacency_pages(links: DataFrame, page_size: int = 1000) -> DataFrame:
     )
 
 
-def source_totals(usable: DataFrame) -> DataFrame:
-    """``src, scale, total`` for the sources that have weight, such that a link's share is ``link_share()``.
-
-    ``scale`` is 1 unless the plain sum of the source's weights overflows.
-    """
-    sums = usable.groupBy("src").agg(
-        F.sum("weight").alias("plain"), F.sum(F.col("weight") * _OVERFLOW_SCALE).alias("scaled")
-    )
-    fits = F.col("plain") < float("inf")
-    return sums.where("plain > 0").select(
-        "src",
-        F.when(fits, 1.0).otherwise(_OVERFLOW_SCALE).alias("scale"),
-        F.when(fits, F.col("plain")).otherwise(F.col("scaled")).alias("total"),
-    )
-
-
 def link_share() -> Column:
-    """A link's share of its source's weight, once it is joined to ``source_totals``."""
+    """A link's share of its source's weight, once it is joined to ``Sources.totals``."""
     return F.expr("weight * scale / total")
 
 
 def normalize_weights(links: DataFrame) -> DataFrame:
     """The transition matrix: every rankable link with ``p``, its share of its source's total weight."""
-    usable = usable_links(links)
-    with_totals = Grouping.measure(links, "src").join(usable, source_totals(usable))
-    return with_totals.select("src", "dst", "weight", link_share().alias("p"))
+    return Sources(links).transitions()
 
 
 def profile_links(links: DataFrame) -> DataFrame:

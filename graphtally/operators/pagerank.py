@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtally.operators.link_changes import apply_changes
-from graphtally.operators.links import rankable_links, roles_of
-from graphtally.operators.vectors import link_flows, propagate
+from graphtally.operators.links import Sources
+from graphtally.operators.vectors import mass_vector
 from graphtally.operators.walk import Scores, Walk, scores_on_vertices
 from graphtally.runtime.overlap import side_by_side
 from graphtally.runtime.scratch import save
@@ -44,17 +44,18 @@ def check_teleport(teleport: float) -> None:
 
 def dangling_shares(links: DataFrame, vector: DataFrame, scale: float = 1.0) -> DataFrame:
     """What each vertex receives when the dangling ones spread ``scale`` times their score over all the others."""
-    scores = Scores.of(scores_on_vertices(roles_of(rankable_links(links)), vector))
+    scores = Scores.of(scores_on_vertices(Sources(links).roles(), vector))
     return scores.rows.select("id", (scores.dangling_share() * scale).alias("score"))
 
 
 def pagerank_step(links: DataFrame, vector: DataFrame, teleport: float = TELEPORT) -> DataFrame:
     """Advance ``vector`` by one iteration. It need not be normalised; its total over the vertices is kept."""
     check_teleport(teleport)
-    scores = Scores.of(scores_on_vertices(roles_of(rankable_links(links)), vector))
-    inflow = propagate(links, scores.rows.where("score > 0")).withColumnRenamed("score", "inflow")
+    sources = Sources(links)
+    by_target = sources.transitions(mass_vector(vector)).groupBy(F.col("dst").alias("id"))
+    scores = Scores.of(scores_on_vertices(sources.with_roles(by_target.agg(F.expr("sum(score * p) inflow"))), vector))
     jump = teleport * scores.total / max(1, scores.n)
-    return scores.with_received(inflow).select("id", (F.col("received") * (1 - teleport) + jump).alias("score"))
+    return scores.rows.select("id", (scores.received() * (1 - teleport) + jump).alias("score"))
 
 
 def power_iterations(walk: Walk, scores: Scores, teleport: float, landing: Column | None = None) -> Iterator[Scores]:
@@ -190,17 +191,16 @@ def explain_ranks(links: DataFrame, ranks: DataFrame, teleport: float = TELEPORT
     that send it anything along a link, and ``top_backing`` the most that one of them sends.
     """
     check_teleport(teleport)
-    scores = Scores.of(scores_on_vertices(roles_of(rankable_links(links)), ranks))
+    sources = Sources(links)
     backing = (
-        link_flows(links, scores.rows)
-        .where("flow > 0")
+        sources.transitions(mass_vector(ranks))
         .groupBy("src", "dst")
-        .agg((F.sum("flow") * (1 - teleport)).alias("flow"))
+        .agg((F.expr("sum(score * p)") * (1 - teleport)).alias("flow"))
         .groupBy(F.col("dst").alias("id"))
-        .agg(F.sum("flow").alias("from_links"), F.count("*").alias("n_backers"), F.max("flow").alias("top_backing"))
+        .agg(F.expr("sum(flow) from_links"), F.expr("count_if(flow > 0) n_backers"), F.expr("max(flow) top_backing"))
     )
-    explained = scores.rows.join(backing, "id", "left").fillna(0)
-    return explained.select(
+    scores = Scores.of(scores_on_vertices(sources.with_roles(backing).fillna(0), ranks))
+    return scores.rows.select(
         "id",
         "from_links",
         (scores.dangling_share() * (1 - teleport)).alias("from_dead_ends"),

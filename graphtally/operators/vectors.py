@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphtally.functions.numbers import is_finite, is_weight
-from graphtally.operators.links import link_share, source_totals, usable_links
-from graphtally.runtime.skew import Grouping
+from graphtally.operators.links import Sources
 
 
 def _entries(vector: DataFrame) -> DataFrame:
@@ -36,17 +35,10 @@ def l1_distance(a: DataFrame, b: DataFrame) -> DataFrame:
     return difference.selectExpr("coalesce(sum(abs(score)), 0D) AS l1", "count(*) AS n_ids")
 
 
-def link_flows(links: DataFrame, vector: DataFrame) -> DataFrame:
-    """``src, dst, flow``: the part of its source's score that each rankable link from a scored source carries.
+def propagate(links: DataFrame, vector: DataFrame, scale: float = 1.0) -> DataFrame:
+    """``scale`` times the vector times the transition matrix. Only ids that a scored source links to appear.
 
     ``links`` may be raw or normalised. Scores meet the source totals first, so the links are joined only once.
     """
-    usable = usable_links(links)
-    senders = source_totals(usable).join(vector.selectExpr("id AS src", "score"), "src")
-    carrying = Grouping.measure(links, "src").join(usable, senders)
-    return carrying.select("src", "dst", (F.col("score") * link_share()).alias("flow"))
-
-
-def propagate(links: DataFrame, vector: DataFrame, scale: float = 1.0) -> DataFrame:
-    """``scale`` times the vector times the transition matrix. Only ids that a scored source links to appear."""
-    return link_flows(links, vector).groupBy(F.col("dst").alias("id")).agg((F.sum("flow") * scale).alias("score"))
+    carrying = Sources(links).transitions(vector).where("score IS NOT NULL")
+    return carrying.groupBy(F.col("dst").alias("id")).agg((F.expr("sum(score * p)") * scale).alias("score"))

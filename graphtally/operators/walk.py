@@ -9,11 +9,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphtally.operators.links import link_share, roles_of, source_totals, usable_links
+from graphtally.operators.links import Sources, link_share, roles_of
 from graphtally.operators.vectors import mass_vector
 from graphtally.runtime.scratch import Saved, save
 from graphtally.runtime.sizing import task_count
-from graphtally.runtime.skew import Grouping
 
 
 @dataclass(frozen=True)
@@ -48,10 +47,9 @@ class Scores:
         total = F.lit([self.dangling_total] * 2)[F.expr("int(dangling)")]
         return (total - F.expr("if(dangling, score, 0D)")) / max(1, self.n - 1)
 
-    def with_received(self, inflow: DataFrame) -> DataFrame:
-        """Add ``received``: the ``id, inflow`` that arrives along links, plus the share from dangling vertices."""
-        received = F.expr("coalesce(inflow, 0D)") + self.dangling_share()
-        return self.rows.join(inflow.hint("merge"), "id", "left").withColumn("received", received)
+    def received(self) -> Column:
+        """The ``inflow`` that arrives along links, if any, plus the share from dangling vertices."""
+        return F.expr("coalesce(inflow, 0D)") + self.dangling_share()
 
 
 def scores_on_vertices(roles: DataFrame, vector: DataFrame) -> DataFrame:
@@ -62,21 +60,21 @@ def scores_on_vertices(roles: DataFrame, vector: DataFrame) -> DataFrame:
 class Walk:
     """A graph prepared for repeated steps. Its transition matrix is cached for the length of a ``with`` block.
 
-    The matrix is partitioned by source once, with hub sources spread over shards. A step then shuffles only the
-    scores and the partial sums per target, never the links. Partitions are sorted by target, so that summing
-    touches memory in order.
+    The links are read twice in all. The matrix is partitioned by source once, with hub sources spread over shards
+    and parallel links merged. A step then shuffles only the scores and the partial sums per target, never the links.
+    Partitions are sorted by target, so that summing touches memory in order.
     """
 
     def __init__(self, links: DataFrame):
-        self._sources = Grouping.measure(links, "src")
-        self._key = self._sources.salted_columns
+        sources = Sources(links)
+        self._hubs, self._key = sources.hubs, sources.hubs.salted_columns
         # A join keeps a partition count below the session's only if it is above one and not directly under the join.
-        self._tasks = max(2, task_count(links.sparkSession, self._sources.estimated_rows))
-        usable = usable_links(links)
-        partitioned = self._sources.scatter(usable).repartition(self._tasks, *self._key).withColumnRenamed("dst", "id")
+        self._tasks = max(2, task_count(links.sparkSession, sources.n_links))
+        partitioned = self._hubs.scatter(sources.links).repartition(self._tasks, *self._key)
         self._transitions = (
-            self._join_by_source(partitioned, source_totals(usable))
-            .select(*self._key, "id", link_share().alias("p"))
+            self._join_by_source(partitioned.withColumnRenamed("dst", "id"), sources.totals)
+            .groupBy(*self._key, "id")
+            .agg(F.sum(link_share()).alias("p"))
             .sortWithinPartitions("id")
         )
         self.roles = roles_of(self._transitions.withColumnRenamed("id", "dst"))
@@ -90,11 +88,12 @@ class Walk:
 
     def _join_by_source(self, links: DataFrame, sources: DataFrame) -> DataFrame:
         # A partition has no more sources than links, and links are partitioned by size, so the hash table is bounded.
-        beside = self._sources.replicate(sources).repartition(self._tasks, *self._key)
+        beside = self._hubs.replicate(sources).repartition(self._tasks, *self._key)
         return links.join(beside.hint("shuffle_hash"), self._key)
 
     def step(self, scores: Scores) -> DataFrame:
         """The rows of ``scores`` with ``received``: what the vertex gets if every vertex sends its whole score."""
         senders = scores.rows.where("NOT dangling").selectExpr("id AS src", "score")
         sent = self._join_by_source(self._transitions, senders)
-        return scores.with_received(sent.groupBy("id").agg(F.expr("sum(score * p) AS inflow")))
+        inflow = sent.groupBy("id").agg(F.expr("sum(score * p) AS inflow"))
+        return scores.rows.join(inflow.hint("merge"), "id", "left").withColumn("received", scores.received())

@@ -5,7 +5,14 @@ import pytest
 
 from graphtally.jobs.ranking import rank_edge_files, rank_link_table, rank_resumably
 from graphtally.operators.links import adjacency_pages, dangling_vertices, normalize_weights, out_degrees
-from graphtally.operators.pagerank import pagerank, pagerank_to_error_bound, top_ranked
+from graphtally.operators.pagerank import (
+    dangling_shares,
+    explain_ranks,
+    pagerank,
+    pagerank_step,
+    pagerank_to_error_bound,
+    top_ranked,
+)
 from graphtally.operators.walk import Scores, Walk
 from graphtally.plans import ranking as queries
 from graphtally.sources.stored import read_table
@@ -153,3 +160,19 @@ def test_progress_of_another_run_is_refused(sample, tmp_path):
     for links, teleport in [(sample.where("src <> 3"), 0.15), (sample, 0.3)]:
         with pytest.raises(ValueError, match="different run"):
             rank_resumably(links, str(tmp_path), 10, teleport)
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda links, _: dangling_vertices(links),
+        dangling_shares,
+        pagerank_step,
+        explain_ranks,
+        lambda links, _: Walk(links).roles,
+    ],
+    ids=["dangling_vertices", "dangling_shares", "pagerank_step", "explain_ranks", "walk"],
+)
+def test_links_are_read_twice_even_with_hubs(spark, as_if_large, dirty_dir, plans_run, operator):
+    operator(load(spark, dirty_dir, "links"), table(spark, VECTOR, [(1, 1.0)])).collect()
+    assert len(re.findall(r"FileScan parquet \[src#\d+L,dst#\d+L,weight#", "".join(plans_run))) == 2
