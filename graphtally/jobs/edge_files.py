@@ -13,8 +13,12 @@ from graphtally.sources.stored import write_table
 
 
 def _store(parsed: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    quarantine = write_table(malformed_lines(parsed), f"{output}/quarantine")
-    return write_table(sound_lines(parsed), f"{output}/edges"), quarantine
+    """The text is read and parsed once, for both tables."""
+    saved = save(parsed)
+    quarantine = write_table(malformed_lines(saved.rows), f"{output}/quarantine")
+    edges = write_table(sound_lines(saved.rows), f"{output}/edges")
+    saved.discard()
+    return edges, quarantine
 
 
 def load_edge_files(spark: SparkSession, input_path: str, output: str) -> tuple[DataFrame, DataFrame]:

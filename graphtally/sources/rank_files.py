@@ -1,25 +1,52 @@
-"""Score vectors as ``(id, score)`` text lines."""
+"""Score vectors as ``(id, score)`` text lines, in a folder that any tool can read.
+
+The files directly in the folder are the current ranks. Every export also has a numbered folder under ``_exports``,
+where its files are written first, and kept once a later export has taken their place. Nothing is ever deleted.
+"""
+
+import re
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphtally.runtime.folders import list_names, literal, move_file
 from graphtally.sources.commits import SNAPSHOT, CommitFolder
 
+_OWN_NAME = re.compile(rf"\d{{8}}-{SNAPSHOT}-\d+-[0-9a-f]{{32}}\.part-.+")
+
+
+def _visible(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
+
 
 def write_ranks(vector: DataFrame, path: str) -> str:
-    """Replace the ranks at ``path`` in one atomic step, and return the subfolder that holds the new text files.
+    """Make the text files in ``path`` hold just these ranks, and return ``path``.
 
-    Scores are written with enough digits to read back unchanged.
+    Scores have enough digits to read back unchanged. The earlier files stay in place until the new ones are complete.
+    A folder with anything else in it is refused.
     """
+    spark = vector.sparkSession
+    published = _visible(spark, path)
+    if foreign := [name for name in published if not _OWN_NAME.fullmatch(name)]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of a rank export")
     lines = vector.select(F.concat(F.lit("("), "id", F.lit(", "), "score", F.lit(")")))
-    folder = CommitFolder(vector.sparkSession, path)
-    folder.commit(SNAPSHOT, lines.write.text)
-    return folder.base().path
+    exports = CommitFolder(spark, path)
+    exports.commit(SNAPSHOT, lambda numbered: lines.write.text(f"{path}/_exports/{basename(numbered)}"))
+
+    for name in published:
+        move_file(spark, f"{path}/{name}", f"{path}/_exports/{name.replace('.', '/', 1)}")
+    newest = basename(exports.base().path)
+    for part in _visible(spark, f"{path}/_exports/{newest}"):
+        move_file(spark, f"{path}/_exports/{newest}/{part}", f"{path}/{newest}.{part}")
+    return path
 
 
 def read_ranks(spark: SparkSession, path: str) -> DataFrame:
-    """The ``id, score`` rows last written to ``path``."""
+    """The ``id, score`` rows last written to ``path``; all of them, even if that export died while moving its files."""
+    newest = basename(CommitFolder(spark, path).base().path)
+    files = [f"{path}/{name}" for name in _visible(spark, path) if name.startswith(f"{newest}.")]
     fields = F.split(F.btrim("value", F.lit("()")), ", ")
-    return spark.read.text(CommitFolder(spark, path).base().files).select(
+    return spark.read.text([literal(place) for place in (*files, f"{path}/_exports/{newest}")]).select(
         fields[0].cast("long").alias("id"), fields[1].cast("double").alias("score")
     )

@@ -10,6 +10,7 @@ import pytest
 from graphtally.jobs.edge_files import load_edge_files, load_undirected_edge_files
 from graphtally.plans.selection import random_graph_to_files
 from graphtally.runtime.sizing import ROWS_PER_TASK
+from graphtally.sources import rank_files
 from graphtally.sources.edge_files import read_edges, read_undirected_edges, sound_lines, write_edges
 from graphtally.sources.random_graph import random_graph
 from graphtally.sources.rank_files import read_ranks, write_ranks
@@ -82,6 +83,41 @@ def test_ranks_are_replaced_and_read_back_exactly(spark, tmp_path):
     assert rows_of(read_ranks(spark, str(tmp_path))) == rows_of(ranks)
 
 
+def test_the_rank_folder_reads_as_plain_text_and_loses_no_file(spark, tmp_path):
+    (tmp_path / "_notes").write_text("keep me")
+    for run in (1, 2, 3):
+        write_ranks(spark.range(0, 2, 1, 2).selectExpr("id", f"{run}D AS score"), str(tmp_path))
+    for recursive in (False, True):
+        assert rows_of(spark.read.text(str(tmp_path), recursiveFileLookup=recursive)) == [("(0, 3.0)",), ("(1, 3.0)",)]
+    assert (tmp_path / "_notes").exists() and len(list(tmp_path.glob("_exports/*/part-*"))) == 4
+
+    (tmp_path / "other.txt").write_text("not ours")
+    with pytest.raises(FileExistsError, match="other.txt"):
+        write_ranks(spark.range(1).selectExpr("id", "1D AS score"), str(tmp_path))
+
+
+@pytest.mark.parametrize("moves", [1, 3])
+def test_ranks_are_whole_after_a_crash_between_moves(spark, tmp_path, monkeypatch, moves):
+    def export(score):
+        write_ranks(spark.range(0, 2, 1, 2).selectExpr("id", f"{score}D AS score"), str(tmp_path))
+
+    export(1)
+    remaining = [rank_files.move_file] * moves
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(rank_files, "move_file", lambda *paths: remaining.pop()(*paths))
+        export(2)
+    assert rows_of(read_ranks(spark, str(tmp_path))) == [(0, 2.0), (1, 2.0)]
+    export(3)
+    assert rows_of(spark.read.text(str(tmp_path))) == [("(0, 3.0)",), ("(1, 3.0)",)]
+
+
+@pytest.mark.parametrize("job", [load_edge_files, load_undirected_edge_files])
+def test_edges_and_quarantine_come_from_one_read_of_the_text(spark, tmp_path, plans_run, job):
+    (tmp_path / "in.txt").write_text("1 2 3\nnot an edge\n")
+    assert [len(rows.collect()) for rows in job(spark, f"{tmp_path}/in.txt", f"{tmp_path}/out")] == [1, 1]
+    assert "".join(plans_run).count("FileScan text") == 1
+
+
 def assert_looks_random(edges, n, p):
     """Each statistic lies within five standard deviations of its expected value."""
     pairs, m, half = n * (n - 1) // 2, len(edges), n // 2
