@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from graphtally.operators.decrees import decree_decisions
 from graphtally.operators.quorums import incomplete_votes, quorum_by_deadline
+from graphtally.runtime.scratch import save
 from graphtally.sources.stored import StoredTable, write_table
 from graphtally.sources.tables import read_parquet
 
@@ -21,8 +22,8 @@ def settle_decrees(spark: SparkSession, replies_path: str, votes_path: str, outp
     that differ are written, so a second run changes nothing.
     """
     replies, votes = read_parquet(spark, replies_path, "prepare_replies"), read_parquet(spark, votes_path, "votes")
-    settled = decree_decisions(replies, votes)
-    table = StoredTable(spark, f"{output}/decisions", settled.schema, key=["decree_id"])
-    held = table.rows_for(replies.select("decree_id").union(votes.select("decree_id")))
-    table.upsert(settled.subtract(held))
+    settled = save(decree_decisions(replies, votes))
+    table = StoredTable(spark, f"{output}/decisions", settled.rows.schema, key=["decree_id"])
+    table.upsert(settled.rows.subtract(table.rows_for(settled.rows)))
+    settled.discard()
     return table.read()

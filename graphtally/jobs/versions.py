@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphtally.operators.versions import latest_value, version_history
+from graphtally.operators.versions import newer_values, version_history
 from graphtally.sources.stored import StoredTable, write_table
 
 
@@ -14,8 +14,7 @@ def latest_value_table(spark: SparkSession, output: str) -> StoredTable:
 
 def merge_versions(table: StoredTable, versions: DataFrame, step: int | None = None) -> None:
     """Upsert the records of ``table`` whose newest value ``versions`` change."""
-    held = table.rows_for(versions)
-    table.upsert(latest_value(versions.select(held.columns).union(held)).subtract(held), step)
+    table.upsert(newer_values(table.rows_for(versions), versions), step)
 
 
 def compact_versions(versions: DataFrame, output: str) -> DataFrame:

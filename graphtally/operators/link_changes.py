@@ -2,19 +2,20 @@
 
 A change has ``seq, src, dst, version_no, is_deleted, weight``. Per pair the highest version wins, then the lowest
 ``seq``. A *link state* is one row per pair with ``src, dst, weight, version_no, seq``. A removed pair stays in it
-with a null weight, so that an older version arriving later cannot revive it.
+with a null weight, so that an older version arriving later cannot revive it. Where the sum of a pair's starting
+weights overflows, ``weight`` is infinite and ``scaled_weight`` holds the sum times ``OVERFLOW_SCALE``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphtally.functions.nulls import present
-from graphtally.functions.numbers import descending, is_weight
+from graphtally.functions.numbers import OVERFLOW_SCALE, descending, is_weight
 from graphtally.runtime.skew import Grouping
 from graphtally.runtime.unions import plain_union
 
 PAIR = ["src", "dst"]
-STATE_SCHEMA = "src BIGINT, dst BIGINT, weight DOUBLE, version_no BIGINT, seq BIGINT"
+STATE_SCHEMA = "src BIGINT, dst BIGINT, weight DOUBLE, version_no BIGINT, seq BIGINT, scaled_weight DOUBLE"
 
 
 def _precedence() -> Column:
@@ -24,10 +25,11 @@ def _precedence() -> Column:
 
 def initial_state(links: DataFrame) -> DataFrame:
     """The link state before any change: usable weights summed per pair. Self-loops stay."""
+    scaled = F.when(F.sum("weight") == float("inf"), F.sum(F.col("weight") * OVERFLOW_SCALE))
     return (
         links.where(present("src", "dst") & is_weight("weight"))
         .groupBy(PAIR)
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("weight"), scaled.alias("scaled_weight"))
         .selectExpr("*", "CAST(NULL AS BIGINT) AS version_no", "CAST(NULL AS BIGINT) AS seq")
     )
 
@@ -43,7 +45,8 @@ def state_updates(state: DataFrame, changes: DataFrame) -> DataFrame:
     """The state rows to upsert: the winners of ``changes`` that outrank what ``state`` holds for their pair."""
     held = state.select(*PAIR, _precedence().alias("held"))
     outranks = F.isnull("held") | (_precedence() > F.col("held"))
-    return winning_changes(changes).join(held, PAIR, "left").where(outranks).drop("held")
+    updates = winning_changes(changes).join(held, PAIR, "left").where(outranks).drop("held")
+    return updates.withColumn("scaled_weight", F.lit(None).cast("double"))
 
 
 def live_links(state: DataFrame) -> DataFrame:
@@ -51,6 +54,14 @@ def live_links(state: DataFrame) -> DataFrame:
     return state.where("weight IS NOT NULL").select(*PAIR, "weight", "version_no")
 
 
+def finite_links(state: DataFrame) -> DataFrame:
+    """``src, dst, weight`` for ranking a link state. A pair whose sum overflows becomes several parallel links."""
+    parts = F.ceil(F.col("scaled_weight") / (2.0**1023 * OVERFLOW_SCALE))
+    weight = F.coalesce(F.col("scaled_weight") / parts / OVERFLOW_SCALE, "weight")
+    repeated = F.array_repeat(weight, F.coalesce(parts, F.lit(1)).cast("int"))
+    return state.where("weight IS NOT NULL").select(*PAIR, F.explode(repeated).alias("weight"))
+
+
 def apply_changes(links: DataFrame, changes: DataFrame) -> DataFrame:
     """``src, dst, weight`` after each changed pair's rows are replaced by its winning change."""
     changed = live_links(winning_changes(changes)).drop("version_no")

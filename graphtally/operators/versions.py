@@ -19,9 +19,13 @@ def carries_value() -> Column:
     return present("version_no", "val")
 
 
+def _precedence() -> Column:
+    return F.when(carries_value(), F.struct("version_no", descending("seq").alias("earliness"), "val", "seq"))
+
+
 def newest() -> Column:
     """Aggregate to the winning row as a struct with ``version_no, val, seq``, or null. Newer structs are greater."""
-    return F.max(F.when(carries_value(), F.struct("version_no", descending("seq").alias("earliness"), "val", "seq")))
+    return F.max(_precedence())
 
 
 def latest_value(versions: DataFrame, default: Column | int | None = None) -> DataFrame:
@@ -37,6 +41,17 @@ def latest_value(versions: DataFrame, default: Column | int | None = None) -> Da
     )
 
 
+def newer_values(held: DataFrame, versions: DataFrame) -> DataFrame:
+    """The rows of ``latest_value`` that are new or change when ``versions`` are added to the ``held`` ones."""
+    arrived = versions.groupBy("record_id").agg(newest().alias("newest"))
+    known = held.select("record_id", _precedence().alias("held"), F.lit(True).alias("known"))
+    return (
+        arrived.join(known, "record_id", "left")
+        .where("known IS NULL OR greatest(newest, held) IS DISTINCT FROM held")
+        .select("record_id", "newest.version_no", "newest.val", "newest.seq")
+    )
+
+
 def drop_stale_versions(versions: DataFrame, key: Sequence[str] = ("record_id",)) -> DataFrame:
     """``seq``, ``key``, ``version_no, val`` for the arrivals that raised their key's highest version, from 0.
 

@@ -11,6 +11,9 @@ Every write goes to a new numbered subfolder and counts only once an empty marke
 So readers never see a half-written result, and a failed run leaves the previous result in place. A job that may
 repeat a write after a failure gives it a *step*, such as the number of its micro-batch, counted from 1. The third
 part of a name is the latest step so far, and a repeat of it is skipped. A folder has one writer at a time.
+
+Just before its marker, a write leaves its number in ``_commits/begun``. So a long-running job lists the markers once,
+and afterwards only asks whether anyone else has begun the next number.
 """
 
 from collections.abc import Callable
@@ -18,10 +21,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from graphtally.runtime.folders import OwnFolder, list_names, literal
+from graphtally.runtime.folders import OwnFolder, create_file, exists, list_names, literal
 
 # A snapshot supersedes everything before it, and a digest the upserts since the last snapshot.
 SNAPSHOT, APPEND, UPSERT, DIGEST = "snapshot", "append", "upsert", "digest"
+_BEGUN = "begun"
 
 
 @dataclass(frozen=True)
@@ -46,18 +50,27 @@ class CommitFolder:
         self.spark = spark
         self.path = path.rstrip("/")
         self._written: dict[int, OwnFolder] = {}
+        self._known: list[Commit] = []
 
     def current(self) -> list[Commit]:
         """The commits that make up the present result, oldest first."""
-        commits: list[Commit] = []
-        for name in list_names(self.spark, f"{self.path}/_commits"):
-            number, kind, step, _ = name.split("-")
-            if kind == SNAPSHOT:
-                commits.clear()
-            elif kind == DIGEST:
-                del commits[1:]
-            commits.append(Commit(int(number), kind, int(step), f"{self.path}/{name}"))
-        return commits
+        if not self._known or exists(self.spark, self._begun(self._known[-1].number + 1)):
+            self._known = []
+            for name in list_names(self.spark, f"{self.path}/_commits"):
+                if name != _BEGUN:
+                    self._learn(name)
+        return list(self._known)
+
+    def _begun(self, number: int) -> str:
+        return f"{self.path}/_commits/{_BEGUN}/{number}"
+
+    def _learn(self, name: str) -> None:
+        number, kind, step, _ = name.split("-")
+        if kind == SNAPSHOT:
+            self._known.clear()
+        elif kind == DIGEST:
+            del self._known[1:]
+        self._known.append(Commit(int(number), kind, int(step), f"{self.path}/{name}"))
 
     def base(self) -> Commit:
         """The commit on which the present result is based."""
@@ -85,7 +98,10 @@ class CommitFolder:
         if write(folder.path) is False:
             folder.remove()
             return
+        if not exists(self.spark, self._begun(number)):
+            create_file(self.spark, self._begun(number))
         folder.mark_complete(f"{self.path}/_commits")
+        self._learn(folder.name)
 
         if kind in (SNAPSHOT, DIGEST):
             # Free what this object wrote, except for the result just superseded, which may still have readers.

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from graphtally.runtime.sizing import estimated_bytes
+from graphtally.runtime.scratch import Saved, save
+from graphtally.runtime.sizing import estimated_bytes, rows_per_task
 from graphtally.runtime.unions import plain_union
 from graphtally.sources.commits import APPEND, DIGEST, SNAPSHOT, UPSERT, Commit, CommitFolder
 
@@ -16,6 +17,21 @@ DELETED = "_deleted"
 KEY_MARK = "graphtally.key"
 # The table is rewritten once its upserts have grown to this share of it.
 REWRITE_SHARE = 0.25
+# A lookup names up to this many keys to the Parquet reader, and beyond that their range.
+MOST_LISTED_KEYS = 128
+
+
+def _any_of(tests: list[Column]) -> Column:
+    half = len(tests) // 2
+    return _any_of(tests[:half]) | _any_of(tests[half:]) if half else tests[0]
+
+
+def _pushable_filter(keys: Saved, column: str) -> Column:
+    """A test of ``column`` that all ``keys`` pass, in a form that Parquet can hold against its statistics."""
+    if 0 < keys.count <= MOST_LISTED_KEYS:
+        # Not IN, of which Parquet compares only the smallest and the largest value with its statistics.
+        return _any_of([F.col(column) == value for value in {row[column] for row in keys.rows.collect()}])
+    return F.col(column).between(keys["low"], keys["high"])
 
 
 class StoredTable:
@@ -40,13 +56,29 @@ class StoredTable:
         base, upserts = self._base(commits), self._upserts(commits)
         return self._overlay(base, self._newest(upserts)) if upserts else base
 
-    def rows_for(self, batch: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``batch``. For a small batch, Spark scans the table but does not shuffle it."""
-        return self.read().join(batch.select(self.key).distinct(), self.key, "semi").select(self.schema.names)
+    def rows_for(self, batch: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The rows whose key, or whose leading key columns ``by``, occur in ``batch``.
+
+        Every layer is cut down to those keys before the layers meet. Keys that fit one task are broadcast, so the
+        table is not shuffled, and Parquet skips the files and pages whose key range the batch does not touch.
+        """
+        by, commits = list(by or self.key), self.commits.current()
+        if not commits:
+            return self._base(commits)
+        keys = save(batch.select(by).dropna().distinct(), low=f"min({by[0]})", high=f"max({by[0]})")
+        wanted = F.broadcast(keys.rows) if keys.count <= rows_per_task(self.spark) else keys.rows
+        in_reach = _pushable_filter(keys, by[0])
+        base, *upserts = (
+            layer.where(in_reach).join(wanted, by, "semi") for layer in [self._base(commits), *self._upserts(commits)]
+        )
+        return self._overlay(base, self._newest(upserts)) if upserts else base.select(self.schema.names)
 
     def replace(self, rows: DataFrame, step: int | None = None) -> None:
-        """Make ``rows`` the whole content."""
-        self.commits.commit(SNAPSHOT, rows.select(self._columns()).write.parquet, step)
+        """Make ``rows`` the whole content. With a key, each file holds one sorted range of it."""
+        rows = rows.select(self._columns())
+        if self.key:
+            rows = rows.repartitionByRange(*self.key).sortWithinPartitions(self.key)
+        self.commits.commit(SNAPSHOT, rows.write.parquet, step)
 
     def append(self, rows: DataFrame, step: int | None = None) -> None:
         """Add ``rows`` to a table that has no key."""
@@ -66,7 +98,7 @@ class StoredTable:
         if not commits:
             self.replace(changes.where(~F.col(DELETED)), step)
         elif len(commits) <= self.compact_after:
-            self._write_upsert(changes, step)
+            self._write_upsert(changes.sortWithinPartitions(self.key), step)
         else:
             self._compact(commits, changes, step)
 
@@ -83,7 +115,7 @@ class StoredTable:
         base, upserts = self._base(commits), self._upserts(commits)
         newest = self._newest([*upserts, changes])
         if sum(map(estimated_bytes, upserts)) < REWRITE_SHARE * estimated_bytes(base):
-            self.commits.commit(DIGEST, newest.write.parquet, step)
+            self.commits.commit(DIGEST, newest.sortWithinPartitions(self.key).write.parquet, step)
         else:
             self.replace(self._overlay(base, newest), step)
 

@@ -1,9 +1,12 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from graphtally.sources import commits
 from graphtally.sources.rank_files import write_ranks
 from graphtally.sources.stored import StoredTable, read_table, write_table
-from tests.helpers import assert_rows, rows_of, table
+from tests.helpers import assert_rows, physical_plan, rows_of, settings, table
 
 SCHEMA = "name STRING, id BIGINT"
 
@@ -58,6 +61,37 @@ def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
     assert rows_of(stored.rows_for(spark.range(8))) == [("new", 6), ("old", 7)]
 
 
+def test_a_lookup_shuffles_no_layer_and_reads_little_of_the_snapshot(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), SCHEMA, key=["id"])
+    shuffled = spark.range(2_000_000).selectExpr("'old' AS name", "id * 7919 % 2000000 AS id")
+    stored.upsert(shuffled)
+    keys = spark.range(5, 2_000_000, 200_001)
+    found = stored.rows_for(keys)
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert len(found.collect()) == 10
+    snapshot_scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 10 < snapshot_scan.metrics().apply("numOutputRows").value() <= 250_000
+
+    stored.upsert(shuffled.where("id % 2 = 0").withColumn("name", F.lit("new")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = stored.rows_for(keys)
+        plan = physical_plan(found)
+        assert_rows(found, [("old" if row.id % 2 else "new", row.id) for row in keys.collect()])
+    cut_down_at_once = re.findall(r"BroadcastHashJoin.*LeftSemi.*\n(?:.*(?:Project|Filter) .*\n)*.*FileScan", plan)
+    assert len(cut_down_at_once) == plan.count("FileScan") / 2 == 3
+
+
+def test_a_long_running_writer_lists_its_markers_again_only_after_another_writer(spark, tmp_path, monkeypatch):
+    listings, list_names = [], commits.list_names
+    monkeypatch.setattr(commits, "list_names", lambda *where: listings.append(where) or list_names(*where))
+    folder = commits.CommitFolder(spark, str(tmp_path))
+    for step in range(1, 30):
+        folder.commit(commits.APPEND, lambda _: True, step)
+    assert (folder.last_step(), len(listings)) == (29, 1)
+    commits.CommitFolder(spark, str(tmp_path)).commit(commits.APPEND, lambda _: True, 30)
+    assert (folder.last_step(), len(folder.current()), len(listings)) == (30, 30, 3)
+
+
 def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_table(spark, str(tmp_path))
