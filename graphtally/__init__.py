@@ -4,7 +4,7 @@ The most used operators, readers and writers are available from here. The rest a
 stored results come from ``graphtally.jobs``, and live ones from ``graphtally.streaming``.
 """
 
-from graphtally.errors import NotConverged
+from graphtally.errors import NotConverged, OutOfOrder
 from graphtally.operators.components import component_leaders
 from graphtally.operators.decrees import decree_decisions, proposal_values
 from graphtally.operators.independent_sets import maximal_independent_set
@@ -32,6 +32,7 @@ from graphtally.sources.stored import read_table
 
 __all__ = [
     "NotConverged",
+    "OutOfOrder",
     "add_vectors",
     "adjacency",
     "component_leaders",

@@ -5,8 +5,9 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from graphtally.errors import NotConverged
@@ -149,15 +150,37 @@ def timeout_model(spark: SparkSession, prepare_replies: str, votes: str, output:
     write_table(score_timeouts(cast, replies, f"{output}/model").rows, f"{output}/scores")
 
 
-def stream(spark: SparkSession, job: str, inbox: str, output: str, every: str = "", files_per_batch: int = 0) -> None:
+def stream(
+    spark: SparkSession,
+    job: str,
+    inbox: str,
+    output: str,
+    every: str = "",
+    files_per_batch: int = 0,
+    lateness_seconds: float = ballot_streams.LATENESS.total_seconds(),
+    disorder_seconds: float = 0.0,
+    allow_out_of_order: bool = False,
+) -> None:
     """Run a streaming job on a folder: until it has caught up or, with --every '1 minute', until stopped."""
     build, schema = STREAMS[job]
+    accepted = inspect.signature(build).parameters
+    if files_per_batch and "strict" in accepted:
+        raise ValueError(f"{job} needs its rows in order, which --files-per-batch would break by splitting deliveries")
+    options = {
+        "lateness": timedelta(seconds=lateness_seconds),
+        "disorder": timedelta(seconds=disorder_seconds),
+        "strict": not allow_out_of_order,
+    }
+    defaults = {"lateness": ballot_streams.LATENESS, "disorder": ballot_streams.IN_ORDER, "strict": True}
+    options = {name: value for name, value in options.items() if value != defaults[name]}
+    if unknown := options.keys() - accepted.keys():
+        raise ValueError(f"{job} has no setting for {' or '.join(sorted(unknown))}")
     if schema:
         source = watch_parquet(spark, inbox, schema, files_per_batch)
     else:
         source = watch_lines(spark, inbox, files_per_batch)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    build(source, output).trigger(**trigger).start().awaitTermination()
+    build(source, output, **options).trigger(**trigger).start().awaitTermination()
 
 
 def _deliver(result: DataFrame, rows: int, to: str) -> None:
@@ -231,7 +254,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("graphtally").setLevel(logging.INFO)
     try:
         arguments.pop("command")(get_session(), **arguments)
-    except (AnalysisException, NotConverged, OSError, ValueError) as error:
+    except (AnalysisException, NotConverged, OSError, StreamingQueryException, ValueError) as error:
         print(f"graphtally: {error}", file=sys.stderr)
         return 1
     return 0

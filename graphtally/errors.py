@@ -3,3 +3,7 @@
 
 class NotConverged(RuntimeError):
     """An iterative job reached its iteration limit. It fails rather than return a partial answer."""
+
+
+class OutOfOrder(RuntimeError):
+    """A stream that depends on the order of its log got rows too late. It fails rather than lose them."""

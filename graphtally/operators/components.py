@@ -18,11 +18,11 @@ from graphtally.errors import NotConverged
 from graphtally.functions.draws import hash_draw
 from graphtally.operators.kernels import local_roots
 from graphtally.operators.pagerank import MAX_ITERATIONS, TELEPORT, pagerank
-from graphtally.operators.undirected import all_vertices, both_directions, find_hubs, remove_vertices, simple_edges
+from graphtally.operators.undirected import both_directions, find_hubs, remove_vertices, simple_edges
 from graphtally.runtime.overlap import side_by_side
 from graphtally.runtime.scratch import Saved, save
 from graphtally.runtime.sizing import rows_per_task, task_count
-from graphtally.runtime.skew import Grouping
+from graphtally.runtime.skew import Grouping, join_saved
 from graphtally.sources.edge_files import TIMER_PER_DELAY
 
 MAX_PASSES = 200
@@ -140,23 +140,25 @@ def leaders_after_failures(edges: DataFrame, failed: DataFrame, vertices: DataFr
     )
 
 
-def leader_updates(leaders: DataFrame, edges: DataFrame) -> DataFrame:
+def leader_updates(leaders: DataFrame, known: DataFrame, edges: DataFrame) -> DataFrame:
     """The ``id, leader`` rows that are new or change when ``edges`` are added to a graph with these ``leaders``.
 
-    Known vertices are replaced by their leaders first, so the contraction is no larger than the new edges.
+    ``known`` are the rows of ``leaders`` for the ends of ``edges``. Those ends are replaced by their leaders first,
+    so the contraction is no larger than the new edges. ``leaders`` is read once if one of them is deposed, else not.
     """
-    hubs = find_hubs(edges)
-    known = save(leaders.join(all_vertices(edges), "id", "semi")).rows
+    hubs, known = find_hubs(edges), save(known).rows
     between_leaders = _without_null_ends(edges)
     for end in ("src", "dst"):
         with_leader = hubs.on(end).join(between_leaders, known.withColumnRenamed("id", end), "left")
         between_leaders = with_leader.withColumn(end, F.coalesce("leader", end)).drop("leader")
-    merged = components(between_leaders).select("id", "leader")
-
-    deposed = merged.where("id <> leader").selectExpr("id AS leader", "leader AS successor")
-    followers = Grouping.measure(leaders, "leader").join(leaders, deposed).selectExpr("id", "successor AS leader")
-    newcomers = merged.join(known.selectExpr("leader AS id").distinct(), "id", "anti")
-    return newcomers.union(followers)
+    merged = save(components(between_leaders), ["id", "leader"]).rows
+
+    former = known.selectExpr("leader AS id").distinct()
+    newcomers = merged.join(former, "id", "anti")
+    deposed = save(merged.join(former, "id", "semi").where("id <> leader").toDF("leader", "successor"))
+    if not deposed.count:
+        return newcomers
+    return newcomers.union(join_saved(leaders, deposed, "leader").selectExpr("id", "successor AS leader"))
 
 
 def pagerank_per_component(

@@ -5,7 +5,6 @@ weaker one. In a round, the vertices that no arc points at join, those they poin
 shrinks to what is left. The variants differ in what makes an end the stronger one.
 """
 
-import math
 from collections.abc import Callable
 from functools import reduce
 
@@ -14,24 +13,17 @@ from pyspark.sql import functions as F
 
 from graphtally.errors import NotConverged
 from graphtally.functions.draws import hash_draw, portable_draw
-from graphtally.operators.kernels import ruled_out_in_order
-from graphtally.operators.undirected import (
-    all_vertices,
-    at_both_ends,
-    both_directions,
-    find_hubs,
-    neighbours_of,
-    simple_edges,
-)
-from graphtally.runtime.scratch import Saved, save
+from graphtally.operators.chains import follow_chains, sweep_blocks
+from graphtally.operators.undirected import all_vertices, at_both_ends, find_hubs, simple_edges
+from graphtally.runtime.scratch import Pile, Saved, save
 from graphtally.runtime.sizing import rows_per_task
 from graphtally.runtime.skew import Grouping
 
-MAX_ROUNDS = 1000
 # A round that leaves more than this share of the vertices undecided is crawling along chains.
 STALLED = 0.75
 
 _JOINS, _WAITS, _RULED_OUT = range(3)
+_WAITING = "count_if(in_set IS NULL)"
 
 
 def _arcs(edges: DataFrame, src_is_stronger: Column) -> DataFrame:
@@ -58,66 +50,56 @@ def _play_round(undecided: DataFrame, arcs: DataFrame, hubs: Grouping) -> DataFr
     )
 
 
-def _sweep(undecided: DataFrame, count: int, arcs: DataFrame, hubs: Grouping, strengths: DataFrame) -> DataFrame:
-    """Like a round, but it only rules out, and follows chains of any length inside blocks of the fixed order.
-
-    Nothing precedes the first block, so that one is settled completely. The number of sweeps is therefore bounded
-    by the number of blocks instead of the length of the chains.
-    """
-    n_blocks = math.ceil(count / rows_per_task(arcs.sparkSession))
-    ranged = strengths.join(undecided, "id", "semi").repartitionByRange(n_blocks, F.desc("strength"))
-    blocks = save(ranged.select("id", F.struct(F.spark_partition_id().alias("block"), "strength").alias("turn"))).rows
-    ruled_out = (
-        at_both_ends(arcs, blocks, "turn", hubs)
-        .selectExpr("if(src_turn.block = dst_turn.block, src, NULL) AS src", "dst", "dst_turn.*")
-        .distinct()
-        .repartition(n_blocks, "block")
-        .sortWithinPartitions(F.desc("strength"))
-        .select("src", "dst")
-        .mapInArrow(ruled_out_in_order, "id BIGINT")
-    )
-    return undecided.join(ruled_out.withColumn("in_set", F.lit(False)), "id", "left")
+def _take_shortcuts(undecided: DataFrame, arcs: Saved, hubs: Grouping, strengths: DataFrame) -> Saved:
+    found = [sweep_blocks(arcs, hubs, strengths)]
+    # Arcs that fit one block leave the sweep nothing to wait for.
+    if arcs.count > rows_per_task(undecided.sparkSession):
+        found.append(follow_chains(arcs.rows))
+    ruled_out = reduce(DataFrame.union, (table.rows for table in found)).distinct().withColumn("in_set", F.lit(False))
+    outcome = save(undecided.join(ruled_out, "id", "left"), waiting=_WAITING)
+    for table in found:
+        table.discard()
+    return outcome
 
 
 def _decide(
     vertices: DataFrame,
     arcs: Saved,
     hubs: Grouping,
-    max_rounds: int,
+    max_rounds: int | None,
     redraw: Callable[[DataFrame, int], DataFrame] | None = None,
     strengths: DataFrame | None = None,
 ) -> DataFrame:
-    """Play rounds until every vertex is decided: ``id, in_set, round_no``.
+    """Play rounds until every vertex is decided: ``id, in_set, round_no``. Each round decides at least one.
 
-    Either ``redraw`` points the arcs anew for each round, or ``strengths`` holds the fixed order they follow.
+    Either ``redraw`` points the arcs anew for each round, or ``strengths`` holds the fixed order they follow. In that
+    case a stalled round is followed by one of shortcuts, which only rule out.
     """
-    first_arcs, undecided, verdicts = arcs, vertices, []
-    round_no, waiting, sweep_next = 1, 0, False
+    first_arcs, undecided, verdicts = arcs, vertices, Pile()
+    round_no, stalled = 1, False
     while arcs.count:
-        if round_no > max_rounds:
+        if max_rounds is not None and round_no > max_rounds:
             raise NotConverged(f"{arcs.count} edges still join undecided vertices after {max_rounds} rounds")
-        if sweep_next:
-            played = _sweep(undecided, waiting, arcs.rows, hubs, strengths)
+        if stalled:
+            outcome = _take_shortcuts(undecided, arcs, hubs, strengths)
         else:
-            played = _play_round(undecided, arcs.rows, hubs)
-        outcome = save(played, waiting="count_if(in_set IS NULL)")
-        verdicts.append(outcome.rows.where("in_set IS NOT NULL").withColumn("round_no", F.lit(round_no)))
-        undecided, waiting = outcome.rows.where("in_set IS NULL").select("id"), outcome["waiting"]
-        sweep_next = strengths is not None and not sweep_next and waiting > STALLED * outcome.count
+            outcome = save(_play_round(undecided, arcs.rows, hubs), waiting=_WAITING)
+        verdicts.add(outcome.rows.where("in_set IS NOT NULL").withColumn("round_no", F.lit(round_no)), outcome)
+        undecided = outcome.rows.where("in_set IS NULL").select("id")
+        stalled = strengths is not None and not stalled and outcome["waiting"] > STALLED * outcome.count
 
         round_no += 1
-        if not waiting:
+        if not outcome["waiting"]:
             break
         remaining = _among(arcs.rows, undecided, hubs)
         played_arcs, arcs = arcs, save(redraw(remaining, round_no) if redraw else remaining)
         if played_arcs is not first_arcs:
             played_arcs.discard()
-    unopposed = undecided.select("id", F.lit(True).alias("in_set"), F.lit(round_no).alias("round_no"))
-    return reduce(DataFrame.union, verdicts, unopposed)
+    return verdicts.rows(undecided.select("id", F.lit(True).alias("in_set"), F.lit(round_no).alias("round_no")))
 
 
 def maximal_independent_set(
-    edges: DataFrame, vertices: DataFrame | None = None, seed: int = 42, max_rounds: int = MAX_ROUNDS
+    edges: DataFrame, vertices: DataFrame | None = None, seed: int = 42, max_rounds: int | None = None
 ) -> DataFrame:
     """``id, in_set, round_no`` for every end in ``edges`` and every id in ``vertices``.
 
@@ -162,30 +144,39 @@ def selection_progress(edges: DataFrame, vertices: DataFrame | None = None, seed
     )
 
 
-def membership_updates(status: DataFrame, edges: DataFrame, added: DataFrame, seed: int = 42) -> DataFrame:
-    """The ``id, in_set`` rows that are new or must change for ``status`` to stay a maximal independent set.
+def membership_updates(
+    added: DataFrame,
+    status_of: Callable[[DataFrame], DataFrame],
+    edges_from: Callable[[DataFrame], DataFrame],
+    seed: int = 42,
+) -> DataFrame:
+    """The ``id, in_set`` rows that are new or must change for a set to stay maximal and independent.
 
-    ``edges`` is the graph with the ``added`` rows already in it. Of members that have become adjacent, a maximal
-    set stays. Only new vertices and the neighbours of those that leave can then be free to join, so both
-    selections run on the disturbed part of the graph alone.
+    Given ids, ``status_of`` looks up their ``id, in_set`` rows, and ``edges_from`` the edges that start at them, the
+    ``added`` ones included. Of members that have become adjacent, a maximal set stays. Only new vertices and the
+    neighbours of those that leave can then be free to join, so only the disturbed part of the graph is looked up.
     """
-    hubs, members = find_hubs(edges), status.where("in_set").select("id")
-    clashes = save(_among(simple_edges(added), members, hubs)).rows
+    ends = save(all_vertices(added)).rows
+    known = save(status_of(ends)).rows
+    clashes = save(_among(simple_edges(added), known.where("in_set"), find_hubs(added))).rows
     leaving = maximal_independent_set(clashes, seed=seed).where("NOT in_set").select("id")
-    newcomers = all_vertices(added).join(status, "id", "anti")
-    unsettled = save(neighbours_of(edges, leaving).join(members, "id", "anti").union(newcomers).distinct()).rows
+    newcomers = ends.join(known, "id", "anti")
+    unsettled = save(edges_from(leaving).selectExpr("dst AS id").union(newcomers).distinct()).rows
 
-    around = hubs.on("src").join(both_directions(edges), unsettled.selectExpr("id AS src"), "semi")
+    around = save(edges_from(unsettled)).rows
+    hubs, members = find_hubs(around), save(status_of(all_vertices(around)).where("in_set"), ["id"]).rows
     staying = members.join(leaving, "id", "anti").selectExpr("id AS dst")
     covered = hubs.on("dst").join(around, staying, "semi").selectExpr("src AS id").distinct()
-    free = save(unsettled.join(covered, "id", "anti")).rows
-    joining = maximal_independent_set(save(_among(edges, free, hubs)).rows, free, seed).where("in_set")
+    free = save(unsettled.join(members.union(covered), "id", "anti")).rows
+    joining = maximal_independent_set(save(_among(around, free, hubs)).rows, free, seed).where("in_set")
 
     verdicts = leaving.union(newcomers).selectExpr("id", "false AS in_set").union(joining.select("id", "in_set"))
     return verdicts.groupBy("id").agg(F.bool_or("in_set").alias("in_set"))
 
 
-def _greedy(edges: DataFrame, strengths: DataFrame, hubs: Grouping, max_rounds: int) -> tuple[DataFrame, DataFrame]:
+def _greedy(
+    edges: DataFrame, strengths: DataFrame, hubs: Grouping, max_rounds: int | None
+) -> tuple[DataFrame, DataFrame]:
     """The set that taking vertices in descending, unique ``strength`` gives, and the arcs of the whole graph."""
     compared = at_both_ends(simple_edges(edges), strengths, "strength", hubs)
     arcs = save(_arcs(compared, F.expr("src_strength > dst_strength")))
@@ -193,7 +184,7 @@ def _greedy(edges: DataFrame, strengths: DataFrame, hubs: Grouping, max_rounds:
     return status.drop("round_no"), arcs.rows
 
 
-def independent_set_by_priority(edges: DataFrame, priorities: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def independent_set_by_priority(edges: DataFrame, priorities: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``id, in_set, kept_id``: keep a vertex unless a more preferred neighbour is kept.
 
     ``priorities`` has one ``id, priority`` row per vertex at most. Higher is preferred, vertices without one come
@@ -216,7 +207,11 @@ def independent_set_by_priority(edges: DataFrame, priorities: DataFrame, max_rou
 
 
 def repair_independent_set(
-    edges: DataFrame, roster: DataFrame, vertices: DataFrame | None = None, seed: int = 42, max_rounds: int = MAX_ROUNDS
+    edges: DataFrame,
+    roster: DataFrame,
+    vertices: DataFrame | None = None,
+    seed: int = 42,
+    max_rounds: int | None = None,
 ) -> DataFrame:
     """``id, was_member, in_set``: mend the ids in ``roster`` into a maximal independent set.
 

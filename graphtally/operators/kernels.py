@@ -4,12 +4,11 @@ The module is pickled by value, so executors need NumPy and Arrow but not this p
 """
 
 import sys
-from collections.abc import Iterable, Iterator
-from itertools import count, groupby
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,9 +26,21 @@ def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+def _rows_by(keys: np.ndarray, n: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from some of the keys ``0..n-1`` to the numbers of all rows that have them."""
+    order = np.argsort(keys)
+    bounds = np.searchsorted(keys[order], np.arange(n + 1))
+
+    def rows_of(wanted: np.ndarray) -> np.ndarray:
+        counts = bounds[wanted + 1] - bounds[wanted]
+        return order[np.repeat(bounds[wanted + 1] - np.cumsum(counts), counts) + np.arange(counts.sum())]
+
+    return rows_of
+
+
+def _places(column: pa.ChunkedArray, ids: pa.Array) -> np.ndarray:
+    """The place of each value among ``ids``, or -1."""
+    return pc.index_in(column, ids).fill_null(-1).to_numpy().astype(np.int64)
 
 
 def connected_labels(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -63,26 +74,45 @@ def local_roots(batches: Iterable[pa.RecordBatch], chunk_rows: int) -> Iterator[
         yield pa.record_batch([encoded.dictionary, root[piece], best_draw[piece]], ["id", "root", "draw"])
 
 
-def ruled_out_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow ``src, dst`` arcs sorted by the turn of ``dst``, and give each ``id`` that a sure member precedes.
+def ruled_out_in_block(arcs: pa.Table) -> pa.Table:
+    """Each ``id`` that a sure member precedes, following ``src, dst`` arcs one whole frontier at a time.
 
-    A null ``src`` stands for a predecessor outside this slice, whose fate is unknown.
+    A null ``src`` stands for a predecessor outside this block, whose fate is unknown.
     """
-    ruled_out, unsure = set(), {None}
-    for src, dst in _rows(batches):
-        if src not in ruled_out:
-            (unsure if src in unsure else ruled_out).add(dst)
-    yield pa.record_batch([pa.array(list(ruled_out), pa.int64())], ["id"])
+    ids = pa.chunked_array(arcs["src"].chunks + arcs["dst"].chunks).drop_null().unique()
+    src, dst = _places(arcs["src"], ids), _places(arcs["dst"], ids)
+    arcs_from, rivals, is_out = _rows_by(src, len(ids)), np.bincount(dst, minlength=len(ids)), np.zeros(len(ids), bool)
+    members = np.flatnonzero(rivals == 0)
+    while len(members):
+        beaten = dst[arcs_from(members)]
+        beaten = np.unique(beaten[~is_out[beaten]])
+        is_out[beaten] = True
+        relieved = dst[arcs_from(beaten)]
+        np.subtract.at(rivals, relieved, 1)
+        members = np.unique(relieved[rivals[relieved] == 0])
+    return pa.table([ids.filter(is_out)], ["id"])
 
 
 def lowest_free_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From ``src, dst, slot`` rows sorted by the turn of ``src``, give ``id, slot`` for each that need not wait.
+    """From a block of distinct ``src, dst, slot`` rows, give ``id, slot`` for each ``src`` that need not wait.
 
-    A row names either a slot that ``src`` may not take, or an earlier neighbour whose slot it may not take.
+    A row names either a slot that ``src`` may not take, or an earlier neighbour whose slot it may not take. Every
+    ``src`` has a row for slot 0. All vertices whose earlier neighbours are settled choose at once.
     """
-    slots: dict[int, int] = {}
-    for vertex, needs in groupby(_rows(batches), key=itemgetter(0)):
-        taken = {slots.get(neighbour, slot) for _, neighbour, slot in needs}
-        if None not in taken:
-            slots[vertex] = next(slot for slot in count(1) if slot not in taken)
-    yield pa.record_batch([pa.array(slots, pa.int64()), pa.array(slots.values(), pa.int32())], ["id", "slot"])
+    for needs in _chunks(batches, sys.maxsize):
+        ids = needs["src"].unique()
+        owner, giver = _places(needs["src"], ids), _places(needs["dst"], ids)
+        taken = needs["slot"].fill_null(-1).to_numpy().astype(np.int64)
+        rows_of, rows_from = _rows_by(owner, len(ids)), _rows_by(giver, len(ids))
+        unknown, slots = np.bincount(owner[taken < 0], minlength=len(ids)), np.zeros(len(ids), np.int32)
+        ready = np.flatnonzero(unknown == 0)
+        while len(ready):
+            rows = rows_of(ready)
+            vertex, slot = np.divmod(np.unique(owner[rows] << 32 | taken[rows]), 1 << 32)
+            # In ascending order, the taken slots equal their places up to the first gap.
+            np.add.at(slots, vertex[slot == np.arange(len(slot)) - np.searchsorted(vertex, vertex)], 1)
+            told = rows_from(ready)
+            taken[told], waiting = slots[giver[told]], owner[told]
+            np.subtract.at(unknown, waiting, 1)
+            ready = np.unique(waiting[unknown[waiting] == 0])
+        yield pa.record_batch([ids.filter(slots > 0), slots[slots > 0]], ["id", "slot"])

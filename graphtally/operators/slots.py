@@ -5,21 +5,22 @@ slot 2 is one of what is left, and so on; but all slots fill at once rather than
 """
 
 import math
-from collections.abc import Iterator
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphtally.functions.draws import hash_draw
+from graphtally.operators.components import component_labels
 from graphtally.operators.kernels import lowest_free_slots
 from graphtally.operators.undirected import all_vertices, at_both_ends, both_directions, find_hubs, simple_edges
-from graphtally.runtime.scratch import save
+from graphtally.runtime.scratch import Pile, Saved, save
 from graphtally.runtime.sizing import rows_per_task
 from graphtally.runtime.skew import Grouping
 
 # Iteration i can claim slot i at most, and the slots around a vertex are kept as the bits of one positive BIGINT.
 MOST_CLAIM_ITERATIONS = 62
+# Claims have stalled once an iteration grants no more than the one before, and no more than this share of them.
+STALLED = 0.1
 
 
 def _claim(pending: DataFrame, contested: DataFrame, hubs: Grouping, seed: int) -> DataFrame:
@@ -47,31 +48,49 @@ def _granted(vertices: DataFrame) -> DataFrame:
 
 
 def _learn(needs: DataFrame, settled: DataFrame, hubs: Grouping) -> DataFrame:
-    """In ``src, dst, slot`` rows, replace each neighbour ``dst`` that is settled by its slot."""
+    """In ``src, dst, slot, turn`` rows, replace each neighbour ``dst`` that is settled by its slot."""
     unknown = needs.where("slot IS NULL").drop("slot")
     known = hubs.on("dst").join(unknown, settled.selectExpr("id AS dst", "slot"), "left")
-    return known.selectExpr("src", "if(slot IS NULL, dst, NULL) AS dst", "slot").union(needs.where("slot IS NOT NULL"))
+    learned = known.selectExpr("src", "if(slot IS NULL, dst, NULL) AS dst", "slot", "turn")
+    return learned.union(needs.where("slot IS NOT NULL"))
 
 
-def _sweeps(edges: DataFrame, pending: DataFrame, settled: DataFrame, hubs: Grouping, seed: int) -> Iterator[DataFrame]:
-    """Settle a dense remainder, such as a large clique, where claims would admit one vertex per iteration.
+def _turns(contested: DataFrame, seed: int) -> Saved:
+    """``id, turn`` for the ends of ``contested``: component by component, and there by falling degree.
 
-    The pending vertices take their turns in the order of their draws, cut into blocks that fit a task. A sweep
-    settles the whole first block, and in the others whatever does not depend on an earlier one.
+    A vertex then waits only for neighbours of at least its own degree, of which m edges allow fewer than sqrt(2 m).
     """
-    turn = hash_draw(seed, F.col("src"))
-    arcs = hubs.on("src").join(both_directions(edges), pending.selectExpr("id AS src"), "semi")
-    around = _learn(arcs.selectExpr("src", "dst", "int(NULL) AS slot"), settled, hubs)
-    earlier = around.where(F.isnotnull("slot") | (hash_draw(seed, F.col("dst")) < turn))
+    labels = component_labels(contested)
+    members = labels.rows.join(both_directions(contested).groupBy(F.col("src").alias("id")).count(), "id")
+    is_large = (F.sum("count") / 2 > rows_per_task(contested.sparkSession)).alias("is_large")
+    sized = Grouping.measure(labels, "label").join(members, members.groupBy("label").agg(is_large))
+    turn = F.struct("label", "is_large", (-F.col("count")).alias("rank"), hash_draw(seed, F.col("id")).alias("draw"))
+    turns = save(sized.select("id", turn.alias("turn")))
+    labels.discard()
+    return turns
+
+
+def _sweep(edges: DataFrame, turns: DataFrame, settled: Pile, hubs: Grouping) -> None:
+    """Add a dense remainder to ``settled``, such as cliques, where claims would admit one vertex per iteration.
+
+    The vertices take their ``turns`` in blocks that fit a task, and only a component too large for one is cut. A sweep
+    settles the whole first block of every component, and in the others whatever does not depend on an earlier one.
+    """
+    arcs = hubs.on("src").join(both_directions(edges), turns.toDF("src", "turn"))
+    compared = hubs.on("dst").join(arcs, turns.toDF("dst", "other_turn"), "left")
+    earlier = compared.where("other_turn IS NULL OR other_turn < turn")
+    around = _learn(earlier.selectExpr("src", "dst", "int(NULL) AS slot", "turn"), settled.rows(), hubs)
     # Slot 0 blocks nothing; it gives a row to the vertices that wait for nobody.
-    needs = save(earlier.union(pending.selectExpr("id", "NULL", "0")).distinct())
+    needs = save(around.union(turns.selectExpr("id", "NULL", "0", "turn")).distinct())
     while needs.count:
         n_blocks = math.ceil(needs.count / rows_per_task(edges.sparkSession))
-        in_turn = needs.rows.repartitionByRange(n_blocks, turn).sortWithinPartitions(turn)
-        newly = save(in_turn.mapInArrow(lowest_free_slots, "id BIGINT, slot INT")).rows
-        yield newly
-        unmet = hubs.on("src").join(needs.rows, newly.selectExpr("id AS src"), "anti")
-        swept, needs = needs, save(_learn(unmet, newly, hubs).distinct())
+        blocks = needs.rows.repartitionByRange(n_blocks, "turn.label", F.expr("if(turn.is_large, turn, NULL)"))
+        newly = save(
+            blocks.selectExpr("bigint(src)", "bigint(dst)", "slot").mapInArrow(lowest_free_slots, "id BIGINT, slot INT")
+        )
+        settled.add(newly.rows, newly)
+        unmet = hubs.on("src").join(needs.rows, newly.rows.selectExpr("id AS src"), "anti")
+        swept, needs = needs, save(_learn(unmet, newly.rows, hubs).distinct())
         swept.discard()
 
 
@@ -80,24 +99,31 @@ def conflict_free_slots(
 ) -> DataFrame:
     """``id, slot`` for every end in ``edges`` and every id in ``vertices``.
 
-    Vertices claim slots in parallel for up to ``claim_iterations``, which settles a sparse graph completely. What
-    is left after that is settled by sweeps. The result depends only on the graph and the two parameters.
+    Vertices claim slots in parallel, which settles a sparse graph completely. Once that stalls, or after
+    ``claim_iterations``, sweeps settle the rest. The result depends only on the graph and the two parameters.
     """
     if not 1 <= claim_iterations <= MOST_CLAIM_ITERATIONS:
         raise ValueError(f"claim_iterations must lie between 1 and {MOST_CLAIM_ITERATIONS}")
     hubs = find_hubs(edges)
     pending = all_vertices(edges, vertices).selectExpr("id", "1L AS claim", "0L AS taken")
     contested = save(simple_edges(edges).selectExpr("src", "dst", "1L AS src_claim", "1L AS dst_claim"))
-    settled = []
-    while contested.count and len(settled) < claim_iterations:
-        outcome = save(_claim(pending, contested.rows, hubs, seed)).rows
-        settled.append(_granted(outcome.where("NOT waits")))
-        pending = outcome.where("waits")
+    settled, granted = Pile(), 0
+    for _ in range(claim_iterations):
+        if not contested.count:
+            break
+        outcome = save(_claim(pending, contested.rows, hubs, seed), granted="count_if(NOT waits)")
+        settled.add(_granted(outcome.rows.where("NOT waits")), outcome)
+        pending = outcome.rows.where("waits")
         played, contested = contested, save(at_both_ends(contested.rows.select("src", "dst"), pending, "claim", hubs))
         played.discard()
-
-    if contested.count:
-        settled += _sweeps(simple_edges(edges), pending, reduce(DataFrame.union, settled), hubs, seed)
-    else:
-        settled.append(_granted(pending))
-    return reduce(DataFrame.union, settled)
+        if outcome["granted"] <= min(granted, STALLED * outcome.count):
+            break
+        granted = outcome["granted"]
+    if not contested.count:
+        return settled.rows(_granted(pending))
+
+    turns = _turns(contested.rows.select("src", "dst"), seed)
+    unopposed = save(_granted(pending.join(turns.rows, "id", "anti")))
+    _sweep(simple_edges(edges), turns.rows, settled, hubs)
+    turns.discard()
+    return settled.rows(unopposed.rows)

@@ -54,7 +54,10 @@ def load_network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def watch_parquet(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that appear in or below ``folder``, oldest first, with the schema of ``table``."""
+    """Stream the Parquet files that appear in or below ``folder``, oldest first, with the schema of ``table``.
+
+    ``files_per_batch`` may split a delivery of several files, so it suits only jobs that take rows in any order.
+    """
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -5,8 +5,12 @@ the voter claims, so they never move the clock. A ballot is the rows that share
 closes once the clock reaches its deadline plus ``lateness``, and rows received from then on are ignored.
 
 A quiet or finished log closes its last ballots with a heartbeat: a row in which only ``received_at`` is set.
+
+No vote is lost in silence: one that was received in time but is delivered too late raises ``OutOfOrder``, or with
+``strict=False`` a warning.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,22 +19,24 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from graphtally.functions.voting import is_timely_vote
 from graphtally.operators.quorums import BALLOT, best_tallies, majority_times, timely_answers
-from graphtally.runtime.scratch import save
+from graphtally.runtime.scratch import Saved, save
 from graphtally.runtime.skew import Grouping
 from graphtally.sources.stored import StoredTable
 from graphtally.streaming.batches import commit_batches
+from graphtally.streaming.order import LogClock
 
 LATENESS = timedelta(minutes=10)
+IN_ORDER = timedelta()
 TIMED_BALLOT = [*BALLOT, "deadline"]
 TALLY = [*TIMED_BALLOT, "n_voters", "val"]
 _TIMED_BALLOT_SCHEMA = "decree_id BIGINT, ballot BIGINT, deadline TIMESTAMP"
 
 
-def closed_answers(votes: DataFrame, lateness: timedelta = LATENESS, disorder: timedelta = timedelta()) -> DataFrame:
+def _answers_and_arrivals(votes: DataFrame, lateness: timedelta, disorder: timedelta) -> DataFrame:
     """Stream each voter's first timely answer per ballot and value; a whole ballot comes out as it closes.
 
     State is keyed by voter, so a huge electorate spreads over all state partitions, and the watermark evicts it.
-    ``disorder`` holds the clock back, for sources that deliver only roughly in order.
+    Besides, each arriving row comes out at once, with only its ``arrival`` and, if that is in time, its ``closing``.
     """
     if votes.sparkSession.conf.get("spark.sql.streaming.multipleWatermarkPolicy") != "min":
         raise ValueError("closing ballots needs spark.sql.streaming.multipleWatermarkPolicy=min")
@@ -38,48 +44,76 @@ def closed_answers(votes: DataFrame, lateness: timedelta = LATENESS, disorder: t
     received_at, closes_at = F.col("received_at"), F.col("deadline") + F.lit(lateness)
     # Watermarks count whole milliseconds.
     rounded_up = F.date_trunc("millisecond", closes_at + F.lit(timedelta(microseconds=999)))
+    closing = F.when(received_at < closes_at, rounded_up)
 
     # Spark evicts by the watermarked column, which must thus be the closing time. That alone would let one distant
-    # deadline close every ballot. The second, row-less input holds the common watermark back to the log's clock.
-    in_time, clock = (
-        votes.withColumn("closes_at", event_time).withWatermark("closes_at", delay).where("received_at < closes_at")
-        for event_time in (F.when(received_at < closes_at, rounded_up).otherwise(received_at), received_at)
+    # deadline close every ballot. The watermark of the arrivals holds the common one back to the log's clock.
+    closing_rows = votes.withColumn("closes_at", closing.otherwise(received_at)).withWatermark("closes_at", delay)
+    answers = timely_answers(closing_rows.where("received_at < closes_at"), [*TIMED_BALLOT, "closes_at"])
+    arrivals = votes.withWatermark("received_at", delay).select(
+        F.unix_micros(received_at).alias("arrival"), F.unix_micros(closing).alias("closing")
     )
-    return timely_answers(in_time.union(clock), [*TIMED_BALLOT, "closes_at"]).drop("closes_at")
+    return answers.drop("closes_at").unionByName(arrivals, allowMissingColumns=True)
+
+
+def _append_closed_ballots(
+    votes: DataFrame,
+    output: str,
+    table: StoredTable,
+    tally: Callable[[Saved], DataFrame],
+    lateness: timedelta,
+    disorder: timedelta,
+    strict: bool,
+) -> DataStreamWriter:
+    """Append to ``table`` what ``tally`` makes of the answers of the ballots that each batch closes."""
+    clock = LogClock(votes.sparkSession, output, "received_at", strict)
+
+    def append(batch: DataFrame, step: int) -> None:
+        answers = save(batch, only="deadline IS NOT NULL", arrival="max(arrival)", closing="min(closing)")
+        reached, closing = clock.position(), answers["closing"]
+        if None not in (reached, closing) and closing <= reached - disorder // timedelta(microseconds=1):
+            clock.report("their ballots have closed without them")
+        if answers.count or not table.commits.current():
+            table.append(tally(answers), step)
+        clock.advance(answers["arrival"], step)
+
+    return commit_batches(_answers_and_arrivals(votes, lateness, disorder), output, clock.commits, append)
 
 
 def stream_quorum(
-    votes: DataFrame, output: str, lateness: timedelta = LATENESS, disorder: timedelta = timedelta()
+    votes: DataFrame, output: str, lateness: timedelta = LATENESS, disorder: timedelta = IN_ORDER, strict: bool = True
 ) -> DataStreamWriter:
-    """Append each timely majority once to ``decisions`` as its ballot closes, with the time it was reached."""
+    """Append each timely majority once to ``decisions`` as its ballot closes, with the time it was reached.
+
+    ``disorder`` holds the clock back, for sources that deliver only roughly in order.
+    """
     schema = f"{_TIMED_BALLOT_SCHEMA}, val BIGINT, decided_at TIMESTAMP"
     decisions = StoredTable(votes.sparkSession, f"{output}/decisions", schema)
 
-    def append_decisions(closed: DataFrame, step: int) -> None:
-        answers = save(closed)
-        if not answers.count and decisions.commits.current():
-            return
-        decided = majority_times(answers.rows, Grouping.measure(answers.rows, *TIMED_BALLOT), ["val"])
-        decisions.append(decided.withColumnRenamed("answered_at", "decided_at"), step)
+    def decide(answers: Saved) -> DataFrame:
+        decided = majority_times(answers.rows, Grouping.measure(answers, *TIMED_BALLOT), ["val"])
+        return decided.withColumnRenamed("answered_at", "decided_at")
 
-    return commit_batches(closed_answers(votes, lateness, disorder), output, decisions, append_decisions)
+    return _append_closed_ballots(votes, output, decisions, decide, lateness, disorder, strict)
 
 
 def stream_expired_ballots(
-    votes: DataFrame, output: str, lateness: timedelta = LATENESS, disorder: timedelta = timedelta()
+    votes: DataFrame, output: str, lateness: timedelta = LATENESS, disorder: timedelta = IN_ORDER, strict: bool = True
 ) -> DataStreamWriter:
     """Append to ``alerts`` each ballot that closes without a timely majority, with its best count of votes."""
     schema = f"{_TIMED_BALLOT_SCHEMA}, needed INT, best_votes BIGINT"
     alerts = StoredTable(votes.sparkSession, f"{output}/alerts", schema)
 
-    def append_alerts(closed: DataFrame, step: int) -> None:
-        ballots = best_tallies(closed, TIMED_BALLOT).withColumnRenamed("n_timely", "best_votes")
-        alerts.append(ballots.where("best_votes < needed"), step)
+    def find_failed(answers: Saved) -> DataFrame:
+        ballots = best_tallies(answers.rows, TIMED_BALLOT).withColumnRenamed("n_timely", "best_votes")
+        return ballots.where("best_votes < needed")
 
-    return commit_batches(closed_answers(votes, lateness, disorder), output, alerts, append_alerts)
+    return _append_closed_ballots(votes, output, alerts, find_failed, lateness, disorder, strict)
 
 
-def stream_first_decision(votes: DataFrame, output: str, lateness: timedelta = LATENESS) -> DataStreamWriter:
+def stream_first_decision(
+    votes: DataFrame, output: str, lateness: timedelta = LATENESS, strict: bool = True
+) -> DataStreamWriter:
     """Append each decree once to ``announcements``, in the batch that brings its first majority.
 
     Of majorities completed at the same instant, the lowest ballot wins, then the smallest value; so rows with
@@ -97,10 +131,14 @@ def stream_first_decision(votes: DataFrame, output: str, lateness: timedelta = L
         f"{output}/open_tallies",
         f"{_TIMED_BALLOT_SCHEMA}, n_voters INT, val BIGINT, voter STRING, answered_at TIMESTAMP",
     )
-    closes_at = F.col("deadline") + F.lit(lateness)
+    clock, closes_at = LogClock(spark, output, "received_at", strict), F.col("deadline") + F.lit(lateness)
+    counts, arrival = is_timely_vote() & (F.col("received_at") < closes_at), F.unix_micros("received_at")
 
     def announce(batch: DataFrame, step: int) -> None:
-        arrived = batch.where(is_timely_vote() & (F.col("received_at") < closes_at))
+        earliest, latest = batch.agg(F.min(F.when(counts, arrival)), F.max(arrival)).first()
+        if None not in (earliest, reached := clock.position()) and earliest <= reached:
+            clock.report("they may change which majority came first")
+        arrived = batch.where(counts)
         counting = open_tallies.read().union(arrived.select(*TALLY, "voter", "received_at"))
         # Rows that disagree about the size of the electorate are tallied apart.
         answers = counting.withColumn("stated_size", F.col("n_voters"))
@@ -113,8 +151,8 @@ def stream_first_decision(votes: DataFrame, output: str, lateness: timedelta = L
         unannounced = first_majorities.join(announcements.rows_for(counting), "decree_id", "anti")
         announcements.upsert(unannounced, step)
 
-        clock = batch.agg(F.max("received_at")).scalar()
-        still_open = counting.where(F.coalesce(closes_at > clock, F.lit(True)))
+        still_open = counting if latest is None else counting.where(F.unix_micros(closes_at) > latest)
         open_tallies.replace(still_open.groupBy(*TALLY, "voter").agg(F.min("answered_at").alias("answered_at")), step)
+        clock.advance(latest, step)
 
-    return commit_batches(votes, output, open_tallies, announce)
+    return commit_batches(votes, output, clock.commits, announce)

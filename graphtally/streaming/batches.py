@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from graphtally.runtime.scratch import scratch_scope
-from graphtally.sources.stored import StoredTable
+from graphtally.sources.commits import CommitFolder
 
 
 def commit_batches(
-    stream: DataFrame, output: str, last_table: StoredTable, handle: Callable[[DataFrame, int], None]
+    stream: DataFrame, output: str, last: CommitFolder, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """Call ``handle(batch, step)`` for each micro-batch. The handler passes ``step`` to all its writes.
 
     After a failure Spark replays the batch under the same step, and writes that were complete are skipped. So a
-    handler must write a table only after every write that depends on that table's earlier content. ``last_table``
-    is the one it writes last.
+    handler must write a table only after every write that depends on that table's earlier content. ``last`` is the
+    folder that it writes last.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         step = batch_id + 1
-        if step == last_table.commits.last_step():
+        if step == last.last_step():
             # Stateful operators commit their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:

@@ -7,12 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from graphtally.jobs.links import link_state_table
 from graphtally.operators.components import leader_updates
 from graphtally.operators.independent_sets import membership_updates
-from graphtally.operators.link_changes import PAIR, live_links, state_updates
+from graphtally.operators.link_changes import PAIR, finite_links, live_links, state_updates
 from graphtally.operators.links import out_degrees, usable_links
 from graphtally.operators.pagerank import TELEPORT, pagerank_to_error_bound
-from graphtally.operators.undirected import simple_edges
+from graphtally.operators.undirected import all_vertices, both_directions, simple_edges
 from graphtally.runtime.scratch import save
-from graphtally.runtime.skew import Grouping
 from graphtally.sources.edge_files import parse_link_lines, unrankable_lines
 from graphtally.sources.stored import StoredTable
 from graphtally.streaming.batches import commit_batches
@@ -36,7 +35,7 @@ def stream_edge_file_ingest(lines: DataFrame, output: str) -> DataStreamWriter:
         )
         links.upsert(totals, step)
 
-    return commit_batches(parsed, output, links, ingest)
+    return commit_batches(parsed, output, links.commits, ingest)
 
 
 def stream_out_degrees(changes: DataFrame, output: str) -> DataStreamWriter:
@@ -51,11 +50,11 @@ def stream_out_degrees(changes: DataFrame, output: str) -> DataStreamWriter:
 
     def refresh(batch: DataFrame, step: int) -> None:
         state.upsert(state_updates(state.rows_for(batch), batch), step)
-        links, touched = live_links(state.read()), batch.select("src").distinct()
-        recounted = out_degrees(Grouping.measure(links, "src").join(links, touched, "semi"))
+        touched = batch.select("src").distinct()
+        recounted = out_degrees(live_links(state.rows_for(touched, by=["src"])))
         degrees.upsert(touched.selectExpr("src AS id").join(recounted, "id", "left"), step, F.isnull("out_degree"))
 
-    return commit_batches(changes, output, degrees, refresh)
+    return commit_batches(changes, output, degrees.commits, refresh)
 
 
 def stream_component_leaders(edges: DataFrame, output: str) -> DataStreamWriter:
@@ -63,26 +62,29 @@ def stream_component_leaders(edges: DataFrame, output: str) -> DataStreamWriter:
     leaders = StoredTable(edges.sparkSession, f"{output}/leaders", "id BIGINT, leader BIGINT", key=["id"])
 
     def merge_components(batch: DataFrame, step: int) -> None:
-        leaders.upsert(leader_updates(leaders.read(), batch), step)
+        leaders.upsert(leader_updates(leaders.read(), leaders.rows_for(all_vertices(batch)), batch), step)
 
-    return commit_batches(edges, output, leaders, merge_components)
+    return commit_batches(edges, output, leaders.commits, merge_components)
 
 
 def stream_independent_set(edges: DataFrame, output: str, seed: int = 42) -> DataStreamWriter:
     """Keep ``status`` at the ``id, in_set`` of a maximal independent set while undirected edges are added.
 
     A member leaves only for a new neighbour that was a member too and stays. Which set results therefore depends
-    on the order of the batches. The table ``edges`` holds the graph so far.
+    on the order of the batches. The table ``edges`` holds the graph so far, in both directions.
     """
     spark = edges.sparkSession
     graph = StoredTable(spark, f"{output}/edges", "src BIGINT, dst BIGINT", key=PAIR)
     status = StoredTable(spark, f"{output}/status", "id BIGINT, in_set BOOLEAN", key=["id"])
 
+    def edges_from(vertices: DataFrame) -> DataFrame:
+        return graph.rows_for(vertices.selectExpr("id AS src"), by=["src"])
+
     def mend(batch: DataFrame, step: int) -> None:
-        graph.upsert(simple_edges(batch), step)
-        status.upsert(membership_updates(status.read(), graph.read(), batch, seed), step)
+        graph.upsert(both_directions(simple_edges(batch)), step)
+        status.upsert(membership_updates(batch, status.rows_for, edges_from, seed), step)
 
-    return commit_batches(edges, output, status, mend)
+    return commit_batches(edges, output, status.commits, mend)
 
 
 def stream_rank_refresh(
@@ -99,7 +101,7 @@ def stream_rank_refresh(
 
     def refresh(batch: DataFrame, step: int) -> None:
         state.upsert(state_updates(state.rows_for(batch), batch), step)
-        graph = save(live_links(state.read()), keep=[*PAIR, "weight"]).rows
+        graph = save(finite_links(state.read())).rows
         ranks.replace(pagerank_to_error_bound(graph, error, teleport, start=ranks.read()).ranks, step)
 
-    return commit_batches(changes, output, ranks, refresh)
+    return commit_batches(changes, output, ranks.commits, refresh)

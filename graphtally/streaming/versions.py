@@ -8,9 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from graphtally.jobs.versions import latest_value_table, merge_versions
 from graphtally.operators.versions import drop_stale_versions
+from graphtally.runtime.scratch import save
 from graphtally.runtime.skew import Grouping
 from graphtally.sources.stored import StoredTable
 from graphtally.streaming.batches import commit_batches
+from graphtally.streaming.order import LogClock
 
 REPLICA = ["record_id", "replica_no"]
 
@@ -21,24 +23,36 @@ def stream_latest_value(versions: DataFrame, output: str) -> DataStreamWriter:
     The table itself is the state, so the stream can carry on from a backlog that ``compact_versions`` merged.
     """
     latest = latest_value_table(versions.sparkSession, output)
-    return commit_batches(versions, output, latest, partial(merge_versions, latest))
+    return commit_batches(versions, output, latest.commits, partial(merge_versions, latest))
 
 
-def stream_fresh_versions(versions: DataFrame, output: str) -> DataStreamWriter:
+def _would_have_been_fresh(behind: DataFrame, fresh: DataFrame) -> bool:
+    """Whether any of the rows ``behind`` is missing from ``fresh`` although it belongs there by its ``seq``."""
+    passed = fresh.join(behind.select(REPLICA).distinct(), REPLICA, "semi").select(behind.columns)
+    return not drop_stale_versions(passed.union(behind), REPLICA).subtract(passed).isEmpty()
+
+
+def stream_fresh_versions(versions: DataFrame, output: str, strict: bool = True) -> DataStreamWriter:
     """Append to ``fresh`` the rows that raise a replica's highest version of a record; batches come in ``seq`` order.
 
-    The table ``highest`` remembers that version for every record and replica.
+    The table ``highest`` remembers that version for every record and replica. Rows may be delivered again at any time.
+    One that comes after later rows and would have been fresh raises ``OutOfOrder``, or with ``strict=False`` a warning.
     """
     spark = versions.sparkSession
     replica_schema = "record_id BIGINT, replica_no INT"
     fresh = StoredTable(spark, f"{output}/fresh", f"seq BIGINT, {replica_schema}, version_no BIGINT, val BIGINT")
     highest = StoredTable(spark, f"{output}/highest", f"{replica_schema}, highest BIGINT", key=REPLICA)
+    clock = LogClock(spark, output, "seq", strict)
 
     def pass_fresh(batch: DataFrame, step: int) -> None:
-        arrived = batch.select(fresh.schema.names)
-        known = Grouping.measure(batch, *REPLICA).join(arrived, highest.rows_for(arrived), "left")
+        arrived, reached = save(batch, fresh.schema.names, first="min(seq)", last="max(seq)"), clock.position()
+        overlaps = None not in (arrived["first"], reached) and arrived["first"] <= reached
+        if overlaps and _would_have_been_fresh(arrived.rows.where(F.col("seq") <= reached), fresh.read()):
+            clock.report("they would have been fresh")
+        known = Grouping.measure(arrived, *REPLICA).join(arrived.rows, highest.rows_for(arrived.rows), "left")
         newer = known.where("version_no > coalesce(highest, 0)")
         fresh.append(drop_stale_versions(newer, REPLICA), step)
         highest.upsert(newer.groupBy(REPLICA).agg(F.max("version_no").alias("highest")), step)
+        clock.advance(arrived["last"], step)
 
-    return commit_batches(versions, output, highest, pass_fresh)
+    return commit_batches(versions, output, clock.commits, pass_fresh)

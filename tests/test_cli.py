@@ -60,3 +60,14 @@ def test_a_table_of_the_wrong_kind_is_refused_before_anything_is_written(spark,
     assert main(["rank-links", f"{dirty_dir}/peer_links.parquet", str(tmp_path)]) == 1
     assert "lacks weight" in capsys.readouterr().err
     assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("job", ["quorum", "expired-ballots", "first-decision", "fresh-versions"])
+def test_ordered_streams_refuse_to_split_deliveries(spark, tmp_path, capsys, job):
+    assert main(["stream", job, str(tmp_path), f"{tmp_path}/out", "--files-per-batch", "1"]) == 1
+    assert "needs its rows in order" in capsys.readouterr().err
+
+
+def test_a_stream_refuses_settings_that_it_does_not_have(spark, tmp_path, capsys):
+    assert main(["stream", "latest-value", str(tmp_path), f"{tmp_path}/out", "--disorder-seconds", "5"]) == 1
+    assert "no setting for disorder" in capsys.readouterr().err

@@ -109,6 +109,29 @@ def test_long_chains_of_preference_take_few_rounds(spark, block_rows):
     assert_rows(result, [(vertex, vertex == keeper, keeper) for vertex, keeper in keepers.items()])
 
 
+def test_a_tree_four_times_as_deep_adds_only_a_few_passes(spark, plans_run):
+    passes = []
+    for length in (600, 2400):
+        edges = [(i, i + 1) for i in range(length)] + [(-i, i) for i in range(1, length, 5)]
+        plans_run.clear()
+        with settings(spark, {ROWS_PER_TASK: 200}):
+            result = independent_set_by_priority(table(spark, "peer_links", edges), table(spark, "peers", []), 2)
+        passes.append(sum("CollectMetrics" in plan for plan in plans_run))
+        around = neighbour_sets(edges)
+        keepers = greedy_keepers(around, sorted(around, reverse=True))
+        assert_rows(result, [(vertex, vertex == keeper, keeper) for vertex, keeper in keepers.items()])
+    assert passes[1] <= passes[0] + 4
+
+
+def test_many_cliques_finish_together(spark, plans_run):
+    edges = [pair for first in range(40) for pair in combinations(range(first, 1200, 40), 2)]
+    with settings(spark, {ROWS_PER_TASK: 1000}):
+        slots = rows_of(conflict_free_slots(table(spark, "peer_links", edges)))
+    assert_slots_are_nested_maximal_sets(neighbour_sets(edges), slots)
+    assert sum("bit_or" in plan for plan in plans_run) == 2
+    assert sum("lowest_free_slots" in plan for plan in plans_run) == 1
+
+
 def test_repair_drops_a_roster_vertex_only_for_another(spark, network):
     folder, peers, around = network
     mended = queries.independent_set_repair(spark, folder).collect()

@@ -1,6 +1,8 @@
 """Streaming jobs, fed file by file, with restarts and crashes. The votes and lines are made up for the tests."""
 
 from collections import Counter
+from datetime import timedelta
+from functools import partial
 from itertools import groupby
 
 import pyarrow.parquet as pq
@@ -44,7 +46,8 @@ class Feed:
                 query.awaitTermination()
                 return query
             except StreamingQueryException as failure:
-                assert "injected crash" in str(failure)
+                if "injected crash" not in str(failure):
+                    raise
 
     def read(self, name):
         return read_table(self.spark, f"{self.output}/{name}")
@@ -209,3 +212,38 @@ def test_published_ranks_stay_within_their_bound(spark, tmp_path):
         seen += part
         graph = rows_of(apply_changes(links, table(spark, "link_changes", seen)))
         assert distance(dict(rows_of(feed.read("ranks"))), true_ranks(graph)) <= 1e-3
+
+
+def test_a_pair_whose_weights_overflow_stays_in_the_ranked_graph(spark, tmp_path):
+    feed = Feed(spark, tmp_path, graphs.stream_rank_refresh, "link_changes")
+    start_link_table(table(spark, "links", [(1, 2, 1e308), (1, 2, 1e308), (1, 3, 1.0), (1, 4, 1e308)]), feed.output)
+    feed.deliver([(1, 3, 1, 1, False, 1.0)])
+    expected = true_ranks([(1, 2, 2.0), (1, 3, 1e-308), (1, 4, 1.0), (3, 1, 1.0)])
+    assert distance(dict(rows_of(feed.read("ranks"))), expected) <= 1e-3
+
+
+@pytest.mark.parametrize("job", [ballots.stream_quorum, ballots.stream_expired_ballots, ballots.stream_first_decision])
+def test_a_timely_vote_behind_the_clock_stops_the_stream(spark, tmp_path, job):
+    feed = Feed(spark, tmp_path, job, "votes")
+    feed.deliver([vote(1, "a", 1, 1), heartbeat(605)])
+    with pytest.raises(StreamingQueryException, match="out of received_at order"):
+        feed.deliver([vote(1, "b", 2, 2)])
+
+
+def test_disorder_keeps_ballots_open_and_a_lenient_stream_only_warns(spark, tmp_path, caplog):
+    feed = Feed(spark, tmp_path, partial(ballots.stream_quorum, disorder=timedelta(seconds=100), strict=False), "votes")
+    feed.deliver([vote(1, "a", 1, 1), heartbeat(704)])
+    feed.deliver([vote(1, "b", 2, 2), heartbeat(705)])
+    assert "out of received_at order" not in caplog.text
+    feed.deliver([vote(1, "c", 0, 0)])
+    assert "out of received_at order" in caplog.text
+    assert_rows(feed.read("decisions"), [(1, 1, at(5), 7, at(2))])
+
+
+def test_a_version_that_would_have_been_fresh_may_not_come_late(spark, tmp_path):
+    feed = Feed(spark, tmp_path, versions.stream_fresh_versions, "version_log")
+    feed.deliver([(1, 7, 2, 20, 1), (9, 7, 5, 50, 1)])
+    feed.deliver([(1, 7, 2, 20, 1), (3, 7, 1, 10, 1)])
+    with pytest.raises(StreamingQueryException, match="out of seq order"):
+        feed.deliver([(4, 7, 3, 30, 1)])
+    assert feed.read("fresh").count() == 2
