@@ -1,6 +1,7 @@
 """The plainest possible versions of the graph algorithms, for small inputs."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -46,3 +47,17 @@ def greedy_keepers(around: dict[int, set[int]], order: list[int]) -> dict[int, i
             for covered in {vertex} | around[vertex]:
                 kept_by.setdefault(covered, vertex)
     return kept_by
+
+
+def rank_iterations(links, teleport: float = 0.15) -> Iterator[dict[int, float]]:
+    """The scores of clean ``links`` at the start and after each iteration, moving the mass link by link."""
+    vertices = {end for link in links for end in link[:2]}
+    scores = dict.fromkeys(vertices, 1 / len(vertices))
+    while True:
+        yield scores
+        moved = dict.fromkeys(vertices, teleport / len(vertices))
+        for vertex, score in scores.items():
+            targets = [link[1:] for link in links if link[0] == vertex] or [(other, 1) for other in vertices - {vertex}]
+            for target, weight in targets:
+                moved[target] += (1 - teleport) * score * weight / sum(share for _, share in targets)
+        scores = moved

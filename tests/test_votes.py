@@ -3,14 +3,16 @@
 import pyarrow.parquet as pq
 
 from graphtally.jobs.decrees import settle_decrees, tally_votes
-from graphtally.operators.decrees import proposal_values
-from graphtally.operators.quorums import ballot_outcomes, quorum, quorum_by_deadline
+from graphtally.operators.decrees import decree_decisions, proposal_values
+from graphtally.operators.quorums import ballot_outcomes, quorum, quorum_by_deadline, timer_what_if
 from graphtally.operators.vote_audits import (
     conflicting_decisions,
     forgotten_votes,
     overtaken_ballots,
+    proposal_audit,
     stale_promises,
     unpromised_votes,
+    voter_scorecard,
 )
 from graphtally.sources.stored import read_table
 from tests.helpers import arrow_table, assert_rows, at, physical_plan, rows_of, table
@@ -50,6 +52,56 @@ def test_only_ballots_with_a_long_enough_timer_decide(spark):
     assert_rows(quorum_by_deadline(votes), [(1, 1, 3, at(14.4)), (2, 4, 4, at(29)), (3, 4, 8, at(29))])
 
 
+def test_values_are_inherited_through_both_phases_until_one_is_decided(spark):
+    """Proposer p runs ballot p. Others answer after two seconds, so a timer of one second fails its phase."""
+    sizes = {1: 3, 2: 4, 3: 4}
+    timers = {1: [(5, 5)], 2: [(5, 1), (5, 1), (5, 1), (5, 5)], 3: [(1, 1), (5, 1), (5, 1), (5, 5)]}
+    replies, votes, accepted = [], [], dict.fromkeys(sizes, (0, -1))
+
+    def answers(decree, proposer, opened):
+        return [(str(voter), opened + 2 * (voter != proposer)) for voter in range(1, sizes[decree] + 1)]
+
+    for proposer in range(1, 5):
+        opened = 10 * proposer
+        asked = [
+            (decree, proposer, proposer, voter, n, *accepted[decree], at(ts), at(opened), at(opened + timer))
+            for decree, n in sizes.items()
+            for timer, _ in timers[decree][proposer - 1 : proposer]
+            for voter, ts in answers(decree, proposer, opened)
+        ]
+        replies += asked
+        for decree, val in rows_of(proposal_values(table(spark, "prepare_replies", asked)).select("decree_id", "val")):
+            accepted[decree], deadline = (proposer, val), opened + 2 + timers[decree][proposer - 1][1]
+            times = answers(decree, proposer, opened + 2)
+            votes += ballot(decree, proposer, val, sizes[decree], opened + 2, deadline, times)
+
+    decided = decree_decisions(table(spark, "prepare_replies", replies), table(spark, "votes", votes))
+    assert_rows(decided, [(1, 1, 1, 3, at(14)), (2, 4, 4, 4, at(44)), (3, 4, 4, 8, at(44))])
+
+
+def test_longer_timers_decide_more_ballots(spark):
+    votes = [
+        *ballot(1, 1, 7, 3, 0, 1, [("a", 0.5), ("a", 0.6), ("b", 2)]),
+        *ballot(2, 1, 7, 3, 10, 11, [("a", 9), ("b", 10)]),
+        *ballot(2, 1, 8, 3, 10, 11, [("c", 10)]),
+        *ballot(3, 1, 7, 1, 0, 1, [("a", 1.999)]),
+    ]
+    expected = [(1, 2000, 1, 1), (1, 2001, 1, 1), (3, 2000, 2, 0), (3, 2001, 2, 1)]
+    assert_rows(timer_what_if(table(spark, "votes", votes), [2000, 2001]), expected)
+
+
+def test_voters_and_bound_proposers_are_audited(spark):
+    votes = [
+        *ballot(1, 3, 7, 3, 0, 5, [("a", 1), ("a", 2), ("b", 6), (None, 1)]),
+        *ballot(1, 3, 9, 3, 0, 5, [("a", 3)]),
+        *ballot(2, 1, 7, 3, 0, 5, [("a", 4)]),
+    ]
+    replies = request(1, 3, 2, 3, [("a", 1, 1, 7), ("b", 2, 2, 9)]) + request(2, 1, 1, 1, [("a", 1, 0, -1)])
+    cast = table(spark, "votes", votes)
+    assert_rows(voter_scorecard(cast), [("a", 2, 2, 1, 2.5), ("b", 1, 0, 0, None)])
+    assert_rows(proposal_audit(table(spark, "prepare_replies", replies), cast), [(1, 3, 2, 7, 9, 2)])
+
+
 def test_ordinary_ballots_are_decided_on_one_shuffle(spark):
     assert physical_plan(quorum_by_deadline(table(spark, "votes", SCENARIOS))).count("Exchange") == 1
 
