@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from graphtally.llm.arrays import GOLDEN, eight_bytes_at, from_binary, mix, run_heads
+from graphtally.llm.arrays import GOLDEN, eight_bytes_at, from_binary, mix, offsets_of, ranges, run_heads
 from graphtally.llm.tasks import Columns, sliced
 
 SPANS = "anchor BIGINT, doc_id BIGINT, base BIGINT, offset INT, windows INT, copies INT"
@@ -40,6 +40,20 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _echoes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, periods: np.ndarray) -> np.ndarray:
+    """Whether the bytes of each span equal those one period earlier. A period of 0 stands for none."""
+    periodic = np.flatnonzero(periods)
+    opens = run_heads(periods)[periodic]
+    starts, ends = starts[periodic], ends[periodic]
+    lengths = ends[np.roll(opens, -1)] - starts[opens]
+    at = ranges(starts[opens], lengths)
+    mismatches = offsets_of(data[at] != data[at - np.repeat(periods[periodic][opens], lengths)])
+    shift = (offsets_of(lengths)[:-1] - starts[opens])[np.cumsum(opens) - 1]
+    echoes = np.zeros(len(periods), bool)
+    echoes[periodic] = mismatches[starts + shift] == mismatches[ends + shift]
+    return echoes
+
+
 def _spans(stretches: pa.RecordBatch, window: int, anchor_bytes: int, seed: int) -> tuple[np.ndarray, ...]:
     """The runs of windows whose anchor lies at the same place. No two windows of such a run can be equal."""
     data, offsets = from_binary(stretches["data"])
@@ -52,25 +66,33 @@ def _spans(stretches: pa.RecordBatch, window: int, anchor_bytes: int, seed: int)
     row = np.searchsorted(offsets, starts, "right") - 1
     windows = np.minimum(np.append(starts[1:], len(lowest)), offsets[row + 1] - window + 1) - starts
     starts, row, windows = (values[windows > 0] for values in (starts, row, windows))
-    anchors = hashes[(lowest[starts] & _POSITION_MASK).view(np.int64)].view(np.int64)
-    doc_ids, bases = stretches["doc_id"].to_numpy()[row], stretches["base"].to_numpy()[row]
-    return anchors, doc_ids, bases, starts - offsets[row], windows
+    places = (lowest[starts] & _POSITION_MASK).view(np.int64)
+    anchors, inside = hashes[places].view(np.int64), starts - offsets[row]
+
+    periods = np.diff(places, prepend=0)
+    periods[run_heads(anchors) | run_heads(row) | (periods > inside)] = 0
+    echoes = _echoes(data, starts, starts + windows + window - 1, periods)
+    kept = np.flatnonzero(~echoes | run_heads(echoes))
+    doc_ids, bases = (stretches[name].to_numpy()[row[kept]] for name in ("doc_id", "base"))
+    return anchors[kept], doc_ids, bases, inside[kept], np.add.reduceat(windows, kept), echoes[kept]
 
 
 def _with_copies(parts: list[tuple[np.ndarray, ...]]) -> Columns:
-    anchors, doc_ids, bases, offsets, windows = map(np.concatenate, zip(*parts))
+    anchors, doc_ids, bases, offsets, windows, echoes = map(np.concatenate, zip(*parts))
     order = np.lexsort((bases + offsets, doc_ids, anchors))
+    order = order[~echoes[order]]
     firsts = np.flatnonzero(run_heads(anchors[order]))
     copies = np.zeros(len(anchors), np.int32)
-    copies[order[firsts]] = np.diff(firsts, append=len(anchors))
-    return anchors, doc_ids, bases, offsets, windows, copies
+    copies[order[firsts]] = np.diff(firsts, append=len(order))
+    return pa.array(anchors, mask=echoes), doc_ids, bases, offsets, windows, copies
 
 
 def anchored_spans(batches: Iterable[pa.RecordBatch], window: int, anchor_bytes: int, seed: int) -> Iterator[Columns]:
     """Cut ``doc_id, base, data`` stretches of at least ``window`` bytes into the rows of ``SPANS``.
 
     Anchors are counted on the map side: within a large batch, the earliest span of an anchor has the number of its
-    spans as ``copies``, and the others have 0.
+    spans as ``copies``, and the others have 0. Text with a short period, such as one word said over and over, would
+    give a span every few bytes. Those that merely echo the period before are merged into one row without an anchor.
     """
     pending, size = [], 0
     for stretches in sliced(batches, "data", _SLICE_BYTES):

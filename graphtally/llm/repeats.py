@@ -24,6 +24,7 @@ from graphtally.llm.arrays import (
     from_binary,
     from_lists,
     offsets_of,
+    ranges,
     row_numbers,
     run_heads,
     to_binary,
@@ -56,7 +57,7 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated_spans(stretches: DataFrame, window: int, anchor_bytes: int, seed: int) -> Saved:
-    """The spans whose anchor has other spans too. Only the earliest of each anchor has ``copies``, their number."""
+    """Echoes, and the spans that share their anchor. Only the earliest of an anchor has ``copies``, their number."""
     spans = map_batches(stretches, partial(anchored_spans, window=window, anchor_bytes=anchor_bytes, seed=seed), SPANS)
     # Spans that their own task has already seen repeated need not meet the others, which keeps hot anchors apart.
     lane = F.when(F.col("copies") == 0, F.xxhash64("doc_id", "base"))
@@ -91,8 +92,10 @@ def _regions(spans: Saved, shards: int) -> DataFrame:
 
 def _findings(index: RunLengthIndex, queries: pa.RecordBatch, window: int) -> Iterator[Columns]:
     """The byte ranges of ``queries`` that matched windows cover, and those of the other windows with their bytes."""
-    data, offsets = from_binary(queries["data"])
-    matched = index.matching_statistics(data, offsets) >= window
+    (data, offsets), distinct = from_binary(queries["data"]), queries["data"].dictionary_encode()
+    streamed, streamed_offsets = from_binary(distinct.dictionary)
+    reaches_window = index.matching_statistics(streamed, streamed_offsets) >= window
+    matched = reaches_window[ranges(streamed_offsets[distinct.indices.to_numpy()], np.diff(offsets))]
     is_window = np.arange(len(data)) + window <= np.repeat(offsets[1:], np.diff(offsets))
     for flags, stays_open in ((matched, False), (is_window & ~matched, True)):
         starts, ends = true_runs(flags)
@@ -128,7 +131,11 @@ def _match_pass(stretches: DataFrame, window: int, anchor_bytes: int, seed: int)
         .repartition("shard")
         .sortWithinPartitions("shard", "is_query")
     )
-    findings = settle(map_batches(regions, partial(_match_shards, window=window), _FINDINGS), open="count(open_data)")
+    matches = map_batches(regions, partial(_match_shards, window=window), _FINDINGS)
+    echoes = spans.rows.where("anchor IS NULL").selectExpr(
+        "doc_id", "base + offset", f"base + offset + windows + {window - 1}", "NULL"
+    )
+    findings = settle(matches.union(echoes), open="count(open_data)")
     spans.discard()
     return findings
 
@@ -183,8 +190,8 @@ def remove_repeats(
     if not 2 <= min_bytes <= _STRETCH_WINDOWS:
         raise ValueError(f"min_bytes must lie between 2 and {_STRETCH_WINDOWS}")
     texts = identified_texts(docs, *carry)
-    ranges = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    marked = texts.join(_repeated_ranges(texts, min_bytes).groupBy("doc_id").agg(ranges), "doc_id", "left")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    marked = texts.join(_repeated_ranges(texts, min_bytes).groupBy("doc_id").agg(in_order), "doc_id", "left")
     return annotate(
         marked.withColumn("n_bytes", F.octet_length("text").cast("long")),
         F.struct("text", "spans.start", "spans.end"),
