@@ -5,15 +5,16 @@ its model learns from the tables in ``sf_dir``, whose texts are the ones that th
 last return the columns of ``documents`` and ignore any others. An empty table passes through every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphtally.llm.corpus import freeing_shuffles, one_row_per_id
+from graphtally.llm.corpus import one_row_per_id, settle_alone
 from graphtally.llm.jaccard import jaccard_join
 from graphtally.llm.packing import place_pieces
 from graphtally.llm.queries import TOXIC_FROM, language_identifier, load_documents, toxicity_classifier, training_pieces
 from graphtally.llm.repeats import remove_repeats
-from graphtally.runtime.scratch import scratch_folder, scratch_scope
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -34,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without words link with nothing and stay. Rows without ``doc_id`` go, and of rows that share one, that with
     the greatest text counts.
     """
-    firsts = jaccard_join(docs).components().where("doc_id = component_id").select("doc_id")
+    firsts, _ = settle_alone(spark, lambda: jaccard_join(docs).components().where("doc_id = component_id"))
     return one_row_per_id(docs, "doc_id", F.col("text"), *COLUMNS[2:]).join(firsts, "doc_id", "semi")
 
 
@@ -71,12 +72,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the folder's documents. Each result is written as Parquet to the shared folder and reread."""
-    docs, written = load_documents(spark, sf_dir), None
-    for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
-        with scratch_scope(spark), freeing_shuffles(spark):
-            stage(spark, docs, sf_dir).write.parquet(folder.path)
-        if written:
-            written.remove()
-        docs, written = spark.read.parquet(folder.path), folder
+    docs, folder = load_documents(spark, sf_dir), None
+    for _, stage in STAGES:
+        read_from = folder
+        docs, folder = settle_alone(spark, partial(stage, spark, docs, sf_dir))
+        if read_from:
+            read_from.remove()
     return docs

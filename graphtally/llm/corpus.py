@@ -1,12 +1,13 @@
 """What all corpus operators share: the rules for ids and texts, and scratch tables."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphtally.runtime.scratch import Saved, save
+from graphtally.runtime.folders import OwnFolder
+from graphtally.runtime.scratch import Saved, save, scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -34,7 +35,7 @@ def identified_texts(docs: DataFrame, *others: str) -> DataFrame:
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each write in the block, which can be as large as the corpus."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
@@ -46,5 +47,14 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def settle(rows: DataFrame, **metrics: str) -> Saved:
     """Write a scratch table to the shared folder, and free the shuffles that led to it."""
-    with freeing_shuffles(rows.sparkSession):
+    with _freeing_shuffles(rows.sparkSession):
         return save(rows, **metrics)
+
+
+def settle_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> tuple[DataFrame, OwnFolder]:
+    """Write what ``build`` returns to a new scratch folder, and free every scratch table that it made on the way."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope(spark), _freeing_shuffles(spark):
+        rows = build()
+        rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path), folder

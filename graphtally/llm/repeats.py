@@ -31,7 +31,7 @@ from graphtally.llm.arrays import (
     to_lists,
     true_runs,
 )
-from graphtally.llm.corpus import identified_texts, settle
+from graphtally.llm.corpus import identified_texts, settle, settle_alone
 from graphtally.llm.minimizers import SPANS, anchored_spans
 from graphtally.llm.run_index import RunLengthIndex
 from graphtally.llm.tasks import Columns, annotate, keyed_slices, map_batches, sliced
@@ -141,14 +141,15 @@ def _match_pass(stretches: DataFrame, window: int, anchor_bytes: int, seed: int)
 
 
 def _repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
-    """``doc_id, start, end``: byte ranges, possibly overlapping, that cover just the windows seen earlier."""
+    """``doc_id, spans``: sorted byte ranges, possibly overlapping, that cover just the windows seen earlier."""
     stretches, passes = _stretches(texts, window), []
     for seed, anchor_bytes in enumerate(chain([max(1, window // 3), window * 4 // 5], repeat(window))):
         passes.append(_match_pass(stretches, window, anchor_bytes, seed))
         if not passes[-1]["open"]:
             break
         stretches = passes[-1].rows.selectExpr("doc_id", "start AS base", "open_data AS data").dropna()
-    return reduce(DataFrame.union, (found.rows for found in passes)).where("open_data IS NULL").drop("open_data")
+    matched = reduce(DataFrame.union, (found.rows for found in passes)).where("open_data IS NULL")
+    return matched.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def _cut_out(rows: pa.StructArray, whole_characters: bool) -> Columns:
@@ -190,10 +191,9 @@ def remove_repeats(
     if not 2 <= min_bytes <= _STRETCH_WINDOWS:
         raise ValueError(f"min_bytes must lie between 2 and {_STRETCH_WINDOWS}")
     texts = identified_texts(docs, *carry)
-    in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    marked = texts.join(_repeated_ranges(texts, min_bytes).groupBy("doc_id").agg(in_order), "doc_id", "left")
+    marks, _ = settle_alone(docs.sparkSession, lambda: _repeated_ranges(texts, min_bytes))
     return annotate(
-        marked.withColumn("n_bytes", F.octet_length("text").cast("long")),
+        texts.join(marks, "doc_id", "left").withColumn("n_bytes", F.octet_length("text").cast("long")),
         F.struct("text", "spans.start", "spans.end"),
         partial(_cut_out, whole_characters=whole_characters),
         "spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY",
