@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from graphtally.llm.arrays import to_lists
 from graphtally.llm.corpus import identified_texts, settle
+from graphtally.llm.id_filter import select_documents
 from graphtally.llm.overlaps import PARTIAL_OVERLAPS, linked_members, linked_pairs, partial_overlaps
 from graphtally.llm.shingles import lone_documents, shingle_sets
 from graphtally.llm.tasks import Columns, map_batches, sliced
 from graphtally.operators.components import component_labels
+from graphtally.runtime.scratch import Saved
 from graphtally.runtime.skew import Grouping
 
 SHINGLE_WORDS = 5
@@ -70,11 +72,11 @@ def _prefixes(classes: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _in_blocks(prefixes: DataFrame, block_documents: int) -> DataFrame:
+def _in_blocks(prefixes: Saved, block_documents: int) -> DataFrame:
     """Add ``block``. A family is split into as many blocks as its size asks for."""
     places = F.sum(F.ceil(F.col("n_shingles") / _GRAMS_PER_PLACE))
-    families = prefixes.groupBy("family").agg(F.ceil(places / block_documents).alias("blocks"))
-    sized = Grouping.measure(prefixes, "family").join(prefixes, families)
+    families = prefixes.rows.groupBy("family").agg(F.ceil(places / block_documents).alias("blocks"))
+    sized = Grouping.measure(prefixes, "family").join(prefixes.rows, families)
     return sized.withColumn("block", F.expr("xxhash64(family, pmod(xxhash64(doc_id), blocks))"))
 
 
@@ -169,13 +171,15 @@ def jaccard_join(
     if not 0 < exact <= 1 or min(words, fragments, block_documents) < 1:
         raise ValueError("threshold must lie in (0, 1], and words, fragments and block_documents must be positive")
     texts = identified_texts(docs)
-    lone = settle(lone_documents(texts, words, exact)).rows
+    # A task that runs again may batch its documents differently, and so report one a second time.
+    lone = settle(lone_documents(texts, words, exact).distinct()).rows
 
     schema = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, grams ARRAY<BIGINT>"
-    sets = settle(map_batches(texts.join(lone, "doc_id", "anti"), partial(_sets, words=words), schema)).rows
+    others = select_documents(texts, settle(texts.select("doc_id").join(lone, "doc_id", "anti")))
+    sets = settle(map_batches(others, partial(_sets, words=words), schema)).rows
     firsts = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*"))
     classes = settle(sets.join(firsts.drop("digest").toDF("doc_id", "copies"), "doc_id")).rows
 
-    blocked = settle(_in_blocks(settle(_prefixes(classes, exact)).rows, block_documents)).rows
+    blocked = settle(_in_blocks(settle(_prefixes(classes, exact)), block_documents)).rows
     partials = _partial_overlaps(classes, _tile_members(blocked, exact), fragments)
     return JaccardJoin(exact, lone, sets.drop("grams"), classes.select("doc_id", "digest", "copies"), partials)

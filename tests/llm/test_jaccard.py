@@ -3,8 +3,9 @@ from fractions import Fraction
 
 import pytest
 
-from graphtally.llm import shingles
+from graphtally.llm import id_filter, shingles
 from graphtally.llm.jaccard import jaccard_join
+from graphtally.runtime.scratch import save
 from tests.helpers import assert_rows
 from tests.llm import brute_force
 from tests.llm.samples import by_id, documents, odd_rows, prose, with_clashing_columns
@@ -64,6 +65,13 @@ def test_lone_documents_are_those_with_too_few_shared_shingles(spark, monkeypatc
     assert_rows(shingles.lone_documents(documents(spark, rows), 3, Fraction(9, 10)), expected)
 
 
+@pytest.mark.parametrize("most_bits", [1, 1 << 27], ids=["full_bitmap", "sparse_bitmap"])
+def test_documents_are_selected_exactly_however_full_the_bitmap(spark, monkeypatch, most_bits):
+    monkeypatch.setattr(id_filter, "_MOST_BITS", most_bits)
+    docs, wanted = spark.range(-500, 500).toDF("doc_id"), save(spark.range(-600, 400, 3).toDF("doc_id"))
+    assert_rows(id_filter.select_documents(docs, wanted), [(doc_id,) for doc_id in range(-498, 400, 3)])
+
+
 def test_empty_table_and_bad_threshold(spark):
     assert jaccard_join(documents(spark, [])).components().collect() == []
     with pytest.raises(ValueError, match="threshold"):
