@@ -17,6 +17,7 @@ from graphtally.models.timeouts import score_timeouts
 from graphtally.operators.pagerank import MAX_ITERATIONS, TELEPORT, TOLERANCE
 from graphtally.plans.catalog import named_queries
 from graphtally.session import get_session
+from graphtally.sources import edge_blocks
 from graphtally.sources.edge_files import watch_lines, write_edges
 from graphtally.sources.random_graph import DEFAULT_PROBABILITY, DEFAULT_VERTICES
 from graphtally.sources.stored import read_table, write_table
@@ -76,6 +77,16 @@ def load_edges(spark: SparkSession, files: str, output: str, undirected: bool =
     (edge_files.load_undirected_edge_files if undirected else edge_files.load_edge_files)(spark, files, output)
 
 
+def audit_timers(spark: SparkSession, files: str, output: str) -> None:
+    """Store, for every block of undirected edge files, whether its timer covers its slowest edge."""
+    write_table(edge_blocks.audit_timers(spark, files), f"{output}/blocks")
+
+
+def publish_ranks(spark: SparkSession, rank_table: str, output: str) -> None:
+    """Replace a folder of '(id, score)' text files with a stored rank table, and store how places moved."""
+    write_table(ranking.republish_ranks(read_table(spark, rank_table), f"{output}/ranks"), f"{output}/moves")
+
+
 def export_edges(spark: SparkSession, peer_links: str, folder: str) -> None:
     """Export a table of channels as undirected edge files."""
     write_edges(read_parquet(spark, peer_links, "peer_links"), folder)
@@ -118,6 +129,11 @@ def settle_decrees(spark: SparkSession, prepare_replies: str, votes: str, output
     decrees.settle_decrees(spark, prepare_replies, votes, output)
 
 
+def plan_retries(spark: SparkSession, prepare_replies: str, votes: str, output: str) -> None:
+    """Store the ballot and value that every undecided decree should try next."""
+    decrees.plan_retries(spark, prepare_replies, votes, output)
+
+
 def compact_versions(spark: SparkSession, version_log: str, output: str) -> None:
     """Merge log rows into the table of each record's newest value."""
     versions.compact_versions(read_parquet(spark, version_log, "version_log"), output)
@@ -204,7 +220,9 @@ COMMANDS: Sequence[Callable[..., None]] = (
     rank_files,
     rank_links,
     rank_resumably,
+    publish_ranks,
     load_edges,
+    audit_timers,
     export_edges,
     random_graph,
     independent_set,
@@ -212,6 +230,7 @@ COMMANDS: Sequence[Callable[..., None]] = (
     component_leaders,
     tally_votes,
     settle_decrees,
+    plan_retries,
     compact_versions,
     version_history,
     start_links,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphtally.operators.decrees import decree_decisions
+from graphtally.operators.decrees import decree_decisions, retry_plan
 from graphtally.operators.quorums import incomplete_votes, quorum_by_deadline
 from graphtally.runtime.scratch import save
 from graphtally.sources.stored import StoredTable, write_table
@@ -27,3 +27,9 @@ def settle_decrees(spark: SparkSession, replies_path: str, votes_path: str, outp
     table.upsert(settled.rows.subtract(table.rows_for(settled.rows)))
     settled.discard()
     return table.read()
+
+
+def plan_retries(spark: SparkSession, replies_path: str, votes_path: str, output: str) -> DataFrame:
+    """Replace the table ``retries`` with the ballot and value that each undecided decree should try next; return it."""
+    replies, votes = read_parquet(spark, replies_path, "prepare_replies"), read_parquet(spark, votes_path, "votes")
+    return write_table(retry_plan(replies, votes), f"{output}/retries")

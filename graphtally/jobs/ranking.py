@@ -18,10 +18,11 @@ from graphtally.operators.pagerank import (
     pagerank,
     power_iterations,
 )
+from graphtally.operators.vectors import place_moves
 from graphtally.operators.walk import Scores, Walk, scores_on_vertices
 from graphtally.runtime.scratch import save
 from graphtally.sources.edge_files import read_edges, sound_lines, unrankable_lines
-from graphtally.sources.rank_files import read_ranks, write_ranks
+from graphtally.sources.rank_files import published_ranks, read_ranks, write_ranks
 from graphtally.sources.stored import StoredTable, write_table
 
 log = logging.getLogger(__name__)
@@ -59,6 +60,16 @@ def rank_edge_files(
     return RankedFiles(replace(ranking, ranks=read_ranks(spark, f"{output}/ranks")), folder, seconds)
 
 
+def republish_ranks(vector: DataFrame, path: str) -> DataFrame:
+    """Replace the rank lines in the folder ``path`` with ``vector``, and tell how each vertex's place has moved.
+
+    Both sides of ``id, old_score, old_place, new_score, new_place`` are read from the published text files.
+    """
+    old = save(published_ranks(vector.sparkSession, path))
+    write_ranks(vector, path)
+    return place_moves(old, save(published_ranks(vector.sparkSession, path)))
+
+
 def rank_link_table(
     links: DataFrame,
     output: str,

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from graphtally.functions.numbers import descending
 from graphtally.functions.voting import is_timely, majority
-from graphtally.operators.quorums import BALLOT, first_answers, majority_times, quorum_by_deadline
+from graphtally.operators.quorums import (
+    BALLOT,
+    best_tallies,
+    first_answers,
+    majority_times,
+    quorum_by_deadline,
+    timely_answers,
+)
 from graphtally.runtime.skew import Grouping
 
 REQUEST = [*BALLOT, "proposer"]
@@ -82,3 +89,26 @@ def decree_decisions(replies: DataFrame, votes: DataFrame) -> DataFrame:
         .join(first, "decree_id", "left")
         .select("decree_id", "n_ballots", "first.ballot", "first.val", "first.decided_at")
     )
+
+
+def retry_plan(replies: DataFrame, votes: DataFrame) -> DataFrame:
+    """``decree_id, next_ballot, from_ballot, val`` for every decree in either log that no prepared ballot decided.
+
+    ``next_ballot`` is above all ballots seen and at least 1, or null if there is no such number. ``val`` is the value
+    to carry over: that of the named voter's vote with the highest ballot, in time or not. Ties go to the earliest
+    vote, then the smallest value. Without such a vote, ``from_ballot`` and ``val`` are null.
+    """
+    tallies = Grouping.measure(votes, *BALLOT).aggregate(votes, lambda rows: best_tallies(timely_answers(rows)))
+    decided = tallies.where("n_timely >= needed").join(prepared_ballots(replies), BALLOT).groupBy("decree_id").count()
+    preference = F.struct(descending("ballot"), F.isnull("ts"), "ts", "val", "ballot")
+    accepted = F.when(F.isnotnull("voter") & (F.col("val") != NO_VALUE), preference)
+    return (
+        votes.select(*BALLOT, accepted.alias("vote"))
+        .unionByName(replies.select(BALLOT), allowMissingColumns=True)
+        .groupBy("decree_id")
+        .agg(F.expr("try_add(greatest(max(ballot), 0), 1) AS next_ballot"), F.min("vote").alias("vote"))
+        # Not an anti join, which the optimizer would push down to the logs, where a decree can be a hot key.
+        .join(decided, "decree_id", "left")
+        .where("count IS NULL")
+        .selectExpr("decree_id", "next_ballot", "vote.ballot AS from_ballot", "vote.val")
+    )

@@ -1,5 +1,6 @@
 """Sparse score vectors, as ``id, score`` rows. A missing id scores 0."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 from graphtally.functions.numbers import is_finite, is_weight
 from graphtally.operators.links import Sources
+from graphtally.runtime.ordered import OrderedGroups
+from graphtally.runtime.scratch import Saved
+from graphtally.runtime.skew import Grouping
 
 
 def _entries(vector: DataFrame) -> DataFrame:
@@ -42,3 +46,18 @@ def propagate(links: DataFrame, vector: DataFrame, scale: float = 1.0) -> DataFr
     """
     carrying = Sources(links).transitions(vector).where("score IS NOT NULL")
     return carrying.groupBy(F.col("dst").alias("id")).agg((F.expr("sum(score * p)") * scale).alias("score"))
+
+
+def with_places(vector: Saved) -> DataFrame:
+    """``id, score, place``, where the place is 1 plus the number of higher scores. No task sorts a large vector."""
+    ordered = vector.rows.selectExpr("0 AS whole", "-score AS lowness", "id", "score")
+    whole = Grouping.measure(replace(vector, rows=ordered), "whole")
+    numbered = OrderedGroups(ordered, whole, ["lowness", "id"]).with_place()
+    shared_places = numbered.groupBy("score").agg(F.min("place").alias("place"))
+    return Grouping.measure(vector, "score").join(vector.rows, shared_places).select("id", "score", "place")
+
+
+def place_moves(old: Saved, new: Saved) -> DataFrame:
+    """``id, old_score, old_place, new_score, new_place`` for the ids of either vector; null where one lacks the id."""
+    before = with_places(old).toDF("id", "old_score", "old_place")
+    return before.join(with_places(new).toDF("id", "new_score", "new_place"), "id", "full")

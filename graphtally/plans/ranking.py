@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphtally.jobs.ranking import rank_link_table, rank_resumably
+from graphtally.jobs.ranking import rank_link_table, rank_resumably, republish_ranks
 from graphtally.operators import pagerank as operators
 from graphtally.operators.undirected import remove_vertices
 from graphtally.operators.vectors import mass_vector
@@ -90,3 +90,10 @@ def write_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "ranks").path
     rank_files.write_ranks(mass_vector(load_vector(spark, data_dir, "visits")), folder)
     return rank_files.read_ranks(spark, folder)
+
+
+def republish_rank_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every vertex's place moves when a folder that holds ``visits_prev`` is republished with ``visits``."""
+    folder = scratch_folder(spark, "ranks").path
+    rank_files.write_ranks(mass_vector(load_vector(spark, data_dir, "visits_prev")), folder)
+    return republish_ranks(mass_vector(load_vector(spark, data_dir, "visits")), folder)

@@ -126,3 +126,13 @@ FROM ({PAGERANK}) old FULL JOIN ({last_iteration_sql(links=CHANGED_LINKS)}) new
 """
 
 WRITE_RANKS = VISITS
+
+REPUBLISH_RANK_FOLDER = """
+WITH editions AS (
+    SELECT vector_name, id, sum(score) AS total, rank() OVER (PARTITION BY vector_name ORDER BY total DESC) AS place
+    FROM score_vectors WHERE id IS NOT NULL AND isfinite(score) AND score >= 0 GROUP BY vector_name, id
+)
+SELECT id, old.total AS old_score, old.place AS old_place, new.total AS new_score, new.place AS new_place
+FROM (FROM editions WHERE vector_name = 'visits_prev') old
+FULL JOIN (FROM editions WHERE vector_name = 'visits') new USING (id)
+"""

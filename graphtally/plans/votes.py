@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graphtally.jobs.decrees import settle_decrees, tally_votes
+from graphtally.jobs.decrees import plan_retries, settle_decrees, tally_votes
 from graphtally.operators import decrees, quorums, sketches, vote_audits
 from graphtally.runtime.scratch import scratch_folder
 from graphtally.sources.tables import load, table_path
@@ -41,6 +41,12 @@ def decree_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return settle_decrees(spark, replies, votes, scratch_folder(spark, "decrees").path)
 
 
+def decree_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every undecided decree, the ballot number to try next and the accepted value to carry over."""
+    replies, votes = table_path(data_dir, "prepare_replies"), table_path(data_dir, "votes")
+    return plan_retries(spark, replies, votes, scratch_folder(spark, "decrees").path)
+
+
 def conflicting_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decrees that were decided in more than one way."""
     return vote_audits.conflicting_decisions(load(spark, data_dir, "votes"))

@@ -169,3 +169,22 @@ FROM (
 )
 GROUP BY voter
 """
+
+DECREE_RETRY_PLAN = """
+WITH messages AS (
+    SELECT 1 AS phase, proposer AS choice, decree_id, ballot, voter, n_voters, ts, opened_at, deadline
+    FROM prepare_replies
+    UNION ALL SELECT 2, val, decree_id, ballot, voter, n_voters, ts, opened_at, deadline FROM votes
+), majorities AS (
+    SELECT phase, decree_id, ballot
+    FROM (SELECT *, max(n_voters) OVER (PARTITION BY phase, decree_id, ballot) AS n FROM messages)
+    WHERE choice IS NOT NULL AND voter IS NOT NULL AND opened_at <= ts AND ts < deadline
+    GROUP BY phase, decree_id, ballot, choice HAVING count(DISTINCT voter) > max(n) // 2
+), accepted AS (
+    SELECT decree_id, ballot AS from_ballot, val FROM votes WHERE voter IS NOT NULL AND val <> -1
+    QUALIFY row_number() OVER (PARTITION BY decree_id ORDER BY ballot DESC, ts NULLS LAST, val) = 1
+)
+SELECT decree_id, TRY_CAST(greatest(highest::HUGEINT + 1, 1) AS BIGINT) AS next_ballot, from_ballot, val
+FROM (SELECT decree_id, max(ballot) AS highest FROM messages GROUP BY decree_id) LEFT JOIN accepted USING (decree_id)
+WHERE decree_id NOT IN (SELECT decree_id FROM majorities GROUP BY decree_id, ballot HAVING count(DISTINCT phase) = 2)
+"""

@@ -17,17 +17,17 @@ from graphtally.runtime.folders import create_file, list_names
 TIMER_PER_DELAY = 3
 
 
-def _parse(lines: DataFrame, third: str, to_number: Callable[[Column], Column]) -> DataFrame:
-    """The line, its token count and its first three tokens as numbers or nulls."""
+def parse_numbers(lines: DataFrame, third: str, to_number: Callable[[Column], Column]) -> DataFrame:
+    """Add ``n_tokens`` to each line (``value``), and its first three tokens as numbers or nulls."""
     # Each one-row generator keeps later filters from being pushed down as further copies of the parsing.
-    split = lines.select("value", F.explode(F.array(split_tokens("value"))).alias("tokens"))
+    split = lines.select("*", F.explode(F.array(split_tokens("value"))).alias("tokens"))
     numbers = F.struct(
         F.size("tokens").alias("n_tokens"),
         to_integer(F.get("tokens", 0)).alias("src"),
         to_integer(F.get("tokens", 1)).alias("dst"),
         to_number(F.get("tokens", 2)).alias(third),
     )
-    return split.select("value", F.inline(F.array(numbers)))
+    return split.select(*lines.columns, F.inline(F.array(numbers)))
 
 
 def _classify(parsed: DataFrame, third: str, problem: Column) -> DataFrame:
@@ -51,7 +51,7 @@ def parse_link_lines(lines: DataFrame) -> DataFrame:
                 WHEN src IS NULL OR dst IS NULL THEN 'bad_id'
                 WHEN weight IS NULL THEN 'bad_weight' END"""
     )
-    return _classify(_parse(lines, "weight", to_decimal).where("n_tokens > 0"), "weight", problem)
+    return _classify(parse_numbers(lines, "weight", to_decimal).where("n_tokens > 0"), "weight", problem)
 
 
 def parse_undirected_lines(lines: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def parse_undirected_lines(lines: DataFrame) -> DataFrame:
                 WHEN src IS NULL OR dst IS NULL THEN 'bad_id'
                 WHEN delay IS NULL THEN 'bad_delay' END"""
     )
-    return _classify(_parse(lines, "delay", to_integer).where("n_tokens > 1"), "delay", problem)
+    return _classify(parse_numbers(lines, "delay", to_integer).where("n_tokens > 1"), "delay", problem)
 
 
 def read_edges(spark: SparkSession, path: str) -> DataFrame:

@@ -20,6 +20,13 @@ def _visible(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
 
 
+def _published(spark: SparkSession, path: str) -> list[str]:
+    names = _visible(spark, path)
+    if foreign := [name for name in names if not _OWN_NAME.fullmatch(name)]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of a rank export")
+    return names
+
+
 def write_ranks(vector: DataFrame, path: str) -> str:
     """Make the text files in ``path`` hold just these ranks, and return ``path``.
 
@@ -27,9 +34,7 @@ def write_ranks(vector: DataFrame, path: str) -> str:
     A folder with anything else in it is refused.
     """
     spark = vector.sparkSession
-    published = _visible(spark, path)
-    if foreign := [name for name in published if not _OWN_NAME.fullmatch(name)]:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of a rank export")
+    published = _published(spark, path)
     lines = vector.select(F.concat(F.lit("("), "id", F.lit(", "), "score", F.lit(")")))
     exports = CommitFolder(spark, path)
     exports.commit(SNAPSHOT, lambda numbered: lines.write.text(f"{path}/_exports/{basename(numbered)}"))
@@ -42,11 +47,19 @@ def write_ranks(vector: DataFrame, path: str) -> str:
     return path
 
 
+def parse_ranks(lines: DataFrame) -> DataFrame:
+    """Turn ``(id, score)`` text lines (``value``) into ``id, score``."""
+    fields = F.split(F.btrim("value", F.lit("()")), ", ")
+    return lines.select(fields[0].cast("long").alias("id"), fields[1].cast("double").alias("score"))
+
+
+def published_ranks(spark: SparkSession, path: str) -> DataFrame:
+    """The ranks that any tool sees in the files directly in ``path``. A folder that does not exist has none."""
+    return parse_ranks(spark.read.text([literal(f"{path}/{name}") for name in _published(spark, path)]))
+
+
 def read_ranks(spark: SparkSession, path: str) -> DataFrame:
     """The ``id, score`` rows last written to ``path``; all of them, even if that export died while moving its files."""
     newest = basename(CommitFolder(spark, path).base().path)
     files = [f"{path}/{name}" for name in _visible(spark, path) if name.startswith(f"{newest}.")]
-    fields = F.split(F.btrim("value", F.lit("()")), ", ")
-    return spark.read.text([literal(place) for place in (*files, f"{path}/_exports/{newest}")]).select(
-        fields[0].cast("long").alias("id"), fields[1].cast("double").alias("score")
-    )
+    return parse_ranks(spark.read.text([literal(place) for place in (*files, f"{path}/_exports/{newest}")]))

@@ -2,8 +2,8 @@ import pytest
 
 from graphtally.cli import main
 from graphtally.sources.rank_files import read_ranks
-from graphtally.sources.stored import read_table
-from tests.helpers import assert_rows, rows_of
+from graphtally.sources.stored import read_table, write_table
+from tests.helpers import assert_rows, rows_of, table
 
 
 def test_generated_files_feed_the_file_commands(spark, tmp_path):
@@ -13,6 +13,8 @@ def test_generated_files_feed_the_file_commands(spark, tmp_path):
     assert read_table(spark, f"{tmp_path}/set/status").where("in_set").count() == 1
     assert main(["load-edges", files, f"{tmp_path}/loaded", "--undirected"]) == 0
     assert read_table(spark, f"{tmp_path}/loaded/edges").count() == 66
+    assert main(["audit-timers", files, f"{tmp_path}/audit"]) == 0
+    assert sum(block.n_edges for block in read_table(spark, f"{tmp_path}/audit/blocks").collect()) == 66
     assert main(["rank-files", files, f"{tmp_path}/ranked", "--teleport", "1"]) == 0
     assert_rows(read_ranks(spark, f"{tmp_path}/ranked/ranks"), [(vertex, 1 / 12) for vertex in range(12)])
 
@@ -26,6 +28,7 @@ def test_generated_files_feed_the_file_commands(spark, tmp_path):
         ("component-leaders", "peer_links", "leaders"),
         ("tally-votes", "votes", "decided_ballots"),
         ("settle-decrees", "prepare_replies votes", "decisions"),
+        ("plan-retries", "prepare_replies votes", "retries"),
         ("compact-versions", "version_log", "latest"),
         ("version-history", "version_log", "history"),
         ("start-links", "links", "links"),
@@ -46,6 +49,15 @@ def test_a_stream_catches_up_and_its_table_can_be_exported(spark, dirty_dir, tmp
     assert rows_of(spark.read.parquet(f"{tmp_path}/plain")) == rows_of(read_table(spark, f"{tmp_path}/out/links")) != []
 
 
+def test_publishing_twice_reports_how_places_moved(spark, tmp_path):
+    editions = [[(1, 0.5), (2, 0.5), (3, 0.1)], [(2, 0.2), (3, 0.7), (4, 0.2)]]
+    for edition in editions:
+        write_table(table(spark, "id BIGINT, score DOUBLE", edition), f"{tmp_path}/scores")
+        assert main(["publish-ranks", f"{tmp_path}/scores", f"{tmp_path}/site"]) == 0
+    moves = [(1, 0.5, 1, None, None), (2, 0.5, 1, 0.2, 2), (3, 0.1, 3, 0.7, 1), (4, None, None, 0.2, 2)]
+    assert_rows(read_table(spark, f"{tmp_path}/site/moves"), moves)
+
+
 def test_a_named_query_is_shown(spark, dirty_dir, capsys):
     assert main(["query", "link_graph_profile", dirty_dir]) == 0
     assert "max_in_degree" in capsys.readouterr().out

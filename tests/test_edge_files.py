@@ -11,6 +11,7 @@ from graphtally.jobs.edge_files import load_edge_files, load_undirected_edge_fil
 from graphtally.plans.selection import random_graph_to_files
 from graphtally.runtime.sizing import ROWS_PER_TASK
 from graphtally.sources import rank_files
+from graphtally.sources.edge_blocks import audit_timers
 from graphtally.sources.edge_files import read_edges, read_undirected_edges, sound_lines, write_edges
 from graphtally.sources.random_graph import random_graph
 from graphtally.sources.rank_files import read_ranks, write_ranks
@@ -50,6 +51,18 @@ def test_undirected_files_skip_headers_and_read_appended_blocks(spark, tmp_path)
     assert_rows(quarantine, [("short", "1 2"), ("long", "1 2 3 ms"), ("bad_id", "1 x 3"), ("bad_delay", "1 2 2.5")])
 
 
+def test_timers_are_audited_block_by_block_across_file_splits(spark, either_size, tmp_path):
+    folder = tmp_path / "in ü"
+    (folder / "b").mkdir(parents=True)
+    (folder / "a+1 %.txt").write_text("\n9\n" + "1 2 3\n" * 40 + "77\n \t\n\n+08\n1 1 3\n1 2 9 ms\n\n1 2 1\n5")
+    (folder / "b" / "c").write_text(f"{MAX_LONG}\n1 2 {MAX_LONG}\n\n0\nx 2 3\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 50}):
+        audit = audit_timers(spark, str(folder))
+    first = [(1, 9, 40, 3, "ok"), (2, 8, 1, 3, "too_short"), (3, None, 1, 1, "no_timer")]
+    second = [(1, MAX_LONG, 1, MAX_LONG, "too_short"), (2, 0, 0, None, "ok")]
+    assert_rows(audit, [("a+1 %.txt", *block) for block in first] + [("b/c", *block) for block in second])
+
+
 def test_export_is_one_block_in_name_order(spark, tmp_path):
     complete = [(1, 2, 3), (1, 2, 3), (MIN_LONG, MIN_LONG, 2**31 - 1)]
     write_edges(table(spark, "peer_links", [*complete, (None, 1, 1), (1, 2, None)]).repartition(3), str(tmp_path))

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 
 from graphtally.jobs.decrees import settle_decrees, tally_votes
-from graphtally.operators.decrees import decree_decisions, proposal_values
+from graphtally.operators.decrees import decree_decisions, proposal_values, retry_plan
 from graphtally.operators.quorums import ballot_outcomes, quorum, quorum_by_deadline, timer_what_if
 from graphtally.operators.vote_audits import (
     conflicting_decisions,
@@ -15,7 +15,7 @@ from graphtally.operators.vote_audits import (
     voter_scorecard,
 )
 from graphtally.sources.stored import read_table
-from tests.helpers import arrow_table, assert_rows, at, physical_plan, rows_of, table
+from tests.helpers import MAX_LONG, arrow_table, assert_rows, at, physical_plan, rows_of, table
 
 
 def ballot(decree, number, val, n_voters, opened, deadline, times):
@@ -79,6 +79,21 @@ def test_values_are_inherited_through_both_phases_until_one_is_decided(spark):
     assert_rows(decided, [(1, 1, 1, 3, at(14)), (2, 4, 4, 4, at(44)), (3, 4, 4, 8, at(44))])
 
 
+def test_undecided_decrees_retry_above_every_ballot_with_the_highest_accepted_value(spark):
+    replies = request(1, 1, 1, 1, [("a", 1, 0, -1)]) + request(2, 9, 1, 3, [(None, 1, 0, -1)])
+    votes = [
+        *ballot(1, 1, 7, 1, 0, 5, [("a", 1)]),
+        *ballot(2, 1, 5, 1, 0, 5, [("a", 1)]),
+        *ballot(2, 2, 6, 3, 0, 5, [("a", None)]),
+        *ballot(2, 2, 8, 3, 0, 5, [("b", 60)]),
+        *ballot(2, 3, -1, 3, 0, 5, [("a", 1)]),
+        *ballot(3, -4, 7, 3, 0, 5, [(None, 1)]),
+        *ballot(4, MAX_LONG, None, 3, 0, 5, [("a", 1)]),
+    ]
+    plan = retry_plan(table(spark, "prepare_replies", replies), table(spark, "votes", votes))
+    assert_rows(plan, [(2, 10, 2, 8), (3, 1, None, None), (4, None, None, None)])
+
+
 def test_longer_timers_decide_more_ballots(spark):
     votes = [
         *ballot(1, 1, 7, 3, 0, 1, [("a", 0.5), ("a", 0.6), ("b", 2)]),
