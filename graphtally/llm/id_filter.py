@@ -34,4 +34,6 @@ def select_documents(docs: DataFrame, ids: Saved) -> DataFrame:
 
     # Marked so that the optimizer does not copy the filter to the other side of the join.
     may_be_wanted = F.arrow_udf(is_set, "boolean").asNondeterministic()
-    return docs.where(may_be_wanted(bit)).join(ids.rows.select("doc_id"), "doc_id", "semi")
+    # Ids are tiny beside their texts, so hashing them is safe and spares a sort. The shuffle also ends the stage, so
+    # that a task does not hold a second Python worker for whatever follows.
+    return docs.where(may_be_wanted(bit)).join(ids.rows.select("doc_id").hint("shuffle_hash"), "doc_id", "semi")
