@@ -58,7 +58,9 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
 
 def _repeated_spans(stretches: DataFrame, window: int, anchor_bytes: int, seed: int) -> Saved:
     """Echoes, and the spans that share their anchor. Only the earliest of an anchor has ``copies``, their number."""
-    spans = map_batches(stretches, partial(anchored_spans, window=window, anchor_bytes=anchor_bytes, seed=seed), SPANS)
+    # A task that is run again after an executor is lost must count its anchors in the same batches.
+    in_turn = stretches.sortWithinPartitions("doc_id", "base")
+    spans = map_batches(in_turn, partial(anchored_spans, window=window, anchor_bytes=anchor_bytes, seed=seed), SPANS)
     # Spans that their own task has already seen repeated need not meet the others, which keeps hot anchors apart.
     lane = F.when(F.col("copies") == 0, F.xxhash64("doc_id", "base"))
     in_order = Window.partitionBy("anchor", lane).orderBy("doc_id", "base", "offset")
