@@ -36,6 +36,7 @@ from graphtally.llm.minimizers import SPANS, anchored_spans
 from graphtally.llm.run_index import RunLengthIndex
 from graphtally.llm.tasks import Columns, annotate, keyed_slices, map_batches, sliced
 from graphtally.runtime.scratch import Saved
+from graphtally.runtime.sizing import shuffle_partitions
 from graphtally.runtime.skew import Grouping
 
 MIN_BYTES = 100
@@ -43,6 +44,7 @@ MIN_BYTES = 100
 _STRETCH_WINDOWS = 8192
 _SHARD_BYTES = 1 << 21
 _COPIES_PER_SHARD = 128
+_SHARDS_PER_PARTITION = 8
 _FINDINGS = "doc_id BIGINT, start BIGINT, end BIGINT, open_data BINARY"
 
 
@@ -75,8 +77,10 @@ def _repeated_spans(stretches: DataFrame, window: int, anchor_bytes: int, seed:
 
 def _regions(spans: Saved, shards: int) -> DataFrame:
     """Merge adjacent spans that go to the same shards: ``spread`` of them, from the ``home`` of their earliest span."""
+    # One task copies an earliest span to all its shards. A few per partition suffice, since later spans are streamed.
+    widest = min(shards, _SHARDS_PER_PARTITION * shuffle_partitions(spans.rows.sparkSession))
     # Rounded to powers of four, so that the anchors of one passage agree although their counts differ a little.
-    spread = f"least({shards}, bigint(pow(4, greatest(0, ceil(log(4, copies / {_COPIES_PER_SHARD}))))))"
+    spread = f"least({widest}, bigint(pow(4, greatest(0, ceil(log(4, copies / {_COPIES_PER_SHARD}))))))"
     routes = spans.rows.where("copies IS NOT NULL").selectExpr(
         "anchor", f"pmod(xxhash64(doc_id, base), {shards}) AS home", f"{spread} AS spread"
     )
@@ -103,7 +107,8 @@ def _findings(index: RunLengthIndex, queries: pa.RecordBatch, window: int) -> It
         starts, ends = true_runs(flags)
         row, ends = np.searchsorted(offsets, starts, "right") - 1, ends + window - 1
         shift = queries["start"].to_numpy()[row] - offsets[row]
-        contents = [data[start:end].tobytes() if stays_open else None for start, end in zip(starts, ends)]
+        sizes = ends - starts
+        contents = to_binary(data[ranges(starts, sizes)], offsets_of(sizes)) if stays_open else pa.nulls(len(starts))
         yield queries["doc_id"].take(row), starts + shift, ends + shift, contents
 
 
