@@ -29,15 +29,22 @@ class Limits:
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``, the number of ``words`` inside windows that occur more than once.
 
-    Each step names the array before it at least twice. That keeps the optimizer from inlining the array into a
-    lambda, where it would be rebuilt for every element.
+    Sorting numbers is far cheaper than sorting strings. So each window first becomes one number, with a hash of half
+    its words above its position, and only the windows whose hash recurs are spelled out and compared.
+
+    An array that a lambda reads is named at least twice. That keeps the optimizer from inlining it there, where it
+    would be rebuilt for every element.
     """
-    window = ", ".join(f"words[at + {step}]" for step in range(WINDOW_WORDS))
+    every_other_word = ", ".join(f"words[at + {step}]" for step in range(0, WINDOW_WORDS, 2))
+    every_word = ", ".join(f"words[at + {step}]" for step in range(WINDOW_WORDS))
     steps = {
-        "windows": f"""CASE WHEN size(words) > {WINDOW_WORDS}
-            THEN transform(sequence(0, size(words) - {WINDOW_WORDS}), at -> concat_ws(' ', {window})) END""",
-        "sorted": """CASE WHEN size(array_distinct(windows)) < size(windows)
-            THEN sort_array(transform(windows, (held, at) -> named_struct('held', held, 'at', at))) END""",
+        "keys": f"""CASE WHEN size(words) > {WINDOW_WORDS} THEN sort_array(transform(
+            sequence(0, size(words) - {WINDOW_WORDS}), at -> (bigint(hash({every_other_word})) << 32) | at)) END""",
+        "suspects": f"""transform(
+            filter(keys, (key, at) -> (key >> 32) IN (get(keys, at - 1) >> 32, get(keys, at + 1) >> 32)),
+            key -> int(key & {2**31 - 1}))""",
+        "sorted": f"""sort_array(
+            transform(suspects, at -> named_struct('held', concat_ws(' ', {every_word}), 'at', at)))""",
         "starts": """sort_array(
             filter(sorted, (this, at) -> this.held IN (get(sorted, at - 1).held, get(sorted, at + 1).held)).at)""",
         "n_repeat_words": f"""coalesce(aggregate(
