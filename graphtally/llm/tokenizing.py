@@ -45,6 +45,10 @@ _BYTE_CLASSES = np.full(256, _OTHER, np.uint8)
 _BYTE_CLASSES[list(b" \t\n\r")] = _SPACE
 _BYTE_CLASSES[list((string.ascii_letters + string.digits).encode())] = _ALPHANUMERIC
 _BYTE_CLASSES[list(string.punctuation.encode())] = _PUNCTUATION
+# The bytes of ASCII letters, and of the two-byte characters from U+00C0 on, nearly all of which are letters.
+_IN_LETTER = np.isin(np.arange(256), [*string.ascii_letters.encode(), *range(0x80, 0xC0), *range(0xC3, 0xE0)])
+# How byte-level vocabularies spell a space.
+_SPELLED_SPACE = "\u0120"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -87,6 +91,13 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _are_plain(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether each word is one space and then letters. ``word_starts`` would cut between any two such words."""
+    offsets = offsets_of(lengths)
+    letters = np.diff(offsets_of(_IN_LETTER[data[ranges(starts, lengths)]])[offsets])
+    return (data[starts] == ord(" ")) & (letters == lengths - 1) & (letters > 0)
+
+
 class BatchTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for a column of texts.
 
@@ -101,7 +112,14 @@ class BatchTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = encodes_word_by_word(json.loads(definition))
+        settings, vocabulary = json.loads(definition), self._tokenizer.get_vocab()
+        self._by_word = encodes_word_by_word(settings)
+        self._word_end = settings["model"].get("end_of_word_suffix")
+        self._marks_border = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._marks_border[list(vocabulary.values())] = [
+            token.endswith(self._word_end) if self._word_end else token.startswith(_SPELLED_SPACE)
+            for token in vocabulary
+        ]
         self._cache_slots, self._cache_ids = cache_slots, cache_ids
         self._clear_cache()
 
@@ -132,24 +150,40 @@ class BatchTokenizer:
         held_checks, entries = self._slots.take(slots, axis=0).T
         missing = np.flatnonzero(held_checks != checks)
         _, firsts, same_as = np.unique(checks[missing], return_index=True, return_inverse=True)
-        new = missing[firsts]
-        words = to_binary(data[ranges(starts[new], lengths[new])], offsets_of(lengths[new])).cast(pa.string())
-        added = self._add_to_pool(words.to_numpy(zero_copy_only=False).tolist())
+        new, added = missing[firsts], np.empty(len(firsts), np.int64)
+        is_plain = _are_plain(data, starts[new], lengths[new]) & self._by_word
+        for chosen, encode in ((is_plain, self._encode_together), (~is_plain, self._encode_apart)):
+            words = new[chosen]
+            spelled = to_binary(data[ranges(starts[words], lengths[words])], offsets_of(lengths[words]))
+            calls = (spelled[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
+            added[chosen] = np.concatenate([added[:0], *(self._add_to_pool(*encode(call)) for call in calls)])
         self._slots[slots[new]] = np.column_stack([checks[new], added])
         entries[missing] = added[same_as]
         return entries
 
-    def _add_to_pool(self, words: list[str]) -> np.ndarray:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        calls = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
-        encoded = [encoding.ids for call in calls for encoding in encode(call)]
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        offsets = self._pool_used + offsets_of(counts)
+    def _library_ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_apart(self, words: pa.Array) -> Ragged:
+        encoded = self._library_ids(words.cast(pa.string()).to_pylist())
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), offsets_of(list(map(len, encoded)))
+
+    def _encode_together(self, plain_words: pa.Array) -> Ragged:
+        """Encode the words as one text, which costs half as much, provided its tokens show one border for each."""
+        (encoded,) = self._library_ids([from_binary(plain_words)[0].tobytes().decode()])
+        ids = np.array(encoded, np.uint32)
+        borders = np.flatnonzero(self._marks_border[ids])
+        if len(borders) != len(plain_words):
+            return self._encode_apart(plain_words)
+        return ids, np.append(0, borders + 1) if self._word_end else np.append(borders, len(ids))
+
+    def _add_to_pool(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        offsets = self._pool_used + offsets
         if offsets[-1] > len(self._pool):
-            self._pool = np.pad(self._pool, (0, offsets[-1] - len(self._pool)))
-        self._pool[offsets[0] : offsets[-1]] = np.fromiter(chain.from_iterable(encoded), np.uint32)
+            self._pool = np.pad(self._pool, (0, offsets[-1] - len(self._pool) + self._cache_ids // 8))
+        self._pool[offsets[0] : offsets[-1]] = ids
         self._pool_used = offsets[-1]
-        return offsets[:-1] << 32 | counts
+        return offsets[:-1] << 32 | np.diff(offsets)
 
 
 def shared_tokenizer(spark: SparkSession, path: str) -> PerWorker[BatchTokenizer]:

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from graphtally.llm.tokenizing import BatchTokenizer, encodes_word_by_word, tokenizer_file
-from tests.llm.samples import ODD_TEXTS, library_ids
+from tests.llm.samples import ODD_TEXTS, library_ids, prose
 
 TRICKY = [*"aAsStdm19 \n\t\r'.,<=|!éΣİß×̸́ \u0085 \x1c\x0b漢🙂", "  ", "ll", "'s", "<|endoftext|>"]
 
@@ -27,6 +27,8 @@ def test_cached_words_give_the_ids_of_whole_texts(name, cache):
     for _ in range(3):
         texts = ODD_TEXTS + ["".join(rng.choices(TRICKY, k=rng.randrange(30))) for _ in range(2000)]
         assert encoded(tokenizer, texts) == library_ids(name, texts)
+    letters_only = [prose(rng, 50, "a A s t ll re é Σ ς ß ж Ġ w") for _ in range(100)]
+    assert encoded(tokenizer, letters_only) == library_ids(name, letters_only)
     assert encoded(tokenizer, [None, ""], end_id=2) == [[2], [2]]
 
 
