@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from graphtally.runtime.folders import OwnFolder
 from graphtally.runtime.scratch import Saved, save, scratch_folder, scratch_scope
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files as large as the corpus are freed once their write is done, and texts reach Python in modest batches.
+_THRIFTY_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 
 def whole_text() -> Column:
@@ -35,26 +39,27 @@ def identified_texts(docs: DataFrame, *others: str) -> DataFrame:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write in the block, which can be as large as the corpus."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _thriftily(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _THRIFTY_SETTINGS}
     try:
+        for name, value in _THRIFTY_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def settle(rows: DataFrame, **metrics: str) -> Saved:
     """Write a scratch table to the shared folder, and free the shuffles that led to it."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _thriftily(rows.sparkSession):
         return save(rows, **metrics)
 
 
 def settle_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> tuple[DataFrame, OwnFolder]:
     """Write what ``build`` returns to a new scratch folder, and free every scratch table that it made on the way."""
     folder = scratch_folder(spark, "table")
-    with scratch_scope(spark), _freeing_shuffles(spark):
+    with scratch_scope(spark), _thriftily(spark):
         rows = build()
         rows.write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path), folder

@@ -77,6 +77,12 @@ def _arrow_columns(columns: Columns, schema: pa.Schema) -> list[pa.Array]:
     ]
 
 
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and would otherwise keep their peak while the executor's heap grows beside them."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
@@ -86,6 +92,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.record_batch(_arrow_columns(columns, arrow_schema), schema=arrow_schema)
+        _return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -102,6 +109,7 @@ def annotate(rows: DataFrame, source: Column, compute: Callable[[pa.Array], Colu
         for batch in batches:
             for part in slices(batch):
                 yield pa.StructArray.from_arrays(_arrow_columns(compute(batch[part]), arrow_schema), arrow_schema.names)
+        _return_free_memory()
 
     # Otherwise a filter on the result is pushed below the projection, and the function runs twice.
     once = F.arrow_udf(run, result_type).asNondeterministic()
