@@ -24,6 +24,8 @@ class Limits:
     max_line_share: float = 0.005
     # A document is depleted if its other lines hold less than this share of the characters in its lines.
     min_remaining_share: float = 0.3
+    # However large the host, ``max_line_share`` never allows a line in more documents than this.
+    line_share_ceiling: int = 100
 
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
@@ -91,10 +93,11 @@ def _boilerplate(texts: DataFrame, limits: Limits) -> DataFrame:
         .agg(F.count_distinct("doc_id").alias("holders"))
         .where(F.col("holders") > limits.max_line_documents)
     )
+    allowed = F.least(limits.max_line_share * F.col("count"), F.lit(limits.line_share_ceiling))
     frequent = (
         Grouping.measure(repeated, "host")
         .join(repeated.rows, hosted.groupBy("host").count())
-        .where(F.col("holders") > limits.max_line_share * F.col("count"))
+        .where(F.col("holders") > allowed)
         .select("line", "holders")
     )
     return (

@@ -42,5 +42,18 @@ def test_lines_are_counted_per_host_and_document(spark, either_size):
     assert_rows(result.select("doc_id", "kept", "n_removed_lines", "clean_text"), expected)
 
 
+def test_a_hot_host_loses_the_same_line_as_a_small_one(spark):
+    rng = random.Random(11)
+    footer, at_ceiling, own = (prose(rng, 30) for _ in range(3))
+    planted = [footer] * 100 + [f"{own}\n{footer}"]
+    rows = [(number, text, "small") for number, text in enumerate(planted)]
+    rows += [(number, text, "hot") for number, text in enumerate(planted + [at_ceiling] * 100, 200)]
+    others = spark.range(1000, 31_000).selectExpr("id", "translate(string(id), '0123456789', 'abcdefghij')", "'hot'")
+    result = apply_quality_rules(table(spark, DOCUMENTS, rows).union(others)).where("doc_id < 1000")
+    verdicts = {footer: (False, 1, ""), planted[-1]: (True, 1, own), at_ceiling: (True, 0, at_ceiling)}
+    expected = [(doc_id, *verdicts[text]) for doc_id, text, _ in rows]
+    assert_rows(result.select("doc_id", "kept", "n_removed_lines", "clean_text"), expected)
+
+
 def test_empty_table(spark):
     assert apply_quality_rules(table(spark, DOCUMENTS, [])).collect() == []
