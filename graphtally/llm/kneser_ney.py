@@ -72,27 +72,23 @@ class CharacterModel:
     leftovers: dict[int, _HashArray]
 
     @classmethod
-    def estimate(
-        cls, grams: np.ndarray, counts: np.ndarray, pruned: int = 0, alphabet: Sequence[int] = ()
-    ) -> "CharacterModel":
+    def estimate(cls, grams: np.ndarray, counts: np.ndarray, listed: np.ndarray | None = None) -> "CharacterModel":
         """From distinct four-grams and their counts. Lower orders count the different histories they follow.
 
-        The share of the ``pruned`` occurrences, whose four-grams are not listed, is left to the lower orders. The
-        lowest covers the ``alphabet`` even where pruning has left no four-gram that ends in a character.
+        If only some four-grams are marked as ``listed``, the shares of the others go to what their contexts leave
+        over. Discounts, context totals and lower orders always come from all of them.
         """
         shares, leftovers = {}, {}
         for order in range(ORDER, 0, -1):
             once, twice = np.count_nonzero(counts == 1) + 1, np.count_nonzero(counts == 2) + 1
             discount = once / (once + 2 * twice)
-            listed = counts.sum() / (counts.sum() + pruned) if order == ORDER else 1.0
             contexts, context_of = np.unique(_context(grams, order), return_inverse=True)
-            own_shares = listed * (counts - discount) / np.bincount(context_of, counts)[context_of]
-            shares[order] = _HashArray.of(grams, own_shares)
-            leftovers[order] = _HashArray.of(contexts, 1 - np.bincount(context_of, own_shares))
-
-            shorter = grams >> SYMBOL_BITS
-            unlisted = np.setdiff1d(np.array(alphabet if order == 2 else (), np.uint64), shorter)
-            grams, counts = np.unique(np.concatenate([shorter, unlisted]), return_counts=True)
+            own_shares = (counts - discount) / np.bincount(context_of, counts)[context_of]
+            kept = listed if order == ORDER and listed is not None else slice(None)
+            taken = np.bincount(context_of[kept], own_shares[kept], len(contexts))
+            shares[order] = _HashArray.of(grams[kept], own_shares[kept])
+            leftovers[order] = _HashArray.of(contexts, 1 - taken)
+            grams, counts = np.unique(grams >> SYMBOL_BITS, return_counts=True)
         return cls(shares, leftovers)
 
 

@@ -6,19 +6,19 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphtally.llm.corpus import settle, whole_text
-from graphtally.llm.kneser_ney import ORDER, SYMBOL_BITS, CharacterModel, character_grams, cross_entropies
+from graphtally.llm.kneser_ney import CharacterModel, character_grams, cross_entropies
 from graphtally.llm.tasks import Columns, PerWorker, annotate, map_batches, slices
-from graphtally.runtime.skew import Grouping
 
 UNDETERMINED = "und"
-MAX_GRAMS = 1_000_000
 FALSE_REJECTION_RATE = 0.001
 
 _CALIBRATION_FOLDS = 10
+# Counts are fetched in parts, so that Spark's limit on the result of one job does not bound the model.
+_GRAMS_PER_FETCH = 2_000_000
 # In a text of this many characters, chance moves the cross-entropy about as much as content does.
 _CHANCE_CHARACTERS = 200
 # A few calibration texts understate the spread, so the limit is never closer to the typical text than this.
@@ -70,55 +70,55 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield pa.repeat(language, len(grams)), grams.view(np.int64), counts, counts * (not calibrates)
 
 
-def _gram_counts(texts: DataFrame, max_grams: int) -> tuple[pa.Table, pa.Table]:
-    """``lang, gram, total, fitting`` for the four-grams that rank highest in their language, and for each character."""
+def _gram_counts(texts: DataFrame) -> pa.Table:
+    """``lang, gram, total, fitting`` for every four-gram of every language."""
     sums = [F.sum(name).alias(name) for name in ("total", "fitting")]
     partial_counts = map_batches(texts, _count_grams, "lang STRING, gram BIGINT, total BIGINT, fitting BIGINT")
     counts = settle(partial_counts.groupBy("lang", "gram").agg(*sums))
-    kept = counts.rows
-    if counts.count > max_grams:
-        # Ranks come from the counts of counts, which are few even where the four-grams are many.
-        as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("total")))
-        ranks = kept.groupBy("lang", "total").count().withColumn("rank", as_frequent - F.col("count"))
-        ranked = Grouping.measure(kept, "lang", "total").join(kept, ranks)
-        kept = ranked.orderBy("rank", F.xxhash64("gram"), "lang").limit(max_grams)
-
-    last_character = F.shiftrightunsigned("gram", SYMBOL_BITS * (ORDER - 1)).alias("gram")
-    languages = F.broadcast(kept.select("lang").distinct())
-    characters = counts.rows.join(languages, "lang").groupBy("lang", last_character).agg(*sums)
-    collected = kept.toArrow(), characters.toArrow()
+    parts = counts.count // _GRAMS_PER_FETCH + 1
+    part_of = F.pmod(F.xxhash64("gram"), F.lit(parts))
+    collected = pa.concat_tables([counts.rows.where(part_of == part).toArrow() for part in range(parts)])
     counts.discard()
     return collected
 
 
-def _models(four_grams: pa.Table, characters: pa.Table, column: str) -> dict[str, CharacterModel]:
-    def seen(counts: pa.Table, language: str) -> tuple[np.ndarray, np.ndarray]:
-        own = counts.filter((pc.field("lang") == language) & (pc.field(column) > 0)).sort_by("gram")
-        return own["gram"].to_numpy().view(np.uint64), own[column].to_numpy()
+def _with_listed(counts: pa.Table, max_grams: int | None) -> pa.Table:
+    """Add ``listed``, which marks the ``max_grams`` four-grams that rank highest in their language, or else all."""
+    if max_grams is None:
+        return counts.append_column("listed", pa.repeat(True, len(counts)))
+    counts = counts.sort_by([("lang", "ascending"), ("total", "descending"), ("gram", "ascending")])
+    places, languages = np.arange(len(counts)), counts["lang"].to_numpy()
+    ranks = places - np.searchsorted(languages, languages)
+    return counts.take(np.argsort(ranks, kind="stable")).append_column("listed", pa.array(places < max_grams))
 
-    models = {}
-    for language in sorted(four_grams["lang"].unique().to_pylist()):
-        (grams, counts), (alphabet, uses) = seen(four_grams, language), seen(characters, language)
-        if len(grams):
-            models[language] = CharacterModel.estimate(grams, counts, uses.sum() - counts.sum(), alphabet)
-    return models
+
+def _seen(counts: pa.Table, language: str, column: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    own = counts.filter((pc.field("lang") == language) & (pc.field(column) > 0)).sort_by("gram")
+    return own["gram"].to_numpy().view(np.uint64), own[column].to_numpy(), own["listed"].to_numpy()
+
+
+def _models(counts: pa.Table, column: str) -> dict[str, CharacterModel]:
+    languages = counts["lang"].filter(pc.greater(counts[column], 0)).unique().to_pylist()
+    return {language: CharacterModel.estimate(*_seen(counts, language, column)) for language in sorted(languages)}
 
 
 def fit_language_identifier(
-    labelled: DataFrame, false_rejection_rate: float = FALSE_REJECTION_RATE, max_grams: int = MAX_GRAMS
+    labelled: DataFrame, false_rejection_rate: float = FALSE_REJECTION_RATE, max_grams: int | None = None
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` and the ``lang`` of all rows. Those without a language or a letter teach nothing.
 
-    All four-grams are counted. If there are more than ``max_grams``, the rarest are pruned, which bounds the model.
+    The models hold every four-gram, so their memory grows with the number of different ones. A caller who sets
+    ``max_grams`` gets only so many of the most frequent, with all statistics still taken from the full counts.
+
     Rejection is calibrated on a tenth of the texts with models of the other nine, so that at most about
     ``false_rejection_rate`` of such texts are rejected. A language without calibration texts rejects nothing.
     """
     # Copies of a text fall into the same fold, so the calibration texts are truly unseen.
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     texts = labelled.select(F.col("lang").cast("string"), whole_text()).dropna().withColumn("calibrates", calibrates)
-    counts = _gram_counts(texts, max_grams)
+    counts = _with_listed(_gram_counts(texts), max_grams)
 
-    trial = LanguageIdentifier(_models(*counts, "fitting")).identify(texts.where("calibrates"))
+    trial = LanguageIdentifier(_models(counts, "fitting")).identify(texts.where("calibrates"))
     scored = settle(trial.where("lang_pred = lang AND n_scored > 0").select("lang", "bits_per_char", "n_scored"))
     medians = scored.rows.groupBy("lang").agg(F.percentile_approx("bits_per_char", 0.5).alias("typical"))
     excess = F.expr(f"(bits_per_char - typical) / sqrt(1 + {_CHANCE_CHARACTERS} / n_scored)")
@@ -126,4 +126,4 @@ def fit_language_identifier(
     limits = scored.rows.join(F.broadcast(medians), "lang").agg(F.percentile_approx(excess, 1 - false_rejection_rate))
     typical_bits, limit_bits = dict(medians.collect()), max(limits.first()[0] or 0.0, _LEAST_LIMIT_BITS)
     scored.discard()
-    return LanguageIdentifier(_models(*counts, "total"), typical_bits, limit_bits)
+    return LanguageIdentifier(_models(counts, "total"), typical_bits, limit_bits)

@@ -79,6 +79,22 @@ def test_pruning_bounds_the_model(labelled):
     assert identifier.identify(labelled).where("lang = lang_pred").count() == 303
 
 
+def test_pruning_leaves_the_statistics_of_the_corpus(labelled):
+    whole, pruned = (fit_language_identifier(labelled, max_grams=most).models["aa"] for most in (10**9, 300))
+    for order in (1, 2, 3):
+        assert np.array_equal(pruned.shares[order].values, whole.shares[order].values)
+    listed = np.isin(whole.shares[4].hashes, pruned.shares[4].hashes)
+    assert np.array_equal(pruned.shares[4].values, whole.shares[4].values[listed])
+
+
+def test_a_large_alphabet_keeps_every_four_gram(spark):
+    # Random ideographs, made up for the test.
+    rng, alphabet = random.Random(12), [chr(0x4E00 + number) for number in range(200)]
+    texts = ["".join(rng.choices(alphabet, k=55_000)) for _ in range(20)]
+    identifier = fit_language_identifier(table(spark, "lang STRING, text STRING", [("zz", text) for text in texts]))
+    assert len(identifier.models["zz"].shares[4].hashes) == len(set(character_grams(pa.array(texts))[0])) > 1_000_000
+
+
 def test_ties_go_to_the_first_language(spark):
     twins = table(spark, "lang STRING, text STRING", [("yy", "same"), ("xx", "same")])
     assert {row[2:5] for row in fit_language_identifier(twins).identify(twins).collect()} == {("xx", 0.5, False)}
