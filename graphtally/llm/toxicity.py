@@ -38,6 +38,9 @@ MAX_CUES = 1024
 _STEM_BYTES = (4, 5, 6, 7)
 _TERMS_PER_WORD = 1 + len(_STEM_BYTES)
 _PASSAGE_WORDS, _FEW_WORDS = 250, 40
+_SHORTEST_PASSAGE = 16
+# Weights are added up in whole units, so that a running sum does not depend on the other texts of a batch.
+_WEIGHT_UNIT = 2.0**-24
 _FILTER_BITS = 18
 _BATCH_BYTES = 2 << 20
 
@@ -78,33 +81,42 @@ def _cue_features(texts: pa.Array, cues: np.ndarray) -> Columns:
     return to_lists(columns, row_offsets), to_lists(counts * _damping(np.diff(offsets))[rows], row_offsets)
 
 
+def _evidence(texts: pa.Array, cues: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The damped weight of the cues in each whole text, and in its worst passage. Lengths double up to the text's."""
+    words, numbers, offsets = _find_cues(texts, cues)
+    rows, lengths = np.searchsorted(offsets, words, "right") - 1, np.diff(offsets)
+    running = offsets_of(np.rint(weights[numbers] / _WEIGHT_UNIT).astype(np.int64))
+    worst = np.zeros(len(texts))
+    for doublings in range(int(lengths.max(initial=0) // _SHORTEST_PASSAGE).bit_length() + 1):
+        width = _SHORTEST_PASSAGE << doublings
+        ends = np.searchsorted(words, np.minimum(words + width, offsets[rows + 1]))
+        np.maximum.at(worst, rows, (running[ends] - running[:-1]) * _WEIGHT_UNIT * _damping(width))
+    return np.bincount(rows, weights[numbers], len(texts)) * _damping(lengths), worst
+
+
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """Sorted cue hashes, their weights and a bias."""
+    """Sorted cue hashes, their weights, a bias, and how much a passage counts compared with a text of its own."""
 
     cues: np.ndarray
     weights: np.ndarray
     bias: float
+    passage_weight: float = 1.0
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, for each whole ``text``; 0.5 or more means toxic.
 
-        It is that of the text as a whole or of its worst passage, whichever is higher, so that length cannot hide
-        abuse. A text without cues, as a null or empty one, gets the lowest score. Every row gives one row, repeated
-        ones and null ids included. Other columns are kept, but for an earlier ``score``.
+        It is that of the text as a whole or of its worst passage, whichever is higher. A passage counts the same
+        however much text surrounds it, but by ``passage_weight``, so one that is barely toxic alone may pass. A text
+        without cues, as a null or empty one, gets the lowest score. Every row gives one row, repeated ones and null
+        ids included. Other columns are kept, but for an earlier ``score``.
         """
         shared = PerWorker(docs.sparkSession, lambda: self)
         return annotate(docs, whole_text(), lambda texts: [shared.value._scores(texts)], "score DOUBLE")
 
     def _scores(self, texts: pa.Array) -> np.ndarray:
-        words, numbers, offsets = _find_cues(texts, self.cues)
-        rows, weights = np.searchsorted(offsets, words, "right") - 1, np.append(self.weights[numbers], 0)
-        evidence = np.bincount(rows, weights[:-1], len(texts)) * _damping(np.diff(offsets))
-        passage_ends = np.searchsorted(words, np.minimum(words + _PASSAGE_WORDS, offsets[rows + 1]))
-        passages = np.add.reduceat(weights, np.column_stack([np.arange(len(words)), passage_ends]).ravel())[::2]
-        # The worst of many passages stands out by chance, so it is damped like a text several times its length.
-        np.maximum.at(evidence, rows, passages * _damping(4 * _PASSAGE_WORDS))
-        return sigmoid(evidence + self.bias)
+        whole, worst = _evidence(texts, self.cues, self.weights)
+        return sigmoid(np.maximum(whole, self.passage_weight * worst) + self.bias)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -131,6 +143,25 @@ def _screen_cues(sample: DataFrame, positives: int, unlabelled: int, prior: floa
     return np.sort(np.array([row.term for row in strongest], np.int64))
 
 
+def _passage_weight(sample: DataFrame, cues: np.ndarray, weights: np.ndarray, bias: float, prior: float) -> float:
+    """The weight with the fewest estimated errors if toxic texts had to be found by their passages alone.
+
+    The worst of many passages stands out by chance, so a higher weight also flags more clean texts. Of equally good
+    weights, the middle one is taken.
+    """
+    schema = "whole DOUBLE, worst DOUBLE"
+    scored = annotate(sample, F.col("text"), lambda texts: _evidence(texts, cues, weights), schema)
+    columns = scored.select("whole", "worst", "is_positive").toArrow().columns
+    whole, worst, is_positive = (column.to_numpy() for column in columns)
+    candidates = np.arange(1, 101) / 100
+    by_passage = np.outer(worst, candidates) + bias >= 0
+    flagged = by_passage | (whole + bias >= 0)[:, None]
+    wrongly_flagged = flagged[~is_positive].mean(axis=0) - prior * flagged[is_positive].mean(axis=0)
+    errors = prior * (1 - by_passage[is_positive].mean(axis=0)) + wrongly_flagged
+    best = candidates[errors == errors.min()]
+    return float(best[len(best) // 2])
+
+
 def fit_toxicity_classifier(
     docs: DataFrame,
     confirmed: DataFrame,
@@ -163,9 +194,11 @@ def fit_toxicity_classifier(
     schema = "columns ARRAY<INT>, values ARRAY<FLOAT>"
     featured = annotate(sample.rows, F.col("text"), lambda texts: _cue_features(texts, cues), schema)
     examples = featured.drop("text").toArrow().sort_by([("is_positive", "ascending"), ("doc_id", "ascending")])
-    sample.discard()
 
     (columns, offsets), (values, _) = (from_lists(examples[name].combine_chunks()) for name in ("columns", "values"))
     matrix = SparseRows(row_numbers(offsets), columns, values, (sample.count, len(cues)))
     is_positive = examples["is_positive"].to_numpy()
-    return ToxicityClassifier(cues, *fit_non_negative(matrix, is_positive, prior, _PENALTY * prior))
+    weights, bias = fit_non_negative(matrix, is_positive, prior, _PENALTY * prior)
+    passage_weight = _passage_weight(sample.rows, cues, weights, bias, prior)
+    sample.discard()
+    return ToxicityClassifier(cues, weights, bias, passage_weight)

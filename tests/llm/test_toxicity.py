@@ -47,6 +47,15 @@ def test_unconfirmed_abuse_is_found_without_clean_labels(spark):
     assert classifier.score(documents(spark, [])).collect() == []
 
 
+def test_an_ordinary_toxic_text_stays_flagged_inside_a_long_clean_one(spark):
+    rng = random.Random(14)
+    docs = documents(spark, [(number, abusive(rng) if number % 10 == 0 else prose(rng, 150)) for number in range(1000)])
+    classifier = fit_toxicity_classifier(docs, docs.where("doc_id % 10 = 0 AND doc_id < 600"), prior=0.1)
+    middles = [abusive(rng) if number < 30 else prose(rng, 150) for number in range(60)]
+    long_texts = documents(spark, enumerate(f"{prose(rng, 2000)} {middle} {prose(rng, 2000)}" for middle in middles))
+    assert {row.doc_id for row in classifier.score(long_texts).where("score >= 0.5").collect()} == set(range(30))
+
+
 @pytest.mark.parametrize("rows, prior", [([], 0.2), ([(1, "text")], 0.0)])
 def test_with_nothing_to_learn_every_text_scores_the_prior(spark, rows, prior):
     classifier = fit_toxicity_classifier(documents(spark, rows), documents(spark, rows), prior)
