@@ -33,7 +33,6 @@ from graphtally.llm.words import split_words
 
 MAX_POSITIVES = 4000
 MAX_UNLABELLED = 16_000
-MAX_CUES = 1024
 
 _STEM_BYTES = (4, 5, 6, 7)
 _TERMS_PER_WORD = 1 + len(_STEM_BYTES)
@@ -128,19 +127,18 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield distinct, *(np.bincount(places[side], minlength=len(distinct)) for side in (is_positive, ~is_positive))
 
 
-def _screen_cues(sample: DataFrame, positives: int, unlabelled: int, prior: float, max_cues: int) -> np.ndarray:
+def _screen_cues(sample: DataFrame, positives: int, unlabelled: int, prior: float) -> np.ndarray:
     pooled = f"(a + b) / {positives + unlabelled}"
     evidence = f"2 * (a * ln(a / {positives} / ({pooled})) + b * ln(greatest(b, 1) / {unlabelled} / ({pooled})))"
-    strongest = (
+    passed = (
         map_batches(sample, _count_terms, "term BIGINT, a BIGINT, b BIGINT")
         .groupBy("term")
         .agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
         .where(f"term <> 0 AND a >= {_MIN_SUPPORT} AND {evidence} >= {_MIN_EVIDENCE}")
         .where(prior * F.col("a") / positives >= _MIN_PRECISION * F.col("b") / unlabelled)
-        .orderBy(F.expr(evidence).desc(), "term")
-        .take(max_cues)
+        .select("term")
     )
-    return np.sort(np.array([row.term for row in strongest], np.int64))
+    return np.sort(passed.toArrow()["term"].to_numpy())
 
 
 def _passage_weight(sample: DataFrame, cues: np.ndarray, weights: np.ndarray, bias: float, prior: float) -> float:
@@ -168,12 +166,11 @@ def fit_toxicity_classifier(
     prior: float,
     max_positives: int = MAX_POSITIVES,
     max_unlabelled: int = MAX_UNLABELLED,
-    max_cues: int = MAX_CUES,
 ) -> ToxicityClassifier:
     """Learn from ``docs``, of which the share ``prior`` is toxic, and the ``doc_id`` of some ``confirmed`` to be so.
 
-    At most ``max_positives`` confirmed and ``max_unlabelled`` arbitrary documents are sampled whole, and at most
-    ``max_cues`` counts of each are collected. Null and unknown ids are skipped, and repeated rows count once. With
+    At most ``max_positives`` confirmed and ``max_unlabelled`` arbitrary documents are sampled whole, and every term
+    of theirs that passes the screen is a cue. Null and unknown ids are skipped, and repeated rows count once. With
     nothing confirmed, or a prior of 0 or 1, there is nothing to tell apart, and every text scores the prior.
     """
     if not 0 <= prior <= 1:
@@ -190,7 +187,7 @@ def fit_toxicity_classifier(
         with np.errstate(divide="ignore"):
             return ToxicityClassifier(np.zeros(0, np.int64), np.zeros(0), float(np.log(prior) - np.log(1 - prior)))
 
-    cues = _screen_cues(sample.rows, n_positives, sample.count - n_positives, prior, max_cues)
+    cues = _screen_cues(sample.rows, n_positives, sample.count - n_positives, prior)
     schema = "columns ARRAY<INT>, values ARRAY<FLOAT>"
     featured = annotate(sample.rows, F.col("text"), lambda texts: _cue_features(texts, cues), schema)
     examples = featured.drop("text").toArrow().sort_by([("is_positive", "ascending"), ("doc_id", "ascending")])

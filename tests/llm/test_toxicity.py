@@ -56,6 +56,23 @@ def test_an_ordinary_toxic_text_stays_flagged_inside_a_long_clean_one(spark):
     assert {row.doc_id for row in classifier.score(long_texts).where("score >= 0.5").collect()} == set(range(30))
 
 
+def test_the_rarer_words_of_a_large_toxic_vocabulary_count(spark):
+    # Random letters stand for insults, made up for the test.
+    rng = random.Random(15)
+    insults = ["".join(rng.choices("bcfghjqwxyz", k=9)) for _ in range(300)]
+    groups = [" ".join(insults[start : start + 4]) for start in range(0, 300, 4)]
+
+    def among_prose(group: str) -> str:
+        words = f"{prose(rng, 40)} {group}".split()
+        return " ".join(rng.sample(words, len(words)))
+
+    toxic = [among_prose(group) for group in groups[:60] * 8 + groups[60:] * 5]
+    docs = documents(spark, enumerate(toxic + [prose(rng, 44) for _ in range(9 * len(toxic))]))
+    classifier = fit_toxicity_classifier(docs, docs.where(f"doc_id < {len(toxic)}"), prior=0.1)
+    unseen = documents(spark, enumerate(among_prose(group) for group in groups + [""] * 20))
+    assert {row.doc_id for row in classifier.score(unseen).where("score >= 0.5").collect()} == set(range(len(groups)))
+
+
 @pytest.mark.parametrize("rows, prior", [([], 0.2), ([(1, "text")], 0.0)])
 def test_with_nothing_to_learn_every_text_scores_the_prior(spark, rows, prior):
     classifier = fit_toxicity_classifier(documents(spark, rows), documents(spark, rows), prior)
