@@ -110,6 +110,20 @@ def probabilities(models: Sequence[CharacterModel], grams: np.ndarray) -> Iterat
         yield probability
 
 
+def expected_bits(grams: np.ndarray, counts: np.ndarray, folds: int) -> float:
+    """The bits per character to expect of unseen text, by dealing the counted occurrences over ``folds`` in turn.
+
+    It is at most what a blind guess among the known characters costs, however few the occurrences are.
+    """
+    ends, bits = np.cumsum(counts), 0.0
+    for fold in range(min(folds, ends[-1])):
+        held_out = (ends - 1 - fold) // folds - (ends - counts - 1 - fold) // folds
+        rest = counts - held_out
+        model = CharacterModel.estimate(grams[rest > 0], rest[rest > 0])
+        bits -= held_out @ np.log2(next(probabilities([model], grams)))
+    return float(min(bits / ends[-1], np.log2(len(np.unique(grams >> SYMBOL_BITS * (ORDER - 1))))))
+
+
 def cross_entropies(models: Sequence[CharacterModel], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bits per character of each text (rows) under each model (columns), and the characters of each text."""
     grams, offsets = character_grams(texts)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphtally.llm.corpus import settle, whole_text
-from graphtally.llm.kneser_ney import CharacterModel, character_grams, cross_entropies
+from graphtally.llm.kneser_ney import CharacterModel, character_grams, cross_entropies, expected_bits
 from graphtally.llm.tasks import Columns, PerWorker, annotate, map_batches, slices
 
 UNDETERMINED = "und"
@@ -111,7 +111,8 @@ def fit_language_identifier(
     ``max_grams`` gets only so many of the most frequent, with all statistics still taken from the full counts.
 
     Rejection is calibrated on a tenth of the texts with models of the other nine, so that at most about
-    ``false_rejection_rate`` of such texts are rejected. A language without calibration texts rejects nothing.
+    ``false_rejection_rate`` of such texts are rejected. A language without calibration texts is cross-validated on
+    its own counts. That flatters it, so it is never held to fewer bits than the median of the calibrated languages.
     """
     # Copies of a text fall into the same fold, so the calibration texts are truly unseen.
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
@@ -126,4 +127,9 @@ def fit_language_identifier(
     limits = scored.rows.join(F.broadcast(medians), "lang").agg(F.percentile_approx(excess, 1 - false_rejection_rate))
     typical_bits, limit_bits = dict(medians.collect()), max(limits.first()[0] or 0.0, _LEAST_LIMIT_BITS)
     scored.discard()
-    return LanguageIdentifier(_models(counts, "total"), typical_bits, limit_bits)
+
+    models, usual_bits = _models(counts, "total"), float(np.median(list(typical_bits.values()) or [0.0]))
+    for language in sorted(models.keys() - typical_bits.keys()):
+        grams, totals, _ = _seen(counts, language, "total")
+        typical_bits[language] = max(expected_bits(grams, totals, _CALIBRATION_FOLDS), usual_bits)
+    return LanguageIdentifier(models, typical_bits, limit_bits)

@@ -95,6 +95,15 @@ def test_a_large_alphabet_keeps_every_four_gram(spark):
     assert len(identifier.models["zz"].shares[4].hashes) == len(set(character_grams(pa.array(texts))[0])) > 1_000_000
 
 
+def test_a_language_of_one_text_rejects_foreign_texts_and_keeps_its_own(spark, labelled):
+    # A third language made up for the test.
+    rng = random.Random(13)
+    only, unseen = (prose(rng, 80, "gli zio bra fe qua cci on") for _ in range(2))
+    identifier = fit_language_identifier(labelled.union(table(spark, "lang STRING, text STRING", [("rare", only)])))
+    verdicts = identifier.identify(documents(spark, enumerate([only, unseen, "Привет, мир! " * 5]))).orderBy("doc_id")
+    assert verdicts.select("lang_pred", "rejected").collect() == [("rare", False), ("rare", False), ("rare", True)]
+
+
 def test_ties_go_to_the_first_language(spark):
     twins = table(spark, "lang STRING, text STRING", [("yy", "same"), ("xx", "same")])
     assert {row[2:5] for row in fit_language_identifier(twins).identify(twins).collect()} == {("xx", 0.5, False)}
