@@ -134,14 +134,16 @@ def decode_ids(rows: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, ranks_path: str, pattern: str = BYTE_PATTERN) -> DataFrame:
-    """Add ``packed_ids``, as little-endian unsigned 32-bit integers, and the bytes ``decoded`` from them.
+    """Add ``packed_ids``, the bytes ``decoded`` from them, and ``packed_offsets``, each token's start and end.
 
-    One pass shows whether a vocabulary keeps a corpus intact. A null or empty text gives two empty values.
+    These are the results of ``encode_texts`` and ``decode_ids`` in one pass, with the numbers as little-endian
+    unsigned 32-bit integers. A null or empty text gives three empty values.
     """
     codec = _shared_codec(docs, ranks_path, pattern)
 
     def round_trip(texts: pa.Array) -> Columns:
-        encoded = codec.value.encode(texts)
-        return to_binary(*encoded), to_binary(*codec.value.decode(*encoded))
+        ids, offsets = codec.value.encode(texts)
+        spans = np.stack(codec.value.character_spans(ids, offsets), axis=1, dtype="<u4", casting="unsafe").ravel()
+        return to_binary(ids, offsets), to_binary(*codec.value.decode(ids, offsets)), to_binary(spans, 2 * offsets)
 
-    return annotate(docs, whole_text(), round_trip, "packed_ids BINARY, decoded BINARY")
+    return annotate(docs, whole_text(), round_trip, "packed_ids BINARY, decoded BINARY, packed_offsets BINARY")

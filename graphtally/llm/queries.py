@@ -44,12 +44,13 @@ def token_file_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def byte_bpe_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Digests of each document's byte-level BPE ids, and of the bytes that they decode to."""
+    """Digests of each document's byte-level BPE ids, the bytes that they decode to, and their character offsets."""
     return encode_and_decode(load_documents(spark, sf_dir), tokenizer_file("byte_bpe_50k.tiktoken")).selectExpr(
         "doc_id",
         "length(packed_ids) DIV 4 AS n_tokens",
         "sha2(packed_ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
+        "sha2(packed_offsets, 256) AS offsets_sha256",
     )
 
 

@@ -8,8 +8,10 @@ from statistics import fmean
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from graphtally.llm import queries, queries_sql
+from graphtally.llm.tokenizing import tokenizer_file
 from tests.helpers import assert_matches_sql, assert_rows, data_dir
 from tests.llm import brute_force
 from tests.llm.samples import library_ids
@@ -57,6 +59,10 @@ def test_byte_bpe_and_packed_piece_digests(spark, folder, texts):
         (doc_id, len(ids), sha256(packed(ids)).hexdigest(), sha256(texts[doc_id].encode()).hexdigest())
         for doc_id, ids in encoded.items()
     ]
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    offsets = (tokenizer.encode(text, add_special_tokens=False).offsets for text in texts.values())
+    expected = [(*row, sha256(packed(spans)).hexdigest()) for row, spans in zip(expected, offsets)]
     assert_rows(queries.byte_bpe_digests(spark, folder), expected)
 
     pieces = queries.packed_piece_digests(spark, folder).collect()
