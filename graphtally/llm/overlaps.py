@@ -39,11 +39,17 @@ def _overlap_matrix(grams: np.ndarray, offsets: np.ndarray, in_low: np.ndarray,
 
 
 def partial_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """One row of ``PARTIAL_OVERLAPS`` per tile and fragment, from segments sorted by those and by ``doc_id``."""
+    """One row of ``PARTIAL_OVERLAPS`` per tile and fragment, from segments sorted by those and by ``doc_id``.
+
+    A set joins a tile if its size suits the other block's range of sizes, and yet it may suit none of the sets there.
+    A tile that only one of its blocks has joined holds no pair, and gives no row.
+    """
     for (low, high, _), segments in sorted_groups(batches, "low", "high", "fragment"):
         members = np.stack([segments[name].to_numpy() for name in _MEMBER_COLUMNS])
-        overlaps = _overlap_matrix(*from_lists(segments["grams"]), members[-1] == low, members[-1] == high)
-        yield [low], [high], [members.tobytes()], [overlaps.tobytes()]
+        in_low, in_high = members[-1] == low, members[-1] == high
+        if in_low.any() and in_high.any():
+            overlaps = _overlap_matrix(*from_lists(segments["grams"]), in_low, in_high)
+            yield [low], [high], [members.tobytes()], [overlaps.tobytes()]
 
 
 @dataclass(frozen=True)

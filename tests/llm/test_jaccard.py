@@ -53,6 +53,16 @@ def test_small_blocks_lose_no_link_and_repeat_none(spark, as_if_large, words, th
     assert_rows(join.components(), brute_force.jaccard_components(dict(rows), words, threshold))
 
 
+def test_a_text_whose_size_lies_between_those_of_another_block_is_compared_with_none_of_them(spark):
+    # Short texts over few words share even their rarest shingles with much shorter and much longer ones.
+    rng = random.Random(8)
+    rows = [(doc_id, " ".join(rng.choices("abc", k=rng.randint(3, 14)))) for doc_id in range(40)]
+    rows += [(words, " ".join(f"w{number}" for number in range(words))) for words in (50, 51)]
+    expected = brute_force.jaccard_components(dict(rows), 3, "0.9")
+    assert any(n_links for *_, n_links in expected)
+    assert_rows(jaccard_join(documents(spark, rows), 3, 0.9).components(), expected)
+
+
 def test_lone_documents_are_those_with_too_few_shared_shingles(spark, monkeypatch):
     monkeypatch.setattr(shingles, "_TEXT_BYTES_PER_FRAGMENT", 3000)
     rows = families(3)
