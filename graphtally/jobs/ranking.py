@@ -125,10 +125,12 @@ def rank_resumably(
     with Walk(links) as walk:
         scores = Scores.of(scores_on_vertices(walk.roles, progress.read())) if done else Scores.starting(walk.roles)
         log.info("starting after iteration %d of %d", done, iterations)
-        for scores in islice(power_iterations(walk, scores, teleport), max(0, target - done)):
+        packed = None
+        for packed in islice(power_iterations(walk, scores, teleport), max(0, target - done)):
             done += 1
             if done % save_every == 0:
-                progress.replace(scores.rows.withColumn("signature", F.lit(signature)), step=done)
-    if target < iterations:
-        return None
-    return write_table(scores.rows.select("id", "score"), f"{output}/ranks")
+                progress.replace(walk.unpack(packed.rows).withColumn("signature", F.lit(signature)), step=done)
+        if target < iterations:
+            return None
+        ranks = walk.unpack(packed.rows) if packed else scores.rows
+        return write_table(ranks.select("id", "score"), f"{output}/ranks")

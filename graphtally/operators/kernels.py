@@ -14,7 +14,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+def chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """``batches``, gathered into tables of about so many ``rows``."""
     pending, size = [], 0
     for batch in batches:
         pending.append(batch)
@@ -60,7 +61,7 @@ def local_roots(batches: Iterable[pa.RecordBatch], chunk_rows: int) -> Iterator[
 
     ``root`` is the ``dst`` of the edge with the highest draw in the vertex's connected piece of the chunk.
     """
-    for chunk in _chunks(batches, chunk_rows):
+    for chunk in chunks(batches, chunk_rows):
         src, dst, draw = (column.to_numpy() for column in chunk.columns)
         encoded = pa.array(np.concatenate([src, dst])).dictionary_encode()
         a, b = np.split(encoded.indices.to_numpy().astype(np.intp), 2)
@@ -99,7 +100,7 @@ def lowest_free_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
     A row names either a slot that ``src`` may not take, or an earlier neighbour whose slot it may not take. Every
     ``src`` has a row for slot 0. All vertices whose earlier neighbours are settled choose at once.
     """
-    for needs in _chunks(batches, sys.maxsize):
+    for needs in chunks(batches, sys.maxsize):
         ids = needs["src"].unique()
         owner, giver = _places(needs["src"], ids), _places(needs["dst"], ids)
         taken = needs["slot"].fill_null(-1).to_numpy().astype(np.int64)

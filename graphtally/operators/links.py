@@ -87,12 +87,6 @@ def vertices(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("explode(array(src, dst)) AS id").where("id IS NOT NULL").distinct()
 
 
-def roles_of(rankable: DataFrame) -> DataFrame:
-    """``id, dangling`` for the ends of rankable links. A dangling vertex is linked to but links to nothing."""
-    ends = rankable.selectExpr("stack(2, src, false, dst, true) AS (id, dangling)")
-    return ends.groupBy("id").agg(F.bool_and("dangling").alias("dangling"))
-
-
 def dangling_vertices(links: DataFrame) -> DataFrame:
     """The ``id`` of each dead end among the rankable links."""
     return Sources(links).roles().where("dangling").select("id")

@@ -18,7 +18,7 @@ from graphtally.operators.links import Sources
 from graphtally.operators.vectors import mass_vector
 from graphtally.operators.walk import Scores, Walk, scores_on_vertices
 from graphtally.runtime.overlap import side_by_side
-from graphtally.runtime.scratch import save
+from graphtally.runtime.scratch import Saved, save
 
 TELEPORT = 0.15
 MAX_ITERATIONS = 10
@@ -58,20 +58,19 @@ def pagerank_step(links: DataFrame, vector: DataFrame, teleport: float = TELEPOR
     return scores.rows.select("id", (scores.received() * (1 - teleport) + jump).alias("score"))
 
 
-def power_iterations(walk: Walk, scores: Scores, teleport: float, landing: Column | None = None) -> Iterator[Scores]:
-    """Yield the scores after each iteration, with the metric ``l1``. Each replaces the one before, which is freed.
+def power_iterations(walk: Walk, scores: Scores, teleport: float, landing: Column | None = None) -> Iterator[Saved]:
+    """Yield the packed scores after each iteration, with the metric ``l1``. Each frees the one before.
 
     ``landing`` is a vertex's chance of being the target of a jump; by default all are equal.
     """
     landing = F.lit(1 / max(1, scores.n)) if landing is None else landing
-    updated = {"old_score": F.col("score"), "score": F.col("received") * (1 - teleport) + landing * teleport}
+    blocks, dangling_total, previous = walk.pack(scores, landing), scores.dangling_total, scores.saved
     while scores.n:
-        previous = scores
-        scores = Scores.of(
-            walk.step(previous).withColumns(updated), previous.rows.columns, l1="sum(abs(score - old_score))"
-        )
-        previous.saved.discard()
-        yield scores
+        advanced = walk.advance(blocks, scores.n, dangling_total, teleport)
+        saved = save(advanced, blocks.columns, l1="sum(l1)", dangling_total="sum(dangling_total)")
+        previous.discard()
+        blocks, dangling_total, previous = saved.rows, saved["dangling_total"], saved
+        yield saved
 
 
 def pagerank(
@@ -90,21 +89,25 @@ def pagerank(
     check_teleport(teleport)
     with Walk(links) as walk:
         if trusted is None:
-            scores, landing, extra = Scores.starting(walk.roles, start), None, []
+            scores = Scores.starting(walk.roles, start)
+            landing, extra = F.lit(1 / max(1, scores.n)), []
         else:
             flags = trusted.select("id").distinct().withColumn("trusted", F.lit(True))
             flagged = walk.roles.join(flags, "id", "left").fillna({"trusted": False})
             scores = Scores.starting(flagged, start, n_trusted="count_if(trusted)")
             is_trusted = F.col("trusted") if scores.saved["n_trusted"] else F.lit(True)
-            landing = is_trusted.cast("double") / (scores.saved["n_trusted"] or scores.n)
-            extra = [is_trusted.alias("trusted")]
+            landing = is_trusted.cast("double") / max(1, scores.saved["n_trusted"] or scores.n)
+            extra = [F.expr("landing > 0 AS trusted")]
 
-        iterations, l1 = 0, None
-        for scores in islice(power_iterations(walk, scores, teleport, landing), max_iterations):
-            iterations, l1 = iterations + 1, scores.saved["l1"]
+        iterations, l1, ranks = 0, None, scores.rows.withColumn("landing", landing)
+        for packed in islice(power_iterations(walk, scores, teleport, landing), max_iterations):
+            iterations, l1 = iterations + 1, packed["l1"]
             if l1 < tolerance:
                 break
-    return Ranking(scores.rows.select("id", *extra, "score"), iterations, l1, l1 is not None and l1 < tolerance)
+        if iterations:
+            ranks = save(walk.unpack(packed.rows)).rows
+            packed.discard()
+    return Ranking(ranks.select("id", *extra, "score"), iterations, l1, l1 is not None and l1 < tolerance)
 
 
 def pagerank_to_error_bound(

@@ -4,15 +4,38 @@ In one step a vertex sends its score along its out-links in proportion to their
 in equal parts to the *other* n - 1 vertices; this differs from the textbook rule, which includes the sender.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from graphtally.operators.links import Sources, link_share, roles_of
+from graphtally.functions.numbers import OVERFLOW_SCALE
+from graphtally.operators import walk_blocks
+from graphtally.operators.links import usable_links
 from graphtally.operators.vectors import mass_vector
 from graphtally.runtime.scratch import Saved, save
-from graphtally.runtime.sizing import task_count
+from graphtally.runtime.sizing import rows_per_task, task_count
+
+_SAMPLED_LINKS_AT_LIMIT = 2000
+_SAMPLED_LINKS_PER_BLOCK = 250
+_BATCH_ROWS = 50_000
+# Larger weights are scaled down at once, so that no sum of weights overflows.
+_HUGE_WEIGHT = 2.0**900
+
+_DEALT_LINKS = "block INT, kind BIGINT, links BINARY"
+_LINK_BLOCKS = (
+    "block INT, sender INT, targets BINARY, relays BOOLEAN, "
+    "sources BINARY, hub_links BINARY, totals BINARY, links BINARY, receivers BINARY"
+)
+_VERTEX_BLOCKS = "block INT, n_sources BIGINT, vertices BINARY, places BINARY, hub_links BINARY"
+_SCORE_BLOCKS = "block INT, scores BINARY"
+_MESSAGES = "block INT, sender BIGINT, sums BINARY, from_hub DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -57,43 +80,107 @@ def scores_on_vertices(roles: DataFrame, vector: DataFrame) -> DataFrame:
     return roles.join(mass_vector(vector), "id", "left").fillna({"score": 0.0})
 
 
+def _block_cuts(links: DataFrame) -> np.ndarray:
+    """Sorted ids that cut the ends of ``links`` into even ranges, one per task. An id that fills a range is a cut.
+
+    They come from a thin sample, and decide only where links are processed.
+    """
+    spark = links.sparkSession
+    fraction = min(1.0, _SAMPLED_LINKS_AT_LIMIT / rows_per_task(spark))
+    sample = save(links.select("src", "dst").sample(fraction, seed=0))
+    # Packed links take less than half the room of rows, and larger blocks send fewer sums.
+    blocks = task_count(spark, round(sample.count / fraction / 2))
+    thinned = sample.rows.sample(min(1.0, blocks * _SAMPLED_LINKS_PER_BLOCK / max(1, sample.count)), seed=1)
+    ends = np.sort(np.concatenate([column.to_numpy() for column in thinned.toArrow().columns]))
+    sample.discard()
+    return np.unique(ends[np.arange(1, blocks) * len(ends) // blocks])
+
+
 class Walk:
     """A graph prepared for repeated steps. Its transition matrix is cached for the length of a ``with`` block.
 
-    The links are read twice in all. The matrix is partitioned by source once, with hub sources spread over shards
-    and parallel links merged. A step then shuffles only the scores and the partial sums per target, never the links.
-    Partitions are sorted by target, so that summing touches memory in order.
+    The links are read twice in all. Vertices are cut into blocks of bounded size, one per partition, and the links of
+    hubs are spread over all blocks. The blocks tell each other once which targets they reach. A step then shuffles
+    only packed scores and partial sums per target, never links or ids.
     """
 
     def __init__(self, links: DataFrame):
-        sources = Sources(links)
-        self._hubs, self._key = sources.hubs, sources.hubs.salted_columns
-        # A join keeps a partition count below the session's only if it is above one and not directly under the join.
-        self._tasks = max(2, task_count(links.sparkSession, sources.n_links))
-        partitioned = self._hubs.scatter(sources.links).repartition(self._tasks, *self._key)
-        self._transitions = (
-            self._join_by_source(partitioned.withColumnRenamed("dst", "id"), sources.totals)
-            .groupBy(*self._key, "id")
-            .agg(F.sum(link_share()).alias("p"))
-            .sortWithinPartitions("id")
+        self._id_type = links.select(F.coalesce("src", "dst")).dtypes[0][1]
+        huge = F.col("weight") > _HUGE_WEIGHT
+        usable = usable_links(links).select(
+            *(F.col(end).cast(self._id_type) for end in ("src", "dst")),
+            (F.col("weight") * F.when(huge, OVERFLOW_SCALE).otherwise(1.0)).alias("weight"),
+            huge.alias("huge"),
+        )
+        cuts = _block_cuts(usable)
+        self._tasks = max(2, len(cuts) + 1)
+        self._dealing = {"cuts": cuts, "chunk_rows": 5 * rows_per_task(links.sparkSession)}
+
+        dealt = usable.mapInArrow(partial(walk_blocks.deal_links, **self._dealing), _DEALT_LINKS)
+        prepare = partial(walk_blocks.link_block, cuts=cuts, schema=to_arrow_schema(StructType.fromDDL(_LINK_BLOCKS)))
+        self._links = self._by_block(self._per_block(dealt, prepare, _LINK_BLOCKS))
+
+    @cached_property
+    def _numbered(self) -> Saved:
+        routes = self._links.groupBy("block").agg(
+            F.expr("sort_array(collect_list(struct(sender, targets, relays))) AS routes"),
+            *(F.first(name, ignorenulls=True).alias(name) for name in ("sources", "hub_links")),
         )
-        self.roles = roles_of(self._transitions.withColumnRenamed("id", "dst"))
+        return save(routes.mapInArrow(walk_blocks.number_vertices, _VERTEX_BLOCKS))
+
+    @cached_property
+    def _vertices(self) -> DataFrame:
+        return self._by_block(self._numbered.rows)
+
+    @property
+    def roles(self) -> DataFrame:
+        """``id, dangling`` for the ends of the rankable links. A dangling vertex is linked to but links to nothing."""
+        return self._vertex_rows(self._vertices.select("vertices"))
 
     def __enter__(self) -> "Walk":
-        self._transitions.persist()
+        self._links.persist()
+        self._vertices.persist()
         return self
 
     def __exit__(self, *_) -> None:
-        self._transitions.unpersist()
-
-    def _join_by_source(self, links: DataFrame, sources: DataFrame) -> DataFrame:
-        # A partition has no more sources than links, and links are partitioned by size, so the hash table is bounded.
-        beside = self._hubs.replicate(sources).repartition(self._tasks, *self._key)
-        return links.join(beside.hint("shuffle_hash"), self._key)
+        self._vertices.unpersist()
+        self._links.unpersist()
+        self._numbered.discard()
+
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._tasks, "block")
+
+    def _per_block(self, rows: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        return self._by_block(rows).groupBy("block").applyInArrow(lambda block: compute(block), schema)
+
+    def _with_scores(self, table: DataFrame, blocks: DataFrame) -> DataFrame:
+        return table.join(self._by_block(blocks).hint("shuffle_hash"), "block")
+
+    def _vertex_rows(self, packed: DataFrame, *more: str) -> DataFrame:
+        schema = ", ".join([f"id {self._id_type}", "dangling BOOLEAN", *more])
+        return packed.mapInArrow(partial(walk_blocks.vertex_rows, batch_rows=_BATCH_ROWS), schema)
+
+    def pack(self, scores: Scores, landing: Column) -> DataFrame:
+        """``block, scores``: the score of every vertex and its chance of a ``landing``, in one row per block."""
+        rows = scores.rows.select("id", "dangling", "score", landing.alias("landing"))
+        dealt = rows.mapInArrow(partial(walk_blocks.deal_scores, **self._dealing), _SCORE_BLOCKS)
+        return self._per_block(dealt, walk_blocks.score_block, _SCORE_BLOCKS)
+
+    def unpack(self, blocks: DataFrame) -> DataFrame:
+        """``id, dangling, score, landing`` for every vertex."""
+        packed = self._with_scores(self._vertices, blocks).select("vertices", "scores")
+        return self._vertex_rows(packed, "score DOUBLE", "landing DOUBLE")
+
+    def advance(self, blocks: DataFrame, n: int, dangling_total: float, teleport: float) -> DataFrame:
+        """The packed scores of ``n`` vertices one iteration later, with each block's ``l1`` and ``dangling_total``."""
+        matrix = self._links.where("block = sender").select("block", "totals", "links", "receivers")
+        sent = self._by_block(self._with_scores(matrix, blocks).mapInArrow(walk_blocks.send, _MESSAGES))
+        inboxes = sent.groupBy("block").agg(F.expr("sort_array(collect_list(struct(sender, sums, from_hub))) AS inbox"))
+        arrived = self._with_scores(self._vertices.drop("vertices"), blocks).join(inboxes.hint("shuffle_hash"), "block")
+        receive = partial(walk_blocks.receive, n=n, spread=dangling_total, teleport=teleport)
+        return arrived.mapInArrow(receive, f"{_SCORE_BLOCKS}, l1 DOUBLE, dangling_total DOUBLE")
 
     def step(self, scores: Scores) -> DataFrame:
         """The rows of ``scores`` with ``received``: what the vertex gets if every vertex sends its whole score."""
-        senders = scores.rows.where("NOT dangling").selectExpr("id AS src", "score")
-        sent = self._join_by_source(self._transitions, senders)
-        inflow = sent.groupBy("id").agg(F.expr("sum(score * p) AS inflow"))
-        return scores.rows.join(inflow.hint("merge"), "id", "left").withColumn("received", scores.received())
+        moved = self.advance(self.pack(scores, F.lit(0.0)), scores.n, scores.dangling_total, teleport=0.0)
+        return scores.rows.join(self.unpack(moved).selectExpr("id", "score AS received").hint("merge"), "id")
