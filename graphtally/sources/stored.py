@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from graphtally.runtime.key_filter import KeyFilter
 from graphtally.runtime.scratch import Saved, save
 from graphtally.runtime.sizing import estimated_bytes, rows_per_task
 from graphtally.runtime.unions import plain_union
@@ -19,6 +20,8 @@ KEY_MARK = "graphtally.key"
 REWRITE_SHARE = 0.25
 # A lookup names up to this many keys to the Parquet reader, and beyond that their range.
 MOST_LISTED_KEYS = 128
+# A low guess at the size of a stored row, which gives the number of upserted keys without counting them.
+_BYTES_PER_ROW = 8
 
 
 def _any_of(tests: list[Column]) -> Column:
@@ -51,26 +54,38 @@ class StoredTable:
         self.compact_after = compact_after
 
     def read(self) -> DataFrame:
-        """The rows as of this call. A table never written is empty."""
+        """The rows as of this call. A table never written is empty.
+
+        Where upserts are large, a filter of their keys lets the untouched rows of the snapshot bypass the shuffle.
+        """
         commits = self.commits.current()
         base, upserts = self._base(commits), self._upserts(commits)
-        return self._overlay(base, self._newest(upserts)) if upserts else base
+        n_keys = sum(map(estimated_bytes, upserts)) // _BYTES_PER_ROW
+        if n_keys <= rows_per_task(self.spark):
+            return self._overlay(base, self._newest(upserts)) if upserts else base
+        in_doubt, untouched = KeyFilter(reduce(DataFrame.union, upserts).select(self.key), n_keys).split(base)
+        return plain_union(untouched, self._overlay(in_doubt, self._newest(upserts)))
 
     def rows_for(self, batch: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The rows whose key, or whose leading key columns ``by``, occur in ``batch``.
 
         Every layer is cut down to those keys before the layers meet. Keys that fit one task are broadcast, so the
         table is not shuffled, and Parquet skips the files and pages whose key range the batch does not touch.
+        For more keys, only the rows that pass a filter of those keys are shuffled.
         """
         by, commits = list(by or self.key), self.commits.current()
         if not commits:
             return self._base(commits)
         keys = save(batch.select(by).dropna().distinct(), low=f"min({by[0]})", high=f"max({by[0]})")
-        wanted = F.broadcast(keys.rows) if keys.count <= rows_per_task(self.spark) else keys.rows
         in_reach = _pushable_filter(keys, by[0])
-        base, *upserts = (
-            layer.where(in_reach).join(wanted, by, "semi") for layer in [self._base(commits), *self._upserts(commits)]
-        )
+        layers = [layer.where(in_reach) for layer in [self._base(commits), *self._upserts(commits)]]
+        if keys.count <= rows_per_task(self.spark):
+            wanted = F.broadcast(keys.rows)
+        else:
+            typed = keys.rows.select(*(F.col(name).try_cast(self.schema[name].dataType).alias(name) for name in by))
+            wanted, key_filter = keys.rows, KeyFilter(typed, keys.count)
+            layers = [key_filter.split(layer)[0] for layer in layers]
+        base, *upserts = (layer.join(wanted, by, "semi") for layer in layers)
         return self._overlay(base, self._newest(upserts)) if upserts else base.select(self.schema.names)
 
     def replace(self, rows: DataFrame, step: int | None = None) -> None:

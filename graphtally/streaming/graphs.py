@@ -101,7 +101,7 @@ def stream_rank_refresh(
 
     def refresh(batch: DataFrame, step: int) -> None:
         state.upsert(state_updates(state.rows_for(batch), batch), step)
-        graph = save(finite_links(state.read())).rows
+        graph = finite_links(state.read())
         ranks.replace(pagerank_to_error_bound(graph, error, teleport, start=ranks.read()).ranks, step)
 
     return commit_batches(changes, output, ranks.commits, refresh)

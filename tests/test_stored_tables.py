@@ -3,10 +3,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from graphtally.runtime.sizing import ROWS_PER_TASK
 from graphtally.sources import commits
 from graphtally.sources.rank_files import write_ranks
 from graphtally.sources.stored import StoredTable, read_table, write_table
-from tests.helpers import assert_rows, physical_plan, rows_of, settings, table
+from tests.helpers import assert_rows, physical_plan, rows_of, settings, shuffled_bytes, table
 
 SCHEMA = "name STRING, id BIGINT"
 
@@ -81,6 +82,20 @@ def test_a_lookup_shuffles_no_layer_and_reads_little_of_the_snapshot(spark, tmp_
     assert len(cut_down_at_once) == plan.count("FileScan") / 2 == 3
 
 
+def test_keys_too_many_to_broadcast_leave_the_rest_of_the_snapshot_unshuffled(spark, tmp_path):
+    stored, size = StoredTable(spark, str(tmp_path), SCHEMA, key=["id"]), 100_000
+    stored.upsert(spark.range(size).selectExpr("string(id) AS name", "id"))
+    changes = spark.range(0, size + 1000, 100).withColumn("name", F.lit("new"))
+    stored.upsert(changes, deleted=F.expr("id % 200 = 0"))
+    expected = [(str(key), key) for key in range(size) if key % 100]
+    expected += [("new", key) for key in range(100, size + 1000, 200)]
+    wanted = spark.range(0, size + 1000, 50).selectExpr("int(id) AS id")
+    found = [(name, key) for name, key in expected if key % 50 == 0]
+    with settings(spark, {ROWS_PER_TASK: 100, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert 0 < shuffled_bytes(spark, lambda: assert_rows(stored.read(), expected)) < 3 * size
+        assert 0 < shuffled_bytes(spark, lambda: assert_rows(stored.rows_for(wanted), found)) < 3 * size
+
+
 def test_a_long_running_writer_lists_its_markers_again_only_after_another_writer(spark, tmp_path, monkeypatch):
     listings, list_names = [], commits.list_names
     monkeypatch.setattr(commits, "list_names", lambda *where: listings.append(where) or list_names(*where))
