@@ -4,6 +4,7 @@ Farms link to each other, link back, and use uniform, low weights. A vertex's fe
 the training labels of its neighbours. Its own label is never among them, and held-out labels are not used at all.
 """
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from graphtally.models.classifier import Scored, is_held_out, train_and_score
 from graphtally.operators.links import usable_links
-from graphtally.operators.undirected import find_hubs, simple_edges
+from graphtally.operators.undirected import find_hubs
+from graphtally.runtime.sizing import rows_per_task, task_count
+from graphtally.runtime.skew import Grouping
 
 
 def _spam_share(direction: str) -> str:
@@ -32,14 +35,32 @@ FEATURES = {
 }
 
 
+def _mean_strengths(links: DataFrame) -> DataFrame:
+    return links.groupBy("low", "high").agg(
+        F.expr("avg(if(rising, log1p(weight), NULL)) AS up"), F.expr("avg(if(rising, NULL, log1p(weight))) AS down")
+    )
+
+
 def vertex_features(links: DataFrame, known: DataFrame) -> DataFrame:
-    """``id`` and ``FEATURES`` for the ends of usable links. ``known`` has the ``id, is_spam`` labels to draw on."""
-    directed = usable_links(links).selectExpr("src", "dst", "src < dst AS rising", "log1p(weight) AS strength")
-    pairs = simple_edges(
-        directed, F.expr("avg(if(rising, strength, NULL)) AS up"), F.expr("avg(if(rising, NULL, strength)) AS down")
+    """``id`` and ``FEATURES`` for the ends of usable links. ``known`` has the ``id, is_spam`` labels to draw on.
+
+    A task holds a sum for nearly every link that it reads, many times the link's size in a file or a shuffle. So the
+    links are dealt out by their number before anything is summed.
+    """
+    spark = links.sparkSession
+    n_links = links.count()
+    tasks = max(2, task_count(spark, n_links), math.ceil(n_links / rows_per_task(spark)))
+    directed = usable_links(links).selectExpr(
+        "least(src, dst) AS low", "greatest(src, dst) AS high", "src < dst AS rising", "weight"
+    )
+    pairs = Grouping.measure(directed, "low", "high").aggregate(directed, _mean_strengths, tasks)
+    neighbours = pairs.selectExpr("stack(2, low, high, up, down, high, low, down, up) AS (id, other, outward, inward)")
+    hubs = find_hubs(links).on("other")
+    neighbours, verdicts = (
+        rows.repartition(tasks, *hubs.salted_columns)
+        for rows in (hubs.scatter(neighbours), hubs.replicate(known.selectExpr("id AS other", "is_spam")))
     )
-    neighbours = pairs.selectExpr("stack(2, src, dst, up, down, dst, src, down, up) AS (id, other, outward, inward)")
-    labelled = find_hubs(links).on("other").join(neighbours, known.selectExpr("id AS other", "is_spam"), "left")
+    labelled = neighbours.join(verdicts.hint("merge"), hubs.salted_columns, "left")
     return labelled.groupBy("id").agg(*(F.expr(feature).alias(name) for name, feature in FEATURES.items()))
 
 

@@ -88,17 +88,22 @@ class Grouping:
             keys_with[shards].append(key)
         return F.coalesce(*(F.when(self._is_among(keys), shards) for shards, keys in keys_with.items()), F.lit(1))
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of ordinary keys, partitioned by key, and those of hot keys, where they are."""
-        hot = self.is_hot()
-        return rows.where(~hot).repartition(*self.columns), rows.where(hot)
+    def split(self, rows: DataFrame, tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, partitioned by key, and those of hot keys, where they are.
 
-    def aggregate(self, rows: DataFrame, in_stages: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        ``tasks`` takes the place of the session's number of partitions.
+        """
+        hot, partitioning = self.is_hot(), (tasks, *self.columns) if tasks else self.columns
+        return rows.where(~hot).repartition(*partitioning), rows.where(hot)
+
+    def aggregate(
+        self, rows: DataFrame, in_stages: Callable[[DataFrame], DataFrame], tasks: int | None = None
+    ) -> DataFrame:
         """Apply a chain of aggregations that all group by at least this key.
 
         Ordinary keys are shuffled once for the whole chain. Hot keys are shuffled by each stage's own, finer key.
         """
-        ordinary, hot = self.split(rows)
+        ordinary, hot = self.split(rows, tasks)
         return plain_union(in_stages(ordinary), in_stages(hot)) if self.hot else in_stages(ordinary)
 
     def scatter(self, rows: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 """Held-out accuracy, and that nothing leaks into the models."""
 
+import re
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from graphtally.models.spam import score_spam
+from graphtally.models.spam import score_spam, vertex_features
 from graphtally.models.timeouts import ballot_features, score_timeouts
 from graphtally.plans.votes_sql import BALLOT_OUTCOMES
+from graphtally.runtime.sizing import ROWS_PER_TASK
 from graphtally.sources.tables import load
-from tests.helpers import assert_matches_sql, at, data_dir, rows_of, table
+from tests.helpers import assert_matches_sql, at, data_dir, physical_plan, rows_of, settings, table
 
 
 def roc_auc(labels: pd.Series, scores: pd.Series) -> float:
@@ -28,6 +31,16 @@ def test_spam_model_is_accurate_and_blind_to_held_out_labels(spark, tmp_path):
     assert after == pytest.approx(before, abs=1e-7)
 
 
+@pytest.mark.parametrize("n_links", [20_000, 200_000])
+def test_spam_features_are_summed_in_tasks_that_do_not_grow_with_the_links(spark, n_links):
+    links = spark.range(0, n_links, 1, 2).selectExpr("id DIV 4 AS src", "id * 7919 % 50000 AS dst", "1D AS weight")
+    with settings(spark, {ROWS_PER_TASK: 1000}):
+        plan = physical_plan(vertex_features(links, table(spark, "link_labels", [(1, True), (2, False)])))
+    by_vertex, by_neighbour, by_pair, *_ = re.finditer(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)
+    assert "(id#" in by_vertex[0] and min(int(by_neighbour[1]), int(by_pair[1])) >= n_links / 1000
+    assert "Aggregate" not in plan[by_pair.end() :]
+
+
 def test_timeout_model_is_accurate_and_repeatable(spark, tmp_path):
     votes, replies = (load(spark, data_dir("sf0.01"), name) for name in ("votes", "prepare_replies"))
     scored = score_timeouts(votes, replies, str(tmp_path))
