@@ -5,7 +5,7 @@ import random
 import pytest
 
 from graphtally.jobs.ranking import rank_resumably
-from graphtally.operators.pagerank import pagerank, pagerank_step
+from graphtally.operators.pagerank import pagerank, pagerank_step, pagerank_to_error_bound
 from tests.helpers import assert_rows, rows_of, shuffled_bytes, table
 
 LINKS = 200_000
@@ -34,3 +34,9 @@ def test_hubs_spread_over_blocks_share_out_like_other_sources(spark, as_if_large
     links = table(spark, "links", rows).selectExpr(f"{id_type}(src) AS src", f"{id_type}(dst) AS dst", "weight")
     expected = pagerank_step(links, pagerank(links, max_iterations=1).ranks)
     assert_rows(pagerank(links, max_iterations=2, tolerance=0.0).ranks, rows_of(expected))
+
+
+def test_a_run_to_an_error_bound_shuffles_few_bytes_per_link(spark, scattered):
+    runs = []
+    shuffled = shuffled_bytes(spark, lambda: runs.append(pagerank_to_error_bound(scattered, error=0.1)))
+    assert 0 < shuffled < (20 + runs[0].iterations * 6) * LINKS
